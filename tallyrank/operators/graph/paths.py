@@ -1,0 +1,115 @@
+"""Following links and redirects for any number of hops."""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyrank.functions.markup import has_redirect, link_targets
+from tallyrank.functions.titles import page_key
+from tallyrank.operators.graph.pages import PageGraph, keep_listed, merge_pages
+from tallyrank.operators.skew import HotKeys, lookup
+from tallyrank.sources.scratch import materialize
+
+# Link graphs are shallow. A search that outlasts this many steps is crawling along chains.
+STEPS_PER_STRIDE = 12
+_DOUBLINGS_AT_ONCE = 4
+_SMALLEST_PATH_BUDGET = 2_000_000
+
+
+def link_distance_from_list(graph: PageGraph, titles: DataFrame) -> DataFrame:
+    """``(page_key, title, distance, nearest_title)``, null where no listed page leads.
+
+    This is a breadth-first search from all listed pages at once. ``paths`` holds the shortest
+    paths of up to ``stride`` links into unreached pages, so each step settles that many levels.
+    """
+    members = keep_listed(graph.pages, titles)
+    reached = frontier = materialize(
+        members.selectExpr("page_key", "0 AS distance", "title AS nearest_title")
+    )
+    paths, stride, depth = graph.simple_edges.withColumn("length", F.lit(1)), 1, 0
+    sources = HotKeys(paths, "src")
+    for step in itertools.count(1):
+        arrivals = (
+            sources.join(paths, frontier.withColumnRenamed("page_key", "src"))
+            .groupBy(F.expr("dst AS page_key"))
+            .agg(F.expr("min(struct(distance + length AS distance, nearest_title)) AS best"))
+            .select("page_key", "best.*")
+        )
+        new = materialize(arrivals.join(reached, "page_key", "left_anti"))
+        reached, depth = reached.unionByName(new), depth + stride
+        frontier = new.where(f"distance = {depth}")
+        if frontier.isEmpty():
+            break
+        if step % STEPS_PER_STRIDE == 0:
+            reached = materialize(reached)
+            onward = lookup(paths, reached.selectExpr("page_key AS dst"), "dst", "left_anti")
+            budget = max(graph.edges.count(), _SMALLEST_PATH_BUDGET)
+            paths, stride = _lengthen(materialize(onward), stride, budget)
+            sources = HotKeys(paths, "src")
+    return graph.pages.select("page_key", "title").join(reached, "page_key", "left")
+
+
+def _lengthen(paths: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
+    """Double the stride a few times, as long as the paths are sure to stay within the budget."""
+    for _ in range(_DOUBLINGS_AT_ONCE):
+        heads = paths.where(f"length = {stride}").selectExpr("src", "dst AS via")
+        tails = paths.selectExpr("src AS via", "dst", f"length + {stride} AS length")
+        n_heads = heads.groupBy("via").agg(F.count("*").alias("n_heads"))
+        sizes = tails.groupBy("via").count().join(n_heads, "via", "left")
+        n_paths = sizes.selectExpr("sum(count * (zeroifnull(n_heads) + 1d))").first()[0]
+        if n_paths is None or n_paths > budget:
+            break
+        longer = lookup(heads, tails, "via").drop("via")
+        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.expr("min(length) length"))
+        paths, stride = materialize(shortest), 2 * stride
+    return paths, stride
+
+
+def resolve_redirects(articles: DataFrame) -> DataFrame:
+    """``(page_key, title, status, final_key, hops)`` for every redirect page.
+
+    ``status`` is ``resolved`` if the chain ends at a page, ``broken`` if it ends at a missing one
+    and ``loop`` if it never ends. Where a page has several redirects, the first in the dump counts.
+    """
+    first_link = F.when(has_redirect("xml"), page_key(F.get(link_targets("xml"), 0)))
+    titled = materialize(
+        articles.where("title != ''").select("line_id", "title", first_link.alias("pointer"))
+    )
+    pages = merge_pages(titled)
+    pointers = (
+        titled.where("pointer IS NOT NULL")
+        .groupBy(page_key("title").alias("page_key"))
+        .agg(F.min_by("pointer", "line_id").alias("final_key"))
+    )
+    existing = pages.selectExpr("page_key AS final_key", "true AS is_page")
+    ends = lookup(_follow_pointers(pointers), existing, "final_key", "left")
+    return ends.join(pages, "page_key").selectExpr(
+        "page_key",
+        "title",
+        "CASE WHEN NOT ended THEN 'loop' WHEN is_page THEN 'resolved' ELSE 'broken' END AS status",
+        "if(ended, final_key, NULL) AS final_key",
+        "int(if(ended, hops, NULL)) AS hops",
+    )
+
+
+def _follow_pointers(pointers: DataFrame) -> DataFrame:
+    """Move each ``final_key`` to the end of its chain, doubling the distance with every pass.
+
+    While any finite chain is open, the open link nearest to its end closes in the next pass. So
+    once a pass closes nothing, only loops are left.
+    """
+    chains = materialize(pointers.selectExpr("*", "1L AS hops", "false AS ended"))
+    n_open, n_open_before = chains.count(), None
+    while n_open and n_open != n_open_before:
+        ahead = chains.selectExpr("page_key AS final_key", "struct(final_key, hops, ended) AS ahead")
+        chains = materialize(
+            lookup(chains, ahead, "final_key", "left").selectExpr(
+                "page_key",
+                "coalesce(ahead.final_key, final_key) AS final_key",
+                "hops + zeroifnull(ahead.hops) AS hops",
+                "coalesce(ahead.ended, true) AS ended",
+            )
+        )
+        n_open, n_open_before = chains.where("NOT ended").count(), n_open
+    return chains
