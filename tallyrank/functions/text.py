@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Space, tab, LF, CR and form feed. Vertical tab and Unicode spaces belong to words.
-_WORD_SEPARATOR = r"[ \t\n\r\f]"
+_WORD_SEPARATORS = r" \t\n\r\f"
 
 # Spelled out because the meaning of \w and \b differs between Java versions.
 _RUN_CHARACTERS = r"\p{L}\p{Nd}_"
@@ -21,7 +21,12 @@ _STRETCH = rf"(?:\A|(?!\s)){_GAP}(?:\z|(?<!\s))"
 
 def words(line: Column | str) -> Column:
     """``'The cat,  sat'`` gives ``The``, ``cat,`` and ``sat``."""
-    return F.array_remove(F.split(line, _WORD_SEPARATOR), "")
+    return F.array_remove(F.split(line, f"[{_WORD_SEPARATORS}]"), "")
+
+
+def has_word(line: Column | str) -> Column:
+    """Whether `words` would find any, without cutting the line."""
+    return F.regexp_like(line, F.lit(f"[^{_WORD_SEPARATORS}]"))
 
 
 def boundary_tokens(line: Column | str) -> Column:

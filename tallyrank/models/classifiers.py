@@ -3,28 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.functions.text import terms, words
+from tallyrank.functions.text import has_word, terms
+from tallyrank.functions.titles import page_key
 from tallyrank.models.evaluation import Predictions, area_under_curve, reported
 from tallyrank.models.naive_bayes import leave_one_out_scores
-from tallyrank.operators.graph.pages import PageGraph, mark_listed, undirected
+from tallyrank.operators.graph.pages import mark_listed, merge_pages
 from tallyrank.operators.ordering import by_score, first_per_group
 from tallyrank.sources.scratch import materialize
 
 
-def classify_file_genre(lines: DataFrame, files: DataFrame, smoothing: float = 0.5) -> Predictions:
+def classify_file_genre(lines: DataFrame, files: DataFrame, smoothing: float = 3) -> Predictions:
     """``(file_id, genre, predicted_genre)`` for every file with a word, from the terms it holds.
 
     A term counts once per file, so neither resent lines nor one huge file can sway the model.
     No prediction depends on the file's own label, which makes the accuracy a held-out figure.
     """
     file_terms = materialize(
-        lines.where(F.size(words("line")) > 0)
+        lines.where(has_word("line"))
         .select(F.col("file_id").alias("item"), F.explode_outer(terms("line")).alias("feature"))
         .distinct()
     )
     genres = files.selectExpr("file_id AS item", "genre AS label")
     labels = materialize(file_terms.select("item").distinct().join(genres, "item", "left"))
-    scores = leave_one_out_scores(file_terms.dropna(), labels, smoothing)
+    features = file_terms.dropna().withColumn("weight", F.lit(1.0))
+    scores = leave_one_out_scores(features, labels, smoothing)
     best = first_per_group(scores, ["item"], by_score("score", "candidate"))
     predicted = materialize(
         labels.join(best, "item", "left").selectExpr(
@@ -35,22 +37,18 @@ def classify_file_genre(lines: DataFrame, files: DataFrame, smoothing: float = 0
     return reported(predicted, "held-out accuracy", accuracy)
 
 
-def suggest_list_members(graph: PageGraph, titles: DataFrame, smoothing: float = 0.5) -> Predictions:
-    """``(page_key, title, is_listed, score)``: the probability that a page belongs on the list.
+def suggest_list_members(
+    articles: DataFrame, titles: DataFrame, smoothing: float = 10
+) -> Predictions:
+    """``(page_key, title, is_listed, score)``: how much each page resembles the listed ones.
 
-    A page is described by the terms of its title and by the pages it is linked with. No score
-    depends on whether the page itself is listed, so high-scoring unlisted pages are the ones that
-    the list misses.
+    No score depends on whether the page itself is listed, so the unlisted pages that score near 1
+    are the ones that the list misses.
     """
-    pages = materialize(mark_listed(graph.pages.select("page_key", "title"), titles))
-    title_terms = pages.select(
-        F.col("page_key").alias("item"), F.explode(F.array_distinct(terms("title"))).alias("feature")
-    )
-    # A term holds no space, so the two kinds of feature cannot clash.
-    neighbours = undirected(graph.simple_edges).selectExpr("src", "concat('page ', dst)")
+    pages = materialize(mark_listed(merge_pages(articles).select("page_key", "title"), titles))
     labels = pages.selectExpr("page_key AS item", "is_listed AS label")
     odds = (
-        leave_one_out_scores(title_terms.union(neighbours), labels, smoothing)
+        leave_one_out_scores(materialize(_page_features(articles)), labels, smoothing)
         .groupBy(F.col("item").alias("page_key"))
         .agg(
             F.expr("max(score) FILTER (WHERE candidate) AS listed"),
@@ -66,3 +64,18 @@ def suggest_list_members(graph: PageGraph, titles: DataFrame, smoothing: float =
         pages.join(odds, "page_key", "left").select(*pages.columns, score.alias("score"))
     )
     return reported(scored, "held-out area under the curve", area_under_curve(scored, "is_listed"))
+
+
+def _page_features(articles: DataFrame) -> DataFrame:
+    """The terms of a page's titles and bodies, weighted so that a long body drowns no title."""
+    fields = articles.where("title != ''").select(
+        page_key("title").alias("item"), F.expr("stack(2, 't:', title, 'b:', body) AS (tag, text)")
+    )
+    tagged = (
+        fields.withColumn("terms", F.array_distinct(terms("text")))
+        .selectExpr("item", "tag", "explode_outer(terms) AS term", "size(terms) AS n_terms")
+        .where("term IS NOT NULL")
+    )
+    return tagged.groupBy("item", F.concat("tag", "term").alias("feature")).agg(
+        F.expr("1 / sqrt(min(n_terms)) AS weight")
+    )

@@ -10,34 +10,34 @@ from tallyrank.sources.scratch import materialize
 def leave_one_out_scores(features: DataFrame, labels: DataFrame, smoothing: float) -> DataFrame:
     """``(item, candidate, score)``: the log-probability of each label, up to a constant per item.
 
-    ``features`` is distinct ``(item, feature)`` with nonempty features; ``labels`` is ``(item,
-    label)`` for every item to score, with a null label for those not to learn from.
+    ``features`` is ``(item, feature, weight)`` with each nonempty feature once per item.
+    ``labels`` is ``(item, label)`` for every item to score; a null label is not learned from.
 
     The model consists of counts, so taking an item's own counts out again gives exactly the model
-    learned without it. Every item is therefore held out, at the cost of a single fit. A feature's
-    probability under a label is mixed with its overall frequency, which gets the weight
-    ``smoothing``; features never seen with a label then add nothing and need no rows.
+    learned without it. Every item is therefore held out, at the cost of a single fit. Each feature
+    is smoothed with ``smoothing`` imagined occurrences, divided among the labels like all real
+    ones; a feature never seen with a label then adds nothing to it and needs no row.
     """
-    # Every item has the empty feature, which brings each label up for it and carries the prior.
-    observed = materialize(
-        lookup(features, labels, "item").unionByName(labels.withColumn("feature", F.lit("")))
+    sizes = features.groupBy("item").agg(F.count("*").alias("size"))
+    items = materialize(labels.join(sizes, "item", "left").fillna({"size": 0}))
+    labelled = items.where("label IS NOT NULL")
+    label_sizes = labelled.groupBy(F.col("label").alias("candidate")).agg(
+        F.sum("size").alias("label_size")
     )
-    counts = materialize(observed.groupBy("feature", F.col("label").alias("candidate")).count())
-    n_observed = counts.agg(F.sum("count")).first()[0] or 1
-    overall = counts.groupBy("feature").agg((F.sum("count") / n_observed).alias("frequency"))
-    label_sizes = counts.groupBy("candidate").agg(F.sum("count").alias("label_size"))
-    model = HotKeys(counts, "candidate").join(counts.join(overall, "feature"), label_sizes)
-    item_sizes = observed.groupBy("item").agg(F.count("*").alias("item_size"))
+    total_size = labelled.agg(F.sum("size")).first()[0] or 0
 
-    sized = lookup(observed, item_sizes, "item")
+    # Every item has the empty feature, which brings up each label for it and carries the prior.
+    features = features.unionByName(items.selectExpr("item", "'' AS feature", "1d AS weight"))
+    observed = lookup(features, items, "item", "left")
+    counts = materialize(observed.groupBy("feature", F.col("label").alias("candidate")).count())
+    model = lookup(counts.dropna(), label_sizes, "candidate", "left")
     held_out = (
-        HotKeys(observed, "feature")
-        .join(sized, model)
+        HotKeys(features, "feature")
+        .join(observed, model)
         .withColumn("own", F.expr("int(label <=> candidate)"))
         .where("count > own")
     )
-    lift = F.expr("(count - own) / (label_size - own * item_size) / frequency")
-    evidence = F.when(F.col("feature") == "", F.expr("ln(count - own)")).otherwise(
-        F.log1p(lift * (1 - smoothing) / smoothing)
-    )
+    share = F.expr(f"(label_size - own * size) / ({total_size} - if(label IS NULL, 0, size))")
+    likelihood = F.col("weight") * F.log1p(F.expr("count - own") / (smoothing * share))
+    evidence = F.when(F.col("feature") == "", F.expr("ln(count - own)")).otherwise(likelihood)
     return held_out.groupBy("item", "candidate").agg(F.sum(evidence).alias("score"))

@@ -9,7 +9,7 @@ from tallyrank.functions.titles import page_id, page_key
 from tallyrank.operators.skew import HotKeys, fan_out
 from tallyrank.sources.scratch import materialize
 
-_REPEATS_PER_TASK = 100_000
+REPEATS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -116,11 +116,11 @@ def triplets(graph: PageGraph) -> DataFrame:
     """``(src, src_title, dst, dst_title, weight)``, once for every repeat of every edge."""
     titled = join_ends(graph.edges, graph.pages.select("page_key", "title"))
     portions = titled.withColumn(
-        "done", F.explode(F.expr(f"sequence(0, n_links - 1, {_REPEATS_PER_TASK})"))
+        "done", F.explode(F.expr(f"sequence(0, n_links - 1, {REPEATS_PER_TASK})"))
     )
     # The first portion of an edge is expanded in place; only the rest of a hot one is shuffled.
-    later = fan_out(portions.where(f"n_links > {_REPEATS_PER_TASK} AND done > 0"), "src", "done")
-    repeats = F.explode(F.expr(f"sequence(1, least(n_links - done, {_REPEATS_PER_TASK}))"))
+    later = fan_out(portions.where(f"n_links > {REPEATS_PER_TASK} AND done > 0"), "src", "done")
+    repeats = F.explode(F.expr(f"sequence(1, least(n_links - done, {REPEATS_PER_TASK}))"))
     rows = portions.where("done = 0").unionByName(later).withColumn("repeat", repeats)
     return rows.select("src", "src_title", "dst", "dst_title", F.lit(1.0).alias("weight"))
 

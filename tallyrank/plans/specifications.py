@@ -4,11 +4,18 @@ Each file in ``sql/`` is one SELECT over the input tables. It may build on other
 them in a first line such as ``-- uses: pages, edges``.
 """
 
+import re
 from importlib.resources import files
 
 _FOLDER = files("tallyrank.plans") / "sql"
 _USES = "-- uses:"
 
+# DuckDB's lower() lacks Unicode's rules for the dotted capital I and the final sigma, so the files
+# call unicode_lower(), which stands for this.
+_UNICODE_LOWER = (
+    r"lower(regexp_replace(replace({}, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"
+)
+
 
 def exists(name: str) -> bool:
     return (_FOLDER / f"{name}.sql").is_file()
@@ -40,4 +47,5 @@ def _gather(select: str, used: dict[str, str]) -> dict[str, str]:
 
 
 def _read(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"unicode_lower\(([\w.]+)\)", lambda call: _UNICODE_LOWER.format(call[1]), text)

@@ -1,2 +1,2 @@
 -- uses: read_articles
-SELECT *, replace(lower(title), ' ', '') AS page_key FROM read_articles
+SELECT *, replace(unicode_lower(title), ' ', '') AS page_key FROM read_articles

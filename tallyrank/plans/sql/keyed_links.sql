@@ -1,4 +1,4 @@
 -- uses: extract_links
-SELECT line_id, link_no, replace(lower(src), ' ', '') AS src, replace(lower(dst), ' ', '') AS dst,
-       extract_links.dst AS spelling
+SELECT line_id, link_no, replace(unicode_lower(src), ' ', '') AS src,
+       replace(unicode_lower(dst), ' ', '') AS dst, extract_links.dst AS spelling
 FROM extract_links

@@ -1,3 +1,3 @@
 -- uses: all_lines
-SELECT *, [lower(run) FOR run IN regexp_extract_all(line, '[\p{L}\p{Nd}_]+')] AS terms
+SELECT *, [unicode_lower(run) FOR run IN regexp_extract_all(line, '[\p{L}\p{Nd}_]+')] AS terms
 FROM all_lines

@@ -1,7 +1,8 @@
 -- uses: read_articles, pages, edges
 WITH labelled AS (
     SELECT line_id, regexp_extract_all(
-        xml, '<target>[^\n\r\x{85}\x{2028}\x{2029}]+?</target>(<label>([^<]+)</label>)?', 2) AS labels
+        xml, '<target>[^\n\r\x{85}\x{2028}\x{2029}]+?</target>(<label>([^<]+)</label>)?', 2
+    ) AS labels
     FROM read_articles
 ), anchors AS (
     SELECT line_id, generate_subscripts(labels, 1) AS link_no, unnest(labels) AS anchor_text

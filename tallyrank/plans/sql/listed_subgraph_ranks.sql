@@ -2,7 +2,8 @@
 WITH RECURSIVE members AS MATERIALIZED (
     SELECT DISTINCT list_name, page_key, title FROM pages JOIN title_lists USING (title)
 ), shares AS MATERIALIZED (
-    SELECT source.list_name, src, dst, 1 / count(*) OVER (PARTITION BY source.list_name, src) AS share
+    SELECT source.list_name, src, dst,
+           1 / count(*) OVER (PARTITION BY source.list_name, src) AS share
     FROM edges
     JOIN members AS source ON source.page_key = src
     JOIN members AS target ON target.page_key = dst AND target.list_name = source.list_name

@@ -1,6 +1,7 @@
 -- uses: keyed_articles, keyed_links
 WITH encoded AS (
-    SELECT page_key, [unicode(letter) FOR letter IN regexp_extract_all(page_key, '(?s).')] AS points,
+    SELECT page_key,
+           [unicode(letter) FOR letter IN regexp_extract_all(page_key, '(?s).')] AS points,
            flatten([CASE WHEN point < 65536 THEN [point]
                          ELSE [55296 + (point - 65536) // 1024, 56320 + point % 1024] END
                     FOR point IN points])::BIGINT[] AS units

@@ -5,7 +5,8 @@ WITH wanted AS (
           FROM line_terms WHERE vocabulary IN ('glossary', 'phrases'))
 ), matches AS (
     SELECT search_terms, page_key
-    FROM wanted JOIN (SELECT DISTINCT page_key, unnest(terms) AS term FROM article_terms) USING (term)
+    FROM wanted
+    JOIN (SELECT DISTINCT page_key, unnest(terms) AS term FROM article_terms) USING (term)
     GROUP BY search_terms, n_terms, page_key HAVING count(*) = n_terms
 )
 SELECT search_terms, (row_number() OVER (search ORDER BY round(rank, 6) DESC, title))::INT AS place,

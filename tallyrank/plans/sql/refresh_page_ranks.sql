@@ -1,11 +1,11 @@
 -- uses: article_versions
 WITH RECURSIVE merged AS MATERIALIZED (
-    SELECT stage, replace(lower(title), ' ', '') AS page_key, min(title) AS title
+    SELECT stage, replace(unicode_lower(title), ' ', '') AS page_key, min(title) AS title
     FROM article_versions WHERE title <> '' GROUP BY ALL
 ), links AS (
-    SELECT stage, replace(lower(title), ' ', '') AS src,
-           replace(lower(unnest(targets)), ' ', '') AS page_key
-    FROM article_versions WHERE title <> ''
+    SELECT stage, replace(unicode_lower(title), ' ', '') AS src,
+           replace(unicode_lower(target), ' ', '') AS page_key
+    FROM article_versions, unnest(targets) AS linked(target) WHERE title <> ''
 ), shares AS MATERIALIZED (
     SELECT stage, src, page_key AS dst, 1 / count(*) OVER (PARTITION BY stage, src) AS share
     FROM links SEMI JOIN merged USING (stage, page_key)

@@ -1,7 +1,7 @@
 -- uses: article_terms, keyed_links
 WITH listed AS (
-    SELECT DISTINCT title AS listed_title, replace(lower(title), ' ', '') AS dst,
-           [lower(run) FOR run IN regexp_extract_all(title, '[\p{L}\p{Nd}_]+')] AS terms
+    SELECT DISTINCT title AS listed_title, replace(unicode_lower(title), ' ', '') AS dst,
+           [unicode_lower(run) FOR run IN regexp_extract_all(title, '[\p{L}\p{Nd}_]+')] AS terms
     FROM title_lists
 ), wanted AS (
     SELECT listed_title, dst, len(terms) AS n_terms, generate_subscripts(terms, 1) AS step,

@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._system.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -41,13 +45,13 @@ class Location:
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
         finally:
             stream.close()
 
     def write_text(self, text: str, replace: bool = False) -> None:
         """Publish a small UTF-8 file in one step, so that no reader sees a part of it."""
-        draft = Location(self._spark, f"{self._parent()}/_draft-{uuid.uuid4().hex}")
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -68,9 +72,6 @@ class Location:
         self._system.deleteOnExit(folder._path)
         return folder
 
-    def _parent(self) -> str:
-        return self._system.makeQualified(self._path).getParent().toString()
-
     def _java_class(self, name: str):
         return getattr(self._jvm, name)
 
