@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 
 from tallyrank.cli.arguments import NEW_FOLDER, TEXT_INPUT, add_command, path
 from tallyrank.jobs import counting
-from tallyrank.operators.text import lines
-from tallyrank.sources.tables import write_table
-from tallyrank.sources.text_files import read_lines, read_vocabulary_lines, read_whole_files
+from tallyrank.operators.text.lines import split_files
+from tallyrank.sources.tables import require_new, write_table
+from tallyrank.sources.text_files import read_fragments, read_lines, read_vocabulary_lines
 
 
 def register(commands) -> None:
@@ -58,4 +58,5 @@ def merge_word_counts(spark: SparkSession, args: Namespace) -> None:
 
 def split_lines(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of text files as a table, with their numbers and byte offsets."""
-    write_table(lines.split_lines(read_whole_files(spark, args.input)), args.output)
+    require_new(spark, args.output)
+    write_table(split_files(read_fragments(spark, args.input)), args.output)

@@ -36,6 +36,13 @@ def frequent_items(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator
     yield pa.record_batch({"item": pa.nulls(1, pa.string()), "cnt": [n_rows]})
 
 
+def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each batch."""
+    for batch in batches:
+        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from rows.aggregate([]).to_batches()
+
+
 def strong_components(edges: pa.Table) -> pa.Table:
     """``(id, leader)`` for the vertices of a small ``(src, dst)`` graph, by Kosaraju's method."""
     targets, sources = defaultdict(list), defaultdict(list)
@@ -94,16 +101,15 @@ def hyperplane_signs(
 
 
 def nearest_in_block(block: pa.Table, size: int) -> pa.Table:
-    """``(word, other, similarity)`` for each word's nearest unit vectors within one block."""
-    words, vectors = block["word"], _to_matrix(block["vector"].combine_chunks())
-    similarities = vectors @ vectors.T
-    np.fill_diagonal(similarities, -np.inf)
+    """``(word, others, similarities)`` for each word's nearest unit vectors within one block."""
+    words, vectors = block["word"].combine_chunks(), _to_matrix(block["vector"].combine_chunks())
+    negated = -vectors @ vectors.T
+    np.fill_diagonal(negated, np.inf)
     size = min(size, len(words) - 1)
-    own = np.repeat(np.arange(len(words)), size)
-    other = np.argpartition(-similarities, size, axis=1)[:, :size].ravel()
-    return pa.table(
-        {"word": words.take(own), "other": words.take(other), "similarity": similarities[own, other]}
-    )
+    nearest = np.argpartition(negated, size, axis=1)[:, :size]
+    similarities = _to_lists(-np.take_along_axis(negated, nearest, axis=1))
+    others = pa.ListArray.from_arrays(similarities.offsets, words.take(nearest.ravel()))
+    return pa.table({"word": words, "others": others, "similarities": similarities})
 
 
 def _densify(cells: pa.ListArray, width: int) -> np.ndarray:

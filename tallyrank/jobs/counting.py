@@ -27,7 +27,7 @@ def count_word_pairs(lines: DataFrame, output: str) -> DataFrame:
 
 
 def count_vocabulary(lines: DataFrame, vocabulary_lines: DataFrame, output: str) -> DataFrame:
-    """Write the count of every vocabulary entry that occurs to a new folder of sorted text files."""
+    """Write the count of every vocabulary entry found to a new folder of sorted text files."""
     return _publish(vocabulary.vocabulary_count(lines, vocabulary_lines), "word", output)
 
 

@@ -65,9 +65,9 @@ class RankingJob:
         self._state = state
         self._settings = settings or RankingSettings()
         self._dump = ScannedDump(dump)
-        bad_records = self._reuse_or_compute("quarantine", lambda: Result(self._dump.bad_records, {}))
+        self._reuse_or_compute("quarantine", lambda: Result(self._dump.bad_records, {}))
         if self._settings.strict:
-            fail_on_first(bad_records.rows)
+            fail_on_first(self._dump.bad_records)
 
     def write_reports(
         self, folder: str, kinds: Iterable[str] = ("graph",), titles: DataFrame | None = None

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyrank.errors import StoredStateError
 from tallyrank.jobs.ingest import ScannedDump
@@ -26,35 +25,34 @@ class ResumableRanking:
     def __init__(self, dump: DataFrame, state: str, iterations: int, reset: float = DEFAULT_RESET):
         check_parameters(iterations, reset)
         self._iterations, self._reset = iterations, reset
-        pages, edges, self._ranks = (
-            StoredTable(dump.sparkSession, f"{state}/{name}") for name in ("pages", "edges", "ranks")
-        )
+        pages = StoredTable(dump.sparkSession, f"{state}/pages")
+        edges = StoredTable(dump.sparkSession, f"{state}/edges")
         scanned = ScannedDump(dump)
         stamp = {"dump": scanned.summary["digest"], "iterations": iterations, "reset": reset}
-        if not self._ranks.exists:
+        if not edges.exists:
             graph = build_page_graph(scanned.outlines)
             pages.replace(graph.pages)
-            edges.replace(graph.edges)
-            # Published last, the starting ranks vouch for both tables of the graph.
-            start = graph.pages.select(F.col("page_key").alias("page"), F.lit(1.0).alias("rank"))
-            self._ranks.replace(start, stamp=stamp, finished=0)
-        elif self._ranks.progress["stamp"] != stamp:
+            # Published last, the edges vouch for the whole graph.
+            edges.replace(graph.edges, stamp=stamp)
+        elif edges.progress["stamp"] != stamp:
             raise StoredStateError(f"{state} holds a ranking of other input or parameters")
         self._graph = PageGraph(pages.read(), edges.read())
+        self._ranks = StoredTable(dump.sparkSession, f"{state}/ranks")
 
     @property
     def finished_iterations(self) -> int:
-        return self._ranks.progress["finished"]
+        return self._ranks.progress.get("finished", 0)
 
     def advance_to(self, iteration: int) -> None:
         """Run and store the iterations that are still missing, up to the given one."""
         missing = range(self.finished_iterations + 1, min(iteration, self._iterations) + 1)
         if not missing:
             return
-        everyone = self._graph.pages.selectExpr("page_key AS page")
-        step = RankFlow(self._graph.edges).damped_step(everyone, self._reset)
+        flow = RankFlow(self._graph.edges, self._graph.pages.selectExpr("page_key AS page"))
+        step = flow.damped_step(self._reset)
         for number in missing:
-            self._ranks.replace(step(self._ranks.read()), finished=number)
+            ranks = self._ranks.read() if self._ranks.exists else flow.start()
+            self._ranks.replace(step(ranks), finished=number)
             _log.info("stored iteration %d of %d", number, self._iterations)
 
     def finish(self) -> DataFrame:

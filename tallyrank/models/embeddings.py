@@ -61,7 +61,8 @@ def similar_words(
     compared within consecutive blocks. Every further order finds some of the neighbours still
     missed. Blocks are cut by position, so even a mass of equal vectors cannot overfill one.
     """
-    vectors = vectors.where("array_max(vector) > 0 OR array_min(vector) < 0").select("word", "vector")
+    has_direction = "array_max(vector) > 0 OR array_min(vector) < 0"
+    vectors = vectors.where(has_direction).select("word", "vector")
     sign = partial(kernels.hyperplane_signs, n_orders=n_orders, n_planes=_SIGNATURE_BITS)
     signatures = materialize(vectors.mapInArrow(sign, "word string, signatures array<bigint>"))
     entries = signatures.select("word", F.posexplode("signatures").alias("order_no", "signature"))
@@ -74,20 +75,22 @@ def similar_words(
         .groupBy("order_no", "block")
         .applyInArrow(
             lambda rows: kernels.nearest_in_block(rows, size),
-            "word string, other string, similarity float",
+            "word string, others array<string>, similarities array<float>",
         )
     )
-    # A word has at most ``size`` finds in each order.
-    best = (
-        found.groupBy("word", "other")
-        .agg(F.max("similarity").alias("similarity"))
-        .groupBy("word")
-        .agg(F.expr("sort_array(collect_list(struct(-similarity, other, similarity))) AS finds"))
-    )
-    return best.select(
-        "word",
-        F.slice("finds.other", 1, size).alias("similar_words"),
-        F.slice("finds.similarity", 1, size).alias("similarities"),
+    # A word has one row of at most ``size`` finds for each order.
+    finds = F.flatten(F.collect_list(F.arrays_zip("similarities", "others")))
+    return (
+        found.groupBy("word")
+        .agg(F.sort_array(finds, asc=False).alias("finds"))
+        .select("word", "finds.others", "finds.similarities")
+        .withColumn("similar_words", F.slice(F.array_distinct("others"), 1, size))
+        .selectExpr(
+            "word",
+            "similar_words",
+            "transform(similar_words, x -> similarities[array_position(others, x) - 1])"
+            " AS similarities",
+        )
     )
 
 

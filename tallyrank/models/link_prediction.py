@@ -4,9 +4,10 @@ A *route* from a page to a candidate has a ``closeness``. A shared neighbour wit
 its own lends 1 / sqrt(d). All narrow shared neighbours together make one route, with the sum of
 what they lend; each broad one, such as a country or an index, says little and makes a route by
 itself. A candidate scores as its best route: log closeness plus a learned weight times its
-``popularity``, the logarithm of the number of pages that link to it.
+*popularity*, the logarithm of the number of pages that link to it.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,48 +19,66 @@ from tallyrank.sources.scratch import materialize
 
 BROAD_DEGREE = 64
 
-_HIDE_ONE_IN = 10
-_POPULARITY_WEIGHTS = (0.0, 0.125, 0.25, 0.5, 1.0)
 
+def suggest_links(
+    graph: PageGraph, size: int = 10, popularity_weight: float | None = None
+) -> DataFrame:
+    """``(page_key, place, target_key)``: the best pages to which each page has no link yet.
 
-def suggest_links(graph: PageGraph, size: int = 10) -> DataFrame:
-    """``(page_key, place, target_key)``: the best pages to which each page has no link yet."""
+    They are the exact top ``size`` among all the neighbours of the page's neighbours. The weight
+    of popularity is learned from the graph unless it is given.
+    """
     links = graph.simple_edges
-    return best_candidates(links, learn_popularity_weight(links, size), size)
-
-
-def learn_popularity_weight(links: DataFrame, size: int = 10) -> float:
-    """Hide a tenth of the links, and find the weight with which the rest recover most of them."""
-    is_hidden = F.pmod(F.xxhash64("src", "dst"), _HIDE_ONE_IN) == 0
-    known = links.select("src", "dst", is_hidden.alias("hidden"))
-    spokes = _spokes(known.where("NOT hidden"))
-    tested = known.where("hidden").selectExpr("src AS page").distinct()
-    routes = _narrow_routes(lookup(spokes, tested, "page", "left_semi"), spokes)
-    trials = (
-        routes.join(known, ["src", "dst"], "left")
-        .where("hidden IS NOT FALSE")
-        .withColumn("weight", F.explode(F.lit(list(_POPULARITY_WEIGHTS))))
-        .withColumn("score", F.expr("ln(closeness) + weight * popularity"))
-    )
-    suggested = top_per_group(trials, ["src", "weight"], by_score("score", "dst"), size)
-    recovered = dict(suggested.where("hidden").groupBy("weight").count().collect())
-    return max(_POPULARITY_WEIGHTS, key=lambda weight: recovered.get(weight, 0))
-
-
-def best_candidates(links: DataFrame, popularity_weight: float, size: int = 10) -> DataFrame:
-    """The exact top ``size`` of every page among all the neighbours of its neighbours."""
-    appeal = popularity_weight * F.col("popularity")
     spokes = _spokes(links)
-    routes = _narrow_routes(spokes, spokes).unionByName(_broad_routes(spokes, appeal, size))
+    existing = links.withColumn("linked", F.lit(True))
+    narrow = materialize(_narrow_routes(spokes).join(existing, ["src", "dst"], "left"))
+    if popularity_weight is None:
+        popularity_weight = learn_popularity_weight(narrow)
+
+    appeal = popularity_weight * F.log1p("n_sources")
+    score, order = (F.ln("closeness") + appeal).alias("score"), by_score("score", "dst")
+    near = narrow.where("linked IS NULL").select("src", "dst", score)
+    far = _broad_routes(spokes, appeal, size).select("src", "dst", score)
     candidates = (
-        routes.groupBy("src", "dst")
-        .agg(F.max(F.ln("closeness") + appeal).alias("score"))
+        far.union(top_per_group(near, ["src"], order, size).drop("place"))
+        .groupBy("src", "dst")
+        .agg(F.max("score").alias("score"))
         .join(links, ["src", "dst"], "left_anti")
     )
-    best = top_per_group(candidates, ["src"], by_score("score", "dst"), size)
+    best = top_per_group(candidates, ["src"], order, size)
     return best.selectExpr("src AS page_key", "place", "dst AS target_key")
 
 
+def learn_popularity_weight(routes: DataFrame) -> float:
+    """How much popularity counts against closeness in telling which routes are ``linked``.
+
+    Routes are binned by both, and the log-odds of a link are regressed on the two. No route runs
+    over the link it predicts, and that link is taken out of its target's popularity.
+    """
+    closeness = F.round(F.ln("closeness"), 1)
+    popularity = F.round(F.expr("log1p(n_sources - int(linked IS NOT NULL))"), 1)
+    # Both are logarithms, so there are few bins whatever the size of the graph.
+    bins = routes.groupBy(closeness, popularity).agg(F.count("linked"), F.count("*")).collect()
+    if not bins:
+        return 0.0
+    *features, n_linked, n_routes = np.array(sorted(bins)).T
+    design = np.column_stack([np.ones(len(bins)), *features])
+    _, of_closeness, of_popularity = _logistic_regression(design, n_linked, n_routes)
+    return round(of_popularity / of_closeness, 3) if of_closeness > 0 else 0.0
+
+
+def _logistic_regression(design: np.ndarray, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Fit by reweighted least squares, with a slight ridge for graphs that separate perfectly."""
+    chance = (hits + 0.5) / (trials + 1)
+    for _ in range(25):
+        weights = trials * chance * (1 - chance)
+        response = weights * np.log(chance / (1 - chance)) + hits - trials * chance
+        normal = design.T @ (design * weights[:, None]) + np.eye(design.shape[1])
+        coefficients = np.linalg.solve(normal, design.T @ response)
+        chance = 1 / (1 + np.exp(-np.clip(design @ coefficients, -30, 30)))
+    return coefficients
+
+
 def check_suggestions(suggestions: DataFrame, graph: PageGraph, later: PageGraph) -> Predictions:
     """Add ``was_added``, and report the share of new links between old pages that was foreseen."""
     added = later.simple_edges.join(graph.edges, ["src", "dst"], "left_anti")
@@ -76,7 +95,7 @@ def check_suggestions(suggestions: DataFrame, graph: PageGraph, later: PageGraph
 
 
 def _spokes(links: DataFrame) -> DataFrame:
-    """``(via, degree, page, n_targets, popularity)`` for every neighbour ``page`` of each ``via``."""
+    """``(via, degree, page, n_targets, n_sources)`` for each neighbour ``page`` of a ``via``."""
     arcs = materialize(
         links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
         .groupBy("src", "dst")
@@ -85,7 +104,7 @@ def _spokes(links: DataFrame) -> DataFrame:
     facts = arcs.groupBy(F.col("src").alias("page_key")).agg(
         F.expr("count(*) AS degree"),
         F.expr("count_if(links_out) AS n_targets"),
-        F.expr("log1p(count_if(links_in)) AS popularity"),
+        F.expr("count_if(links_in) AS n_sources"),
     )
     return materialize(
         join_ends(arcs, facts).selectExpr(
@@ -93,20 +112,20 @@ def _spokes(links: DataFrame) -> DataFrame:
             "src_degree AS degree",
             "dst AS page",
             "dst_n_targets AS n_targets",
-            "dst_popularity AS popularity",
+            "dst_n_sources AS n_sources",
         )
     )
 
 
-def _narrow_routes(starts: DataFrame, spokes: DataFrame) -> DataFrame:
-    """``(src, dst, popularity, closeness)``. No spoke gives more than `BROAD_DEGREE` rows."""
+def _narrow_routes(spokes: DataFrame) -> DataFrame:
+    """``(src, dst, n_sources, closeness)``. No spoke gives more than `BROAD_DEGREE` rows."""
     narrow = F.col("degree") <= BROAD_DEGREE
-    leaving = fan_out(starts.where(narrow).selectExpr("via", "degree", "page AS src"), "via")
-    arriving = spokes.where(narrow).selectExpr("via", "page AS dst", "popularity")
+    leaving = fan_out(spokes.where(narrow).selectExpr("via", "degree", "page AS src"), "via")
+    arriving = spokes.where(narrow).selectExpr("via", "page AS dst", "n_sources")
     return (
         leaving.join(arriving, "via")
         .where("src != dst")
-        .groupBy("src", "dst", "popularity")
+        .groupBy("src", "dst", "n_sources")
         .agg(F.expr("sum(1 / sqrt(degree)) AS closeness"))
     )
 
@@ -120,10 +139,10 @@ def _broad_routes(spokes: DataFrame, appeal: Column, size: int) -> DataFrame:
     broad = spokes.where(F.col("degree") > BROAD_DEGREE)
     ranked = materialize(running_totals(broad, ["via", appeal.desc(), "page"], position=F.lit(1)))
     heads = ranked.groupBy("via").agg(F.min("position").alias("head"))
-    requests = lookup(ranked, heads, "via").selectExpr(
+    requests = lookup(ranked, heads, "via", "left").selectExpr(
         "page AS src",
         "1 / sqrt(degree) AS closeness",
         f"explode(sequence(head, head + least(n_targets + {size}, degree - 1))) AS position",
     )
-    offers = ranked.selectExpr("position", "page AS dst", "popularity")
+    offers = ranked.selectExpr("position", "page AS dst", "n_sources")
     return lookup(requests, offers, "position").where("src != dst").drop("position")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions.markup import link_targets
+from tallyrank.operators.ordering import running_totals
+from tallyrank.operators.skew import lookup
+from tallyrank.sources.scratch import materialize
 
 
 def outline(articles: DataFrame) -> DataFrame:
@@ -15,7 +18,7 @@ def outline(articles: DataFrame) -> DataFrame:
 
 
 def links_of(outlines: DataFrame) -> DataFrame:
-    """One row per link, with ``link_no`` from 1, ``src``, ``dst`` and the article's other columns."""
+    """One row per link: ``link_no`` from 1, ``src``, ``dst`` and the article's other columns."""
     # An inner explode would make Spark search the XML a second time, to skip linkless articles.
     links = outlines.select("*", F.posexplode_outer("targets").alias("link_no", "dst"))
     numbered = links.where("dst IS NOT NULL").withColumn("link_no", F.col("link_no") + 1)
@@ -35,14 +38,29 @@ def distinct_links(outlines: DataFrame) -> DataFrame:
 def adjacency(links: DataFrame) -> DataFrame:
     """``(src, dsts, out_degree)`` from `distinct_links`, with the targets sorted.
 
-    This is an export format, in which a title's whole list is one value. The rankings work on
-    flat links and never build it.
+    This is an export format, in which a title's whole list is one value. The rankings never build
+    it; where a list may be too long for one value, export `adjacency_parts` instead.
     """
     return links.groupBy("src").agg(
         F.sort_array(F.collect_list("dst")).alias("dsts"), F.count("*").alias("out_degree")
     )
 
 
+def adjacency_parts(links: DataFrame, part_size: int = 1000) -> DataFrame:
+    """``(src, part_no, dsts, out_degree)``: the `adjacency` lists, cut into consecutive parts.
+
+    However long a list is, no group holds more than ``part_size`` of its targets.
+    """
+    placed = materialize(running_totals(links, ["src", "dst"], position=F.lit(1)))
+    lists = placed.groupBy("src").agg(F.expr("min(position) head"), F.expr("count(*) out_degree"))
+    return (
+        lookup(placed, lists, "src", "left")
+        .groupBy("src", F.expr(f"(position - head) DIV {part_size} + 1 AS part_no"), "out_degree")
+        .agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+        .select("src", "part_no", "dsts", "out_degree")
+    )
+
+
 def link_stats(outlines: DataFrame) -> DataFrame:
     """One row of ``(n_articles, n_links, n_distinct_links, n_sources)``, from a single scan."""
     rows = outlines.select("title", F.posexplode_outer("targets").alias("index", "dst"))

@@ -34,7 +34,7 @@ def page_id_collisions(outlines: DataFrame) -> DataFrame:
 
 
 def audit_title_lists(title_lists: DataFrame, articles: DataFrame) -> DataFrame:
-    """Tell for each list entry whether it is a page's ``exact`` title, a ``variant`` or ``missing``.
+    """Tell whether each list entry is a page's ``exact`` title, a ``variant`` or ``missing``.
 
     Only exact entries appear in the listed ranking; ``page_title`` is the spelling to use.
     """

@@ -25,20 +25,20 @@ TIER_BASE = 64
 
 def related_pages(graph: PageGraph, size: int = 10, min_shared: int = 2) -> DataFrame:
     """``(page_key, place, related_key, n_shared)``: the pages most often linked along with each."""
-    links, classes, tiers = _classify(graph.simple_edges)
-    # One more than needed, because a page is among the partners of its own class.
-    n_kept = size + 1
+    links, classes, upper_tiers = _classify(graph.simple_edges)
     counted: dict[int, DataFrame] = {}
     offers = []
-    for tier in reversed(tiers):
-        pairs = _count_class_pairs(links, tier, above=sorted(counted))
-        if tier == 0:
-            pairs = _promising(pairs, sorted(counted), min_shared)
-        pairs = materialize(pairs)
-        totals = _add_higher_tiers(pairs, counted).where(F.col("n_shared") >= min_shared)
-        totals = totals.selectExpr(f"a_{tier} AS own", f"b_{tier} AS other", "n_shared")
-        offers.append(_offer_members(totals, classes, tier, n_kept) if tier else totals)
+    for tier in reversed(upper_tiers):
+        pairs = materialize(_count_class_pairs(links, tier, above=sorted(counted)))
+        totals = _add_higher_tiers(pairs, tier, counted).where(F.col("n_shared") >= min_shared)
+        # One more than needed, because a page is among the partners of its own class.
+        offers.append(_offer_members(totals, classes, tier, size + 1))
         counted[tier] = pairs
+
+    page_pairs = _count_class_pairs(links, 0, above=upper_tiers)
+    pairs = materialize(_promising(page_pairs, upper_tiers, min_shared))
+    totals = _add_higher_tiers(pairs, 0, counted).where(F.col("n_shared") >= min_shared)
+    offers.append(totals.selectExpr("stack(2, own, other, other, own) AS (own, other)", "n_shared"))
     best_offers = (
         reduce(DataFrame.unionByName, offers)
         .where("own != other")
@@ -51,7 +51,7 @@ def related_pages(graph: PageGraph, size: int = 10, min_shared: int = 2) -> Data
 
 
 def _classify(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-    """The links with their source's tier and their target's classes, those classes, and the tiers."""
+    """The links with their tier and their target's classes; those classes; the tiers above 0."""
     tier_of = (
         edges.groupBy("src")
         .count()
@@ -60,10 +60,10 @@ def _classify(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
     )
     links = materialize(lookup(edges, tier_of, "src").withColumnRenamed("dst", "class_0"))
     # There are logarithmically many tiers.
-    tiers = sorted({0, *links.agg(F.collect_set("tier")).first()[0]})
-    if tiers == [0]:
+    tiers = sorted(set(links.agg(F.collect_set("tier")).first()[0]) - {0})
+    if not tiers:
         return links, links.select("class_0").distinct(), tiers
-    fingerprints = [_source_set(tier).alias(f"class_{tier}") for tier in tiers[1:]]
+    fingerprints = [_source_set(tier).alias(f"class_{tier}") for tier in tiers]
     classes = materialize(links.where("tier > 0").groupBy("class_0").agg(*fingerprints))
     return materialize(lookup(links, classes, "class_0", "left")), classes, tiers
 
@@ -90,21 +90,22 @@ def _count_class_pairs(links: DataFrame, tier: int, above: list[int]) -> DataFra
 
 
 def _promising(pairs: DataFrame, above: list[int], min_shared: int) -> DataFrame:
-    """The pairs of pages that have enough sources in common, or may find more in a higher tier."""
+    """The pairs of pages, in one order, that share enough sources or may share more further up."""
     enough = F.col("n_shared") >= min_shared
     if above:
         enough |= F.isnotnull(f"a_{above[0]}") & F.isnotnull(f"b_{above[0]}")
-    return pairs.where(enough)
+    return pairs.where("a_0 < b_0").where(enough)
 
 
-def _add_higher_tiers(pairs: DataFrame, counted: dict[int, DataFrame]) -> DataFrame:
+def _add_higher_tiers(pairs: DataFrame, tier: int, counted: dict[int, DataFrame]) -> DataFrame:
+    """``(own, other, n_shared)`` for the class pairs of a tier, counting the tiers above too."""
     totals = pairs
-    for tier, higher in counted.items():
-        key = [f"a_{tier}", f"b_{tier}"]
+    for level, higher in counted.items():
+        key = [f"a_{level}", f"b_{level}"]
         more = higher.select(*key, F.col("n_shared").alias("more"))
         totals = HotKeys(pairs, key).join(totals, more, "left")
         totals = totals.withColumn("n_shared", F.expr("n_shared + zeroifnull(more)")).drop("more")
-    return totals
+    return totals.selectExpr(f"a_{tier} AS own", f"b_{tier} AS other", "n_shared")
 
 
 def _offer_members(totals: DataFrame, classes: DataFrame, tier: int, n_kept: int) -> DataFrame:

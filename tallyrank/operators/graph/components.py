@@ -63,7 +63,7 @@ def _name_components(leaders: DataFrame, facts: DataFrame | None = None) -> Data
     )
     if facts is not None:
         groups = groups.join(facts, "leader", "left")
-    return lookup(leaders, groups, "leader")
+    return lookup(leaders, groups, "leader", "left")
 
 
 def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:

@@ -4,7 +4,7 @@ It runs on distinct ``(src, dst)`` links, so missing pages are ranked too. A pag
 nothing in an iteration loses its rank and passes nothing on, and ranks are never rescaled.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,9 @@ from tallyrank.operators.skew import lookup
 from tallyrank.sources.scratch import materialize
 
 
-def rank_update(contributions: DataFrame, reset: float = DEFAULT_RESET) -> DataFrame:
-    """``(page, rank)`` for the pages that received something."""
-    rank = reset + (1 - reset) * F.sum("contribution")
-    return contributions.groupBy("page").agg(rank.alias("rank"))
+def rank_update(flow: RankFlow, ranks: DataFrame, reset: float = DEFAULT_RESET) -> DataFrame:
+    """One iteration: the damped sum of its contributions for each page that receives any."""
+    return flow.step(ranks, f"{float(reset)}d + (1 - {float(reset)}d) * received")
 
 
 def pagerank_links(
@@ -31,8 +30,9 @@ def pagerank_links(
 ) -> DataFrame:
     """``(page, rank)`` for every target that is still ranked after the last iteration."""
     check_parameters(iterations, reset)
-    ranking = _LinkRanking(links, reset)
-    return iterate(ranking.start, ranking.step, iterations)
+    flow = _flow(links)
+    ranks = iterate(flow.start(), partial(rank_update, flow, reset=reset), iterations)
+    return ranks.select("page", "rank")
 
 
 def rank_trace(
@@ -40,10 +40,10 @@ def rank_trace(
 ) -> DataFrame:
     """``(iteration, n_ranked, total_rank)``: how many pages and how much rank each one keeps."""
     check_parameters(iterations, reset)
-    ranking = _LinkRanking(links, reset)
-    ranks, trace = ranking.start, []
+    flow = _flow(links)
+    ranks, trace = flow.start(), []
     for iteration in range(1, iterations + 1):
-        ranks = materialize(ranking.step(ranks))
+        ranks = materialize(rank_update(flow, ranks, reset))
         trace.append(
             ranks.selectExpr(
                 f"{iteration} AS iteration", "count(*) n_ranked", "zeroifnull(sum(rank)) total_rank"
@@ -57,21 +57,15 @@ def rank_contributions(
 ) -> DataFrame:
     """``(page, src, contribution, rank_share)``: who gave each page its rank in the last step."""
     check_parameters(iterations, reset)
-    ranking = _LinkRanking(links, reset)
-    before_last = iterate(ranking.start, ranking.step, iterations - 1)
-    given = materialize(ranking.flow.contributions(before_last))
+    flow = _flow(links)
+    before_last = iterate(flow.start(), partial(rank_update, flow, reset=reset), iterations - 1)
+    given = materialize(flow.contributions(before_last))
     received = given.groupBy("page").agg(F.sum("contribution").alias("received"))
-    return lookup(given, received, "page").selectExpr(
+    return lookup(given, received, "page", "left").selectExpr(
         "page", "src", "contribution", "contribution / received AS rank_share"
     )
 
 
-class _LinkRanking:
-    def __init__(self, links: DataFrame, reset: float):
-        links = materialize(links)
-        self.flow = RankFlow(links.withColumn("n_links", F.lit(1)))
-        self.start = links.selectExpr("src AS page").distinct().withColumn("rank", F.lit(1.0))
-        self._reset = reset
-
-    def step(self, ranks: DataFrame) -> DataFrame:
-        return rank_update(self.flow.contributions(ranks), self._reset)
+def _flow(links: DataFrame) -> RankFlow:
+    edges = materialize(links).withColumn("n_links", F.lit(1))
+    return RankFlow(edges, seeds=edges.selectExpr("src AS page"))

@@ -62,11 +62,11 @@ def link_communities(graph: PageGraph, iterations: int = DEFAULT_ITERATIONS) ->
     own_labels = graph.pages.selectExpr("page_key", "page_key AS community")
     labels = materialize(iterate(own_labels, vote, iterations))
     sizes = labels.groupBy("community").agg(F.count("*").alias("n_pages"))
-    return lookup(labels, sizes, "community").select("page_key", "community", "n_pages")
+    return lookup(labels, sizes, "community", "left").select("page_key", "community", "n_pages")
 
 
 def approx_page_reach(graph: PageGraph, hops: int = 3) -> DataFrame:
-    """``(page_key, title, reach)``: about how many pages lie within ``hops`` links, itself included.
+    """``(page_key, title, reach)``: about how many pages lie within 0 to ``hops`` links.
 
     As in HyperANF, each page holds its reachable set as a HyperLogLog sketch of fixed size and
     absorbs the sketches of its targets once per hop. Paths through hubs cost nothing extra.

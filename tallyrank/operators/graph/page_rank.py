@@ -4,6 +4,8 @@ Repeated links count each time and every page keeps a rank. Pages without links
 what leaks that way is restored once, at the end, by scaling the ranks to sum to the page count.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tallyrank.operators.graph.rank_flow import (
 from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
 
+_BLOCK = ITERATIONS_PER_PLAN
+
 
 def attach_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:
     """Give every page its ``rank`` from ``(page, rank)``, or 0 if it has none."""
@@ -63,28 +67,41 @@ def pagerank_converged(
 ) -> DataFrame:
     """``(page_key, title, rank)``, every rank within ``tolerance`` of its limit, relatively.
 
-    Iterating from 0, ranks only grow, and the limit is the sum of the gains of all blocks of
-    iterations. Each block's gains follow from the previous block's by the same non-negative
-    matrix. So once no page gains more than a share s of what it gained in the first block, all
-    remaining gains add up to at most s of its limit. This holds for hubs in graphs of any size.
+    Iterating from 0, ranks only grow, and the limit is the sum of what each block of iterations
+    gains. A block's gains are the previous block's, passed along the edges and damped. The blocks
+    go on until `_unsettled_share` proves that what is still to come is small for every page.
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("settling needs a positive tolerance and a reset above 0 and at most 1")
-    everyone = graph.pages.selectExpr("page_key AS page")
-    step = RankFlow(graph.edges).damped_step(everyone, reset)
-    after_one = everyone.withColumn("rank", F.lit(float(reset)))
-    ranks = materialize(iterate(after_one, step, ITERATIONS_PER_PLAN - 1))
-    # Scaling can enlarge a relative error of s to s / (1 - s).
-    allowance = ranks.select("page", (F.col("rank") * tolerance / (1 + tolerance)).alias("allowed"))
-    for _ in range(1, max_iterations // ITERATIONS_PER_PLAN):
-        earlier = ranks.selectExpr("page", "rank AS earlier")
-        ranks = materialize(iterate(ranks, step, ITERATIONS_PER_PLAN))
-        gains = ranks.join(earlier, "page").join(allowance, "page")
-        if gains.where("rank - earlier > allowed").isEmpty():
-            return finish_ranks(graph, ranks)
+    flow = RankFlow(graph.edges, graph.pages.selectExpr("page_key AS page"))
+    pass_on = partial(flow.step, formula=f"(1 - {float(reset)}d) * received")
+    first = iterate(flow.start(reset), flow.damped_step(reset), _BLOCK - 1)
+    state = materialize(first.selectExpr("*", "rank AS first", "rank AS total"))
+    for _ in range(1, max_iterations // _BLOCK):
+        gains = iterate(state, pass_on, _BLOCK).select("page", "rank")
+        kept = state.selectExpr("page", "out_links", "first", "total", "rank AS previous")
+        joined = kept.join(gains, "page", "left").fillna({"rank": 0.0})
+        state = materialize(joined.withColumn("total", F.expr("total + rank")))
+        # Scaling can enlarge a relative error of s to s / (1 - s).
+        if _unsettled_share(state, decay=(1 - reset) ** (_BLOCK - 0.5)) <= 1 - 1 / (1 + tolerance):
+            return finish_ranks(graph, state.selectExpr("page", "total AS rank"))
     raise NotConvergedError(f"ranks have not settled after {max_iterations} iterations")
 
 
+def _unsettled_share(state: DataFrame, decay: float) -> float:
+    """An upper bound on the share of its limit that any page has yet to gain.
+
+    Suppose every page's latest gain is at most ``decay`` times its previous one plus ``excess``
+    times its first. Passing gains on preserves that inequality, and summing it over all later
+    blocks bounds the rest by (decay * latest + excess * limit) / (1 - decay). This holds for any
+    decay below 1 and for hubs of any size, which a threshold on the change alone does not.
+    """
+    latest, excess = state.selectExpr(
+        "zeroifnull(max(rank / total))", f"greatest(0d, max((rank - {decay}d * previous) / first))"
+    ).first()
+    return (decay * latest + excess) / (1 - decay)
+
+
 def listed_subgraph_ranks(
     graph: PageGraph,
     title_lists: DataFrame,
@@ -117,7 +134,7 @@ def listed_subgraph_ranks(
         .selectExpr("list_name", "title", "zeroifnull(in_edges) AS in_edges", "rank")
     )
     means = ranked.groupBy("list_name").agg(F.avg("rank").alias("mean"))
-    return lookup(ranked, means, "list_name").selectExpr(
+    return lookup(ranked, means, "list_name", "left").selectExpr(
         "list_name", "title", "in_edges", "zeroifnull(try_divide(rank, mean)) AS rank"
     )
 

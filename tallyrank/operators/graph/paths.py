@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.markup import has_redirect, link_targets
 from tallyrank.functions.titles import page_key
-from tallyrank.operators.graph.pages import PageGraph, keep_listed, merge_pages
+from tallyrank.operators.graph.pages import PageGraph, join_ends, keep_listed, merge_pages
 from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
 
@@ -93,6 +93,24 @@ def resolve_redirects(articles: DataFrame) -> DataFrame:
     )
 
 
+def fold_redirects(graph: PageGraph, redirects: DataFrame) -> PageGraph:
+    """The graph as a reader meets it: without redirect pages, their links going to the final page.
+
+    In the plain graph each hop of a redirect keeps 15% of the rank from its target. Links into a
+    broken or looping redirect are dropped, like those to a missing page.
+    """
+    marked = graph.pages.join(redirects.drop("title"), "page_key", "left")
+    marked = materialize(marked.where("status IS NULL OR status = 'resolved'"))
+    landings = marked.selectExpr("page_key", "coalesce(final_key, page_key) AS landing")
+    edges = (
+        join_ends(graph.edges, landings)
+        .where("src = src_landing")
+        .groupBy("src", F.col("dst_landing").alias("dst"))
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    return PageGraph(marked.where("status IS NULL").select(graph.pages.columns), materialize(edges))
+
+
 def _follow_pointers(pointers: DataFrame) -> DataFrame:
     """Move each ``final_key`` to the end of its chain, doubling the distance with every pass.
 
@@ -102,7 +120,7 @@ def _follow_pointers(pointers: DataFrame) -> DataFrame:
     chains = materialize(pointers.selectExpr("*", "1L AS hops", "false AS ended"))
     n_open, n_open_before = chains.count(), None
     while n_open and n_open != n_open_before:
-        ahead = chains.selectExpr("page_key AS final_key", "struct(final_key, hops, ended) AS ahead")
+        ahead = chains.selectExpr("page_key AS final_key", "struct(final_key, hops, ended) ahead")
         chains = materialize(
             lookup(chains, ahead, "final_key", "left").selectExpr(
                 "page_key",

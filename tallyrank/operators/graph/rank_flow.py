@@ -1,6 +1,7 @@
 """The step that all PageRank variants share: passing ranks along edges."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ DEFAULT_ITERATIONS = 5
 DEFAULT_RESET = 0.15
 
 # Within one plan Spark shuffles the edges once and reuses them, but planning slows as it grows.
-ITERATIONS_PER_PLAN = 5
+ITERATIONS_PER_PLAN = 8
 
 
 def check_parameters(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> None:
@@ -23,34 +24,58 @@ def check_parameters(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAUL
 
 
 class RankFlow:
-    """Stored ``(src, dst, n_links)`` edges, each with the share of its source's rank it carries.
+    """Passes ranks along stored ``(src, dst, n_links)`` edges, starting from ``(page)`` seeds.
 
-    Edges stay flat rows. A page with very many links out is salted over several tasks, and one
-    with very many links in is summed in each task before the shuffle.
+    Ranks are ``(page, rank, out_links)``: they carry their page's number of links, so the edges,
+    the larger table, are used as they are. A page with very many links out is salted over several
+    tasks, and one with very many links in is summed in each task before the shuffle.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, seeds: DataFrame):
+        self._edges = edges
         self._sources = HotKeys(edges, "src")
-        totals = edges.groupBy("src").agg(F.sum("n_links").alias("total"))
-        shares = self._sources.join(edges, totals).selectExpr("src", "dst", "n_links / total share")
-        self._shares = materialize(shares)
+        self._pages = materialize(
+            edges.selectExpr("src AS page", "n_links AS out_links", "0d AS seed")
+            .union(seeds.selectExpr("page", "0L", "1d"))
+            .groupBy("page")
+            .agg(F.expr("sum(out_links) AS out_links"), F.expr("max(seed) AS seed"))
+        )
 
-    def contributions(self, ranks: DataFrame) -> DataFrame:
-        """``(page, src, contribution)`` for each edge whose source is in ``(page, rank)``."""
-        carried = self._sources.join(self._shares, ranks.selectExpr("page AS src", "rank"))
-        return carried.selectExpr("dst AS page", "src", "rank * share AS contribution")
-
-    def damped_step(self, seeds: DataFrame, reset: float) -> Callable[[DataFrame], DataFrame]:
-        """An iteration in which the ``(page)`` seeds get ``reset`` whether linked to or not."""
-        resets = seeds.select("page", F.lit(float(reset)).alias("rank"))
-        passed_on = (F.col("contribution") * (1 - reset)).alias("rank")
-        total = F.sum("rank").alias("rank")
+    def start(self, rank: float = 1.0) -> DataFrame:
+        """The given rank for the seeds and 0 for other pages."""
+        return self._pages.selectExpr("page", f"seed * {float(rank)}d AS rank", "out_links")
 
-        def step(ranks: DataFrame) -> DataFrame:
-            received = self.contributions(ranks).select("page", passed_on)
-            return received.unionByName(resets).groupBy("page").agg(total)
-
-        return step
+    def contributions(self, ranks: DataFrame) -> DataFrame:
+        """``(page, src, contribution)`` for each edge whose source has a rank to give."""
+        givers = ranks.where("rank > 0 AND out_links > 0")
+        shares = givers.selectExpr("page AS src", "rank / out_links AS share")
+        carried = self._sources.join(self._edges, shares)
+        return carried.selectExpr("dst AS page", "src", "share * n_links AS contribution")
+
+    def step(self, ranks: DataFrame, formula: str) -> DataFrame:
+        """One iteration. A page for which the SQL ``formula`` is null loses its rank.
+
+        The formula may use ``seed``, which is 1 or 0, and ``received``, the sum of the page's
+        contributions or null if there are none.
+        """
+        # A union reaches the pages' own facts in the shuffle that sums the contributions.
+        gathered = (
+            self.contributions(ranks)
+            .selectExpr("page", "0L AS out_links", "0d AS seed", "contribution")
+            .union(self._pages.selectExpr("*", "NULL"))
+            .groupBy("page")
+            .agg(
+                F.expr("sum(contribution) AS received"),
+                F.expr("max(out_links) AS out_links"),
+                F.expr("max(seed) AS seed"),
+            )
+        )
+        return gathered.selectExpr("page", f"{formula} AS rank", "out_links").dropna(subset="rank")
+
+    def damped_step(self, reset: float) -> Callable[[DataFrame], DataFrame]:
+        """The iteration in which the seeds get ``reset`` whether they are linked to or not."""
+        formula = f"{float(reset)}d * seed + (1 - {float(reset)}d) * zeroifnull(received)"
+        return partial(self.step, formula=formula)
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
@@ -65,8 +90,8 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
 def damped_ranks(edges: DataFrame, seeds: DataFrame, iterations: int, reset: float) -> DataFrame:
     """Unscaled ``(page, rank)`` for the seeds, which start at 1, and the pages they reach."""
     check_parameters(iterations, reset)
-    step = RankFlow(edges).damped_step(seeds, reset)
-    return iterate(seeds.select("page", F.lit(1.0).alias("rank")), step, iterations)
+    flow = RankFlow(edges, seeds)
+    return iterate(flow.start(), flow.damped_step(reset), iterations).select("page", "rank")
 
 
 def scale_to_row_count(scores: DataFrame, *columns: str) -> DataFrame:

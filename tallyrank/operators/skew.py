@@ -6,22 +6,22 @@ which is not the case when one side is a total or a rank that was just aggregate
 therefore salt the hot keys themselves.
 """
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.sources.filesystem import input_bytes
-from tallyrank.sources.scratch import materialize
 
+# A key with no more rows than this setting is never split.
 ROWS_PER_SLICE_SETTING = "spark.tallyrank.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 50_000
+_DEFAULT_ROWS_PER_SLICE = 20_000
 
-# A key that is not among the heaviest 10,000 holds at most one row in 10,000, as does each slice
-# of one that is cut into 10,000. The first figure also bounds the table that is broadcast.
-_MAX_HOT_KEYS = 10_000
-_MAX_SLICES = 10_000
+# Hot keys are cut into slices of about this fraction of an average shuffle partition.
+_SLICES_PER_PARTITION = 4
 
 
 def lookup(
@@ -39,16 +39,23 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave a small input to one of them.
     """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class HotKeys:
-    """The keys that hold too many of a table's rows for one task, measured once for many joins."""
+    """The keys that hold too many of a table's rows for one task, measured once for many joins.
+
+    A key is hot relative to a shuffle partition, so there are only a few per partition whatever
+    the size of the table. Their hashes become part of the plan.
+    """
 
     def __init__(self, rows: DataFrame, key: str | Sequence[str]):
         self._key = [key] if isinstance(key, str) else list(key)
-        self._slices = None if _is_small(rows) else self._measure(rows)
+        self._n_slices = None if _is_small(rows) else self._measure(rows)
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured rows, or rows derived from them, to ``table``.
@@ -58,28 +65,31 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the table's rows for every slice")
-        if self._slices is None:
+        if self._n_slices is None:
             return rows.join(table, self._key, how)
-        salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
-        every_salt = F.explode(F.expr("sequence(0L, _slices - 1)"))
-        salted = self._with_slices(rows).withColumn("_salt", salt).drop("_slices")
-        copied = self._with_slices(table).withColumn("_salt", every_salt).drop("_slices")
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._n_slices))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_slices - 1)))
         return salted.join(copied, [*self._key, "_salt"], how).drop("_salt")
 
-    def _measure(self, rows: DataFrame) -> DataFrame | None:
-        setting = rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
-        sizes = rows.groupBy(F.xxhash64(*self._key).alias("_key_hash")).count()
-        hottest = sizes.where(F.col("count") > int(setting)).orderBy(F.desc("count"))
-        n_slices = F.least(F.ceil(F.col("count") / int(setting)), F.lit(_MAX_SLICES))
-        slices = materialize(
-            hottest.limit(_MAX_HOT_KEYS).select("_key_hash", n_slices.alias("_slices"))
-        )
-        return None if slices.isEmpty() else slices
-
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self._key))
-        marked = hashed.join(F.broadcast(self._slices), "_key_hash", "left")
-        return marked.drop("_key_hash").fillna({"_slices": 1})
+    def _measure(self, rows: DataFrame) -> Column | None:
+        """The number of slices for a row's key, or None if every key needs only one."""
+        spark = rows.sparkSession
+        min_rows = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
+        max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        key_hash = f"xxhash64({', '.join(self._key)})"
+        sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {min_rows}")
+        heaviest = sizes.orderBy(F.desc("count")).take(max_slices)
+        slice_rows = max(min_rows, rows.count() / max_slices) if heaviest else min_rows
+
+        hashes_by_slices = defaultdict(list)
+        for hashed, count in heaviest:
+            if count > slice_rows:
+                hashes_by_slices[2 ** math.ceil(math.log2(count / slice_rows))].append(f"{hashed}L")
+        cases = [
+            f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n_slices}L"
+            for n_slices, hashes in hashes_by_slices.items()
+        ]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None
 
 
 def _is_small(rows: DataFrame) -> bool:

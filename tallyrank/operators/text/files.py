@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import by_score, top_per_group
-from tallyrank.operators.skew import lookup
+from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.operators.text.tokens import tally, term_tokens, whitespace_tokens
 from tallyrank.sources.scratch import materialize
 
@@ -18,9 +18,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def with_genre(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Give every line the ``genre`` of its file, ``unknown`` if unlabelled or unlisted."""
-    genres = files.select("file_id", "genre")
-    labelled = lookup(lines.select(*_LINE_COLUMNS), genres, "file_id", "left")
-    return labelled.fillna({"genre": "unknown"})
+    # The partition tells resent copies apart, so that they do not all get the same salt.
+    marked = lines.select(*_LINE_COLUMNS, F.spark_partition_id().alias("partition"))
+    labelled = HotKeys(lines, "file_id").join(marked, files.select("file_id", "genre"), "left")
+    return labelled.drop("partition").fillna({"genre": "unknown"})
 
 
 def corpus_file_stats(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,4 +70,5 @@ def file_keywords(lines: DataFrame, size: int = 10) -> DataFrame:
 
 
 def _with_file_counts(entries: DataFrame) -> DataFrame:
-    return lookup(entries, entries.groupBy("term").agg(F.count("*").alias("n_files")), "term")
+    file_counts = entries.groupBy("term").agg(F.count("*").alias("n_files"))
+    return lookup(entries, file_counts, "term", "left")

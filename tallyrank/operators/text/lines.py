@@ -1,26 +1,58 @@
-"""Cutting whole texts into numbered lines."""
+"""Cutting texts into lines with their numbers and byte offsets. Lines end in CRLF, LF or CR."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.ordering import running_totals
+from tallyrank.operators.skew import lookup
+from tallyrank.sources.scratch import materialize
+
 # A line with its terminator, or a last line that has none.
 _TERMINATED_LINE = r"[^\r\n]*+(?:\r\n|\r|\n)|[^\r\n]+"
 
 
-def split_lines(files: DataFrame, file_key: str = "file_path") -> DataFrame:
-    """Cut ``(file_path, file_text)`` rows into ``(file_key, line_no, byte_offset, line)``.
+def split_uploads(uploads: DataFrame) -> DataFrame:
+    """``(upload_id, line_no, byte_offset, line)`` from a table of whole texts.
 
-    Lines end in CRLF, LF or CR. Markers and temporary files, whose names start with ``_`` or
-    ``.``, are skipped. A file is one input value, so its window is no larger than that value.
+    Markers and temporary files, whose names start with ``_`` or ``.``, are skipped. An upload is
+    one input value, so its window is no larger than that value.
     """
-    visible = files.where(~F.substring_index("file_path", "/", -1).rlike(r"\A[_.]"))
-    pieces = F.regexp_extract_all("file_text", F.lit(_TERMINATED_LINE), 0)
-    lines = visible.select(file_key, F.posexplode(pieces).alias("index", "piece"))
+    visible = uploads.where(~F.substring_index("file_path", "/", -1).rlike(r"\A[_.]"))
     length = F.octet_length("piece")
-    line_end = F.sum(length).over(Window.partitionBy(file_key).orderBy("index"))
-    return lines.select(
-        file_key,
+    line_end = F.sum(length).over(Window.partitionBy("upload_id").orderBy("index"))
+    return visible.select("upload_id", _pieces("file_text")).select(
+        "upload_id",
         (F.col("index") + 1).cast("long").alias("line_no"),
         (line_end - length).alias("byte_offset"),
-        F.rtrim("piece", F.lit("\r\n")).alias("line"),
+        _line(),
+    )
+
+
+def split_files(fragments: DataFrame) -> DataFrame:
+    """``(file_path, line_no, byte_offset, line)`` from the `read_fragments` of files of any size.
+
+    Lines and bytes are counted through all files at once, and each file's start is subtracted.
+    """
+    pieces = fragments.select("file_path", "position", _pieces("text"))
+    order, length = ["file_path", "position", "index"], F.octet_length("piece")
+    counted = materialize(running_totals(pieces, order, n_lines=F.lit(1), n_bytes=length))
+    starts = counted.groupBy("file_path").agg(
+        F.min(F.col("n_lines") - 1).alias("lines_before"),
+        F.min(F.col("n_bytes") - length).alias("bytes_before"),
     )
+    return lookup(counted, starts, "file_path", "left").select(
+        "file_path",
+        F.expr("n_lines - lines_before AS line_no"),
+        (F.expr("n_bytes - bytes_before") - length).alias("byte_offset"),
+        _line(),
+    )
+
+
+def _pieces(text: str) -> Column:
+    return F.posexplode(F.regexp_extract_all(text, F.lit(_TERMINATED_LINE), 0)).alias(
+        "index", "piece"
+    )
+
+
+def _line() -> Column:
+    return F.rtrim("piece", F.lit("\r\n")).alias("line")

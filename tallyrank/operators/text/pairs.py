@@ -22,9 +22,9 @@ def pair_frequencies(lines: DataFrame) -> DataFrame:
 
 
 def with_word_facts(pairs: DataFrame, of_first: DataFrame, of_second: DataFrame) -> DataFrame:
-    """Join pairs to one table keyed by ``first_word`` and another keyed by ``second_word``."""
-    halfway = HotKeys(pairs, "first_word").join(pairs, of_first)
-    return HotKeys(pairs, "second_word").join(halfway, of_second)
+    """Look pairs up in one table keyed by ``first_word`` and another keyed by ``second_word``."""
+    halfway = HotKeys(pairs, "first_word").join(pairs, of_first, "left")
+    return HotKeys(pairs, "second_word").join(halfway, of_second, "left")
 
 
 def pair_collocations(pairs: DataFrame, min_count: int = 5) -> DataFrame:
@@ -52,8 +52,7 @@ def next_word_table(pairs: DataFrame, size: int = 3) -> DataFrame:
 
 def word_pairs_across_lines(lines: DataFrame) -> DataFrame:
     """``(pair, cnt, across_cnt)`` over whole files, including pairs that a line break divides."""
-    lines = materialize(distinct_lines(lines))
-    within = word_pairs(lines).select("pair", F.lit(False).alias("across"))
+    within = word_pairs(distinct_lines(lines)).select("pair", F.lit(False).alias("across"))
     across = _pairs_at_line_breaks(lines).withColumn("across", F.lit(True))
     return (
         within.unionByName(across)
@@ -68,15 +67,16 @@ def _pairs_at_line_breaks(lines: DataFrame) -> DataFrame:
     One file may be much of the corpus, so no window spans a file. Lines are stitched within
     blocks of nearby offsets; each block then stands in as one line for the level above.
     """
-    spans = (
-        lines.select("file_id", "byte_offset", text.words("line").alias("words"))
-        .where("size(words) > 0")
+    spans = materialize(
+        lines.where(text.has_word("line"))
+        .select("file_id", "byte_offset", text.words("line").alias("words"))
         .selectExpr(
             "file_id",
             "byte_offset AS position",
             "element_at(words, 1) AS opening",
             "element_at(words, -1) AS closing",
         )
+        .distinct()
     )
     in_block = Window.partitionBy("file_id", "block").orderBy("position")
     pair = F.concat(F.lag("closing").over(in_block), F.lit(" "), "opening").alias("pair")

@@ -35,6 +35,11 @@ def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.adjacency(links.distinct_links(inputs.outlines(spark, data_dir)))
 
 
+def link_adjacency_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the distinct link targets of each title, in parts of at most 1,000."""
+    return links.adjacency_parts(links.distinct_links(inputs.outlines(spark, data_dir)))
+
+
 def link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the sizes of the input to the link ranking."""
     return links.link_stats(inputs.outlines(spark, data_dir))

@@ -5,13 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrank.plans import articles, corpus, graph, learning, rankings, streams
+from tallyrank.plans import articles, corpus, graph, learning, rankings, stages, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (corpus, articles, graph, rankings, streams, learning)
+    for module in (corpus, articles, graph, rankings, streams, learning, stages)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.jobs import counting
-from tallyrank.operators.text import contrasts, counts, files, pairs, sketches, vocabulary, word_graph
-from tallyrank.operators.text.lines import split_lines
+from tallyrank.operators.text import (
+    contrasts,
+    counts,
+    files,
+    pairs,
+    sketches,
+    vocabulary,
+    word_graph,
+)
+from tallyrank.operators.text.lines import split_uploads
 from tallyrank.plans import inputs
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_text_table, write_table
@@ -36,7 +44,7 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the uploaded texts into lines with their numbers and byte offsets."""
-    return split_lines(read_text_table(spark, data_dir, "text_uploads"), "upload_id")
+    return split_uploads(read_text_table(spark, data_dir, "text_uploads"))
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

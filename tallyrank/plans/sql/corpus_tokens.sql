@@ -1,3 +1,3 @@
 -- uses: line_tokens
-SELECT file_id, written_at, arrived_at, unnest(tokens) AS word
+SELECT file_id, byte_offset, written_at, arrived_at, unnest(tokens) AS word
 FROM line_tokens WHERE vocabulary IS NULL

@@ -65,17 +65,23 @@ class Location:
         )
         context.rename(draft._path, self._path, options)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a new folder inside this one. It is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def _java_class(self, name: str):
         return getattr(self._jvm, name)
 
 
+class TemporaryFolder(Location):
+    """A newly made folder, the only kind that the library removes: at the latest on exit."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
 def input_bytes(rows: DataFrame, limit: int) -> int | None:
     """The size of the files behind ``rows``; None if there are none or they exceed ``limit``."""
     total = None

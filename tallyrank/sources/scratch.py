@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.errors import TallyrankError
-from tallyrank.sources.filesystem import Location
+from tallyrank.sources.filesystem import Location, TemporaryFolder
 from tallyrank.sources.tables import write_table
 
 _application_folders: dict[str, str] = {}
@@ -15,11 +17,7 @@ _application_folders: dict[str, str] = {}
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach and that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Location(spark, shared_folder(spark))
-        _application_folders[application] = str(shared.make_temporary_folder("tallyrank"))
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise TallyrankError("set spark.checkpoint.dir to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -41,3 +39,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     that compounds with every iteration.
     """
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block only, so that endless jobs pile nothing up."""
+    spark = rows.sparkSession
+    folder = TemporaryFolder(Location(spark, _application_folder(spark)), "temporary")
+    try:
+        yield write_table(rows, f"{folder}/table")
+    finally:
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = Location(spark, shared_folder(spark))
+        _application_folders[application] = str(TemporaryFolder(shared, "tallyrank"))
+    return _application_folders[application]

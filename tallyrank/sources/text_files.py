@@ -3,7 +3,7 @@
 Lines end in LF, CR or CRLF. Files whose names start with ``_`` or ``.`` are skipped.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,10 +12,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).text(path).select(F.make_valid_utf8("value").alias("line"))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Small files as ``(file_path, file_text)``, one row each."""
-    files = _reader(spark).text(path, wholetext=True)
-    return files.select("_metadata.file_path", F.col("value").alias("file_text"))
+def read_fragments(spark: SparkSession, path: str) -> DataFrame:
+    """Files of any size as ``(file_path, position, text)``, cut after every LF and nowhere else.
+
+    Nothing but a byte-order mark is lost, so the lengths of the fragments give byte offsets.
+    """
+    fragments = _reader(spark).text(path, lineSep="\n")
+    return fragments.select(
+        "_metadata.file_path",
+        F.struct(*_place_in_file()).alias("position"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
 
 
 def read_vocabulary_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,15 +47,19 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     Numbering the lines would take a second pass over the dump. ``line_id`` is instead the struct
     ``(file, split_start, sequence)``, which is unique and sorts in the order of the export.
     """
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("sequence"),
-    )
+    position = F.struct(F.col("_metadata.file_path").alias("file"), *_place_in_file())
     files = _reader(spark).text(path)
     return files.select(position.alias("line_id"), F.make_valid_utf8("value").alias("line"))
 
 
+def _place_in_file() -> list[Column]:
+    """Two values that order the rows of a file, though several tasks read it."""
+    return [
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("sequence"),
+    ]
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     """A reader that fails on an unreadable file even where the session would skip it."""
     return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)

@@ -14,7 +14,7 @@ from tallyrank.operators.text.matching import sieve
 from tallyrank.operators.text.tokens import boundary_tokens
 from tallyrank.operators.text.vocabulary import keep_vocabulary, vocabulary_words
 from tallyrank.sources.stored_table import StoredTable
-from tallyrank.streaming.runner import into_log, into_table, run_streams
+from tallyrank.streaming.runner import first_copies, into_log, into_table, run_streams
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -34,8 +34,8 @@ def stream_word_pair_count(lines: DataFrame, store: str, every: str | None = Non
     """Keep ``(pair, cnt)``. A line counts once, however much later it is sent again."""
     spark = lines.sparkSession
     position = ["file_id", "byte_offset"]
-    first_copies = lines.select(*position, "line").dropna().dropDuplicates(position)
-    writer = into_table(first_copies, counts.word_pair_count, _count_table(spark, store))
+    fresh = first_copies(lines.select(*position, "line").dropna(), position)
+    writer = into_table(fresh, counts.word_pair_count, _count_table(spark, store))
     run_streams(spark, store, {"pairs": writer}, every)
     return stored_counts(spark, store)
 

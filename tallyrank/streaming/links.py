@@ -15,9 +15,9 @@ from tallyrank.operators.articles.changes import (
     usable_changes,
 )
 from tallyrank.operators.articles.links import links_of, outline
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import temporary_table
 from tallyrank.sources.stored_table import StoredTable
-from tallyrank.streaming.runner import append_once, into_log, run_streams
+from tallyrank.streaming.runner import append_once, first_copies, into_log, run_streams
 
 
 def stream_link_log(changes: DataFrame, store: str, every: str | None = None) -> DataFrame:
@@ -26,9 +26,10 @@ def stream_link_log(changes: DataFrame, store: str, every: str | None = None) ->
     The log is the Parquet folder ``store/links``. Unusable changes go to ``store/quarantine``.
     """
     spark = changes.sparkSession
-    upserts = outline(usable_changes(changes).where("NOT deleted")).dropDuplicates(["change_id"])
-    links = links_of(upserts).select("change_id", "link_no", "article_id", "src", "dst")
-    unusable = unusable_changes(changes).dropDuplicates(["change_id"])
+    upserts = usable_changes(changes).where("NOT deleted")
+    fresh = first_copies(upserts.select("change_id", "article_id", "title", "xml"), ["change_id"])
+    links = links_of(outline(fresh)).select("change_id", "link_no", "article_id", "src", "dst")
+    unusable = first_copies(unusable_changes(changes), ["change_id"])
     writers = {
         "links": into_log(links, f"{store}/links"),
         "quarantine": into_log(unusable, f"{store}/quarantine"),
@@ -66,14 +67,12 @@ def stream_inlink_counts(
         counts.replace(_signed_counts(versions.read().withColumn("sign", F.lit(1))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        offered = materialize(latest_versions(batch))
-        earlier = versions.read_unmerged().join(offered, "article_id", "left_semi")
-        held = materialize(latest_versions(earlier))
-        current = latest_versions(held.unionByName(offered))
-        signed = current.selectExpr("*", "1 AS sign").union(held.selectExpr("*", "-1 AS sign"))
-        # Counts go first: after a stop between the two, the versions they came from are still held.
-        append_once(counts, _signed_counts(signed), batch_id)
-        append_once(versions, offered, batch_id)
+        with temporary_table(latest_versions(batch)) as offered:
+            earlier = versions.read_unmerged().join(offered, "article_id", "left_semi")
+            # Counts go first: after a stop in between, the versions they came from are still held.
+            with temporary_table(latest_versions(earlier)) as held:
+                append_once(counts, _count_changes(held, offered), batch_id)
+            append_once(versions, offered, batch_id)
 
     edits = outline(usable_changes(changes)).selectExpr(
         "article_id", "changed_at", "change_id", "if(deleted, array(), targets) AS targets"
@@ -82,6 +81,12 @@ def stream_inlink_counts(
     return stored_inlink_counts(spark, store)
 
 
+def _count_changes(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """What the offered versions add to the counts. One that is older than the held adds nothing."""
+    current = latest_versions(held.unionByName(offered))
+    return _signed_counts(current.selectExpr("*", "1 sign").union(held.selectExpr("*", "-1 sign")))
+
+
 def _signed_counts(versions: DataFrame) -> DataFrame:
     """The net effect on the counts of adding the versions with ``sign`` 1 and removing the rest."""
     per_article = (

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyrank.functions import kernels
 from tallyrank.sources.filesystem import Location
 from tallyrank.sources.stored_table import StoredTable
 from tallyrank.sources.tables import SCHEMAS
@@ -33,6 +34,15 @@ def read_arrivals(
     return reader.parquet(path)
 
 
+def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the rows that are exact copies of earlier ones, which ``key`` identifies.
+
+    Spark sends all copies to the task that holds their key. Thinning them out beforehand keeps a
+    row that a stuck sender repeats without end from swamping that task.
+    """
+    return stream.mapInArrow(kernels.without_nearby_copies, stream.schema).dropDuplicates(key)
+
+
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
     """Append a batch's rows, unless they were stored before a stop. Tells whether it did."""
     is_new = batch_id > table.progress.get("batch_id", -1)

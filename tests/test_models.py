@@ -71,7 +71,8 @@ def test_listed_pages_outscore_the_others(spark, larger_sample_dir):
     scored = classifiers.suggest_list_members(inputs.articles(spark, larger_sample_dir), titles)
     rows = scored.rows.collect()
     assert all(0 <= row.score <= 1 for row in rows)
-    listed, others = ([row.score for row in rows if row.is_listed == flag] for flag in (True, False))
+    listed = [row.score for row in rows if row.is_listed]
+    others = [row.score for row in rows if not row.is_listed]
     wins = (np.sign(np.subtract.outer(listed, others)).mean() + 1) / 2
     assert scored.quality == pytest.approx(wins, abs=0.001)
     assert wins > 0.9
@@ -95,10 +96,20 @@ def test_suggestions_through_broad_pages_are_exact(spark, monkeypatch):
         candidates = set().union(*(around[via] for via in around[page])) - targets[page] - {page}
         best = sorted((-score(page, other), other) for other in candidates)[:4]
         expected += [(page, place, other) for place, (_, other) in enumerate(best, start=1)]
-    found = link_prediction.best_candidates(graph_of(spark, links).simple_edges, 0.25, size=4)
+    found = link_prediction.suggest_links(graph_of(spark, links), size=4, popularity_weight=0.25)
     assert_rows(found, expected)
 
 
+def test_a_planted_popularity_weight_is_learned(spark):
+    routes = spark.range(200_000).selectExpr("rand(1) + 0.1 AS closeness", "id % 50 AS n_sources")
+    log_odds = "2 * ln(closeness) + 0.6 * log1p(n_sources) - 2"
+    drawn = routes.selectExpr("*", f"rand(2) < 1 / (1 + exp(-({log_odds}))) AS drawn")
+    seen = drawn.selectExpr(
+        "closeness", "n_sources + int(drawn) AS n_sources", "nullif(drawn, false) AS linked"
+    )
+    assert link_prediction.learn_popularity_weight(seen) == pytest.approx(0.3, abs=0.02)
+
+
 def test_the_links_missing_from_cliques_are_foreseen(spark):
     whole = {f"{club}{n}": [f"{club}{m}" for m in range(6)] for club in "abc" for n in range(6)}
     earlier = graph_of(spark, whole | {"a0": ["a1", "a2"]})

@@ -10,6 +10,7 @@ from tallyrank.errors import (
     TallyrankError,
     UnfinishedInputError,
 )
+from tallyrank.operators.text.lines import split_files, split_uploads
 from tallyrank.sources import text_files
 from tallyrank.sources.count_files import read_counts, write_counts
 from tallyrank.sources.reports import write_ranking
@@ -50,6 +51,17 @@ def test_dump_line_ids_follow_the_export_across_files_and_splits(spark, configur
     assert [row.line for row in dump.orderBy("line_id").collect()] == lines
 
 
+def test_files_read_in_splits_give_the_same_lines_as_whole_texts(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.openCostInBytes": "1"})
+    texts = ["é\r\n\r\nb\rc\n\n\rd\x0c\u2028e" * 9, "one\n", "\r", "", "last\r"]
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    uploads = frame(spark, "text_uploads", [(n, str(n), text) for n, text in enumerate(texts)])
+    lines = split_files(text_files.read_fragments(spark, str(tmp_path)))
+    numbered = lines.withColumn("file_path", F.expr("bigint(right(file_path, 1))"))
+    assert_rows(numbered, split_uploads(uploads).collect())
+
+
 def test_counts_are_sorted_by_bytes_across_files_and_read_back(spark, as_if_large, tmp_path):
     words = ["b", "B", '"', "null", "\\", ",\t-", " ", "～", "\U0001f600", "é", "a b"]
     counts = [(word, 2**40 + number) for number, word in enumerate(words)]
@@ -90,7 +102,8 @@ def test_a_report_replaces_a_file_but_never_a_folder(spark, tmp_path):
     top = spark.sql("FROM VALUES (2, 'Été', 0.5d), (1, 'A', 2.25d) AS top(place, title, rank)")
     (tmp_path / "report.txt").write_bytes(b"an earlier report in another encoding: \xe9")
     write_ranking(top, "listed", str(tmp_path / "report.txt"))
-    assert (tmp_path / "report.txt").read_text("utf-8") == "A has rank : 2.25\nÉté has rank : 0.5\n"
+    written = (tmp_path / "report.txt").read_text("utf-8")
+    assert written == "A has rank : 2.25\nÉté has rank : 0.5\n"
     with pytest.raises(OutputExistsError):
         write_ranking(top, "listed", str(tmp_path))
 

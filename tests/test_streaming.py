@@ -46,9 +46,10 @@ def stop_after_storing(monkeypatch):
         raise RuntimeError("stopped")
 
     def run(job, *args):
-        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as broken:
             broken.setattr(StoredTable, "append", append_and_stop)
-            job(*args)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job(*args)
 
     return run
 
