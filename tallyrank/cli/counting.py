@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tallyrank.cli.arguments import NEW_FOLDER, TEXT_INPUT, add_command, path
 from tallyrank.jobs import counting
 from tallyrank.operators.text.lines import split_files
+from tallyrank.operators.text.vocabulary import vocabulary_entries
 from tallyrank.sources.tables import require_new, write_table
 from tallyrank.sources.text_files import read_fragments, read_lines, read_vocabulary_lines
 
@@ -27,6 +28,7 @@ def register(commands) -> None:
     merge = add_command(commands, merge_word_counts, input=TEXT_INPUT, store="the stored counts")
     merge.add_argument("week", type=datetime.date.fromisoformat, help="the delivery's date")
     add_command(commands, split_lines, input=TEXT_INPUT, output=NEW_FOLDER)
+    add_command(commands, read_vocabulary, input=TEXT_INPUT, output=NEW_FOLDER)
 
 
 def word_count(spark: SparkSession, args: Namespace) -> None:
@@ -60,3 +62,8 @@ def split_lines(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of text files as a table, with their numbers and byte offsets."""
     require_new(spark, args.output)
     write_table(split_files(read_fragments(spark, args.input)), args.output)
+
+
+def read_vocabulary(spark: SparkSession, args: Namespace) -> None:
+    """Store the entries of vocabulary side files as a table."""
+    write_table(vocabulary_entries(read_vocabulary_lines(spark, args.input)), args.output)

@@ -13,7 +13,7 @@ def register(commands) -> None:
     parser = add_command(commands, query)
     parser.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     parser.add_argument("data_dir", type=path, help="a folder of Parquet tables")
-    parser.add_argument("output", type=path, nargs="?", help=f"{NEW_FOLDER}; omit for a preview")
+    parser.add_argument("output", type=path, nargs="?", help=f"{NEW_FOLDER}; omit to print rows")
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in QUERIES.items())
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrank.operators.text import counts, files, vocabulary
 from tallyrank.sources.count_files import read_counts, write_counts
@@ -15,6 +16,8 @@ from tallyrank.sources.tables import require_new, write_table
 
 _log = logging.getLogger(__name__)
 
+_WEEKLY_SCHEMA = "word string, cnt bigint, first_week date, last_week date"
+
 
 def count_words(lines: DataFrame, output: str) -> DataFrame:
     """Write the count of every word to a new folder of sorted text files."""
@@ -35,6 +38,8 @@ def combine_counts(
     spark: SparkSession, folders: Sequence[str], output: str, key: str = "key"
 ) -> DataFrame:
     """Add up earlier count outputs into a new one; returns ``(key, cnt, n_outputs)``."""
+    if len({folder.rstrip("/") for folder in folders}) < len(folders):
+        raise ValueError("a folder is named twice, and would be counted twice")
     require_new(spark, output)
     sums = materialize(
         read_counts(spark, folders, key)
@@ -56,6 +61,8 @@ class WeeklyWordCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, merge=self._add_up)
+        if not self._table.exists:
+            self._table.create(StructType.fromDDL(_WEEKLY_SCHEMA))
 
     @property
     def merged_weeks(self) -> list[datetime.date]:
@@ -70,7 +77,8 @@ class WeeklyWordCounts:
             _log.info("skipping the delivery of %s, which is already merged", week)
             return False
         weeks = [merged.isoformat() for merged in sorted([*self.merged_weeks, week])]
-        self._table.append(self._dated_counts(lines, week), weeks=weeks)
+        dates = {"first_week": F.lit(week), "last_week": F.lit(week)}
+        self._table.append(counts.word_count(lines).withColumns(dates), weeks=weeks)
         return True
 
     def merge_deliveries(self, lines: DataFrame) -> DataFrame:
@@ -82,16 +90,9 @@ class WeeklyWordCounts:
             end = F.lit(week + datetime.timedelta(weeks=1)).cast("timestamp_ntz")
             arrival = F.col("arrived_at")
             self.merge_delivery(lines.where((arrival >= start) & (arrival < end)), week)
-        if not self._table.exists:
-            self._table.replace(self._dated_counts(lines.limit(0), datetime.date.min))
         self._table.compact()
         return self.read()
 
-    @staticmethod
-    def _dated_counts(lines: DataFrame, week: datetime.date) -> DataFrame:
-        dates = {"first_week": F.lit(week), "last_week": F.lit(week)}
-        return counts.word_count(lines).withColumns(dates)
-
     @staticmethod
     def _add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word").agg(

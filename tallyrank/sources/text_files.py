@@ -6,6 +6,8 @@ Lines end in LF, CR or CRLF. Files whose names start with ``_`` or ``.`` are ski
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrank.errors import UnfinishedInputError
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A corpus as ``(line)``. Bytes that are not UTF-8 become U+FFFD."""
@@ -30,15 +32,14 @@ def read_vocabulary_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged vocabulary would silently change the counts, so invalid UTF-8 fails the job.
     """
-    files = _reader(spark).text(path)
-    return files.select(
+    return _side_files(spark, path).select(
         F.col("_metadata.file_name").alias("vocabulary"), F.validate_utf8("value").alias("line")
     )
 
 
 def read_title_list(spark: SparkSession, path: str) -> DataFrame:
     """A list as ``(title)``, one untrimmed title per line. Invalid UTF-8 fails the job."""
-    return _reader(spark).text(path).select(F.validate_utf8("value").alias("title"))
+    return _side_files(spark, path).select(F.validate_utf8("value").alias("title"))
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -52,6 +53,14 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return files.select(position.alias("line_id"), F.make_valid_utf8("value").alias("line"))
 
 
+def _side_files(spark: SparkSession, path: str) -> DataFrame:
+    """Spark reads a hidden file or an empty folder as no rows, which would pass for no matches."""
+    files = _reader(spark).text(path)
+    if not files.inputFiles():
+        raise UnfinishedInputError(f"there is no readable file at {path}")
+    return files
+
+
 def _place_in_file() -> list[Column]:
     """Two values that order the rows of a file, though several tasks read it."""
     return [

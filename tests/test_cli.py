@@ -18,6 +18,7 @@ def run(spark, tmp_path):
     """Run a command line in which ``@name`` is a path in a folder with some inputs."""
     (tmp_path / "corpus").write_bytes(b"the cat  the\tcat\r\nThe cat, the hat.\r\rsolo")
     (tmp_path / "words").write_text("cat, hat\ncat dog\n")
+    (tmp_path / "_hidden").write_text("cat")
     (tmp_path / "list").write_text("Beta\nBeta\ngamma ray\nDelta\nNowhere\nAlpha \n")
     # The last record is deliberately cut short.
     (tmp_path / "dump").write_text("\n".join([*records(SIX_ARTICLES), "9\tCut"]))
@@ -56,6 +57,8 @@ def test_bad_arguments_are_refused(run, command):
         ("word-count @corpus @words", "already exists"),
         ("word-count @absent @out", "does not exist"),
         ("vocabulary-count @corpus @out @absent", "does not exist"),
+        ("vocabulary-count @corpus @out @_hidden", "no readable file"),
+        ("combine-counts @out @a @a/", "named twice"),
         ("top-graph-pages @dump @out --strict", "bad record"),
         ("ranking-reports @dump @reports --reports listed", "needs a title list"),
     ],
@@ -66,6 +69,13 @@ def test_failures_are_explained_and_leave_no_output(run, tmp_path, capsys, comma
     assert not (tmp_path / "out").exists()
 
 
+def test_a_vocabulary_that_is_not_utf8_fails_the_count(run, tmp_path):
+    (tmp_path / "latin").write_bytes("café".encode("latin-1"))
+    with pytest.raises(Exception, match="INVALID_UTF8_STRING"):
+        run("vocabulary-count @corpus @out @latin")
+    assert not (tmp_path / "out").exists()
+
+
 def test_the_three_reports(run, tmp_path, capsys, monkeypatch):
     assert run("top-link-pages @dump @links.txt --size 2") == 0
     assert json.loads(capsys.readouterr().out)["n_sources"] == 4
@@ -87,6 +97,7 @@ def test_the_three_reports(run, tmp_path, capsys, monkeypatch):
     ("command", "table", "n_rows"),
     [
         ("split-lines @corpus @out", "out", 4),
+        ("read-vocabulary @words @out", "out", 4),
         ("validate-dump @dump @out", "out", 1),
         ("read-articles @dump @out @bad", "out", 6),
         ("extract-links @dump @out", "out", 10),
