@@ -70,65 +70,3 @@ def strong_components(edges: pa.Table) -> pa.Table:
                 leaders[vertex] = root
                 waiting.extend(sources[vertex])
     return pa.table({"id": list(leaders), "leader": list(leaders.values())})
-
-
-def gram_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of X'X as ``(row, values)``, where X has the sparse ``cells`` as rows."""
-    gram = np.zeros((width, width))
-    for batch in batches:
-        rows = _densify(batch["cells"], width)
-        gram += rows.T @ rows
-    yield pa.record_batch({"row": np.arange(width), "values": _to_lists(gram)})
-
-
-def project_rows(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``(word, vector)``: each word's sparse ``cells`` projected onto ``axes``, at unit length."""
-    for batch in batches:
-        vectors = _normalize(_densify(batch["cells"], len(axes)) @ axes).astype(np.float32)
-        yield pa.record_batch({"word": batch["word"], "vector": _to_lists(vectors)})
-
-
-def hyperplane_signs(
-    batches: Iterator[pa.RecordBatch], n_orders: int, n_planes: int
-) -> Iterator[pa.RecordBatch]:
-    """``(word, signatures)``: per order, a bit for the vector's side of each random hyperplane."""
-    for batch in batches:
-        vectors = _to_matrix(batch["vector"])
-        planes = np.random.default_rng(0).normal(size=(vectors.shape[1], n_orders * n_planes))
-        bits = (vectors @ planes > 0).reshape(len(vectors), n_orders, n_planes)
-        signatures = bits @ (1 << np.arange(n_planes, dtype=np.int64))
-        yield pa.record_batch({"word": batch["word"], "signatures": _to_lists(signatures)})
-
-
-def nearest_in_block(block: pa.Table, size: int) -> pa.Table:
-    """``(word, others, similarities)`` for each word's nearest unit vectors within one block."""
-    words, vectors = block["word"].combine_chunks(), _to_matrix(block["vector"].combine_chunks())
-    negated = -vectors @ vectors.T
-    np.fill_diagonal(negated, np.inf)
-    size = min(size, len(words) - 1)
-    nearest = np.argpartition(negated, size, axis=1)[:, :size]
-    similarities = _to_lists(-np.take_along_axis(negated, nearest, axis=1))
-    others = pa.ListArray.from_arrays(similarities.offsets, words.take(nearest.ravel()))
-    return pa.table({"word": words, "others": others, "similarities": similarities})
-
-
-def _densify(cells: pa.ListArray, width: int) -> np.ndarray:
-    """Lists of ``(column, value)`` as the rows of a matrix, at unit length."""
-    matrix = np.zeros((len(cells), width), np.float32)
-    columns, values = cells.flatten().flatten()
-    matrix[cells.value_parent_indices().to_numpy(), columns.to_numpy()] = values.to_numpy()
-    return _normalize(matrix)
-
-
-def _normalize(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def _to_matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _to_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -1,27 +1,23 @@
 """Word vectors from co-occurrence counts, and the nearest words of each.
 
 A word is described by its positive pointwise mutual information with the terms around it, and
-those descriptions are reduced to their principal axes (Levy, Goldberg and Dagan, 2015). Unlike
-Word2Vec in MLlib, this never holds the vocabulary on one machine: contexts are hashed into a
-fixed number of columns, and the only matrix that is gathered has that many rows.
+those descriptions are reduced to their leading directions (Levy, Goldberg and Dagan, 2015).
+Unlike Word2Vec in MLlib, this never holds the vocabulary on one machine.
 """
 
 from functools import partial
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.functions import kernels, text
+from tallyrank.functions import text
+from tallyrank.functions import vectors as algebra
+from tallyrank.models.factorization import reduce_rows
 from tallyrank.operators.ordering import running_totals
-from tallyrank.operators.skew import fan_out
-from tallyrank.operators.text.pairs import with_word_facts
+from tallyrank.operators.skew import HotKeys, fan_out
 from tallyrank.operators.text.tokens import tally, term_tokens
 from tallyrank.sources.scratch import materialize
 
-_CONTEXT_COLUMNS = 1024
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
 _SIGNATURE_BITS = 48
@@ -38,21 +34,34 @@ def word_embeddings(lines: DataFrame, size: int = 10) -> DataFrame:
 
 
 def word_vectors(
-    lines: DataFrame, dimensions: int = 64, window: int = 2, min_count: int = 2
+    lines: DataFrame,
+    dimensions: int = 48,
+    window: int = 2,
+    min_count: int = 2,
+    min_context_count: int = 10,
 ) -> DataFrame:
-    """``(word, cnt, vector)``. Vectors have unit length, or are zero for lack of any context."""
-    words = materialize(
-        tally(term_tokens(lines), F.col("term").alias("word")).where(F.col("cnt") >= min_count)
+    """``(word, cnt, vector)``. Vectors have unit length, or are zero for lack of any context.
+
+    Words are described by the terms that occur at least ``min_context_count`` times; next to a
+    rarer one, any word looks significant by chance.
+    """
+    counts = tally(term_tokens(lines), F.col("term").alias("word"))
+    recurring = counts.where(F.col("cnt") >= min_count)
+    marks = {"id": F.xxhash64("word"), "is_context": F.col("cnt") >= min_context_count}
+    words = materialize(recurring.withColumns(marks))
+    matrix = materialize(_mutual_information(_cooccurrences(lines, window), words))
+    reduced = reduce_rows(
+        matrix.drop("is_context"),
+        dimensions,
+        passes=2,
+        learn_from=matrix.where("is_context").drop("is_context"),
     )
-    contexts = materialize(_hashed_contexts(_cooccurrences(lines, window), words))
-    project = partial(kernels.project_rows, axes=_principal_axes(contexts, dimensions))
-    vectors = contexts.mapInArrow(project, "word string, vector array<float>")
-    vector = F.expr(f"coalesce(vector, array_repeat(0f, {dimensions}))")
-    return materialize(words.join(vectors, "word", "left").withColumn("vector", vector))
+    vector = f"coalesce(vector, array_repeat(0f, {dimensions})) AS vector"
+    return materialize(words.join(reduced, "id", "left").selectExpr("word", "cnt", vector))
 
 
 def similar_words(
-    vectors: DataFrame, size: int = 10, n_orders: int = 12, block_size: int = 2048
+    vectors: DataFrame, size: int = 10, n_orders: int = 12, block_size: int = 1024
 ) -> DataFrame:
     """``(word, similar_words, similarities)`` by cosine, most similar first.
 
@@ -63,18 +72,20 @@ def similar_words(
     """
     has_direction = "array_max(vector) > 0 OR array_min(vector) < 0"
     vectors = vectors.where(has_direction).select("word", "vector")
-    sign = partial(kernels.hyperplane_signs, n_orders=n_orders, n_planes=_SIGNATURE_BITS)
-    signatures = materialize(vectors.mapInArrow(sign, "word string, signatures array<bigint>"))
-    entries = signatures.select("word", F.posexplode("signatures").alias("order_no", "signature"))
+    sign = partial(algebra.hyperplane_signs, n_orders=n_orders, n_planes=_SIGNATURE_BITS)
+    signed = materialize(
+        vectors.mapInArrow(sign, "word string, vector binary, signatures array<bigint>")
+    )
+    entries = signed.select("word", F.posexplode("signatures").alias("order_no", "signature"))
     placed = running_totals(entries, ["order_no", "signature", "word"], position=F.lit(1))
-    n_words = max(signatures.count(), 1)
+    n_words = max(signed.count(), 1)
     block = F.expr(f"(position - 1) % {n_words} DIV {block_size}")
-    members = placed.select("word", "order_no", block.alias("block")).join(vectors, "word")
+    members = placed.select("word", "order_no", block.alias("block"))
     found = (
-        fan_out(members, "order_no", "block")
+        fan_out(members.join(signed.drop("signatures"), "word", "left"), "order_no", "block")
         .groupBy("order_no", "block")
         .applyInArrow(
-            lambda rows: kernels.nearest_in_block(rows, size),
+            lambda rows: algebra.nearest_in_block(rows, size),
             "word string, others array<string>, similarities array<float>",
         )
     )
@@ -95,42 +106,25 @@ def similar_words(
 
 
 def _cooccurrences(lines: DataFrame, window: int) -> DataFrame:
-    """``(first_word, second_word, cnt)`` in both directions, for terms at most ``window`` apart."""
+    """``(row, column, cnt)`` in both directions, for the ids of terms at most ``window`` apart."""
     nearby = F.concat(*(text.neighbours("terms", distance) for distance in range(1, window + 1)))
-    pairs = lines.select(text.terms("line").alias("terms")).select(F.inline(nearby).alias("a", "b"))
-    counts = tally(pairs, F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    mirrored = "stack(2, low, high, high, low) AS (first_word, second_word)"
-    return materialize(counts).selectExpr(mirrored, "cnt")
-
-
-def _hashed_contexts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(word, cells)``: a word's positive mutual information, summed per signed hash column."""
-    totals = materialize(
-        pairs.groupBy(F.col("first_word").alias("word"))
-        .agg(F.sum("cnt").alias("total"))
-        .join(words, "word", "left_semi")
-    )
+    pairs = lines.select(text.terms("line").alias("terms")).select(F.inline(nearby))
+    ids = F.xxhash64("first_word"), F.xxhash64("second_word")
+    counts = tally(pairs, F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
+    return materialize(counts).selectExpr("stack(2, low, high, high, low) AS (row, column)", "cnt")
+
+
+def _mutual_information(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``(row, column, value, is_context)`` where a word meets a context more than by chance."""
+    sums = pairs.groupBy(F.col("row").alias("id")).agg(F.sum("cnt").alias("total"))
+    totals = materialize(sums.join(words.select("id", "is_context"), "id"))
     smoothed = F.pow("total", _CONTEXT_SMOOTHING)
-    chance = smoothed / totals.agg(F.sum(smoothed)).scalar()
-    informative = with_word_facts(
-        pairs,
-        totals.selectExpr("word AS first_word", "total"),
-        totals.select(F.col("word").alias("second_word"), chance.alias("chance")),
-    ).where("cnt > total * chance")
-    cells = informative.groupBy(
-        F.col("first_word").alias("word"),
-        F.pmod(F.xxhash64("second_word"), _CONTEXT_COLUMNS).alias("column"),
-    ).agg(F.expr("sum(sign(xxhash64(second_word)) * ln(cnt / total / chance)) AS value"))
-    return cells.groupBy("word").agg(F.collect_list(F.struct("column", "value")).alias("cells"))
-
-
-def _principal_axes(contexts: DataFrame, dimensions: int) -> np.ndarray:
-    shares = contexts.mapInArrow(
-        partial(kernels.gram_rows, width=_CONTEXT_COLUMNS), "row bigint, values array<double>"
+    chances = totals.where("is_context").select(
+        F.col("id").alias("column"),
+        (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
+    )
+    known = HotKeys(pairs, "row").join(pairs, totals.withColumnRenamed("id", "row"))
+    informative = HotKeys(pairs, "column").join(known, chances).where("cnt > total * chance")
+    return informative.selectExpr(
+        "row", "column", "float(ln(cnt / total / chance)) AS value", "is_context"
     )
-    gram = np.zeros((_CONTEXT_COLUMNS, _CONTEXT_COLUMNS))
-    sums = shares.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("values"))))
-    for row, values in sums.collect():
-        gram[row] = values.toArray()
-    _, ascending_axes = np.linalg.eigh(gram)
-    return ascending_axes[:, ::-1][:, :dimensions].astype(np.float32)

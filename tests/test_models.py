@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 
 from tallyrank.models import classifiers, embeddings, link_prediction, topics
+from tallyrank.models.factorization import reduce_rows
 from tallyrank.models.language_model import PairModel
 from tallyrank.models.naive_bayes import leave_one_out_scores
 from tallyrank.operators.articles.records import project_articles
+from tallyrank.operators.text.files import with_genre
+from tallyrank.operators.text.tokens import term_tokens
 from tallyrank.plans import inputs
 from tests import brute_force
 from tests.builders import dump_of, frame, graph_of, hour, lines_of, record
@@ -136,6 +139,31 @@ def test_similar_words_share_a_theme(spark):
             assert row.similarities == sorted(row.similarities, reverse=True)
 
 
+def test_words_of_a_genre_have_neighbours_of_that_genre(spark, larger_sample_dir):
+    corpus = inputs.corpus(spark, larger_sample_dir)
+    labelled = with_genre(corpus, inputs.corpus_files(spark, larger_sample_dir))
+    uses = term_tokens(labelled.where("genre != 'unknown'")).toPandas()
+    counts = uses.groupby(["term", "genre"]).size().unstack(fill_value=0)
+    rates = counts / counts.sum()
+    is_typical = (counts.sum(axis=1) >= 15) & (rates.max(axis=1) > 0.6 * rates.sum(axis=1))
+    genre = rates.idxmax(axis=1)
+    embedded = embeddings.word_embeddings(corpus).collect()
+    found = [row for row in embedded if is_typical.get(row.word)]
+    agree = [genre.get(other) == genre[row.word] for row in found for other in row.similar_words]
+    # The model never sees the genres, and chance would give about one in six.
+    assert np.mean(agree) > 0.5
+
+
+def test_reducing_a_matrix_of_low_rank_preserves_its_angles(spark):
+    factors = np.random.default_rng(9).normal(size=(30, 3))
+    matrix = factors @ factors.T
+    entries = [(row - 9, column - 9, float(x)) for (row, column), x in np.ndenumerate(matrix)]
+    sparse = spark.createDataFrame(entries, "row bigint, column bigint, value float")
+    reduced = np.array([row.vector for row in sorted(reduce_rows(sparse, 5, 1).collect())])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert reduced @ reduced.T == pytest.approx(units @ units.T, abs=1e-4)
+
+
 def test_the_blocked_search_finds_most_true_neighbours(spark):
     chance = np.random.default_rng(7)
     points = np.repeat(chance.normal(size=(100, 32)), 12, axis=0)
@@ -156,7 +184,7 @@ def test_planted_topics_are_recovered(spark):
     articles = project_articles(dump_of(spark, [*lines, record(2, "blank"), None]))
     ranks = [(title, title, number % 60) for number, title in enumerate([*titles, "blank"])]
     ranked = frame(spark, "page_key string, title string, rank bigint", ranks)
-    found = topics.article_topics(articles, ranked, 2, size=3, max_article_share=0.6).collect()
+    found = topics.article_topics(articles, ranked, 2, size=3, max_page_share=0.6).collect()
     assert {row.leading_words[0][0] for row in found} == {"x", "y"}
     for row in found:
         (theme,) = {word[0] for word in row.leading_words}
