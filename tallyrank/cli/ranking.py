@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.cli.arguments import DUMP_INPUT, NEW_FOLDER, add_command, path, positive, share
 from tallyrank.jobs.ingest import stored_outlines
-from tallyrank.jobs.ranking import RankingJob, RankingSettings
+from tallyrank.jobs.ranking import RankingJob, RankingSettings, check_request
 from tallyrank.jobs.resumable import ResumableRanking
 from tallyrank.operators.articles.links import distinct_links
-from tallyrank.operators.graph import link_rank, page_rank
+from tallyrank.operators.graph import convergence, link_rank, page_rank
 from tallyrank.operators.graph.pages import build_page_graph
 from tallyrank.sources.filesystem import Location
 from tallyrank.sources.reports import REPORT_LABELS
@@ -53,6 +53,8 @@ def register(commands) -> None:
 def ranking_reports(spark: SparkSession, args: Namespace) -> None:
     """Write any of the three ranking reports; after a stop, redo only the unfinished ones."""
     titles = read_title_list(spark, args.titles) if args.titles else None
+    for kind in args.reports:
+        check_request(kind, titles)
     reports = _job(spark, args, args.output).write_reports(args.output, args.reports, titles)
     print(json.dumps({kind: report.figures for kind, report in reports.items()}))
 
@@ -87,7 +89,7 @@ def pagerank_graph(spark: SparkSession, args: Namespace) -> None:
         ranks = ResumableRanking(dump, args.state, args.iterations, args.reset).finish()
     elif args.tolerance is not None:
         graph = build_page_graph(stored_outlines(dump))
-        ranks = page_rank.pagerank_converged(graph, args.tolerance, args.reset)
+        ranks = convergence.pagerank_converged(graph, args.tolerance, args.reset)
     else:
         graph = build_page_graph(stored_outlines(dump))
         ranks = page_rank.pagerank_graph(graph, args.iterations, args.reset)

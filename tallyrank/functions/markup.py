@@ -12,25 +12,30 @@ _OPENING_TAG = "<target>"
 _CLOSING_TAG = "</target>"
 _TARGET_ELEMENT = "<target>.+?</target>"
 
-_LABELLED_ELEMENT = f"{_TARGET_ELEMENT}(?:<label>([^<]+)</label>)?"
+# Group 1 is the element and group 2 its label. Once a tag is never closed, neither is any other up
+# to the end of the line; passing over them all at once keeps the search linear.
+_LINK = f"({_TARGET_ELEMENT})(?:<label>([^<]+)</label>)?|{_OPENING_TAG}.*"
 
 
 def link_targets(xml: Column | str) -> Column:
-    """The target text of every link, in order, neither trimmed nor unescaped.
+    """The target text of every link, in order, neither trimmed nor unescaped."""
+    elements = F.array_remove(F.regexp_extract_all(xml, F.lit(_LINK), 1), "")
+    return F.transform(elements, _without_tags)
 
-    An empty element runs on to the next closing tag, so a match may hold further tags.
-    """
-    elements = F.regexp_extract_all(xml, F.lit(_TARGET_ELEMENT), 0)
-    return F.transform(
-        elements, lambda text: F.replace(F.replace(text, F.lit(_OPENING_TAG)), F.lit(_CLOSING_TAG))
-    )
 
-
-def link_labels(xml: Column | str) -> Column:
-    """The shown text of every link, in step with `link_targets`; empty where it has none."""
-    return F.regexp_extract_all(xml, F.lit(_LABELLED_ELEMENT), 1)
+def labelled_links(xml: Column | str) -> Column:
+    """The ``(target, label)`` of every link that has a shown text of its own."""
+    targets = F.transform(F.regexp_extract_all(xml, F.lit(_LINK), 1), _without_tags)
+    labels = F.regexp_extract_all(xml, F.lit(_LINK), 2)
+    links = F.arrays_zip(targets.alias("target"), labels.alias("label"))
+    return F.filter(links, lambda link: link.label != "")
 
 
 def has_redirect(xml: Column | str) -> Column:
     """Whether the article is marked as a redirect."""
     return F.contains(xml, F.lit("<redirect>"))
+
+
+def _without_tags(element: Column) -> Column:
+    """An empty element runs on to the next closing tag, so there may be tags inside it too."""
+    return F.replace(F.replace(element, F.lit(_OPENING_TAG)), F.lit(_CLOSING_TAG))

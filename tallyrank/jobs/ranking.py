@@ -75,12 +75,12 @@ class RankingJob:
         """Write each chosen kind of report to ``folder/<kind>.txt``."""
         kinds = list(dict.fromkeys(kinds))
         for kind in kinds:
-            _check_request(kind, titles)
+            check_request(kind, titles)
         return {kind: self.write_report(kind, f"{folder}/{kind}.txt", titles) for kind in kinds}
 
     def write_report(self, kind: str, path: str, titles: DataFrame | None = None) -> Result:
         """Write the ``links``, ``graph`` or ``listed`` report, replacing an earlier one."""
-        _check_request(kind, titles)
+        check_request(kind, titles)
         size = self._settings.size
         if kind == "links":
             report = self._reuse_or_compute("top_links", self._top_links, size=size)
@@ -156,7 +156,8 @@ class RankingJob:
         return Result(table.read(), table.progress["figures"])
 
 
-def _check_request(kind: str, titles: DataFrame | None) -> None:
+def check_request(kind: str, titles: DataFrame | None) -> None:
+    """Fail unless ``kind`` is a report that can be made with or without the given list."""
     if kind not in REPORT_LABELS:
         raise ValueError(f"unknown report {kind!r}; choose from {', '.join(REPORT_LABELS)}")
     if kind == "listed" and titles is None:

@@ -55,14 +55,13 @@ def link_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
     Only titles that an edited article had or has can differ, so only their links are compared.
     """
     edits = materialize(latest_versions(outline(usable_changes(changes))))
+    kept = "article_id", "title", "targets"
     old = (
         starting_articles(outline(articles))
         .join(edits.select("article_id", "change_id"), "article_id", "left")
-        .selectExpr("article_id", "title", "targets", "true before", "change_id IS NULL after")
-    )
-    new = edits.where("NOT deleted").selectExpr(
-        "article_id", "title", "targets", "false before", "true after"
+        .selectExpr(*kept, "true AS before", "change_id IS NULL AS after")
     )
+    new = edits.where("NOT deleted").selectExpr(*kept, "false AS before", "true AS after")
     versions = materialize(old.unionByName(new))
     edited_titles = versions.where("before != after").select("title").distinct()
     return (

@@ -52,7 +52,9 @@ def adjacency_parts(links: DataFrame, part_size: int = 1000) -> DataFrame:
     However long a list is, no group holds more than ``part_size`` of its targets.
     """
     placed = materialize(running_totals(links, ["src", "dst"], position=F.lit(1)))
-    lists = placed.groupBy("src").agg(F.expr("min(position) head"), F.expr("count(*) out_degree"))
+    lists = placed.groupBy("src").agg(
+        F.min("position").alias("head"), F.count("*").alias("out_degree")
+    )
     return (
         lookup(placed, lists, "src", "left")
         .groupBy("src", F.expr(f"(position - head) DIV {part_size} + 1 AS part_no"), "out_degree")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.markup import link_targets
 from tallyrank.functions.text import terms
 from tallyrank.functions.titles import page_key
-from tallyrank.operators.ordering import by_score, top_per_group
+from tallyrank.operators.ordering import by_score, first_per_group, top_per_group
 from tallyrank.operators.skew import lookup
 from tallyrank.operators.text.matching import count_possible_phrases, sieve
 from tallyrank.sources.scratch import materialize
@@ -19,22 +19,17 @@ def ranked_article_search(
 
     ``ranked`` is ``(page_key, title, rank)``. All searches share one scan of the articles.
     """
-    wanted = (
+    searches = (
         search_lines.select(F.sort_array(F.array_distinct(terms("line"))).alias("terms"))
         .distinct()
-        .selectExpr(
-            "array_join(terms, ' ') AS search_terms", "size(terms) n_terms", "explode(terms) word"
-        )
+        .selectExpr("array_join(terms, ' ') AS search_terms", "explode(terms) AS word")
     )
     page_terms = articles.select(
         page_key("title").alias("page_key"), F.array_distinct(terms("body")).alias("terms")
     ).select("page_key", F.explode_outer("terms").alias("word"))
-    postings = materialize(sieve(page_terms, wanted).distinct())
+    postings = materialize(sieve(page_terms, searches).distinct())
     matches = materialize(
-        lookup(postings, wanted, "word")
-        .groupBy("search_terms", "n_terms", "page_key")
-        .count()
-        .where("count = n_terms")
+        _pages_with_every_word(searches, postings)
         .join(ranked, "page_key")
         .select("search_terms", "title", "rank")
     )
@@ -64,3 +59,22 @@ def unlinked_title_mentions(articles: DataFrame, titles: DataFrame) -> DataFrame
     ).select("line_id", page_key("target").alias("page_key"))
     unlinked = mentions.join(linked.distinct(), ["line_id", "page_key"], "left_anti")
     return unlinked.select("line_id", "listed_title", F.col("cnt").alias("n_mentions"))
+
+
+def _pages_with_every_word(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """``(search_terms, page_key)``, from ``(search_terms, word)`` and ``(page_key, word)``.
+
+    Only the pages with a search's rarest word are checked for the others, so a common word costs
+    little however many searches hold it.
+    """
+    known = searches.join(postings.groupBy("word").count(), "word", "left")
+    rarest = first_per_group(known, ["search_terms"], [F.asc_nulls_first("count"), "word"])
+    words = F.split("search_terms", " ")
+    return (
+        lookup(postings, rarest.drop("count"), "word")
+        .withColumn("word", F.explode(words))
+        .join(postings, ["page_key", "word"], "left_semi")
+        .groupBy("search_terms", "page_key")
+        .count()
+        .where(F.col("count") == F.size(words))
+    )

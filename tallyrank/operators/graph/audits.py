@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.functions.markup import link_labels, link_targets
+from tallyrank.functions.markup import labelled_links
 from tallyrank.functions.titles import page_id, page_key
 from tallyrank.operators.graph.pages import PageGraph, merge_pages, page_degrees, page_edges
 from tallyrank.operators.ordering import most_frequent
@@ -90,11 +90,10 @@ def link_spelling_variants(outlines: DataFrame) -> DataFrame:
 
 def link_anchor_texts(articles: DataFrame) -> DataFrame:
     """``(page_key, anchor_text, title, n_links, n_sources)``: how links to each page are worded."""
-    links = F.arrays_zip(link_targets("xml").alias("target"), link_labels("xml").alias("label"))
-    outlines = materialize(articles.where("title != ''").select("title", links.alias("links")))
+    links = labelled_links("xml").alias("links")
+    outlines = materialize(articles.where("title != ''").select("title", links))
     anchors = (
         outlines.select(page_key("title").alias("src"), F.inline("links"))
-        .where("label != ''")
         .groupBy(page_key("target").alias("page_key"), F.col("label").alias("anchor_text"))
         .agg(F.count("*").alias("n_links"), F.count_distinct("src").alias("n_sources"))
     )

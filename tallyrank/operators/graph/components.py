@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions import kernels
+from tallyrank.operators.graph.iteration import shuffled_once
 from tallyrank.operators.graph.pages import PageGraph, join_ends, page_degrees, undirected
 from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
@@ -69,7 +70,7 @@ def _name_components(leaders: DataFrame, facts: DataFrame | None = None) -> Data
 def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:
     """``(page_key, leader)``: the page with the smallest hash within a few links."""
     sources = HotKeys(arcs, "src")
-    with_loops = arcs.union(arcs.selectExpr("src", "src AS dst").distinct())
+    with_loops = shuffled_once(arcs.union(arcs.selectExpr("src", "src AS dst").distinct()))
     best = F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader")
     leaders = with_loops.selectExpr("dst", "src AS leader").groupBy("dst").agg(best)
     for _ in range(_MERGE_RADIUS - 1):
@@ -134,7 +135,7 @@ def _smallest_relatives(edges: DataFrame) -> DataFrame:
 def _smallest_ancestors(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node that reaches each node, itself included."""
     loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    arcs = materialize(edges.union(loops.selectExpr("src", "src AS dst")))
+    arcs = shuffled_once(materialize(edges.union(loops.selectExpr("src", "src AS dst"))))
     sources = HotKeys(arcs, "src")
     labels = arcs.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label"))
     while True:

@@ -9,12 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.graph.iteration import iterate
 from tallyrank.operators.graph.rank_flow import (
     DEFAULT_ITERATIONS,
     DEFAULT_RESET,
     RankFlow,
     check_parameters,
-    iterate,
 )
 from tallyrank.operators.skew import lookup
 from tallyrank.sources.scratch import materialize
@@ -44,11 +44,8 @@ def rank_trace(
     ranks, trace = flow.start(), []
     for iteration in range(1, iterations + 1):
         ranks = materialize(rank_update(flow, ranks, reset))
-        trace.append(
-            ranks.selectExpr(
-                f"{iteration} AS iteration", "count(*) n_ranked", "zeroifnull(sum(rank)) total_rank"
-            )
-        )
+        totals = ranks.selectExpr("count(*) AS n_ranked", "zeroifnull(sum(rank)) AS total_rank")
+        trace.append(totals.select(F.lit(iteration).alias("iteration"), "*"))
     return reduce(DataFrame.unionByName, trace)
 
 

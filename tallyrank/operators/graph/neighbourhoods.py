@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.graph.iteration import iterate, shuffled_once
 from tallyrank.operators.graph.pages import PageGraph, join_ends, undirected
-from tallyrank.operators.graph.rank_flow import DEFAULT_ITERATIONS, iterate
+from tallyrank.operators.graph.rank_flow import DEFAULT_ITERATIONS
 from tallyrank.operators.ordering import most_frequent
 from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
@@ -50,7 +51,7 @@ def link_communities(graph: PageGraph, iterations: int = DEFAULT_ITERATIONS) ->
 
     Every page repeatedly takes the label most frequent among itself and its neighbours.
     """
-    arcs = materialize(undirected(graph.simple_edges).union(_self_links(graph)))
+    arcs = shuffled_once(materialize(undirected(graph.simple_edges).union(_self_links(graph))))
     sources = HotKeys(arcs, "src")
     winner = most_frequent("community", "count").alias("community")
 
@@ -73,7 +74,7 @@ def approx_page_reach(graph: PageGraph, hops: int = 3) -> DataFrame:
     """
     if hops < 1:
         raise ValueError(f"hops must be at least 1, not {hops}")
-    links = graph.simple_edges.union(_self_links(graph))
+    links = shuffled_once(graph.simple_edges.union(_self_links(graph)))
     targets = HotKeys(graph.edges, "dst")
 
     def extend(sketches: DataFrame) -> DataFrame:

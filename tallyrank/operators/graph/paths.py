@@ -61,8 +61,8 @@ def _lengthen(paths: DataFrame, stride: int, budget: int) -> tuple[DataFrame, in
         if n_paths is None or n_paths > budget:
             break
         longer = lookup(heads, tails, "via").drop("via")
-        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.expr("min(length) length"))
-        paths, stride = materialize(shortest), 2 * stride
+        by_ends = paths.unionByName(longer).groupBy("src", "dst")
+        paths, stride = materialize(by_ends.agg(F.min("length").alias("length"))), 2 * stride
     return paths, stride
 
 
@@ -120,7 +120,9 @@ def _follow_pointers(pointers: DataFrame) -> DataFrame:
     chains = materialize(pointers.selectExpr("*", "1L AS hops", "false AS ended"))
     n_open, n_open_before = chains.count(), None
     while n_open and n_open != n_open_before:
-        ahead = chains.selectExpr("page_key AS final_key", "struct(final_key, hops, ended) ahead")
+        ahead = chains.selectExpr(
+            "page_key AS final_key", "struct(final_key, hops, ended) AS ahead"
+        )
         chains = materialize(
             lookup(chains, ahead, "final_key", "left").selectExpr(
                 "page_key",

@@ -6,15 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.operators.graph.iteration import iterate, shuffled_once
 from tallyrank.operators.skew import HotKeys
 from tallyrank.sources.scratch import materialize
 
 DEFAULT_ITERATIONS = 5
 DEFAULT_RESET = 0.15
 
-# Within one plan Spark shuffles the edges once and reuses them, but planning slows as it grows.
-ITERATIONS_PER_PLAN = 8
-
 
 def check_parameters(iterations: int = DEFAULT_ITERATIONS, reset: float = DEFAULT_RESET) -> None:
     if iterations < 1:
@@ -32,7 +30,7 @@ class RankFlow:
     """
 
     def __init__(self, edges: DataFrame, seeds: DataFrame):
-        self._edges = edges
+        self._edges = shuffled_once(edges)
         self._sources = HotKeys(edges, "src")
         self._pages = materialize(
             edges.selectExpr("src AS page", "n_links AS out_links", "0d AS seed")
@@ -78,15 +76,6 @@ class RankFlow:
         return partial(self.step, formula=formula)
 
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly, storing the state often enough to keep each plan short."""
-    for done in range(times):
-        if done and done % ITERATIONS_PER_PLAN == 0:
-            state = materialize(state)
-        state = step(state)
-    return state
-
-
 def damped_ranks(edges: DataFrame, seeds: DataFrame, iterations: int, reset: float) -> DataFrame:
     """Unscaled ``(page, rank)`` for the seeds, which start at 1, and the pages they reach."""
     check_parameters(iterations, reset)

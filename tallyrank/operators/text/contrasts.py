@@ -21,7 +21,7 @@ def top_terms_per_genre(
 
 def daily_trending_words(lines: DataFrame, size: int = 20, min_count: int = 5) -> DataFrame:
     """The words of each day of writing whose count grew most against the day before."""
-    dated = lines.where("written_at IS NOT NULL").selectExpr("date(written_at) written_on", "line")
+    dated = lines.selectExpr("date(written_at) AS written_on", "line").dropna()
     counts = tally(whitespace_tokens(dated), "written_on", "word")
     # A word has one row per day, so even the commonest makes a short window.
     day_before = Window.partitionBy("word").orderBy(F.unix_date("written_on")).rangeBetween(-1, -1)

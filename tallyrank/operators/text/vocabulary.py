@@ -17,8 +17,8 @@ def vocabulary_entries(vocabulary_lines: DataFrame) -> DataFrame:
 
 
 def vocabulary_words(vocabulary_lines: DataFrame) -> DataFrame:
-    """``(word)`` for every boundary token of the lines, to filter by; repeats are harmless."""
-    return boundary_tokens(vocabulary_lines).select("word")
+    """``(word)`` for every distinct boundary token of the lines."""
+    return boundary_tokens(vocabulary_lines).select("word").distinct()
 
 
 def keep_vocabulary(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

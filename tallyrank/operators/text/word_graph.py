@@ -24,7 +24,7 @@ def word_graph_rank(
         _content_terms(lines, stop_lines)
         .select(F.inline(text.neighbours("terms")))
         .where("first_word != second_word")
-        .selectExpr("least(first_word, second_word) a", "greatest(first_word, second_word) b")
+        .selectExpr("least(first_word, second_word) AS a", "greatest(first_word, second_word) AS b")
         .groupBy("a", "b")
         .count()
     )

@@ -9,7 +9,7 @@ from tallyrank.jobs.ingest import stored_outlines
 from tallyrank.jobs.ranking import RankingJob, RankingSettings
 from tallyrank.jobs.resumable import ResumableRanking
 from tallyrank.operators.articles.links import distinct_links
-from tallyrank.operators.graph import link_rank, page_rank, paths, standings
+from tallyrank.operators.graph import convergence, hits, link_rank, page_rank, paths, standings
 from tallyrank.operators.graph.pages import build_page_graph
 from tallyrank.plans import inputs
 from tallyrank.sources.scratch import scratch_path
@@ -66,7 +66,7 @@ def pagerank_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all pages until every rank is within 0.1% of its limit."""
-    return page_rank.pagerank_converged(inputs.page_graph(spark, data_dir))
+    return convergence.pagerank_converged(inputs.page_graph(spark, data_dir))
 
 
 def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def listed_subgraph_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each page as a source of good links and as a target of them."""
-    return page_rank.hubs_and_authorities(inputs.page_graph(spark, data_dir))
+    return hits.hubs_and_authorities(inputs.page_graph(spark, data_dir))
 
 
 def top_pages_per_list(spark: SparkSession, data_dir: str) -> DataFrame:

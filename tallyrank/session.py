@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Where each partition of the ranks proves this small, hash it instead of sorting the edges.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for each column costs several JVM calls, which adds up in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These two let every iteration of a loop reuse the code generated for the first.

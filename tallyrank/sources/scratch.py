@@ -12,7 +12,7 @@ from tallyrank.errors import TallyrankError
 from tallyrank.sources.filesystem import Location, TemporaryFolder
 from tallyrank.sources.tables import write_table
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -53,8 +53,8 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Location(spark, shared_folder(spark))
-        _application_folders[application] = str(TemporaryFolder(shared, "tallyrank"))
-    return _application_folders[application]
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        _application_folders[key] = str(TemporaryFolder(Location(spark, shared), "tallyrank"))
+    return _application_folders[key]

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyrank.errors import StoredStateError, UnfinishedInputError
 from tallyrank.sources.filesystem import Location
 
-_FOLDERS_BEFORE_COMPACTION = 16
+FOLDERS_PER_MERGE = 8
 
 
 class StoredTable:
@@ -37,7 +37,8 @@ class StoredTable:
         self._root = Location(spark, path)
         self._merge = merge
         published = [name for name in (self._root / "manifests").names() if name.endswith(".json")]
-        self._manifest = {"version": 0, "folders": [], "progress": {}}
+        # "folders" maps each folder to the number of appends in it, which is 0 for a replacement.
+        self._manifest = {"version": 0, "folders": {}, "progress": {}}
         if published:
             self._manifest = json.loads((self._root / f"manifests/{published[-1]}").read_text())
 
@@ -52,46 +53,63 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         rows = self.read_unmerged()
-        return self._merge(rows) if len(self._manifest["folders"]) > 1 else rows
+        return self._merge(rows) if len(self._folders) > 1 else rows
 
     def read_unmerged(self) -> DataFrame:
         """The rows as appended, for a reader that picks a few keys before merging them itself."""
         if not self.exists:
             raise UnfinishedInputError(f"no finished table is stored in {self._root}")
-        folders = [f"{self._root}/data/{name}" for name in self._manifest["folders"]]
-        schema = StructType.fromJson(self._manifest["schema"])
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._scan(self._folders)
 
     def create(self, schema: StructType) -> None:
         """Publish the table without any rows."""
-        self._publish([], schema, {})
+        self._publish({}, schema, {})
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish([self._write(rows)], rows.schema, progress)
+        self._publish({self._write(rows): 0}, rows.schema, progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add ``rows``, which must already be merged among themselves."""
-        self._publish([*self._manifest["folders"], self._write(rows)], rows.schema, progress)
-        if len(self._manifest["folders"]) > _FOLDERS_BEFORE_COMPACTION:
-            self.compact()
+        """Add ``rows``, which must already be merged among themselves.
+
+        Whenever enough folders of equal standing have gathered they are merged into one. That
+        keeps them few while rewriting each row only logarithmically often.
+        """
+        self._publish({**self._folders, self._write(rows): 1}, rows.schema, progress)
+        n_appends = 1
+        while len(peers := self._folders_with(n_appends)) >= FOLDERS_PER_MERGE:
+            n_appends *= FOLDERS_PER_MERGE
+            others = {name: count for name, count in self._folders.items() if name not in peers}
+            merged = self._write(self._merge(self._scan(peers)))
+            self._publish({**others, merged: n_appends}, rows.schema, {})
 
     def compact(self) -> None:
-        """Store the merged rows, so that readers no longer have to merge them."""
-        if len(self._manifest["folders"]) > 1:
+        """Store all rows merged, so that readers no longer have to merge them."""
+        if len(self._folders) > 1:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Superseded and half-written folders, for a retention policy to clear between runs."""
-        unused = set((self._root / "data").names()) - set(self._manifest["folders"])
+        unused = set((self._root / "data").names()) - set(self._folders)
         return [f"{self._root}/data/{name}" for name in sorted(unused)]
 
+    @property
+    def _folders(self) -> dict[str, int]:
+        return self._manifest["folders"]
+
+    def _folders_with(self, n_appends: int) -> list[str]:
+        return [name for name, count in self._folders.items() if count == n_appends]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(self._manifest["schema"]))
+        return reader.parquet(*(f"{self._root}/data/{name}" for name in folders))
+
     def _write(self, rows: DataFrame) -> str:
         folder = f"{self._manifest['version'] + 1:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root}/data/{folder}")
         return folder
 
-    def _publish(self, folders: list[str], schema: StructType, progress: dict[str, Any]) -> None:
+    def _publish(self, folders: dict[str, int], schema: StructType, progress: dict) -> None:
         manifest = {
             "version": self._manifest["version"] + 1,
             "folders": folders,

@@ -84,7 +84,8 @@ def stream_inlink_counts(
 def _count_changes(held: DataFrame, offered: DataFrame) -> DataFrame:
     """What the offered versions add to the counts. One that is older than the held adds nothing."""
     current = latest_versions(held.unionByName(offered))
-    return _signed_counts(current.selectExpr("*", "1 sign").union(held.selectExpr("*", "-1 sign")))
+    added, removed = current.withColumn("sign", F.lit(1)), held.withColumn("sign", F.lit(-1))
+    return _signed_counts(added.unionByName(removed))
 
 
 def _signed_counts(versions: DataFrame) -> DataFrame:

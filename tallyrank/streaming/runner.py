@@ -22,7 +22,8 @@ def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, or one file, as a stream of a declared table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark would skip a late file whose modification time is a week behind the newest.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

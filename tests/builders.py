@@ -74,10 +74,12 @@ def graph_of(spark: SparkSession, links: Links) -> PageGraph:
     return build_page_graph(stored_outlines(dump_of(spark, records(links))))
 
 
-def deliver(folder: Path, table: str, rows: Iterable[tuple]) -> None:
+def deliver(folder: Path, table: str, rows: Iterable[tuple]) -> Path:
     """Add one Parquet file of a declared table to a folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{uuid.uuid4().hex}.parquet")
+    path = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), path)
+    return path
 
 
 def write_data_dir(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

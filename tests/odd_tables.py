@@ -12,8 +12,8 @@ _LINES = [
     "don't re-run a_b 3.14",
     " , a . ",
     "a, - b,\t- c",
-    "a\xa0b a\x0bb a\fb a b a b",
-    "für ÉTÉ été été İstanbul ΟΔΟΣ οδός ぬけき \U0001f600 \U0001d400x ～",
+    "a\xa0b a\x0bb a\fb a\u2028b a\u2003b",
+    "für ÉTÉ été e\u0301te\u0301 İstanbul ΟΔΟΣ οδός ぬけき \U0001f600 \U0001d400x \uff5e",
     'null " \\ "" \\N ab.* [a]',
     "a a a a a a a a a a a a a",
     "the hat the hat the hat the hat the hat the hat the cat",
@@ -50,15 +50,15 @@ _DUMP = [
     record(22, "GammaRay", ["Delta", "Nowhere", "nowhere", "No Where", " "], "a hat a a"),
     record(23, "a~", ["b_", "Été"], "Beta beta Beta Delta") + "\textra\tfields",
     record(24, "b_", ["\U0001f600", "c@", "Beta"], "Beta the cat"),
-    record(25, "Été", ["ÉTÉ", "İstanbul", "～"]),
-    record(26, "İstanbul", ["\U0001f600", "～", "Alpha", "Beta"]),
+    record(25, "Été", ["ÉTÉ", "İstanbul", "\uff5e"]),
+    record(26, "İstanbul", ["\U0001f600", "\uff5e", "Alpha", "Beta"]),
     record(27, "\U0001f600", ["Alpha", "Beta", "Été"]),
-    record(28, "～", ["Alpha", "Beta", "Été"]),
+    record(28, "\uff5e", ["Alpha", "Beta", "Été"]),
     record(1, "Beta, second version", ["Echo"]),
     "29\tBare\t2024\t\tonly a body",
     "30\tMarkup\t2024\t<target></target>Al<target>pha</target><label>first</label>"
     '<target id="1">Beta</target><target>Beta</target><label>first</label>'
-    "<target>Beta</target><label></label><target>Be ta</target><target>A &amp; B</target>"
+    "<target>Beta</target><label></label><target>Be\u2028ta</target><target>A &amp; B</target>"
     "<target>Beta</target> <label>apart</label><target>Beta</target><label>first</label><target>",
     redirect(31, "One", "two"),
     redirect(32, "Two", "Alpha"),
@@ -97,7 +97,7 @@ TABLES = {
         (9, "d.txt", "news", hour(0)),
     ],
     "text_uploads": [
-        (1, "in/a.txt", "é\r\n\r\nb\rc\n\n\rd\x0c\x85 e"),
+        (1, "in/a.txt", "é\r\n\r\nb\rc\n\n\rd\x0c\x85\u2028e"),
         (2, "_in/b.txt", "one\n"),
         (3, "in/_SUCCESS", "marker"),
         (4, ".hidden", "hidden"),

@@ -12,7 +12,7 @@ from tests.builders import lines_of
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 AWKWARD_LINES = st.lists(
-    st.text("aZ9_é٣ぬ\U0001d400 \t\x0b\f,-'\xa0 ́²\U0001f600İΣ", max_size=12),
+    st.text("aZ9_é٣ぬ\U0001d400 \t\x0b\f,-'\xa0\u2028\u0301²\U0001f600İΣ", max_size=12),
     min_size=30,
     max_size=30,
 )
@@ -86,7 +86,7 @@ def test_very_long_stretches_are_cut_whole(spark):
         ("<target></target>x<target>B</target>", ["xB"]),
         ("<target></tar<target>get>x</target>", ["x"]),
         ('<target id="1">A</target>', []),
-        ("<target>A <target>B</target>", ["B"]),
+        ("<target>A\u2028<target>B</target>", ["B"]),
         (None, None),
     ],
 )
@@ -94,6 +94,11 @@ def test_link_targets(spark, xml, targets):
     assert evaluate(spark, markup.link_targets, [xml]) == [targets]
 
 
+def test_masses_of_unclosed_tags_are_passed_over(spark):
+    xml = "<target>" * 300_000 + "\u2028<target>A</target>" + "<target>" * 300_000
+    assert evaluate(spark, markup.link_targets, [xml]) == [["A"]]
+
+
 def test_page_identity(spark):
     keys = evaluate(spark, titles.page_key, ["Gamma Ray", "Gamma_Ray", "Été", "\U0001f600", ""])
     assert keys == ["gammaray", "gamma_ray", "été", "\U0001f600", ""]

@@ -3,7 +3,7 @@ import pytest
 from tallyrank.errors import NotConvergedError
 from tallyrank.jobs.ingest import stored_outlines
 from tallyrank.operators.articles.links import distinct_links
-from tallyrank.operators.graph import link_rank, page_rank, standings
+from tallyrank.operators.graph import convergence, link_rank, page_rank, standings
 from tallyrank.operators.graph.pages import induced_subgraph
 from tests import brute_force
 from tests.builders import SIX_ARTICLES, dump_of, graph_of, records, titles_of
@@ -78,14 +78,14 @@ def test_converged_ranks_match_the_solution_of_the_linear_system(spark):
         **brute_force.chain("ring", 3, last=("ring0",)),
         **brute_force.chain("tail", 40),
     }
-    ranks = ranks_by("title", page_rank.pagerank_converged(graph_of(spark, links)))
+    ranks = ranks_by("title", convergence.pagerank_converged(graph_of(spark, links)))
     assert ranks == pytest.approx(brute_force.settled_ranks(links), rel=0.001)
 
 
 def test_unsettled_ranks_are_not_returned(spark):
     graph = graph_of(spark, {"a": ["b"], "b": ["a"], "c": ["a"]})
     with pytest.raises(NotConvergedError):
-        page_rank.pagerank_converged(graph, max_iterations=10)
+        convergence.pagerank_converged(graph, max_iterations=10)
 
 
 def test_an_induced_subgraph_keeps_only_edges_with_both_ends(spark):

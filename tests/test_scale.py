@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.articles.links import distinct_links
 from tallyrank.operators.graph import pages
+from tallyrank.operators.graph.link_rank import pagerank_links
 from tallyrank.operators.graph.standings import top_pages
 from tallyrank.operators.ordering import running_totals, top_per_group
 from tallyrank.operators.skew import ROWS_PER_SLICE_SETTING, lookup
@@ -48,6 +49,14 @@ def test_a_dump_line_is_split_and_searched_only_once(spark, sample_dir, plan_of)
     assert plan.count("regexp_extract_all(") == 1
 
 
+def test_all_iterations_of_a_plan_share_one_shuffle_of_the_edges(
+    spark, as_if_large, sample_dir, plan_of
+):
+    ranks = pagerank_links(distinct_links(inputs.outlines(spark, sample_dir)), iterations=4)
+    ranks.collect()
+    assert plan_of(ranks).count("ReusedExchange") == 3
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     ranked = spark.range(10_000).selectExpr("id % 3 AS list", "string(id) title", "id / 7 rank")
     assert "TakeOrderedAndProject" in plan_of(top_pages(ranked))

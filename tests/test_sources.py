@@ -11,10 +11,10 @@ from tallyrank.errors import (
     UnfinishedInputError,
 )
 from tallyrank.operators.text.lines import split_files, split_uploads
-from tallyrank.sources import text_files
+from tallyrank.sources import stored_table, text_files
 from tallyrank.sources.count_files import read_counts, write_counts
 from tallyrank.sources.reports import write_ranking
-from tallyrank.sources.scratch import materialize, shared_folder
+from tallyrank.sources.scratch import materialize, shared_folder, temporary_table
 from tallyrank.sources.stored_table import StoredTable
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -39,7 +39,7 @@ def test_lines_come_from_files_folders_and_globs(spark, tmp_path):
     first = [("one",), ("two",), ("three",), ("",), ("four",)]
     assert_rows(text_files.read_lines(spark, str(tmp_path / "a.txt")), first)
     assert_rows(text_files.read_lines(spark, str(tmp_path / "*.txt")), first)
-    assert_rows(text_files.read_lines(spark, str(tmp_path)), [*first, ("five �",)])
+    assert_rows(text_files.read_lines(spark, str(tmp_path)), [*first, ("five \ufffd",)])
 
 
 def test_dump_line_ids_follow_the_export_across_files_and_splits(spark, configure, tmp_path):
@@ -63,7 +63,7 @@ def test_files_read_in_splits_give_the_same_lines_as_whole_texts(spark, configur
 
 
 def test_counts_are_sorted_by_bytes_across_files_and_read_back(spark, as_if_large, tmp_path):
-    words = ["b", "B", '"', "null", "\\", ",\t-", " ", "～", "\U0001f600", "é", "a b"]
+    words = ["b", "B", '"', "null", "\\", ",\t-", " ", "\uff5e", "\U0001f600", "é", "a\u2028b"]
     counts = [(word, 2**40 + number) for number, word in enumerate(words)]
     write_counts(frame(spark, COUNTS, counts), "word", str(tmp_path / "out"))
     parts = sorted((tmp_path / "out").glob("part-*"))
@@ -121,6 +121,18 @@ def test_a_stored_table_merges_appends_and_keeps_progress(spark, tmp_path):
     assert_rows(table.read(), [("a", 3), ("b", 1)])
 
 
+def test_many_appends_leave_few_folders_and_the_base_untouched(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stored_table, "FOLDERS_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path), add_up)
+    table.replace(frame(spark, COUNTS, [("a", 10)]))
+    base = set(table.read().inputFiles())
+    for batch in range(4):
+        table.append(frame(spark, COUNTS, [("a", 1)]), batch=batch)
+    assert_rows(table.read_unmerged(), [("a", 10), ("a", 4)])
+    assert base < set(table.read().inputFiles())
+    assert table.progress == {"batch": 3}
+
+
 def test_a_failed_change_leaves_the_stored_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(UnfinishedInputError):
@@ -145,6 +157,13 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(uri.startswith(folder) for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3)) as table:
+        written = Path(table.inputFiles()[0].removeprefix("file:"))
+        assert written.exists()
+    assert not written.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyrank.plans import specifications
@@ -21,6 +23,11 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), specifications.load(name), data_dir)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_odd_rows(spark, configure, odd_dir, name):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})

@@ -1,6 +1,7 @@
 """The streaming jobs over several batches and restarts, with resent and late rows."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,12 @@ def test_word_counts_survive_a_stop(spark, lines, stop_after_storing):
     assert_rows(counts.stream_word_count(lines.after(), lines.store), [("a", 3), ("b", 2)])
 
 
+def test_a_late_file_counts_however_old_it_is(lines, tmp_path):
+    counts.stream_word_count(lines.after([line(0, "new")]), lines.store)
+    os.utime(deliver(tmp_path / "inbox", "corpus_lines", [line(4, "old")]), (1, 1))
+    assert_rows(counts.stream_word_count(lines.after(), lines.store), [("new", 1), ("old", 1)])
+
+
 def test_resent_lines_count_once_across_batches_and_stops(lines, stop_after_storing):
     first = lines.after([line(0, "a b"), line(0, "a b")])
     stop_after_storing(counts.stream_word_pair_count, first, lines.store)
