@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The multiplier and the range of the 32-bit string hash.
 _MULTIPLIER = 31
 _MODULUS = 2**32
 

@@ -3,7 +3,7 @@
 A record has tab-separated fields without quoting: id, title, time saved, XML and plain text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyrank.errors import BadRecordError
@@ -71,7 +71,14 @@ def fail_on_first(bad_records: DataFrame) -> None:
     first = excerpts.orderBy("line_id").first()
     if first is not None:
         line_id, reason, excerpt = first
-        raise BadRecordError(f"bad record ({reason}) at line {line_id}: {excerpt!r}")
+        raise BadRecordError(f"bad record ({reason}) {_whereabouts(line_id)}: {excerpt!r}")
+
+
+def _whereabouts(line_id: int | Row) -> str:
+    """A table numbers its lines; a line of a text file is known by its file and split."""
+    if isinstance(line_id, Row):
+        return f"in {line_id.file}, from byte {line_id.split_start} on"
+    return f"at line {line_id}"
 
 
 def _field(index: int) -> Column:

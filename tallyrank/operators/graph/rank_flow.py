@@ -10,6 +10,7 @@ from tallyrank.operators.graph.iteration import iterate, shuffled_once
 from tallyrank.operators.skew import HotKeys
 from tallyrank.sources.scratch import materialize
 
+# The usual number of iterations, and the share of rank that is reset rather than passed on.
 DEFAULT_ITERATIONS = 5
 DEFAULT_RESET = 0.15
 

@@ -59,7 +59,7 @@ def test_bad_arguments_are_refused(run, command):
         ("vocabulary-count @corpus @out @absent", "does not exist"),
         ("vocabulary-count @corpus @out @_hidden", "no readable file"),
         ("combine-counts @out @a @a/", "named twice"),
-        ("top-graph-pages @dump @out --strict", "bad record"),
+        ("top-graph-pages @dump @out --strict", "/dump, from byte 0 on: '9"),
         ("ranking-reports @dump @reports --reports listed", "needs a title list"),
     ],
 )

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyrank.operators.articles.links import distinct_links
+from tallyrank.operators.articles.links import adjacency_parts, distinct_links
 from tallyrank.operators.graph import pages
 from tallyrank.operators.graph.link_rank import pagerank_links
 from tallyrank.operators.graph.standings import top_pages
@@ -88,6 +88,14 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
     assert_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
+def test_a_long_adjacency_list_is_cut_into_consecutive_parts(spark, as_if_large):
+    links = frame(spark, "src string, dst string", [("a", "z"), *(("hub", x) for x in "edcba")])
+    assert_rows(
+        adjacency_parts(links, part_size=3),
+        [("a", 1, ["z"], 1), ("hub", 1, ["a", "b", "c"], 5), ("hub", 2, ["d", "e"], 5)],
+    )
+
+
 def test_running_totals_carry_over_between_ranges(spark, as_if_large):
     numbers = random.Random(1).sample(range(1, 201), 200)
     rows = frame(spark, "n bigint", [(number,) for number in numbers])
