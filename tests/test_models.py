@@ -177,6 +177,12 @@ def test_the_blocked_search_finds_most_true_neighbours(spark):
     assert sum(hits) > 0.95 * nearest.size
 
 
+def test_identical_pages_make_one_topic(spark):
+    lines = [record(number, f"Copy {number}", body="same words") for number in range(3)]
+    counts = topics.telling_terms(project_articles(dump_of(spark, lines)))
+    assert_rows(topics.page_topics(counts, n_topics=4), [(f"copy{n}", 0) for n in range(3)])
+
+
 def test_planted_topics_are_recovered(spark):
     chance = random.Random(8)
     titles = [f"{theme}page{number}" for theme in "xy" for number in range(60)]
