@@ -1,6 +1,7 @@
 """Following links and redirects for any number of hops."""
 
 import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,58 +13,69 @@ from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
 
 # Link graphs are shallow. A search that outlasts this many steps is crawling along chains.
-STEPS_PER_STRIDE = 12
-_DOUBLINGS_AT_ONCE = 4
-_SMALLEST_PATH_BUDGET = 2_000_000
+_SHALLOW_STEPS = 12
 
 
 def link_distance_from_list(graph: PageGraph, titles: DataFrame) -> DataFrame:
     """``(page_key, title, distance, nearest_title)``, null where no listed page leads.
 
-    This is a breadth-first search from all listed pages at once. ``paths`` holds the shortest
-    paths of up to ``stride`` links into unreached pages, so each step settles that many levels.
+    This is a breadth-first search from all listed pages at once. Should it run deep, every further
+    step adds `_shortcuts` of twice the length. A page that a shortcut reaches by a detour is
+    corrected when the shorter path arrives, so the result is exact either way.
     """
-    members = keep_listed(graph.pages, titles)
     reached = frontier = materialize(
-        members.selectExpr("page_key", "0 AS distance", "title AS nearest_title")
+        keep_listed(graph.pages, titles).selectExpr(
+            "page_key", "struct(0L AS distance, title AS nearest_title) AS best"
+        )
     )
-    paths, stride, depth = graph.simple_edges.withColumn("length", F.lit(1)), 1, 0
-    sources = HotKeys(paths, "src")
+    routes, longer_routes = graph.simple_edges.selectExpr("*", "1L AS length"), iter(())
+    sources = HotKeys(graph.edges, "src")
     for step in itertools.count(1):
         arrivals = (
-            sources.join(paths, frontier.withColumnRenamed("page_key", "src"))
+            sources.join(routes, frontier.selectExpr("page_key AS src", "best.*"))
             .groupBy(F.expr("dst AS page_key"))
             .agg(F.expr("min(struct(distance + length AS distance, nearest_title)) AS best"))
-            .select("page_key", "best.*")
         )
-        new = materialize(arrivals.join(reached, "page_key", "left_anti"))
-        reached, depth = reached.unionByName(new), depth + stride
-        frontier = new.where(f"distance = {depth}")
+        known = reached.selectExpr("page_key AS known_key", "best AS known")
+        no_better = F.expr("page_key = known_key AND best >= known")
+        frontier = materialize(arrivals.join(known, no_better, "left_anti"))
         if frontier.isEmpty():
             break
-        if step % STEPS_PER_STRIDE == 0:
-            reached = materialize(reached)
-            onward = lookup(paths, reached.selectExpr("page_key AS dst"), "dst", "left_anti")
-            budget = max(graph.edges.count(), _SMALLEST_PATH_BUDGET)
-            paths, stride = _lengthen(materialize(onward), stride, budget)
-            sources = HotKeys(paths, "src")
-    return graph.pages.select("page_key", "title").join(reached, "page_key", "left")
-
-
-def _lengthen(paths: DataFrame, stride: int, budget: int) -> tuple[DataFrame, int]:
-    """Double the stride a few times, as long as the paths are sure to stay within the budget."""
-    for _ in range(_DOUBLINGS_AT_ONCE):
-        heads = paths.where(f"length = {stride}").selectExpr("src", "dst AS via")
-        tails = paths.selectExpr("src AS via", "dst", f"length + {stride} AS length")
-        n_heads = heads.groupBy("via").agg(F.count("*").alias("n_heads"))
-        sizes = tails.groupBy("via").count().join(n_heads, "via", "left")
-        n_paths = sizes.selectExpr("sum(count * (zeroifnull(n_heads) + 1d))").first()[0]
-        if n_paths is None or n_paths > budget:
-            break
-        longer = lookup(heads, tails, "via").drop("via")
-        by_ends = paths.unionByName(longer).groupBy("src", "dst")
-        paths, stride = materialize(by_ends.agg(F.min("length").alias("length"))), 2 * stride
-    return paths, stride
+        reached = reached.unionByName(frontier)
+        if step % _SHALLOW_STEPS == 0:
+            reached = materialize(_best_per_page(reached))
+        if step == _SHALLOW_STEPS:
+            behind = reached.selectExpr("page_key AS dst")
+            longer_routes = _shortcuts(lookup(graph.simple_edges, behind, "dst", "left_anti"))
+        if (shortcuts := next(longer_routes, None)) is not None:
+            routes = routes.unionByName(shortcuts)
+    return graph.pages.join(_best_per_page(reached), "page_key", "left").selectExpr(
+        "page_key", "title", "int(best.distance) AS distance", "best.nearest_title"
+    )
+
+
+def _best_per_page(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("page_key").agg(F.min("best").alias("best"))
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Yield ``(src, dst, length)`` for walks of 2, 4, 8, ... links, at most one per edge.
+
+    Every edge is continued by one edge that does not turn straight back, which follows chains
+    whether they are linked one way or both. Those continuations are then doubled like pointers.
+    """
+    edges = materialize(edges)
+    exits = edges.groupBy("src").agg(F.min("dst").alias("one"), F.max("dst").alias("other"))
+    walks = materialize(
+        lookup(edges, exits.withColumnRenamed("src", "dst"), "dst").selectExpr(
+            "struct(src, dst) AS start",
+            "struct(dst AS src, if(one = src, other, one) AS dst) AS ahead",
+        )
+    )
+    for exponent in range(1, edges.count().bit_length()):
+        onward = walks.selectExpr("start AS ahead", "ahead AS further")
+        walks = materialize(lookup(walks, onward, "ahead").selectExpr("start", "further AS ahead"))
+        yield walks.selectExpr("start.src", "ahead.src AS dst", f"{2**exponent}L AS length")
 
 
 def resolve_redirects(articles: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def test_distances_have_no_limit_and_ties_go_to_the_smallest_title(spark, either
     assert_rows(found, expected_distances(links, members))
 
 
+@pytest.mark.exhaustive
+def test_a_dense_unreached_region_does_not_slow_the_search_along_a_chain(spark):
+    links = {**random_links(seed=1, n_pages=500, n_links=3000), **chain("c", 5000, last=("p0",))}
+    found = paths.link_distance_from_list(graph_of(spark, links), titles_of(spark, ["c0"]))
+    assert_rows(found, expected_distances(links, ["c0"]))
+
+
 def test_long_redirect_chains_and_rings(spark):
     pointers = {
         **chain("r", 70, last=("Home",)),
