@@ -7,22 +7,23 @@ therefore salt the hot keys themselves.
 """
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.sources.filesystem import input_bytes
-
 # A key with no more rows than this setting is never split.
 ROWS_PER_SLICE_SETTING = "spark.tallyrank.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 20_000
+_DEFAULT_ROWS_PER_SLICE = 200_000
 
 # Hot keys are cut into slices of about this fraction of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
 
+# Keys are sized from a sample that holds about this many rows of a slice. Only the plan depends
+# on it, never the result.
+_SAMPLED_PER_SLICE = 200
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -51,11 +52,21 @@ class HotKeys:
 
     A key is hot relative to a shuffle partition, so there are only a few per partition whatever
     the size of the table. Their hashes become part of the plan.
+
+    Where the rows per key have been counted already, pass that table and name its ``count``
+    column. ``min_rows`` overrides the session's smallest slice, for rows that are costly.
     """
 
-    def __init__(self, rows: DataFrame, key: str | Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str | Sequence[str],
+        count: str | None = None,
+        min_rows: int | None = None,
+    ):
         self._key = [key] if isinstance(key, str) else list(key)
-        self._n_slices = None if _is_small(rows) else self._measure(rows)
+        setting = rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
+        self._n_slices = self._measure(rows, count, min_rows or int(setting))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured rows, or rows derived from them, to ``table``.
@@ -71,33 +82,27 @@ class HotKeys:
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_slices - 1)))
         return salted.join(copied, [*self._key, "_salt"], how).drop("_salt")
 
-    def _measure(self, rows: DataFrame) -> Column | None:
+    def _measure(self, rows: DataFrame, count: str | None, min_rows: int) -> Column | None:
         """The number of slices for a row's key, or None if every key needs only one."""
-        spark = rows.sparkSession
-        min_rows = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE)))
-        max_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        n_rows = rows.agg(F.zeroifnull(F.sum(count))).first()[0] if count else rows.count()
+        if n_rows <= min_rows:
+            return None
+        max_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        slice_rows = max(min_rows, n_rows / max_slices)
         key_hash = f"xxhash64({', '.join(self._key)})"
-        sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {min_rows}")
-        heaviest = sizes.orderBy(F.desc("count")).take(max_slices)
-        slice_rows = max(min_rows, rows.count() / max_slices) if heaviest else min_rows
+        if count:
+            sizes = rows.select(F.expr(key_hash), F.col(count).alias("size"))
+        else:
+            share = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
+            sampled = rows.select(*self._key).sample(share, seed=0)
+            sizes = sampled.groupBy(F.expr(key_hash)).agg((F.count("*") / share).alias("size"))
+        hot = sizes.where(F.col("size") > slice_rows).orderBy(F.desc("size")).take(max_slices)
 
         hashes_by_slices = defaultdict(list)
-        for hashed, count in heaviest:
-            if count > slice_rows:
-                hashes_by_slices[2 ** math.ceil(math.log2(count / slice_rows))].append(f"{hashed}L")
+        for hashed, size in hot:
+            hashes_by_slices[2 ** math.ceil(math.log2(size / slice_rows))].append(f"{hashed}L")
         cases = [
             f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n_slices}L"
             for n_slices, hashes in hashes_by_slices.items()
         ]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1L END") if cases else None
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark would hand all these rows to every task, so that no key can overload one."""
-    return input_bytes(rows, limit=_broadcast_threshold(rows.sparkSession)) is not None
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -12,6 +12,8 @@ from tallyrank.errors import TallyrankError
 from tallyrank.sources.filesystem import Location, TemporaryFolder
 from tallyrank.sources.tables import write_table
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -36,20 +38,58 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, later steps read only the columns they
     need, and Spark picks their join strategies from the table's real size instead of an estimate
-    that compounds with every iteration.
+    that compounds with every iteration. The table lasts until the application ends.
+    """
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class Workspace:
+    """Tables like those of `materialize` that last for one ``with`` block, or until released.
+
+    Whatever leaves the block must not read them, so materialize a result before returning it.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+    def __init__(self):
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once, then release the table that they supersede."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(Location(spark, _application_folder(spark)), "temporary")
+        table = _store(rows, f"{folder}/table")
+        self._folders[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Free those of ``tables`` that this workspace stored; any others are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block only, so that endless jobs pile nothing up."""
-    spark = rows.sparkSession
-    folder = TemporaryFolder(Location(spark, _application_folder(spark)), "temporary")
+    """A `Workspace` of one table."""
+    with Workspace() as workspace:
+        yield workspace.store(rows)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and drop the shuffle files behind it, which nothing will read again."""
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        yield write_table(rows, f"{folder}/table")
+        return write_table(rows, path)
     finally:
-        folder.remove()
+        settings.set(_DROP_SHUFFLE_FILES, earlier)
 
 
 def _application_folder(spark: SparkSession) -> str:
