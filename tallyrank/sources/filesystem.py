@@ -42,6 +42,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def rename(self, name: str) -> None:
+        """Give a file another, unused name in its folder."""
+        target = self.parent / name
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self} could not be renamed to {name}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
