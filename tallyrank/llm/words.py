@@ -40,6 +40,10 @@ class Ragged:
         """The text of each value."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
 
+    def sums(self) -> np.ndarray:
+        """Each text's sum, modulo 2**64."""
+        return np.diff(np.cumulative_sum(self.values, include_initial=True)[self.bounds])
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.bounds))
@@ -82,12 +86,8 @@ class Words:
 
     @classmethod
     def marked(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
-        """The runs of bytes that are ``inside`` a word. No run goes on into the next text."""
-        before, after = np.insert(inside, 0, False), np.append(inside, False)
-        is_cut = ~(before & after)
-        is_cut[offsets] = True
-        starts = np.flatnonzero(after & is_cut)
-        return cls(data, starts, np.flatnonzero(before & is_cut), np.searchsorted(starts, offsets))
+        """The runs of bytes that are ``inside`` a word."""
+        return cls(data, *runs(inside, offsets))
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of every word, which reads it eight bytes at a time."""
@@ -122,6 +122,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of True, cut between texts, and their bounds by text."""
+    before, after = np.insert(inside, 0, False), np.append(inside, False)
+    is_cut = ~(before & after)
+    is_cut[offsets] = True
+    starts = np.flatnonzero(after & is_cut)
+    return starts, np.flatnonzero(before & is_cut), np.searchsorted(starts, offsets)
+
+
 def shingles(words: Ragged, width: int) -> Ragged:
     """The hash of every ``width`` consecutive words. A shorter text, if not empty, is one shingle."""
     missing = np.where(words.sizes > 0, np.maximum(width - words.sizes, 0), 0)
