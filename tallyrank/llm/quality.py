@@ -10,16 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.llm.calibration import Calibration
 from tallyrank.llm.documents import clean_labels, texts_of
 from tallyrank.llm.tasks import list_column, map_texts, matrix, sum_over_partitions
 from tallyrank.llm.text_statistics import STATISTICS, text_statistics
 from tallyrank.sources.scratch import materialize, temporary_table
 
 _N_FOLDS = 5
-_CALIBRATION_STEPS = 1000
 
 # A statistic that hardly varies among the labelled texts is not magnified beyond this.
 _SMALLEST_SPREAD = 0.05
@@ -44,24 +44,17 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge ``weights``, and the rising curve from their ``levels`` to ``probabilities``."""
+    """A fitted classifier, which can score any number of tables."""
 
     features: FourierFeatures
     weights: np.ndarray
-    levels: np.ndarray
-    probabilities: np.ndarray
+    calibration: Calibration
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for rows of `document_statistics`. A text without words gets 0."""
-
-        @F.arrow_udf("double")
-        def probability(lists: pa.Array) -> pa.Array:
-            values = matrix(lists)
-            ridge = self.features(values) @ self.weights
-            has_words = values[:, STATISTICS.index("log_words")] > 0
-            return pa.array(np.interp(ridge, self.levels, self.probabilities) * has_words)
-
-        return statistics.select("doc_id", probability("statistics").alias("score"))
+        has_words = F.get("statistics", STATISTICS.index("log_words")) > 0
+        score = self.calibration.of(_ridge_score(self.features, self.weights[None], F.lit(0)))
+        return statistics.select("doc_id", F.when(has_words, score).otherwise(0.0).alias("score"))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, **settings) -> DataFrame:
@@ -104,23 +97,8 @@ def fit_quality_model(
         equations = _normal_equations(examples, features)
         total = equations.sum(axis=0)
         unseen = np.array([_solve(total - of_fold, penalty) for of_fold in equations])
-        curve = _calibrate(examples, features, unseen)
-    return QualityModel(features, _solve(total, penalty), *curve)
-
-
-def isotonic_curve(steps: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pool ascending ``(count, sum of scores, sum of labels)`` until the mean labels rise.
-
-    Returns the mean score and the mean label of each pool.
-    """
-    pools: list[np.ndarray] = []
-    for step in steps:
-        pool = np.array(step, float)
-        while pools and pools[-1][2] * pool[0] > pool[2] * pools[-1][0]:
-            pool += pools.pop()
-        pools.append(pool)
-    counts, scores, labels = np.array(pools or [(1, 0, 0.5)]).T
-    return scores / counts, labels / counts
+        scored = examples.withColumn("score", _ridge_score(features, unseen, F.col("fold")))
+        return QualityModel(features, _solve(total, penalty), Calibration.fit(scored, -1.5, 1.5))
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
@@ -140,18 +118,11 @@ def _solve(equations: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1] + penalty * np.eye(len(equations)), equations[:, -1])
 
 
-def _calibrate(
-    examples: DataFrame, features: FourierFeatures, unseen: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The isotonic curve of the out-of-fold scores, which Spark first sums on a fixed grid."""
+def _ridge_score(features: FourierFeatures, weights: np.ndarray, choice: Column) -> Column:
+    """Each row's score under the row of ``weights`` that it chooses."""
 
     @F.arrow_udf("double")
-    def out_of_fold(statistics: pa.Array, folds: pa.Array) -> pa.Array:
-        return pa.array((features(matrix(statistics)) * unseen[folds.to_numpy()]).sum(axis=1))
-
-    steps = (
-        examples.select(out_of_fold("statistics", "fold").alias("ridge"), "label")
-        .groupBy(F.expr(f"width_bucket(ridge, -1.5, 1.5, {_CALIBRATION_STEPS})"))
-        .agg(F.count("*"), F.sum("ridge"), F.sum("label"))
-    )
-    return isotonic_curve([step[1:] for step in sorted(steps.collect())])
+    def score(statistics: pa.Array, chosen: pa.Array) -> pa.Array:
+        return pa.array((features(matrix(statistics)) * weights[chosen.to_numpy()]).sum(axis=1))
+
+    return score("statistics", choice)
