@@ -7,14 +7,16 @@ from tallyrank.operators.ordering import first_per_group
 
 
 def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have a ``key``. Of several with the same one, the greatest stands for all.
+    """The rows that have a ``key``. Of several with one key, the last as JSON stands for all.
 
     Keys are usually unique. That is checked on their column alone, which saves shuffling the rest.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").count() == 0:
         return rows
-    return first_per_group(rows, [key], [F.desc(name) for name in rows.columns])
+    whole = F.struct("*")
+    packed = rows.select(F.col(key).alias("key"), whole.alias("row"), F.to_json(whole).alias("json"))
+    return first_per_group(packed, ["key"], [F.desc("json")]).select("row.*")
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
@@ -44,11 +46,3 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     typed = labels.select(F.col("doc_id").cast("bigint"), F.col("label").cast("int"))
     usable = typed.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-
-
-def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, whose ``doc_id`` is not among the ``unwanted``."""
-    ids = unwanted.select("doc_id")
-    return documents.alias("kept").join(
-        ids.alias("unwanted"), F.expr("kept.doc_id = unwanted.doc_id"), "left_anti"
-    )

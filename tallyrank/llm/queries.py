@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tallyrank.llm import warc
 from tallyrank.llm.character_models import fit_randomness_model, labelled_samples
 from tallyrank.llm.decontamination import find_contamination
-from tallyrank.llm.inputs import QUALITY, RECIPE, Labelling, read_input, with_domain
+from tallyrank.llm.inputs import QUALITY, RECIPE, TOXICITY, Labelling, read_input, with_domain
+from tallyrank.llm.jaccard_join import similarity_components
 from tallyrank.llm.mixing import mix_sources
+from tallyrank.llm.neighbours import nearest_neighbours
 from tallyrank.llm.quality import score_quality
 from tallyrank.llm.secret_scan import SecretScanner
+from tallyrank.llm.substring_dedup import remove_repeats
+from tallyrank.llm.toxicity import fit_toxicity_model
 from tallyrank.sources.scratch import materialize, scratch_path
 
 # The pages carry no time of capture.
@@ -46,6 +50,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, read_input(spark, data_dir, "benchmark"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every id that is divisible by 20."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, k=20)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the known shapes, and all spans."""
     documents = read_input(spark, data_dir, "documents")
@@ -69,12 +79,33 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the held-out quarter."""
+    documents = read_input(spark, data_dir, "documents")
+    model = fit_toxicity_model(documents, TOXICITY.training_labels(spark, data_dir))
+    return _verdicts(model.score(documents), TOXICITY)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned without the held-out third."""
     documents = read_input(spark, data_dir, "documents")
     return _verdicts(score_quality(documents, QUALITY.training_labels(spark, data_dir)), QUALITY)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one has."""
+    kept = remove_repeats(read_input(spark, data_dir, "documents"), window=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component under 85% Jaccard similarity of four-word shingles."""
+    documents = read_input(spark, data_dir, "documents")
+    return similarity_components(documents, shingle_words=4, min_percent=85)
+
+
 def _verdicts(scores: DataFrame, labelling: Labelling) -> DataFrame:
     return scores.select(
         "doc_id",

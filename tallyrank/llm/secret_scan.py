@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.llm.character_models import CODES, RandomnessModel
@@ -69,11 +69,11 @@ class SecretScanner:
 
         return map_texts(texts_of(documents), scan, f"doc_id bigint, spans {_SPANS}")
 
-    def redact(self, documents: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
-        """All rows and columns, with every value that `find` reports replaced in ``text``."""
+    def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
+        """The text with every value that `find` reports replaced. Null stays null."""
 
         @F.arrow_udf("string")
-        def redacted(texts: pa.Array) -> pa.Array:
+        def redact(texts: pa.Array) -> pa.Array:
             found = [spans for part in text_slices(texts, texts) for spans in self._spans(part)]
             changed = [
                 _replace(texts[row].as_py(), spans, placeholder)
@@ -83,7 +83,7 @@ class SecretScanner:
             has_secret = pa.array(map(bool, found), pa.bool_())
             return pc.replace_with_mask(texts, has_secret, pa.array(changed, texts.type))
 
-        return documents.withColumn("text", redacted(F.make_valid_utf8("text")))
+        return redact(F.make_valid_utf8(text))
 
     def _spans(self, texts: pa.Array) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
