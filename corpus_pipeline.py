@@ -95,8 +95,8 @@ def main() -> None:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    ids = materialize(unwanted.select("doc_id"))
-    return one_per_id(docs, "doc_id").join(ids, "doc_id", "left_anti").select(docs["*"])
+    docs, ids = one_per_id(docs, "doc_id"), materialize(unwanted.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 if __name__ == "__main__":
