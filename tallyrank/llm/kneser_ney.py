@@ -4,8 +4,8 @@
     P(w | c)    = (1 - g) * max(N(w, c) - d, 0) / Z(c) + g * N(w) / N
 
 ``N(w, c)`` is the continuation count: all that was discounted from the bigrams ending in w, which
-for a discount of 1 is the number of different words before it. ``N(w)`` pools both classes, and so
-does the weight g. An expression that is rare in both classes is therefore as likely in either.
+for a discount of 1 is the number of different words before it. ``N(w)`` pools both classes, which
+also share the weight g. An expression that is rare in both is therefore as likely in either.
 """
 
 from dataclasses import dataclass
@@ -126,7 +126,7 @@ def _counts(examples: DataFrame, discount: float) -> DataFrame:
 def _word_level(keys: np.ndarray, seen: np.ndarray, totals: np.ndarray, discount: float) -> _Table:
     """``P(w | c)``. A word that is in no table counts as seen once."""
     kept = np.maximum(seen - discount, 0)
-    own_share = (kept.sum(axis=0) / np.maximum(totals, 1)).min()
+    own_share = (kept.sum(axis=0) / totals).max() if kept.sum(axis=0).all() else 0
     per_count = (1 - own_share) / max(totals.sum(), 1)
     own = own_share * kept / kept.sum(axis=0) if own_share else np.zeros_like(kept)
     return _Table.of(keys, own + per_count * seen.sum(axis=1, keepdims=True), per_count)

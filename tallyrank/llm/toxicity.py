@@ -19,7 +19,7 @@ from tallyrank.llm.kneser_ney import distinct_bigrams, fit_class_models
 from tallyrank.llm.tasks import map_texts
 from tallyrank.sources.scratch import temporary_table
 
-# One training text in this many calibrates the scores instead of being counted.
+# One training text in this many calibrates the scores, under models fitted on the others.
 _CALIBRATION_ONE_IN = 4
 
 # Every text counts as this many neutral words longer, which steadies the ratio of short ones.
@@ -70,7 +70,7 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 200_000,
-    toxic_share: float = 0.02,
+    toxic_share: float = 0.005,
     **settings,
 ) -> ToxicityModel:
     """Fit on at most ``max_documents`` of those in ``(doc_id, label)``, where 1 means toxic.
@@ -81,10 +81,13 @@ def fit_toxicity_model(
     """
     sampled = bounded_sample(documents, clean_labels(labels), max_documents)
     distinct = sampled.groupBy("text").agg(F.round(F.avg("label")).cast("bigint").alias("label"))
+
+    def contrast(examples: DataFrame) -> _Contrast:
+        models = fit_class_models(examples, **settings)
+        return _Contrast(documents.sparkSession.sparkContext.broadcast(models), toxic_share)
+
     with temporary_table(distinct) as examples:
         calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0
-        models = fit_class_models(examples.where(~calibrates), **settings)
-        contrast = _Contrast(documents.sparkSession.sparkContext.broadcast(models), toxic_share)
-        unseen = contrast.ratios(examples.where(calibrates), "label")
-        calibration = Calibration.fit(unseen.selectExpr("ratio AS score", "label"), -0.1, 0.4)
-    return ToxicityModel(contrast, calibration)
+        unseen = contrast(examples.where(~calibrates)).ratios(examples.where(calibrates), "label")
+        calibration = Calibration.fit(unseen.selectExpr("ratio AS score", "label"), -0.05, 0.2)
+        return ToxicityModel(contrast(examples), calibration)
