@@ -92,21 +92,24 @@ def fit_quality_model(
     labelled = statistics.join(clean_labels(labels), "doc_id").select("statistics", "label", fold)
     with temporary_table(labelled) as examples:
         spreads = [F.stddev_pop(F.get("statistics", i)) for i in range(len(STATISTICS))]
-        floored = examples.agg(*(F.greatest(each, F.lit(_SMALLEST_SPREAD)) for each in spreads))
-        features = FourierFeatures.draw(np.array(floored.first()), n_features, bandwidth, seed)
-        equations = _normal_equations(examples, features)
+        base_rate, *spreads = examples.agg(F.avg("label"), *spreads).fillna(0).first()
+        spreads = np.maximum(spreads, _SMALLEST_SPREAD)
+        features = FourierFeatures.draw(spreads, n_features, bandwidth, seed)
+        equations = _normal_equations(examples, features, base_rate)
         total = equations.sum(axis=0)
         unseen = np.array([_solve(total - of_fold, penalty) for of_fold in equations])
         scored = examples.withColumn("score", _ridge_score(features, unseen, F.col("fold")))
         return QualityModel(features, _solve(total, penalty), Calibration.fit(scored, -1.5, 1.5))
 
 
-def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """``Z'[Z | y]`` for each fold, where y is -1 or 1."""
+def _normal_equations(
+    examples: DataFrame, features: FourierFeatures, base_rate: float
+) -> np.ndarray:
+    """``Z'[Z | y]`` per fold. With y centred, a text unlike all examples gets the base rate."""
     size = len(features.phases)
 
     def term(rows: pa.RecordBatch) -> np.ndarray:
-        targets, folds = 2.0 * rows["label"].to_numpy() - 1, rows["fold"].to_numpy()
+        targets, folds = rows["label"].to_numpy() - base_rate, rows["fold"].to_numpy()
         augmented = np.column_stack([features(matrix(rows["statistics"])), targets])
         parts = (augmented[folds == fold] for fold in range(_N_FOLDS))
         return np.array([part[:, :size].T @ part for part in parts])
