@@ -24,7 +24,7 @@ _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
-_WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
 _DICTIONARY_BYTES = 32 << 10
 _SAMPLE_BYTES = 8 << 10
@@ -51,7 +51,7 @@ def read_archives(
     systems, so that a task holds one batch of records however large the archive is.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{_SUFFIX}").load(path)
-    is_small = F.col("length") <= _WHOLE_FILE_BYTES
+    is_small = F.col("length") <= WHOLE_FILE_BYTES
     whole, streamed = files.where(is_small), files.where(~is_small).drop("content")
     output = arrow_schema(_DECODED)
 
