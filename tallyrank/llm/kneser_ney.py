@@ -1,14 +1,16 @@
 """One interpolated Kneser-Ney bigram model for each of two classes, with a shared backoff.
 
-    P(w | v, c) = max(C(v w, c) - D, 0) / C(v, c) + g(v, c) * P(w | c)
-    P(w | c)    = (1 - g) * max(N(w, c) - d, 0) / Z(c) + g * N(w) / N
-
-``N(w, c)`` is the continuation count: all that was discounted from the bigrams ending in w, which
-for a discount of 1 is the number of different words before it. ``N(w)`` pools both classes, which
-also share the weight g. An expression that is rare in both is therefore as likely in either.
+    P(w | v, c) = max(C(v w, c) - D, 0) / C(v, c)           + g(v, c) * P(w | c)
+    P(w | c)    = (1 - g) * max(N(w, c) - d, 0) / Z(c)      + g * P(s | c) * M(w) / M(s)
+    P(s | c)    = (1 - h) * max(M(s, c) - e, 0) / Y(c)      + h * M(s) / M
+
+A bigram backs off to its word w, and a word to its stem s. Each level's continuation counts, N and
+M, are what was discounted from the level above; for a discount of 1, ``N(w, c)`` is the number of
+different words before w. Counts without a class pool both, and the weights g and h are shared too.
+An expression that is rare in both classes is therefore as likely in either.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +19,26 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.tasks import map_texts
 from tallyrank.llm.words import Ragged, Words
-from tallyrank.sources.scratch import temporary_table
+from tallyrank.sources.scratch import Workspace
 
-# A bigram is one 64-bit number: the hash of the word before, then that of the word itself.
-_WORD_BITS = 32
+# A bigram is one 64-bit number: 24 bits of the hash of the word before, 24 of that of the stem,
+# and 16 that tell the words of a stem apart.
+_WORD_BITS, _ENDING_BITS = 40, 16
 _WORD_MASK = (1 << _WORD_BITS) - 1
+_STEM_BYTES = 6
 
 _BIGRAM, _CONTEXT, _WORD = range(3)
 
 
 def distinct_bigrams(texts: pa.Array) -> Ragged:
     """Each text's different bigrams, so that a line weighs no more for being repeated."""
-    words = Words.normalised(texts).hashes()
-    ids = words.values >> _WORD_BITS
-    before = np.insert(ids, 0, 0)
-    before[words.bounds] = 0
-    return Ragged((before[:-1] << _WORD_BITS | ids).view(np.int64), words.bounds).distinct()
+    spans = Words.normalised(texts)
+    words = spans.hashes().values
+    stems = replace(spans, ends=np.minimum(spans.ends, spans.starts + _STEM_BYTES)).hashes().values
+    ids = (stems << _ENDING_BITS | words >> 64 - _ENDING_BITS) & _WORD_MASK
+    before = np.insert(words, 0, 0)
+    before[spans.bounds] = 0
+    return Ragged((before[:-1] << _WORD_BITS | ids).view(np.int64), spans.bounds).distinct()
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,7 @@ class _Table:
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> "_Table":
-        return cls(keys, np.vstack([values, [default] * 2]).astype(np.float32))
+        return cls(keys, np.vstack([values, [default] * values.shape[1]]).astype(np.float32))
 
     def rows(self, keys: np.ndarray) -> np.ndarray:
         rows = self.keys.searchsorted(keys)
@@ -57,47 +63,77 @@ class _Table:
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The three terms of the interpolation, for the labels 0 and 1."""
+    """The terms of the interpolation for the labels 0 and 1. ``stems`` are relative to the pool."""
 
     bigrams: _Table
     backoffs: _Table
     words: _Table
+    pooled_words: _Table
+    stems: _Table
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """``P(w | v, c)`` with a row for each bigram and a column for each class."""
-        lower_order = self.backoffs[bigrams >> _WORD_BITS] * self.words[bigrams & _WORD_MASK]
-        return self.bigrams[bigrams] + lower_order
+        words, which = np.unique(bigrams & _WORD_MASK, return_inverse=True)
+        of_words = self.words[words] + self.pooled_words[words] * self.stems[words >> _ENDING_BITS]
+        return self.bigrams[bigrams] + self.backoffs[bigrams >> _WORD_BITS] * of_words[which]
 
 
 def fit_class_models(
     examples: DataFrame,
     bigram_discount: float = 20,
     word_discount: float = 2,
+    stem_discount: float = 5,
     max_entries: int = 1_000_000,
 ) -> ClassModels:
     """Fit both models on all of ``(text, label)``.
 
     The large ``bigram_discount`` keeps passages that some texts of one class happen to share from
     being learned by heart. Each table holds at most ``max_entries`` of the most frequent, so the
-    models can be broadcast; what is left out is discounted in full and adds to the backoff.
+    models can be broadcast; what is left out is scored by the level below.
     """
-    with temporary_table(_counts(examples, bigram_discount)) as counts:
+    with Workspace() as workspace:
+        counts = workspace.store(_counts(examples, bigram_discount))
+        bigrams, contexts, words = (counts.where(f"kind = {n}") for n in (_BIGRAM, _CONTEXT, _WORD))
+        of_stems = f"shiftright(key, {_ENDING_BITS}) AS key", *_discounted(word_discount)
+        stems = workspace.store(_totals(words.selectExpr(*of_stems).toDF("key", "c0", "c1"), "key"))
+        by_bigram, by_context = (_Level(x, bigram_discount, max_entries) for x in (bigrams, contexts))
+        by_word = _Level(words, word_discount, max_entries)
+        by_stem = _Level(stems, stem_discount, max_entries)
+        of_words, of_stems = _class_totals(words), _class_totals(stems)
+
+    totals = _Table.of(by_context.keys, by_context.seen, np.inf)
+    kept, backoffs = by_bigram.kept / totals[by_bigram.keys >> _WORD_BITS], np.ones(totals.values.shape)
+    np.subtract.at(backoffs, totals.rows(by_bigram.keys >> _WORD_BITS), kept)
+
+    (own_words, g), (own_stems, h) = by_word.shares(of_words), by_stem.shares(of_stems)
+    pool = max(of_stems.sum(), 1)
+    passed_down = (by_word.seen - by_word.kept).sum(axis=1, keepdims=True)
+    return ClassModels(
+        _Table.of(by_bigram.keys, kept, 0),
+        _Table.of(by_context.keys, backoffs[:-1], 1),
+        _Table.of(by_word.keys, own_words, 0),
+        _Table.of(by_word.keys, g * passed_down / pool, g / pool),
+        _Table.of(by_stem.keys, own_stems * pool / by_stem.seen.sum(axis=1, keepdims=True) + h, h),
+    )
 
-        def frequent(kind: int, discount: float) -> tuple[np.ndarray, np.ndarray]:
-            rows = counts.where(f"kind = {kind} AND greatest(c0, c1) > {discount}")
-            rows = rows.orderBy(F.expr("c0 + c1").desc(), "key").limit(max_entries)
-            table = rows.toArrow().sort_by("key")
-            return table["key"].to_numpy(), np.column_stack([table["c0"], table["c1"]])
 
-        of_words = counts.where(f"kind = {_WORD}").agg(F.sum("c0"), F.sum("c1")).fillna(0).first()
-        words = _word_level(*frequent(_WORD, word_discount), np.array(of_words), word_discount)
-        contexts = _Table.of(*frequent(_CONTEXT, bigram_discount), np.inf)
-        keys, seen = frequent(_BIGRAM, bigram_discount)
+class _Level:
+    """The most frequent ``keys`` of ``(key, c0, c1)``: their counts as ``seen`` and as ``kept``."""
 
-    kept = np.maximum(seen - bigram_discount, 0) / contexts[keys >> _WORD_BITS]
-    backoffs = np.ones(contexts.values.shape)
-    np.subtract.at(backoffs, contexts.rows(keys >> _WORD_BITS), kept)
-    return ClassModels(_Table.of(keys, kept, 0), _Table.of(contexts.keys, backoffs[:-1], 1), words)
+    def __init__(self, counts: DataFrame, discount: float, max_entries: int):
+        frequent = counts.where(F.greatest("c0", "c1") > discount).select("key", "c0", "c1")
+        table = frequent.orderBy(F.expr("c0 + c1").desc(), "key").limit(max_entries).toArrow()
+        self.keys, *classes = (column.to_numpy() for column in table.sort_by("key").columns)
+        self.seen = np.column_stack(classes)
+        self.kept = np.maximum(self.seen - discount, 0)
+
+    def shares(self, totals: np.ndarray) -> tuple[np.ndarray, float]:
+        """Each class's own probabilities, and the weight that both leave to the level below."""
+        kept = self.kept.sum(axis=0)
+        if not kept.all():
+            return np.zeros_like(self.kept), 1.0
+        own = (kept / totals).max()
+        return own * self.kept / kept, 1 - own
 
 
 def _counts(examples: DataFrame, discount: float) -> DataFrame:
@@ -109,24 +145,25 @@ def _counts(examples: DataFrame, discount: float) -> DataFrame:
         ones = np.bincount(which[rows["label"].to_numpy()[bigrams.owners] == 1], None, len(keys))
         return {"key": keys, "c0": totals - ones, "c1": ones}
 
-    def totals(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
-
-    bigrams = totals(map_texts(examples, count, "key bigint, c0 double, c1 double"), "key")
+    bigrams = _totals(map_texts(examples, count, "key bigint, c0 double, c1 double"), "key")
     entries = bigrams.selectExpr(
         f"""stack(3,
             {_BIGRAM}, key, c0, c1,
             {_CONTEXT}, shiftright(key, {_WORD_BITS}), c0, c1,
-            {_WORD}, key & {_WORD_MASK}, least(c0, {discount}D), least(c1, {discount}D)
+            {_WORD}, key & {_WORD_MASK}, {", ".join(_discounted(discount))}
         ) AS (kind, key, c0, c1)"""
     )
-    return totals(entries.where(f"kind != {_BIGRAM} OR greatest(c0, c1) > {discount}"), "kind", "key")
+    needed = entries.where(f"kind != {_BIGRAM} OR greatest(c0, c1) > {discount}")
+    return _totals(needed, "kind", "key")
+
+
+def _discounted(discount: float) -> list[str]:
+    return [f"least({name}, {discount}d)" for name in ("c0", "c1")]
+
+
+def _totals(counts: DataFrame, *key: str) -> DataFrame:
+    return counts.groupBy(*key).agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
 
 
-def _word_level(keys: np.ndarray, seen: np.ndarray, totals: np.ndarray, discount: float) -> _Table:
-    """``P(w | c)``. A word that is in no table counts as seen once."""
-    kept = np.maximum(seen - discount, 0)
-    own_share = (kept.sum(axis=0) / totals).max() if kept.sum(axis=0).all() else 0
-    per_count = (1 - own_share) / max(totals.sum(), 1)
-    own = own_share * kept / kept.sum(axis=0) if own_share else np.zeros_like(kept)
-    return _Table.of(keys, own + per_count * seen.sum(axis=1, keepdims=True), per_count)
+def _class_totals(counts: DataFrame) -> np.ndarray:
+    return np.array(_totals(counts).fillna(0).first())

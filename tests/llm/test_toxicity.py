@@ -35,9 +35,9 @@ def model(spark):
 
 
 def test_probabilities_follow_the_formula(spark):
-    models = fit_class_models(frame(spark, "text string, label bigint", TINY), 1, 0.5)
+    models = fit_class_models(frame(spark, "text string, label bigint", TINY), 1, 0.5, 1)
     # Continuation counts of a, b, c: 2, 2, 1 in class 0 and 1, 1, 3 in class 1.
-    word_b = 0.7 * np.array([1.5, 0.5]) / 3.5 + 0.3 * 3 / 10
+    word_b = 0.7 * np.array([1.5, 0.5]) / 3.5 + 0.3 / 3
     assert probabilities(models, "a", "b") == pytest.approx([1 / 2, 0] + word_b / 2)
     assert probabilities(models, "unseen", "b") == pytest.approx(word_b)
     for before in ("a", "b", "c", "unseen"):
@@ -45,9 +45,16 @@ def test_probabilities_follow_the_formula(spark):
     assert len(set(probabilities(models, "unseen", "too"))) == 1
 
 
+def test_an_unseen_word_takes_after_its_stem(spark):
+    examples = [(f"{stem}{n} plain", int(stem == "groxxy")) for stem in ("groxxy", "gentle") for n in range(50)]
+    models = fit_class_models(frame(spark, "text string, label bigint", examples))
+    ordinary, toxic = probabilities(models, "plain", "groxxyness")
+    assert toxic > 10 * ordinary
+
+
 def test_tables_are_bounded(spark):
-    models = fit_class_models(frame(spark, "text string, label bigint", TINY), 0.5, 0.5, 2)
-    assert [len(table.keys) for table in vars(models).values()] == [2, 2, 2]
+    models = fit_class_models(frame(spark, "text string, label bigint", TINY), 0.5, 0.5, 0.1, 2)
+    assert [len(table.keys) for table in vars(models).values()] == [2] * 5
     assert all((probabilities(models, "c", word) > 0).all() for word in "abcd")
 
 
