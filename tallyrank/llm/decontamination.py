@@ -3,7 +3,7 @@
 The share of an item's bottom-k MinHash values that occur in a document estimates how much of the
 item it contains, however long the document is. Items are partitioned by size, in powers of two.
 Each partition sizes its sketches to hold more values than a containing document may lack, so by
-the pigeonhole principle no such document is missed. Candidates are verified on the words themselves.
+the pigeonhole principle no such document is missed. Candidates are verified on the actual words.
 """
 
 import math

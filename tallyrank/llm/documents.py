@@ -15,7 +15,7 @@ def one_per_id(rows: DataFrame, key: str) -> DataFrame:
     if rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").count() == 0:
         return rows
     whole = F.struct("*")
-    packed = rows.select(F.col(key).alias("key"), whole.alias("row"), F.to_json(whole).alias("json"))
+    packed = rows.select(key, whole, F.to_json(whole)).toDF("key", "row", "json")
     return first_per_group(packed, ["key"], [F.desc("json")]).select("row.*")
 
 

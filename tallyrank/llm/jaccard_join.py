@@ -59,7 +59,7 @@ def similarity_components(
             .groupBy(*_CONTENT)
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
         )
-        suspects = classes.selectExpr("node AS doc_id").join(_screen(sketched), "doc_id", "left_semi")
+        suspects = classes.selectExpr("node AS doc_id").join(_screen(sketched), "doc_id", "semi")
         wanted = texts.join(workspace.store(suspects), "doc_id", "left_semi")
         sets = workspace.store(_sets_of_texts(wanted, shingle_words, similarity))
         links = _Verifier(sets, similarity, workspace).links(_meeting_places(sets, workspace))
@@ -76,7 +76,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 def _sketch_column(sets: Ragged, similarity: Similarity, spread: float) -> pa.ListArray:
     found = similarity.banded_sketches(sets, spread)
-    fields = pa.StructArray.from_arrays([found.needed, found.blocks.to_arrow()], ["needed", "blocks"])
+    columns = [found.needed, found.blocks.to_arrow()]
+    fields = pa.StructArray.from_arrays(columns, ["needed", "blocks"])
     return pa.ListArray.from_arrays(found.owners.searchsorted(np.arange(len(sets.bounds))), fields)
 
 
@@ -178,10 +179,13 @@ class _Verifier:
     def links(self, visits: DataFrame) -> DataFrame:
         """``(doc_id, leader)`` pairs that connect exactly the documents that links connect."""
         best = F.expr("max(struct(typicality, doc_id)) AS best")
-        places = self._store(visits.groupBy("place").agg(best, F.expr("count(*) AS n")).where("n > 1"))
+        crowded = visits.groupBy("place").agg(best, F.expr("count(*) AS n")).where("n > 1")
+        places = self._store(crowded)
         crowds = hot_keys(places, "place", "n")
-        centres = crowds.join(visits, places).groupBy("doc_id").agg(F.expr("max(best).doc_id AS centre"))
-        followers = self._sliced(centres.join(self._sets.select("doc_id", "weight"), "doc_id"), "centre")
+        centre = F.expr("max(best).doc_id AS centre")
+        centres = crowds.join(visits, places).groupBy("doc_id").agg(centre)
+        weights = self._sets.select("doc_id", "weight")
+        followers = self._sliced(centres.join(weights, "doc_id"), "centre")
 
         tile = "xxhash64(centre, slice) AS tile"
         seats = followers.selectExpr(tile, "explode(array(doc_id, centre)) AS doc_id", "centre")

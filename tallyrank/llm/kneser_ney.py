@@ -96,13 +96,15 @@ def fit_class_models(
         bigrams, contexts, words = (counts.where(f"kind = {n}") for n in (_BIGRAM, _CONTEXT, _WORD))
         of_stems = f"shiftright(key, {_ENDING_BITS}) AS key", *_discounted(word_discount)
         stems = workspace.store(_totals(words.selectExpr(*of_stems).toDF("key", "c0", "c1"), "key"))
-        by_bigram, by_context = (_Level(x, bigram_discount, max_entries) for x in (bigrams, contexts))
+        by_bigram = _Level(bigrams, bigram_discount, max_entries)
+        by_context = _Level(contexts, bigram_discount, max_entries)
         by_word = _Level(words, word_discount, max_entries)
         by_stem = _Level(stems, stem_discount, max_entries)
         of_words, of_stems = _class_totals(words), _class_totals(stems)
 
     totals = _Table.of(by_context.keys, by_context.seen, np.inf)
-    kept, backoffs = by_bigram.kept / totals[by_bigram.keys >> _WORD_BITS], np.ones(totals.values.shape)
+    kept = by_bigram.kept / totals[by_bigram.keys >> _WORD_BITS]
+    backoffs = np.ones(totals.values.shape)
     np.subtract.at(backoffs, totals.rows(by_bigram.keys >> _WORD_BITS), kept)
 
     (own_words, g), (own_stems, h) = by_word.shares(of_words), by_stem.shares(of_stems)

@@ -157,7 +157,8 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     by_plenty = siblings.orderBy(F.expr("capacity / weight").desc(), F.desc("path"))
     level = (F.col("shared") - drained) / F.sum("weight").over(by_plenty)
     by_remainder = siblings.orderBy(F.expr("whole = capacity"), F.expr("whole - ideal"), "path")
-    gets_spare = F.row_number().over(by_remainder) <= F.col("shared") - F.sum("whole").over(siblings)
+    n_spare = F.col("shared") - F.sum("whole").over(siblings)
+    gets_spare = F.row_number().over(by_remainder) <= n_spare
     return (
         nodes.withColumn("level", level)
         .withColumn("ideal", F.least("capacity", F.col("weight") * F.max("level").over(siblings)))
@@ -167,7 +168,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _with_token_offsets(uses: DataFrame) -> DataFrame:
-    """Add the tokens that precede each use in its leaf: those of earlier ranges, then of its own."""
+    """Add the tokens before each use in its leaf: those of earlier ranges, then of its own."""
     key = ["path", "epoch", "range"]
     totals = uses.groupBy(*key).agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.partitionBy("path").orderBy("epoch", "range"))

@@ -111,10 +111,10 @@ class VectorIndex:
         return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
     def probes_for(self, queries: DataFrame, k: int, recall: float, max_trials: int = 200) -> int:
-        """How many lists hold ``recall`` of the true neighbours of ``max_trials`` queries at most."""
+        """How many lists hold ``recall`` of the true neighbours of up to ``max_trials`` queries."""
         trials = self._asking(materialize(queries.orderBy(F.xxhash64("vec_id")).limit(max_trials)))
         truth = self._probe(trials, "lists", k, _CERTAIN).join(trials, "query_id")
-        depths = np.sort([row[0] for row in truth.selectExpr("array_position(lists, list)").collect()])
+        depths = np.sort(truth.selectExpr("array_position(lists, list)").toArrow()[0])
         if not len(depths):
             return 1
         n_probes = int(depths[math.ceil(recall * len(depths)) - 1])
@@ -193,7 +193,8 @@ def _fit_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     offsets = (centroids**2).sum(axis=1) / 2
-    return np.hstack([(offsets - part @ centroids.T).argmin(axis=1) for part in _in_blocks(vectors)])
+    gaps = (offsets - part @ centroids.T for part in _in_blocks(vectors))
+    return np.hstack([part.argmin(axis=1) for part in gaps])
 
 
 def _in_blocks(vectors: np.ndarray) -> list[np.ndarray]:

@@ -85,7 +85,7 @@ class Similarity:
         return leaders
 
     def _band_limits(self) -> np.ndarray:
-        """The largest size of each band. Bands are wider than the sizes of a similar pair differ."""
+        """The largest size of each band. A similar pair lies in one band or two adjacent ones."""
         limits = [_SMALLEST_BAND]
         while limits[-1] < 2**31 * 100 // self.percent:
             limits.append(math.ceil(limits[-1] * max(1.5, 100 / self.percent)))

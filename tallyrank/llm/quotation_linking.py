@@ -39,8 +39,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             F.expr("max_by(source, struct(-level, matched, source)) AS source"),
             F.count("*").alias("n_linked"),
         )
-        placed = with_previous(parsed.select(*_MESSAGE), ["conv_id"]).join(sources, _MESSAGE, "left")
-        tree = placed.select(*_MESSAGE, "n_linked", F.coalesce("source", "previous").alias("parent"))
+        in_turn = with_previous(parsed.select(*_MESSAGE), ["conv_id"])
+        parent = F.coalesce("source", "previous").alias("parent")
+        tree = in_turn.join(sources, _MESSAGE, "left").select(*_MESSAGE, "n_linked", parent)
         ordered = parsed.join(reply_order(workspace.store(tree), workspace), _MESSAGE)
         return materialize(
             ordered.selectExpr(

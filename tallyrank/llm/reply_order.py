@@ -35,7 +35,7 @@ def reply_order(messages: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def with_previous(messages: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add the ``previous`` ``at`` of the group. Ranges of turns are sorted apart from each other."""
+    """Add the group's ``previous`` ``at``. Each range of turns is sorted on its own."""
     key = [*group, "range"]
     ranged = messages.withColumn("range", F.expr(f"at.turn DIV {_TURNS_PER_RANGE}"))
     carried = F.lag(F.max("at")).over(Window.partitionBy(*group).orderBy("range"))

@@ -42,7 +42,7 @@ _KIND_OF_BYTE = _kinds_of_bytes()
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of `STATISTICS` per text. Shares are given as square roots, which evens their noise."""
+    """One row of `STATISTICS` per text. Shares come as square roots, which evens their noise."""
     data, offsets = utf8(texts)
     n_texts, width = len(texts), len(_KINDS) + 1
     cells = Ragged(data, offsets).owners * width + _KIND_OF_BYTE[data]

@@ -128,7 +128,8 @@ def write_archives(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(dictionary)
         encoder = zstandard.ZstdCompressor(level, trained, write_checksum=True)
-        yield _as_line([warc.skippable_frame(warc.DICTIONARY_MAGIC, zstandard.compress(dictionary))])
+        packed = zstandard.compress(dictionary)
+        yield _as_line([warc.skippable_frame(warc.DICTIONARY_MAGIC, packed)])
         for batch in batches:
             for rows in text_slices(batch, batch["payload"]):
                 yield _as_line([encoder.compress(_record(date, **row)) for row in rows.to_pylist()])

@@ -132,7 +132,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def shingles(words: Ragged, width: int) -> Ragged:
-    """The hash of every ``width`` consecutive words. A shorter text, if not empty, is one shingle."""
+    """The hash of every ``width`` consecutive words. Fewer, if there are any, are one shingle."""
     missing = np.where(words.sizes > 0, np.maximum(width - words.sizes, 0), 0)
     padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
     bounds = bounds_of(words.sizes + missing)

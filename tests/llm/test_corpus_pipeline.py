@@ -31,7 +31,7 @@ def test_each_stage_takes_out_what_it_is_meant_to(spark, sample_dir):
         "long": "\n".join(good[4].replace("e", letter) for letter in "bcdfghjklmnpqrstvwxz"),
     }
     ids = {name: 10_000 + number for number, name in enumerate(planted)}
-    rows += [(ids[name], text, None, None, text and len(text) or None) for name, text in planted.items()]
+    rows += [(ids[name], text, None, None, None) for name, text in planted.items()]
     docs = with_clashes(frame(spark, SCHEMA, [*rows, rows[-1], (None, *rows[0][1:])]))
 
     dropped = []

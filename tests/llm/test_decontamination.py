@@ -39,7 +39,8 @@ def test_partial_and_scattered_items_of_all_sizes(spark, percent):
         words = part[:cut] + prose(number, chance.choice([0, 0, 2_000])) + part[cut:]
         documents.append((number, " ".join(words)))
     items = list(enumerate(map(" ".join, items)))
-    found = find_contamination(documents_of(spark, documents), benchmark_of(spark, items), 5, percent)
+    benchmark = benchmark_of(spark, items)
+    found = find_contamination(documents_of(spark, documents), benchmark, min_percent=percent)
     expected = brute_force(documents, items, percent)
     assert 30 < len(expected) < 390
     assert_rows(found, expected)
@@ -55,7 +56,8 @@ def test_odd_rows_ties_and_a_hot_item(spark, as_if_large):
     ]
     expected = brute_force(documents, items)
     assert {row[0] for row in expected if row[0] < 10} == {3, 5, 7}
-    assert_rows(find_contamination(documents_of(spark, documents), benchmark_of(spark, items)), expected)
+    found = find_contamination(documents_of(spark, documents), benchmark_of(spark, items))
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize(("documents", "items"), [([], [(1, "a")]), ([(1, "a")], [])])

@@ -42,7 +42,9 @@ def edited(words, n_edits, chance):
     return words
 
 
-@given(st.integers(0, 10**9), st.integers(1, 3000), st.sampled_from([30, 80, 85, 100]), st.floats(0, 1))
+@given(
+    st.integers(0, 10**9), st.integers(1, 3000), st.sampled_from([30, 80, 85, 100]), st.floats(0, 1)
+)
 @settings(deadline=None, max_examples=200)
 def test_sets_at_the_threshold_share_the_needed_blocks(seed, union, percent, lopsidedness):
     values = mix(np.arange(seed, seed + union, dtype=np.uint64))
@@ -70,7 +72,8 @@ def test_clouds_chains_and_boilerplate_in_small_tiles(spark, monkeypatch, width,
     growing = [prose("growing", 400)[: round(5 * 1.15**step)] for step in range(32)]
     stock = [prose("stock", 60) + prose(number, chance.randint(1, 25)) for number in range(120)]
     bodies = cloud + chain + growing + stock
-    texts = dict(zip(chance.sample(range(-9, 999), len(bodies)), map(" ".join, bodies), strict=True))
+    ids = chance.sample(range(-9, 999), len(bodies))
+    texts = dict(zip(ids, map(" ".join, bodies), strict=True))
     found = similarity_components(documents_of(spark, texts), width, percent)
     assert_rows(found, brute_force(texts, width, percent))
 
@@ -115,7 +118,7 @@ def test_components_are_joined_across_tasks(spark):
     links = [*pairwise(ids), *((1_000, spoke) for spoke in range(900, 1_100))]
     with Workspace() as workspace:
         found = smallest_reachable(frame(spark, "a bigint, b bigint", links), workspace, 200)
-        assert_rows(found, [*((n, 0) for n in range(1, 300)), *((n, 900) for n in range(901, 1_100))])
+        assert_rows(found, [(n, 0) for n in range(1, 300)] + [(n, 900) for n in range(901, 1_100)])
 
 
 def test_the_query_on_the_sample_tables(spark, larger_sample_dir):

@@ -57,7 +57,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
 def test_a_random_tree_gets_its_fair_shares_as_prefixes(spark, as_if_large, budget):
     chance = random.Random(budget)
     paths = {tuple(chance.choices("abc", k=3)) for _ in range(25)}
-    leaves = {path: chance.choices(range(1, 40), k=chance.choice([1, 5, 300])) for path in sorted(paths)}
+    sizes = {path: chance.choice([1, 5, 300]) for path in sorted(paths)}
+    leaves = {path: chance.choices(range(1, 40), k=size) for path, size in sizes.items()}
     weights = {path[: chance.randint(1, 3)]: chance.randint(1, 9) for path in sorted(paths)}
     recipe = Recipe(weights, budget, max_epochs=3, seed=4)
     mixed = mix_sources(corpus(spark, leaves), recipe)
@@ -100,7 +101,9 @@ def test_no_documents(spark):
     assert mix_sources(corpus(spark, {}), Recipe(total_tokens=5)).collect() == []
 
 
-@pytest.mark.parametrize("wrong", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"max_epochs": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"weights": {("a",): -1}}, {"weights": {(): 1}}, {"max_epochs": 0}]
+)
 def test_impossible_recipes_are_refused(wrong):
     with pytest.raises(ValueError):
         Recipe(**wrong)
@@ -110,6 +113,7 @@ def test_the_query_on_the_sample_tables_runs_no_python(spark, larger_sample_dir,
     mixed = queries.source_mix(spark, larger_sample_dir)
     mixed.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    total = sum(len(words_of(text)) for (text,) in table_rows(larger_sample_dir, "documents", "text"))
+    texts = table_rows(larger_sample_dir, "documents", "text")
+    total = sum(len(words_of(text)) for (text,) in texts)
     shares = dict(mixed.groupBy("domain").agg(F.sum("n_taken") / total).collect())
     assert shares == pytest.approx({"web": 0.5, "books": 0.3, "reference": 0.2}, abs=1e-4)

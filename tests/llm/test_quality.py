@@ -35,7 +35,7 @@ LABELS = [(number, int(number % 4 > 0)) for number in range(200)]
 def test_statistics_of_a_small_text():
     (row,) = text_statistics(pa.array(["other", "É é é!\nA1 #\nA1 #"])[1:])
     found = dict(zip(STATISTICS, row, strict=True))
-    expected = {"letters": 3 / 16, "symbols": 2 / 16, "repeated_words": 2 / 7, "repeated_lines": 1 / 3}
+    expected = dict(letters=3 / 16, symbols=2 / 16, repeated_words=2 / 7, repeated_lines=1 / 3)
     assert {name: found[name] ** 2 for name in expected} == pytest.approx(expected)
     assert found["log_words"] == pytest.approx(np.log(8))
 
@@ -81,7 +81,8 @@ def test_unseen_texts_and_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert score_quality(documents_of(spark, {}), labels_of(spark, LABELS)).collect() == []
-    assert score_quality(documents_of(spark, {1: "a"}), labels_of(spark, [])).collect() == [(1, 0.5)]
+    unlabelled = score_quality(documents_of(spark, {1: "a"}), labels_of(spark, []))
+    assert unlabelled.collect() == [(1, 0.5)]
 
 
 @pytest.mark.parametrize(("labelling", "n_folds", "fold"), [(QUALITY, 3, 1), (TOXICITY, 4, 2)])

@@ -60,7 +60,8 @@ def test_a_thread_with_trimmed_rewrapped_and_nested_quotes(spark):
 
 def test_a_deep_and_wide_tree_is_walked_depth_first(spark, as_if_large):
     chance, turns = random.Random(3), range(0, 60_000, 100)
-    parents = {t: chance.choice([0, t - 100, t - 100, chance.randrange(0, t, 100)]) for t in turns[1:]}
+    choices = {turn: [0, *[turn - 100] * 2, chance.randrange(0, turn, 100)] for turn in turns[1:]}
+    parents = {turn: chance.choice(earlier) for turn, earlier in choices.items()}
     said = {0: "point 0", **{t: f"> point {parent}\npoint {t}" for t, parent in parents.items()}}
     replies, expected, waiting = defaultdict(list), [], [(0, 0)]
     for turn, parent in parents.items():

@@ -15,8 +15,9 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import documents_of, table_rows, text
 
 KEY = "q7ZxV2mKp9WfJ3hTb8RcY5nLd1Gs"
+KEYWORDS = "password|passwd|secret|token|api_?key"
 SHAPES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ai)({KEYWORDS})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -53,11 +54,9 @@ def test_known_shapes_in_any_neighbourhood(spark, scanner):
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
 
 
-@pytest.mark.parametrize(
-    "alphabet",
-    [string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"],
-)
-def test_random_keys_are_found_without_a_keyword(spark, scanner, alphabet):
+@pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, "ABCDEF"])
+def test_random_keys_are_found_without_a_keyword(spark, scanner, letters):
+    alphabet = letters + string.digits
     chance = random.Random(alphabet)
     texts = [f"😀é {''.join(chance.choices(alphabet, k=32))}." for _ in range(300)]
     assert spans_in(spark, scanner, texts).count([("random", 3, 35)]) >= 285
@@ -69,7 +68,7 @@ def test_ordinary_identifiers_are_left_alone(spark, scanner):
         "/usr/share/doc/release-notes/index 2024-02-12_2024-03-10 4111-2222-3333-4444",
         f"{'-' * 80} {'a' * 5}{'h' * 3} 31415926535897932384626433 the-state-of-the-art-2024",
     ]
-    assert [[s for s in spans if s[0] == "random"] for spans in spans_in(spark, scanner, texts)] == [[]] * 3
+    assert "random" not in {span[0] for spans in spans_in(spark, scanner, texts) for span in spans}
 
 
 def test_the_labels_decide_what_is_random(spark):

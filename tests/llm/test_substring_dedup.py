@@ -1,5 +1,5 @@
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -39,10 +39,11 @@ def assert_like_brute_force(spark, texts, window, more_rows=()):
 @settings(deadline=None, max_examples=150)
 def test_equal_windows_get_equal_anchors_in_any_context(seed, n_letters, width):
     chance = random.Random(seed)
-    pieces = [chance.choices(range(n_letters), k=chance.choice([1, 2, 3, 30, 70])) for _ in range(5)]
+    pieces = [chance.choices(range(n_letters), k=k) for k in chance.choices([1, 2, 3, 30, 70], k=5)]
     anchors = {}
     for _ in range(3):
-        letters = [x for _ in range(12) for x in chance.choice(pieces) * chance.choice([1, 1, 2, 9])]
+        repeats = chance.choices([1, 1, 2, 9], k=12)
+        letters = [letter for times in repeats for letter in chance.choice(pieces) * times]
         found = window_anchors(mix(np.array(letters, np.uint64) + 1), width)
         assert len(found) == max(len(letters) - width + 1, 0)
         for at, anchor in enumerate(found):
@@ -100,7 +101,7 @@ def test_the_query_on_the_sample_tables(spark, larger_sample_dir):
     texts = dict(table_rows(larger_sample_dir, "documents", "doc_id", "text"))
     sizes = {doc_id: len(words_of(content)) for doc_id, content in texts.items()}
     expected = [
-        (key, sizes[key], sizes[key] - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (key, sizes[key], sizes[key] - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for key, kept in kept_words(texts, 50).items()
     ]
     assert_rows(queries.repeated_passages(spark, larger_sample_dir), expected)

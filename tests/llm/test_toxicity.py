@@ -23,7 +23,8 @@ def abusive(seed, n_words):
 
 
 def probabilities(models, before, word):
-    (bigram,) = np.setdiff1d(*(distinct_bigrams(pa.array([x]))[0] for x in (f"{before} {word}", before)))
+    bigrams = distinct_bigrams(pa.array([f"{before} {word}", before]))
+    (bigram,) = np.setdiff1d(bigrams[0], bigrams[1])
     return models.probabilities(np.array([bigram]))[0]
 
 
@@ -46,7 +47,8 @@ def test_probabilities_follow_the_formula(spark):
 
 
 def test_an_unseen_word_takes_after_its_stem(spark):
-    examples = [(f"{stem}{n} plain", int(stem == "groxxy")) for stem in ("groxxy", "gentle") for n in range(50)]
+    stems = enumerate(["gentle", "groxxy"])
+    examples = [(f"{stem}{number} plain", label) for label, stem in stems for number in range(50)]
     models = fit_class_models(frame(spark, "text string, label bigint", examples))
     ordinary, toxic = probabilities(models, "plain", "groxxyness")
     assert toxic > 10 * ordinary

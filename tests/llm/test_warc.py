@@ -40,7 +40,8 @@ def archive(*records, dictionary=DICTIONARY.as_bytes()):
 
 
 def outcomes(data, max_bytes=1 << 20):
-    return [row.get("error", row.get("payload")) for row in read_records(io.BytesIO(data), max_bytes)]
+    rows = read_records(io.BytesIO(data), max_bytes)
+    return [row.get("error", row.get("payload")) for row in rows]
 
 
 def described(page_id, html, refers_to=None):
@@ -106,7 +107,7 @@ def test_whole_and_streamed_files_read_alike(spark, tmp_path, monkeypatch, whole
 
 
 def test_written_archives_are_standard_and_restore_every_page(spark, tmp_path):
-    pages = [(n, f"http://example.com/{n}\r\nX: é", "tiny" if n < 3 else "longer") for n in range(6)]
+    pages = [(n, f"http://a.test/{n}\r\nX: é", "tiny" if n < 3 else "longer") for n in range(6)]
     folder = tmp_path / "crawl"
     warc.write_archives(frame(spark, PAGES, pages).coalesce(1), str(folder), DATE, 5)
     records = warc.resolve_revisits(warc.read_archives(spark, str(folder), strict=True))

@@ -51,7 +51,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
 
 def test_one_row_stands_for_a_repeated_id(spark):
     rows = documents_of(spark, [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, None)])
-    assert_rows(one_per_id(rows, "doc_id").select("doc_id", "text"), [(1, "a"), (2, "c"), (3, None)])
+    kept = one_per_id(rows, "doc_id").select("doc_id", "text")
+    assert_rows(kept, [(1, "a"), (2, "c"), (3, None)])
 
 
 def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
