@@ -14,14 +14,14 @@ from tallyrank.sources.scratch import Workspace
 def smallest_reachable(
     links: DataFrame, workspace: Workspace, links_per_task: int = 500_000
 ) -> DataFrame:
-    """``(node, parent)``: the smallest id that two-column ``links`` connect each larger one with.
+    """``(node, parent)``: the smallest id that stored pairs ``links`` connect each larger one with.
 
     In a round, every task contracts its share of the links to stars. Then the small-star and
     large-star steps of Kiveris et al. (2014) join the stars of different tasks, which takes about
     logarithmically many rounds for any shape.
     """
     ends = links.toDF("a", "b").where("a != b")
-    links = workspace.store(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent"))
+    links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
         n_shares = max(math.ceil(links.count() / links_per_task), 1)
         shares = links.groupBy(F.pmod(F.xxhash64("node", "parent"), n_shares))

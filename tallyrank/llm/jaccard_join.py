@@ -1,14 +1,14 @@
-"""An exact n-gram Jaccard self-join on parity sketches, reduced to connected components.
+"""An exact n-gram Jaccard self-join on parity sketches.
 
 The sketches of similar sets differ in few blocks, so by the pigeonhole principle they agree in all
-the others. No step loses a link, and none lists the pairs of a group:
+the others. No step loses a link, and none lists the candidate pairs of a group:
 
 1. *Screen.* Coarse sketches of all documents are counted block by block. A document with too many
    blocks of its own has no partner. Equal sets go on as one.
 2. *Join.* The rest are sketched more finely and joined on blocks. A similar pair must meet in the
    rarest few blocks of both, so those of boilerplate are seldom used.
-3. *Verify.* Documents that meet gather around the most typical among them, and are compared in
-   tiles of bounded size. A tile yields a spanning forest of its links.
+3. *Verify.* Documents that meet are compared in tiles of bounded size, by the Hamming distance of
+   their sketches and then as sets. For components, a tile yields only a spanning forest.
 """
 
 import numpy as np
@@ -21,17 +21,12 @@ from tallyrank.llm.components import smallest_reachable
 from tallyrank.llm.documents import identified_texts
 from tallyrank.llm.parity_sketches import Similarity
 from tallyrank.llm.tasks import hot_keys, map_texts
+from tallyrank.llm.tiles import Tiles
 from tallyrank.llm.words import Ragged, Words, mix, shingles
-from tallyrank.operators.skew import fan_out, shuffle_partitions
 from tallyrank.sources.scratch import Workspace, materialize
 
 _COARSE, _FINE = 1.1, 2.0
 
-# The most shingles on one side of a tile, and what a document counts for at least.
-MAX_SLICE_WEIGHT = 1 << 20
-_LEAST_WEIGHT = 1 << 9
-_LEAST_SLICE_WEIGHT = 64 * _LEAST_WEIGHT
-
 _CONTENT = ["n_shingles", "print_a", "print_b"]
 _SKETCHES = "sketches array<struct<needed: bigint, blocks: array<bigint>>>"
 
@@ -49,25 +44,50 @@ def similarity_components(
     Rows without an id are left out, and rows that repeat an id are one document. Other columns are
     ignored, and no documents give no rows.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingles need a word, and min_percent must be from 1 to 100")
-    texts, similarity = identified_texts(documents), Similarity(min_percent)
     with Workspace() as workspace:
-        sketched = workspace.store(_sketch_texts(texts, shingle_words, similarity))
-        classes = workspace.store(
-            sketched.where("n_shingles > 0")
+        join = _Join(documents, shingle_words, min_percent, workspace)
+        parents = smallest_reachable(join.tiles.spanning_links(), workspace)
+        members = join.with_class(join.classes.join(parents, "node", "left"))
+        component = F.coalesce("parent", "node", "doc_id").alias("component_id")
+        return materialize(members.select("doc_id", "n_shingles", component))
+
+
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """``(doc_id, other_id, jaccard)``: the links behind `similarity_components`, to smaller ids.
+
+    Documents with equal sets are represented by their smallest id: the others are linked with that
+    one alone. Between representatives every link is listed, so for a large group of close copies
+    the result is far larger than the components.
+    """
+    with Workspace() as workspace:
+        join = _Join(documents, shingle_words, min_percent, workspace)
+        copies = join.with_class(join.classes).where("doc_id != node")
+        return materialize(join.tiles.all_links().union(copies.selectExpr("doc_id", "node", "1d")))
+
+
+class _Join:
+    """The ``classes`` of equal sets, each led by a ``node``, and the candidates' ``tiles``."""
+
+    def __init__(self, documents: DataFrame, width: int, percent: int, workspace: Workspace):
+        if width < 1 or not 0 < percent <= 100:
+            raise ValueError("shingles need a word, and min_percent must be from 1 to 100")
+        texts, similarity = identified_texts(documents), Similarity(percent)
+        self._sketched = workspace.store(_sketch_texts(texts, width, similarity))
+        self.classes = workspace.store(
+            self._sketched.where("n_shingles > 0")
             .groupBy(*_CONTENT)
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
         )
-        suspects = classes.selectExpr("node AS doc_id").join(_screen(sketched), "doc_id", "semi")
-        wanted = texts.join(workspace.store(suspects), "doc_id", "left_semi")
-        sets = workspace.store(_sets_of_texts(wanted, shingle_words, similarity))
-        links = _Verifier(sets, similarity, workspace).links(_meeting_places(sets, workspace))
+        leaders = self.classes.selectExpr("node AS doc_id")
+        suspects = workspace.store(leaders.join(_screen(self._sketched), "doc_id", "left_semi"))
+        wanted = texts.join(suspects, "doc_id", "left_semi")
+        sets = workspace.store(_sets_of_texts(wanted, width, similarity))
+        self.tiles = Tiles(sets, _meeting_places(sets, workspace), similarity, workspace)
 
-        named = classes.join(smallest_reachable(links, workspace), "node", "left")
-        members = hot_keys(classes, _CONTENT, "n").join(sketched.drop("sketches"), named, "left")
-        component = F.coalesce("parent", "node", "doc_id").alias("component_id")
-        return materialize(members.select("doc_id", "n_shingles", component))
+    def with_class(self, facts: DataFrame) -> DataFrame:
+        """Every document with the ``facts`` of its class, which are null for the empty set."""
+        documents = self._sketched.drop("sketches")
+        return hot_keys(self.classes, _CONTENT, "n").join(documents, facts, "left")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -99,29 +119,30 @@ def _sketch_texts(texts: DataFrame, width: int, similarity: Similarity) -> DataF
 
 
 def _sets_of_texts(texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """The set itself, its weight in a tile and its fine sketches."""
+    """The set itself, its size and its fine sketches."""
 
     def spell_out(rows: pa.RecordBatch) -> dict:
         sets = _shingle_sets(rows["text"], width)
         return {
             "doc_id": rows["doc_id"],
-            "weight": np.maximum(sets.sizes, _LEAST_WEIGHT),
+            "n_shingles": sets.sizes,
             "shingles": sets.to_arrow(),
             "sketches": _sketch_column(sets, similarity, _FINE),
         }
 
-    schema = f"doc_id bigint, weight bigint, shingles array<bigint>, {_SKETCHES}"
+    schema = f"doc_id bigint, n_shingles bigint, shingles array<bigint>, {_SKETCHES}"
     return map_texts(texts, spell_out, schema)
 
 
 def _sketches(sketched: DataFrame) -> DataFrame:
-    """``(doc_id, band, needed, blocks, n_blocks)``, where a document's own band is 0."""
-    numbered = sketched.select("doc_id", F.posexplode("sketches").alias("band", "sketch"))
-    return numbered.select("doc_id", "band", "sketch.*").withColumn("n_blocks", F.size("blocks"))
+    """``(doc_id, n_shingles, band, needed, blocks)``, where a document's own band is 0."""
+    numbered = sketched.select("*", F.posexplode("sketches").alias("band", "sketch"))
+    return numbered.select("doc_id", "n_shingles", "band", "sketch.*")
 
 
 def _blocks(sketched: DataFrame) -> DataFrame:
-    return _sketches(sketched).withColumn("block", F.explode("blocks")).drop("blocks")
+    sized = _sketches(sketched).withColumn("n_blocks", F.size("blocks"))
+    return sized.withColumn("block", F.explode("blocks")).drop("blocks")
 
 
 def _screen(sketched: DataFrame) -> DataFrame:
@@ -135,11 +156,11 @@ def _screen(sketched: DataFrame) -> DataFrame:
         .count()
     )
     counted = _sketches(sketched).join(unique, ["doc_id", "band"], "left")
-    return counted.where("n_blocks - zeroifnull(count) >= needed").select("doc_id")
+    return counted.where("size(blocks) - zeroifnull(count) >= needed").select("doc_id")
 
 
 def _meeting_places(sets: DataFrame, workspace: Workspace) -> DataFrame:
-    """``(doc_id, place, typicality)``, such that any two similar documents share a place.
+    """``(doc_id, n_shingles, place, typicality)``: any two similar documents share a place.
 
     Blocks that the very same documents have are one place. A similar pair shares ``needed`` blocks,
     so each may stay away from its most crowded places as long as they hold fewer blocks than that.
@@ -151,84 +172,12 @@ def _meeting_places(sets: DataFrame, workspace: Workspace) -> DataFrame:
         .where("n > 1")
     )
     visits = hot_keys(shared, "block", "n").join(blocks, shared)
-    counted = visits.groupBy("doc_id", "band", "needed", "n_blocks", "n", "place").count()
+    counted = visits.groupBy(visits.drop("block").columns).count()
     sketch = Window.partitionBy("doc_id", "band")
     from_most_crowded = F.sum("count").over(sketch.orderBy(F.desc("n"), "place"))
     mean_crowd = F.sum(F.expr("n * count")).over(sketch) / F.col("n_blocks")
     return workspace.store(
         counted.withColumns({"passed": from_most_crowded, "typicality": mean_crowd})
         .where("passed >= needed")
-        .select("doc_id", "place", "typicality")
+        .select("doc_id", "n_shingles", "place", "typicality")
     )
-
-
-class _Verifier:
-    """Compares the documents that share a place, in two passes over tiles.
-
-    First each document is compared within its slice of the followers of a *centre*, and with that
-    centre. This settles small groups, and costs linear time for a huge one of close copies. Then
-    all slices are paired that share a place and are not known to be settled with one another.
-    """
-
-    def __init__(self, sets: DataFrame, similarity: Similarity, workspace: Workspace):
-        self._sets, self._similarity, self._store = sets, similarity, workspace.store
-        total = sets.agg(F.zeroifnull(F.sum("weight"))).first()[0]
-        fair_share = total / shuffle_partitions(sets.sparkSession)
-        self._slice_weight = min(max(fair_share, _LEAST_SLICE_WEIGHT), MAX_SLICE_WEIGHT)
-
-    def links(self, visits: DataFrame) -> DataFrame:
-        """``(doc_id, leader)`` pairs that connect exactly the documents that links connect."""
-        best = F.expr("max(struct(typicality, doc_id)) AS best")
-        crowded = visits.groupBy("place").agg(best, F.expr("count(*) AS n")).where("n > 1")
-        places = self._store(crowded)
-        crowds = hot_keys(places, "place", "n")
-        centre = F.expr("max(best).doc_id AS centre")
-        centres = crowds.join(visits, places).groupBy("doc_id").agg(centre)
-        weights = self._sets.select("doc_id", "weight")
-        followers = self._sliced(centres.join(weights, "doc_id"), "centre")
-
-        tile = "xxhash64(centre, slice) AS tile"
-        seats = followers.selectExpr(tile, "explode(array(doc_id, centre)) AS doc_id", "centre")
-        within = self._compare(seats.selectExpr("tile", "doc_id", "doc_id = centre AS leads"))
-        judged = followers.selectExpr("*", tile).join(within, ["tile", "doc_id"], "left")
-        family = "struct(centre, n_slices = 1 OR coalesce(leader, doc_id) = centre AS settled)"
-        parts = self._sliced(judged.selectExpr("doc_id", "weight", f"{family} AS family"), "family")
-
-        present = self._store(visits.select("doc_id", "place").join(parts.drop("weight"), "doc_id"))
-        others = present.selectExpr("place", "family AS other", "n_slices AS n_others").distinct()
-        own, other = "xxhash64(family, slice)", "xxhash64(other, other_slice)"
-        across = self._compare(
-            crowds.join(present, others)
-            .where("family != other OR NOT family.settled")
-            .drop("place")
-            .distinct()
-            .selectExpr("*", "explode(sequence(0L, n_others - 1)) AS other_slice")
-            .selectExpr(
-                f"xxhash64(least({own}, {other}), greatest({own}, {other})) AS tile",
-                "doc_id",
-                "false AS leads",
-            )
-        )
-        return within.union(across).select("doc_id", "leader")
-
-    def _sliced(self, members: DataFrame, group: str) -> DataFrame:
-        """Add the ``slice`` of each member, out of the ``n_slices`` that its group needs."""
-        members = self._store(members)
-        n_slices = F.ceil(F.sum("weight") / self._slice_weight).alias("n_slices")
-        sized = hot_keys(members, group).join(members, members.groupBy(group).agg(n_slices))
-        return sized.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "n_slices"))
-
-    def _compare(self, seats: DataFrame) -> DataFrame:
-        """``(tile, doc_id, leader)`` for the documents that are connected to one seated earlier."""
-        similarity = self._similarity
-
-        def compare(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("leads", "descending"), ("doc_id", "ascending")])
-            leaders = similarity.leaders(Ragged.from_arrow(tile["shingles"]))
-            found = tile.select(["tile", "doc_id"])
-            found = found.append_column("leader", tile["doc_id"].take(leaders))
-            return found.filter(leaders != np.arange(len(leaders)))
-
-        seated = seats.distinct().join(self._sets.select("doc_id", "shingles"), "doc_id")
-        tiles = fan_out(seated, "tile").groupBy("tile")
-        return self._store(tiles.applyInArrow(compare, "tile bigint, doc_id bigint, leader bigint"))

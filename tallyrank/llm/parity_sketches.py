@@ -62,35 +62,47 @@ class Similarity:
         may_differ = self.max_difference(sizes[owners], np.minimum(limit, largest_partners[owners]))
         return BandedSketches(owners, n_blocks - may_differ, Ragged(keys, bounds))
 
-    def leaders(self, sets: Ragged) -> np.ndarray:
-        """For each of a bounded number of sets, the first that a chain of similar sets leads to.
+    def _band_limits(self) -> np.ndarray:
+        """The largest size of each band. A similar pair lies in one band or two adjacent ones."""
+        limits = [_SMALLEST_BAND]
+        while limits[-1] < 2**31 * 100 // self.percent:
+            limits.append(math.ceil(limits[-1] * max(1.5, 100 / self.percent)))
+        return np.array(limits)
 
-        Only sets that are not connected yet are compared: first their sketches, then themselves.
-        """
-        sketches, sizes = bit_sketches(sets, 1 + sets.sizes.max() // 16), sets.sizes
-        leaders = np.arange(len(sizes))
+
+class Comparison:
+    """A bounded number of sets, compared first by their sketches and only then in full."""
+
+    def __init__(self, sets: Ragged, similarity: Similarity):
+        self.sizes = sets.sizes
+        self._sets, self._similarity = sets, similarity
+        self._sketches = bit_sketches(sets, 1 + self.sizes.max() // 16)
+
+    def similar(self, one: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``others`` of the sets similar to ``one``, and their Jaccard values."""
+        allowed = self._similarity.max_difference(self.sizes[one], self.sizes[others])
+        distances = np.bitwise_count(self._sketches[others] ^ self._sketches[one]).sum(axis=1)
+        for at in np.flatnonzero(distances <= allowed):
+            pair = self._sets[one], self._sets[others[at]]
+            distances[at] = len(np.setxor1d(*pair, assume_unique=True))
+        found = np.flatnonzero(distances <= allowed)
+        both = self.sizes[one] + self.sizes[others[found]]
+        return found, (both - distances[found]) / (both + distances[found])
+
+    def leaders(self) -> np.ndarray:
+        """The first set that similar ones lead to from each. Connected sets are not compared."""
+        leaders = np.arange(len(self.sizes))
         waiting, reached = leaders.copy(), []
         while len(waiting):
             if not reached:
                 reached, waiting = [waiting[0]], waiting[1:]
             one = reached.pop()
-            allowed = self.max_difference(sizes[one], sizes[waiting])
-            is_linked = np.bitwise_count(sketches[waiting] ^ sketches[one]).sum(axis=1) <= allowed
-            for at in np.flatnonzero(is_linked):
-                difference = np.setxor1d(sets[one], sets[waiting[at]], assume_unique=True)
-                is_linked[at] = len(difference) <= allowed[at]
-            leaders[waiting[is_linked]] = leaders[one]
-            reached.extend(waiting[is_linked])
-            waiting = waiting[~is_linked]
+            found, _ = self.similar(one, waiting)
+            leaders[waiting[found]] = leaders[one]
+            reached.extend(waiting[found])
+            waiting = np.delete(waiting, found)
         return leaders
 
-    def _band_limits(self) -> np.ndarray:
-        """The largest size of each band. A similar pair lies in one band or two adjacent ones."""
-        limits = [_SMALLEST_BAND]
-        while limits[-1] < 2**31 * 100 // self.percent:
-            limits.append(math.ceil(limits[-1] * max(1.5, 100 / self.percent)))
-        return np.array(limits)
-
 
 def bit_sketches(sets: Ragged, n_words: int) -> np.ndarray:
     """A row of ``n_words`` 64-bit words for each set, in which every shingle flips one bit."""

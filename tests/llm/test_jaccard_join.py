@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyrank.llm import jaccard_join, queries
+from tallyrank.llm import queries, tiles
 from tallyrank.llm.components import smallest_reachable
-from tallyrank.llm.jaccard_join import similarity_components
-from tallyrank.llm.parity_sketches import Similarity, bit_sketches
+from tallyrank.llm.jaccard_join import similar_pairs, similarity_components
+from tallyrank.llm.parity_sketches import Comparison, Similarity, bit_sketches
 from tallyrank.llm.words import Ragged, bounds_of, mix
 from tallyrank.sources.scratch import Workspace
 from tests.builders import frame
@@ -17,12 +17,17 @@ from tests.comparison import assert_rows
 from tests.llm.corpora import documents_of, prose, table_rows, text, words_of
 
 
-def brute_force(texts, width, percent):
+def shingle_sets(texts, width):
     sets = {}
     for doc_id, content in texts.items():
         words = words_of((content or "").encode().lower().decode())
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[doc_id] = {" ".join(words[at : at + width]) for at in starts}
+    return sets
+
+
+def brute_force(texts, width, percent):
+    sets = shingle_sets(texts, width)
     groups = {doc_id: {doc_id} for doc_id in texts}
     for (a, left), (b, right) in combinations(sets.items(), 2):
         small, large = sorted([len(left), len(right)])
@@ -60,12 +65,12 @@ def test_sets_at_the_threshold_share_the_needed_blocks(seed, union, percent, lop
         for b in np.flatnonzero(found.owners == 1)
     )
     assert np.bitwise_count(np.bitwise_xor(*bit_sketches(sets, 3))).sum() <= n_different
-    assert list(Similarity(percent).leaders(sets)) == [0, 0]
+    assert list(Comparison(sets, Similarity(percent)).leaders()) == [0, 0]
 
 
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (2, 50)])
 def test_clouds_chains_and_boilerplate_in_small_tiles(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(jaccard_join, "MAX_SLICE_WEIGHT", 8_000)
+    monkeypatch.setattr(tiles, "MAX_SLICE_WEIGHT", 8_000)
     chance = random.Random(percent)
     cloud = [edited(prose("cloud", 90), chance.randint(1, 5), chance) for _ in range(150)]
     chain = [prose("chain", 700)[start : start + 100] for start in range(0, 600, 6)]
@@ -78,13 +83,24 @@ def test_clouds_chains_and_boilerplate_in_small_tiles(spark, monkeypatch, width,
     assert_rows(found, brute_force(texts, width, percent))
 
 
+def test_pairs_link_representatives_with_each_other_and_with_their_copies(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_SLICE_WEIGHT", 8_000)
+    chance = random.Random(2)
+    bodies = {" ".join(edited(prose("cloud", 90), chance.randint(0, 3), chance)) for _ in range(90)}
+    texts = dict(enumerate(sorted(bodies)))
+    sets = shingle_sets(texts, 5).items()
+    pairs = [(b, a, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2)]
+    found = similar_pairs(documents_of(spark, {**texts, 100: texts[3], 101: texts[3], 102: None}))
+    assert_rows(found, [(100, 3, 1.0), (101, 3, 1.0), *(pair for pair in pairs if pair[2] >= 0.8)])
+
+
 def test_a_huge_group_of_close_copies_is_verified_in_linear_work(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "MAX_SLICE_WEIGHT", 30_000)
-    compare, n_seats = jaccard_join._Verifier._compare, []
+    monkeypatch.setattr(tiles, "MAX_SLICE_WEIGHT", 30_000)
+    compare, n_seats = tiles.Tiles._compare, []
     monkeypatch.setattr(
-        jaccard_join._Verifier,
+        tiles.Tiles,
         "_compare",
-        lambda self, seats: n_seats.append(seats.distinct().count()) or compare(self, seats),
+        lambda *given: n_seats.append(given[1].distinct().count()) or compare(*given),
     )
     texts = {number: f"{text('page', 80)} visit{number}" for number in range(3_000)}
     found = similarity_components(documents_of(spark, texts))
