@@ -34,8 +34,13 @@ def bounded_sample(documents: DataFrame, facts: DataFrame, size: int) -> DataFra
 
     Only those rows are broadcast, so the documents are read where they lie.
     """
-    chosen = facts.orderBy(F.xxhash64("doc_id"), *facts.columns).limit(size)
-    return texts_of(documents).join(F.broadcast(chosen), "doc_id")
+    return texts_of(documents).join(F.broadcast(lowest_hashed(facts, "doc_id", size)), "doc_id")
+
+
+def lowest_hashed(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose ``key`` hashes lowest. Most others are ruled out where they lie."""
+    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
