@@ -9,10 +9,10 @@ from tallyrank.llm.mixing import Recipe
 from tallyrank.sources.tables import table_path, tasks_to_spread_over
 
 # The documents name no domain, so the mix assigns one. Every source not listed here is "web".
-DOMAINS = {"reference": ("src1", "src2", "src3"), "books": ("src4", "src5", "src6", "src7", "src8")}
+DOMAINS = {"science": ("src1", "src2", "src3"), "books": ("src4", "src5", "src6", "src7", "src8")}
 
 RECIPE = Recipe(
-    weights={("web",): 5, ("books",): 3, ("reference",): 2, ("*", "en"): 3}, max_epochs=2
+    weights={("web",): 5, ("books",): 3, ("science",): 2, ("*", "en"): 3}, max_epochs=2
 )
 
 

@@ -116,4 +116,4 @@ def test_the_query_on_the_sample_tables_runs_no_python(spark, larger_sample_dir,
     texts = table_rows(larger_sample_dir, "documents", "text")
     total = sum(len(words_of(text)) for (text,) in texts)
     shares = dict(mixed.groupBy("domain").agg(F.sum("n_taken") / total).collect())
-    assert shares == pytest.approx({"web": 0.5, "books": 0.3, "reference": 0.2}, abs=1e-4)
+    assert shares == pytest.approx({"web": 0.5, "books": 0.3, "science": 0.2}, abs=1e-4)
