@@ -29,7 +29,7 @@ from tallyrank.sources.tables import require_new, write_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, as it does null and empty texts."""
     scores = score_quality(docs, QUALITY.training_labels(spark, sf_dir))
-    return _without(docs, scores.where(~QUALITY.predicted))
+    return _without(docs, materialize(scores.where(~QUALITY.predicted)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def main() -> None:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    docs, ids = one_per_id(docs, "doc_id"), materialize(unwanted.select("doc_id"))
+    docs, ids = one_per_id(docs, "doc_id"), unwanted.select("doc_id")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
