@@ -10,7 +10,7 @@ from tallyrank.operators.graph.iteration import ITERATIONS_PER_PLAN, iterate
 from tallyrank.operators.graph.page_rank import finish_ranks
 from tallyrank.operators.graph.pages import PageGraph
 from tallyrank.operators.graph.rank_flow import DEFAULT_RESET, RankFlow
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace
 
 # Settling is checked after each block of so many iterations.
 _BLOCK = ITERATIONS_PER_PLAN
@@ -33,15 +33,17 @@ def pagerank_converged(
     flow = RankFlow(graph.edges, graph.pages.selectExpr("page_key AS page"))
     pass_on = partial(flow.step, formula=f"(1 - {float(reset)}d) * received")
     first = iterate(flow.start(reset), flow.damped_step(reset), _BLOCK - 1)
-    state = materialize(first.selectExpr("*", "rank AS first", "rank AS total"))
-    for _ in range(1, max_iterations // _BLOCK):
-        gains = iterate(state, pass_on, _BLOCK).select("page", "rank")
-        kept = state.selectExpr("page", "out_links", "first", "total", "rank AS previous")
-        joined = kept.join(gains, "page", "left").fillna({"rank": 0.0})
-        state = materialize(joined.withColumn("total", F.expr("total + rank")))
-        # Scaling can enlarge a relative error of s to s / (1 - s).
-        if _unsettled_share(state, decay=(1 - reset) ** (_BLOCK - 0.5)) <= 1 - 1 / (1 + tolerance):
-            return finish_ranks(graph, state.selectExpr("page", "total AS rank"))
+    decay = (1 - reset) ** (_BLOCK - 0.5)
+    with Workspace() as workspace:
+        state = workspace.store(first.selectExpr("*", "rank AS first", "rank AS total"))
+        for _ in range(1, max_iterations // _BLOCK):
+            gains = iterate(state, pass_on, _BLOCK).select("page", "rank")
+            kept = state.selectExpr("page", "out_links", "first", "total", "rank AS previous")
+            joined = kept.join(gains, "page", "left").fillna({"rank": 0.0})
+            state = workspace.store(joined.withColumn("total", F.expr("total + rank")), state)
+            # Scaling can enlarge a relative error of s to s / (1 - s).
+            if _unsettled_share(state, decay) <= 1 - 1 / (1 + tolerance):
+                return finish_ranks(graph, workspace.keep(state).selectExpr("page", "total rank"))
     raise NotConvergedError(f"ranks have not settled after {max_iterations} iterations")
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace
 
 # Within one plan Spark shuffles the edges once and reuses them, but planning slows as it grows.
 ITERATIONS_PER_PLAN = 8
@@ -12,10 +12,13 @@ ITERATIONS_PER_PLAN = 8
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step`` repeatedly, storing the state often enough to keep each plan short."""
-    for done in range(times):
-        if done and done % ITERATIONS_PER_PLAN == 0:
-            state = materialize(state)
-        state = step(state)
+    stored = None
+    with Workspace() as workspace:
+        for done in range(times):
+            if done and done % ITERATIONS_PER_PLAN == 0:
+                state = stored = workspace.store(state, replacing=stored)
+            state = step(state)
+        workspace.keep(stored)
     return state
 
 

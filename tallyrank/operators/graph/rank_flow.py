@@ -32,13 +32,13 @@ class RankFlow:
 
     def __init__(self, edges: DataFrame, seeds: DataFrame):
         self._edges = shuffled_once(edges)
-        self._sources = HotKeys(edges, "src")
         self._pages = materialize(
             edges.selectExpr("src AS page", "n_links AS out_links", "0d AS seed")
             .union(seeds.selectExpr("page", "0L", "1d"))
             .groupBy("page")
             .agg(F.expr("sum(out_links) AS out_links"), F.expr("max(seed) AS seed"))
         )
+        self._sources = HotKeys(self._pages.withColumnRenamed("page", "src"), "src", "out_links")
 
     def start(self, rank: float = 1.0) -> DataFrame:
         """The given rank for the seeds and 0 for other pages."""

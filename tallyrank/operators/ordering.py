@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace, materialize
 
 Order = Sequence[Column | str]
 
@@ -42,14 +42,16 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
     return top_per_group(rows, group, order, 1).drop("place")
 
 
-def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Order, workspace: Workspace | None = None, **amounts: Column
+) -> DataFrame:
     """Add a column for each amount, summed over this and all earlier rows of a total order.
 
     Each task sums one range of the order, then adds the totals of the ranges before it. Those
     totals are one row per shuffle partition, whatever the size of the table. The ranges are
-    stored first because Spark draws their bounds from a sample.
+    stored first, in the ``workspace`` if there is one, because Spark draws their bounds by chance.
     """
-    ranged = materialize(
+    ranged = (workspace.store if workspace else materialize)(
         rows.repartitionByRange(*order).withColumns({**amounts, "_range": F.spark_partition_id()})
     )
     earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

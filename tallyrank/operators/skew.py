@@ -68,19 +68,22 @@ class HotKeys:
         setting = rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(_DEFAULT_ROWS_PER_SLICE))
         self._n_slices = self._measure(rows, count, min_rows or int(setting))
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", spread: bool = False
+    ) -> DataFrame:
         """Join the measured rows, or rows derived from them, to ``table``.
 
         The salt is a hash of the whole row, so a retried task sends every row to the same place.
-        Exact copies share a salt: count them before joining.
+        Exact copies share a salt: count them before joining. ``spread`` applies `fan_out`.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the table's rows for every slice")
         if self._n_slices is None:
-            return rows.join(table, self._key, how)
+            return (fan_out(rows, *self._key) if spread else rows).join(table, self._key, how)
+        key = [*self._key, "_salt"]
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._n_slices))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_slices - 1)))
-        return salted.join(copied, [*self._key, "_salt"], how).drop("_salt")
+        return (fan_out(salted, *key) if spread else salted).join(copied, key, how).drop("_salt")
 
     def _measure(self, rows: DataFrame, count: str | None, min_rows: int) -> Column | None:
         """The number of slices for a row's key, or None if every key needs only one."""

@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Workspace:
     """Tables like those of `materialize` that last for one ``with`` block, or until released.
 
-    Whatever leaves the block must not read them, so materialize a result before returning it.
+    Whatever leaves the block must not read them, so `keep` or materialize a result.
     """
 
     def __init__(self):
@@ -67,6 +67,11 @@ class Workspace:
         self.release(replacing)
         return table
 
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, until the application ends."""
+        self._folders.pop(table, None)
+        return table
+
     def release(self, *tables: DataFrame | None) -> None:
         """Free those of ``tables`` that this workspace stored; any others are left alone."""
         for table in tables:
