@@ -5,7 +5,6 @@ only NumPy and PyArrow.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,37 +35,37 @@ def frequent_items(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator
     yield pa.record_batch({"item": pa.nulls(1, pa.string()), "cnt": [n_rows]})
 
 
-def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct rows of each batch."""
+def without_nearby_copies(
+    batches: Iterator[pa.RecordBatch], key: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """The first row of each ``key`` in each batch."""
     for batch in batches:
-        rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from rows.aggregate([]).to_batches()
+        numbered = pa.table(batch).select(key).append_column("row", [np.arange(len(batch))])
+        firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())
 
 
-def strong_components(edges: pa.Table) -> pa.Table:
-    """``(id, leader)`` for the vertices of a small ``(src, dst)`` graph, by Kosaraju's method."""
-    targets, sources = defaultdict(list), defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
-        targets[src].append(dst)
-        sources[dst].append(src)
+def best_in_tile(tile: pa.Table, damping: float) -> pa.Table:
+    """``(via, class, wanted, other, score)``: the best pages for each class, which has no page.
 
-    finished, visited = [], set()
-    for root in list(targets):
-        trail = [] if root in visited else [root]
-        visited.add(root)
-        while trail:
-            untried = targets[trail[-1]]
-            if not untried:
-                finished.append(trail.pop())
-            elif (vertex := untried.pop()) not in visited:
-                visited.add(vertex)
-                trail.append(vertex)
+    A page scores its ``boost`` times the weights of the ``hubs`` that it shares with the class.
+    """
+    classes = tile.filter(tile["page"].is_null())
+    pages = tile.filter(tile["page"].is_valid()).sort_by("page")
+    page_hubs = pc.struct_field(pc.list_flatten(pages["hubs"]), "id").to_numpy()
+    by_hub = np.argsort(page_hubs)
+    page_hubs, members = page_hubs[by_hub], pc.list_parent_indices(pages["hubs"]).to_numpy()[by_hub]
 
-    leaders = {}
-    for root in reversed(finished):
-        waiting = [root]
-        while waiting:
-            if (vertex := waiting.pop()) not in leaders:
-                leaders[vertex] = root
-                waiting.extend(sources[vertex])
-    return pa.table({"id": list(leaders), "leader": list(leaders.values())})
+    boosts, n_best = pages["boost"].to_numpy(), np.minimum(classes["wanted"], len(pages))
+    others, scores = [np.zeros(0, int)], [np.zeros(0)]
+    for hubs, size in zip(classes["hubs"].to_pylist(), n_best, strict=True):
+        closeness = np.zeros(len(pages))
+        for hub in hubs:
+            first, end = (page_hubs.searchsorted(hub["id"], side) for side in ("left", "right"))
+            closeness[members[first:end]] += hub["degree"] ** -damping
+        score = np.round(closeness * boosts, 9)
+        others.append(np.argsort(-score, kind="stable")[:size].copy())
+        scores.append(score[others[-1]])
+    found = classes.select(["via", "class", "wanted"]).take(np.arange(len(classes)).repeat(n_best))
+    found = found.append_column("other", pages["page"].take(np.concatenate(others)))
+    return found.append_column("score", [np.concatenate(scores)])

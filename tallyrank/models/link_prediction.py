@@ -1,70 +1,64 @@
 """Suggesting the links that a page lacks, from the neighbours of its neighbours.
 
-A *route* from a page to a candidate has a ``closeness``. A shared neighbour with d neighbours of
-its own lends 1 / sqrt(d). All narrow shared neighbours together make one route, with the sum of
-what they lend; each broad one, such as a country or an index, says little and makes a route by
-itself. A candidate scores as its best route: log closeness plus a learned weight times its
-*popularity*, the logarithm of the number of pages that link to it.
+Every neighbour that a page shares with a candidate lends it a closeness of 1 / sqrt(d), where d is
+that neighbour's own number of neighbours. A candidate scores the sum, times its *popularity* (one
+more than the number of pages that link to it) raised to a learned weight.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.models.evaluation import Predictions, reported
-from tallyrank.operators.graph.pages import PageGraph, join_ends
-from tallyrank.operators.ordering import by_score, running_totals, top_per_group
-from tallyrank.operators.skew import fan_out, lookup
-from tallyrank.sources.scratch import materialize
-
-BROAD_DEGREE = 64
+from tallyrank.operators.graph.pages import PageGraph, join_ends, undirected
+from tallyrank.operators.graph.shared_neighbours import closest_pages
+from tallyrank.operators.skew import HotKeys, lookup
+from tallyrank.sources.scratch import materialize, temporary_table
 
 
 def suggest_links(
-    graph: PageGraph, size: int = 10, popularity_weight: float | None = None
+    graph: PageGraph,
+    size: int = 10,
+    popularity_weight: float | None = None,
+    examples_per_link: int = 8,
 ) -> DataFrame:
     """``(page_key, place, target_key)``: the best pages to which each page has no link yet.
 
-    They are the exact top ``size`` among all the neighbours of the page's neighbours. The weight
-    of popularity is learned from the graph unless it is given.
+    They are the exact top ``size`` among all the neighbours of the page's neighbours. Unless it is
+    given, the weight of popularity is learned from about ``examples_per_link`` routes through
+    either end of every link.
     """
     links = graph.simple_edges
-    spokes = _spokes(links)
-    existing = links.withColumn("linked", F.lit(True))
-    narrow = materialize(_narrow_routes(spokes).join(existing, ["src", "dst"], "left"))
-    if popularity_weight is None:
-        popularity_weight = learn_popularity_weight(narrow)
-
-    appeal = popularity_weight * F.log1p("n_sources")
-    score, order = (F.ln("closeness") + appeal).alias("score"), by_score("score", "dst")
-    near = narrow.where("linked IS NULL").select("src", "dst", score)
-    far = _broad_routes(spokes, appeal, size).select("src", "dst", score)
-    candidates = (
-        far.union(top_per_group(near, ["src"], order, size).drop("place"))
-        .groupBy("src", "dst")
-        .agg(F.max("score").alias("score"))
-        .join(links, ["src", "dst"], "left_anti")
-    )
-    best = top_per_group(candidates, ["src"], order, size)
-    return best.selectExpr("src AS page_key", "place", "dst AS target_key")
+    popularity = links.groupBy("dst").agg(F.count("*").alias("n_sources"))
+    with temporary_table(undirected(links).toDF("via", "page")) as spokes:
+        if popularity_weight is None:
+            routes = _example_routes(spokes, popularity, examples_per_link)
+            linked = links.withColumn("linked", F.lit(True))
+            popularity_weight = learn_popularity_weight(routes.join(linked, ["src", "dst"], "left"))
+        boost = F.pow(F.col("n_sources") + 1, popularity_weight).alias("boost")
+        boosts = popularity.select(F.col("dst").alias("page"), boost)
+        best = closest_pages(spokes, size, 0.5, boosts, excluded=links.toDF("page", "other"))
+    return best.selectExpr("page AS page_key", "place", "other AS target_key")
 
 
 def learn_popularity_weight(routes: DataFrame) -> float:
     """How much popularity counts against closeness in telling which routes are ``linked``.
 
     Routes are binned by both, and the log-odds of a link are regressed on the two. No route runs
-    over the link it predicts, and that link is taken out of its target's popularity.
+    over the link it predicts, and that link is taken out of its target's popularity. The weight is
+    from 0 to 2, and 0 if no route is linked.
     """
     closeness = F.round(F.ln("closeness"), 1)
     popularity = F.round(F.expr("log1p(n_sources - int(linked IS NOT NULL))"), 1)
     # Both are logarithms, so there are few bins whatever the size of the graph.
     bins = routes.groupBy(closeness, popularity).agg(F.count("linked"), F.count("*")).collect()
-    if not bins:
+    if not any(n_linked for *_, n_linked, _ in bins):
         return 0.0
     *features, n_linked, n_routes = np.array(sorted(bins)).T
     design = np.column_stack([np.ones(len(bins)), *features])
     _, of_closeness, of_popularity = _logistic_regression(design, n_linked, n_routes)
-    return round(of_popularity / of_closeness, 3) if of_closeness > 0 else 0.0
+    weight = of_popularity / of_closeness if of_closeness > 0 else 0
+    return round(float(np.clip(weight, 0, 2)), 3)
 
 
 def _logistic_regression(design: np.ndarray, hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
@@ -94,55 +88,12 @@ def check_suggestions(suggestions: DataFrame, graph: PageGraph, later: PageGraph
     return reported(checked, "share of later links suggested", share)
 
 
-def _spokes(links: DataFrame) -> DataFrame:
-    """``(via, degree, page, n_targets, n_sources)`` for each neighbour ``page`` of a ``via``."""
-    arcs = materialize(
-        links.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
-        .groupBy("src", "dst")
-        .agg(F.expr("bool_or(forward) AS links_out"), F.expr("bool_or(NOT forward) AS links_in"))
-    )
-    facts = arcs.groupBy(F.col("src").alias("page_key")).agg(
-        F.expr("count(*) AS degree"),
-        F.expr("count_if(links_out) AS n_targets"),
-        F.expr("count_if(links_in) AS n_sources"),
-    )
-    return materialize(
-        join_ends(arcs, facts).selectExpr(
-            "src AS via",
-            "src_degree AS degree",
-            "dst AS page",
-            "dst_n_targets AS n_targets",
-            "dst_n_sources AS n_sources",
-        )
-    )
-
-
-def _narrow_routes(spokes: DataFrame) -> DataFrame:
-    """``(src, dst, n_sources, closeness)``. No spoke gives more than `BROAD_DEGREE` rows."""
-    narrow = F.col("degree") <= BROAD_DEGREE
-    leaving = fan_out(spokes.where(narrow).selectExpr("via", "degree", "page AS src"), "via")
-    arriving = spokes.where(narrow).selectExpr("via", "page AS dst", "n_sources")
-    return (
-        leaving.join(arriving, "via")
-        .where("src != dst")
-        .groupBy("src", "dst", "n_sources")
-        .agg(F.expr("sum(1 / sqrt(degree)) AS closeness"))
-    )
-
-
-def _broad_routes(spokes: DataFrame, appeal: Column, size: int) -> DataFrame:
-    """The routes through broad pages that can reach a top list, without pairing their neighbours.
-
-    Through one broad page, everyone ranks the candidates in the same order. A page can rule out
-    only itself and its own targets, so it needs no more than that many plus ``size`` of them.
-    """
-    broad = spokes.where(F.col("degree") > BROAD_DEGREE)
-    ranked = materialize(running_totals(broad, ["via", appeal.desc(), "page"], position=F.lit(1)))
-    heads = ranked.groupBy("via").agg(F.min("position").alias("head"))
-    requests = lookup(ranked, heads, "via", "left").selectExpr(
-        "page AS src",
-        "1 / sqrt(degree) AS closeness",
-        f"explode(sequence(head, head + least(n_targets + {size}, degree - 1))) AS position",
-    )
-    offers = ranked.selectExpr("position", "page AS dst", "n_sources")
-    return lookup(requests, offers, "position").where("src != dst").drop("position")
+def _example_routes(spokes: DataFrame, popularity: DataFrame, group_size: int) -> DataFrame:
+    """``(src, dst, closeness, n_sources)`` within small random groups of each page's neighbours."""
+    sized = lookup(spokes, spokes.groupBy("via").count(), "via")
+    group = F.pmod(F.xxhash64("via", "page"), F.ceil(F.col("count") / group_size))
+    grouped = sized.withColumn("group", group)
+    known = HotKeys(spokes, "page").join(grouped, popularity.toDF("page", "n_sources"), "left")
+    leaving = grouped.selectExpr("via", "group", "page AS src", "1 / sqrt(count) AS closeness")
+    arriving = known.selectExpr("via", "group", "page AS dst", "zeroifnull(n_sources) AS n_sources")
+    return leaving.join(arriving, ["via", "group"]).where("src != dst")

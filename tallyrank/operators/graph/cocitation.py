@@ -1,121 +1,15 @@
-"""Pages that are linked together, counted exactly and without pairing the targets of a hub.
+"""Pages that are linked together."""
 
-Sources are sorted into tiers by their number of links: up to 64, up to 64**2 and so on. In each
-tier above the lowest, pages fall into *classes* by the set of sources of that tier and higher that
-link to them. Those sources cannot tell the members of a class apart, so they pair classes instead
-of pages: a lone source with a million links has one class, and two have three.
-
-A pair of pages gets its exact count in the lowest tier where it shares a source, as that tier's
-count plus the counts of its classes in the tiers above. Since members of a class tie and ties go
-by key, a page can be a top partner in that tier only if it is among the first few of its class.
-"""
-
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.graph.pages import PageGraph
-from tallyrank.operators.ordering import top_per_group
-from tallyrank.operators.skew import HotKeys, fan_out, lookup
-from tallyrank.sources.scratch import materialize
-
-TIER_BASE = 64
+from tallyrank.operators.graph.shared_neighbours import closest_pages
 
 
 def related_pages(graph: PageGraph, size: int = 10, min_shared: int = 2) -> DataFrame:
     """``(page_key, place, related_key, n_shared)``: the pages most often linked along with each."""
-    links, classes, upper_tiers = _classify(graph.simple_edges)
-    counted: dict[int, DataFrame] = {}
-    offers = []
-    for tier in reversed(upper_tiers):
-        pairs = materialize(_count_class_pairs(links, tier, above=sorted(counted)))
-        totals = _add_higher_tiers(pairs, tier, counted).where(F.col("n_shared") >= min_shared)
-        # One more than needed, because a page is among the partners of its own class.
-        offers.append(_offer_members(totals, classes, tier, size + 1))
-        counted[tier] = pairs
-
-    page_pairs = _count_class_pairs(links, 0, above=upper_tiers)
-    pairs = materialize(_promising(page_pairs, upper_tiers, min_shared))
-    totals = _add_higher_tiers(pairs, 0, counted).where(F.col("n_shared") >= min_shared)
-    offers.append(totals.selectExpr("stack(2, own, other, other, own) AS (own, other)", "n_shared"))
-    best_offers = (
-        reduce(DataFrame.unionByName, offers)
-        .where("own != other")
-        .groupBy("own", "other")
-        .agg(F.max("n_shared").alias("n_shared"))
-    )
-    return _best_partners(best_offers, size).selectExpr(
-        "own AS page_key", "place", "other AS related_key", "n_shared"
+    closest = closest_pages(graph.simple_edges.toDF("via", "page"), size)
+    return closest.where(F.col("score") >= min_shared).selectExpr(
+        "page AS page_key", "place", "other AS related_key", "bigint(score) AS n_shared"
     )
-
-
-def _classify(edges: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-    """The links with their tier and their target's classes; those classes; the tiers above 0."""
-    tier_of = (
-        edges.groupBy("src")
-        .count()
-        .where("count > 1")
-        .selectExpr("src", f"int(log({TIER_BASE}, count - 0.5)) AS tier")
-    )
-    links = materialize(lookup(edges, tier_of, "src").withColumnRenamed("dst", "class_0"))
-    # There are logarithmically many tiers.
-    tiers = sorted(set(links.agg(F.collect_set("tier")).first()[0]) - {0})
-    if not tiers:
-        return links, links.select("class_0").distinct(), tiers
-    fingerprints = [_source_set(tier).alias(f"class_{tier}") for tier in tiers]
-    classes = materialize(links.where("tier > 0").groupBy("class_0").agg(*fingerprints))
-    return materialize(lookup(links, classes, "class_0", "left")), classes, tiers
-
-
-def _source_set(tier: int) -> Column:
-    """A 128-bit fingerprint of a page's sources from ``tier`` up, or null if it has none.
-
-    Unlike the set itself, it stays small for a page that every source links to.
-    """
-    high, low = (
-        F.bit_xor(F.when(F.col("tier") >= tier, F.xxhash64(F.lit(seed), "src"))) for seed in (1, 2)
-    )
-    return F.concat(F.hex(high), F.lit(":"), F.hex(low))
-
-
-def _count_class_pairs(links: DataFrame, tier: int, above: list[int]) -> DataFrame:
-    """``(a_*, b_*, n_shared)``: how many sources of exactly this tier link to both classes."""
-    levels = [tier, *above]
-    linked = links.where(f"tier = {tier}").select("src", *(f"class_{level}" for level in levels))
-    linked = fan_out(linked.distinct() if tier else linked, "src")
-    a, b = (linked.toDF("src", *(f"{side}_{level}" for level in levels)) for side in "ab")
-    pairs = a.join(b, "src").drop("src")
-    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
-
-
-def _promising(pairs: DataFrame, above: list[int], min_shared: int) -> DataFrame:
-    """The pairs of pages, in one order, that share enough sources or may share more further up."""
-    enough = F.col("n_shared") >= min_shared
-    if above:
-        enough |= F.isnotnull(f"a_{above[0]}") & F.isnotnull(f"b_{above[0]}")
-    return pairs.where("a_0 < b_0").where(enough)
-
-
-def _add_higher_tiers(pairs: DataFrame, tier: int, counted: dict[int, DataFrame]) -> DataFrame:
-    """``(own, other, n_shared)`` for the class pairs of a tier, counting the tiers above too."""
-    totals = pairs
-    for level, higher in counted.items():
-        key = [f"a_{level}", f"b_{level}"]
-        more = higher.select(*key, F.col("n_shared").alias("more"))
-        totals = HotKeys(pairs, key).join(totals, more, "left")
-        totals = totals.withColumn("n_shared", F.expr("n_shared + zeroifnull(more)")).drop("more")
-    return totals.selectExpr(f"a_{tier} AS own", f"b_{tier} AS other", "n_shared")
-
-
-def _offer_members(totals: DataFrame, classes: DataFrame, tier: int, n_kept: int) -> DataFrame:
-    """Turn counts between classes into the best few partners of every page in them."""
-    members = classes.selectExpr(f"class_{tier} AS own", "class_0 AS page").dropna()
-    first = top_per_group(members, ["own"], ["page"], n_kept).selectExpr("own AS other", "page")
-    partners = lookup(totals, first, "other").selectExpr("own", "page AS other", "n_shared")
-    best = _best_partners(partners, n_kept)
-    return lookup(members, best, "own").selectExpr("page AS own", "other", "n_shared")
-
-
-def _best_partners(partners: DataFrame, size: int) -> DataFrame:
-    return top_per_group(partners, ["own"], [F.desc("n_shared"), "other"], size)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -41,7 +42,8 @@ def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
     Spark sends all copies to the task that holds their key. Thinning them out beforehand keeps a
     row that a stuck sender repeats without end from swamping that task.
     """
-    return stream.mapInArrow(kernels.without_nearby_copies, stream.schema).dropDuplicates(key)
+    thin_out = partial(kernels.without_nearby_copies, key=key)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> bool:
