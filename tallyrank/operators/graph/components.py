@@ -5,17 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.functions import kernels
+from tallyrank.operators.graph.cycles import cycle_leaders
 from tallyrank.operators.graph.iteration import shuffled_once
 from tallyrank.operators.graph.pages import PageGraph, join_ends, page_degrees, undirected
 from tallyrank.operators.skew import HotKeys, lookup
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace, materialize
 
 _MERGE_RADIUS = 3
-_STEPS_PER_JUMP = 4
-
-# An independent leftover piece of the graph with at most this many edges is solved in one task.
-EDGES_PER_PIECE = 100_000
 
 
 def connected_components(graph: PageGraph) -> DataFrame:
@@ -24,15 +20,16 @@ def connected_components(graph: PageGraph) -> DataFrame:
     Each phase merges every page into a randomly chosen leader nearby. That shrinks even a bare
     chain to about a quarter, so there are logarithmically many phases and the first dominates.
     """
-    arcs = materialize(undirected(graph.simple_edges))
-    merges = []
-    while not arcs.isEmpty():
-        merges.append(materialize(_nearby_leaders(arcs, seed=len(merges))))
-        merged = join_ends(arcs, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")
-        arcs = materialize(merged.where("src != dst").distinct())
-
-    alone = graph.pages.selectExpr("page_key", "page_key AS leader")
-    leaders = materialize(reduce(_follow_merges, [*reversed(merges), alone]))
+    with Workspace() as workspace:
+        arcs = workspace.store(undirected(graph.simple_edges))
+        merges = []
+        while not arcs.isEmpty():
+            merges.append(workspace.store(_nearby_leaders(arcs, seed=len(merges))))
+            merged = join_ends(arcs, merges[-1]).selectExpr("src_leader src", "dst_leader dst")
+            arcs = workspace.store(merged.where("src != dst").distinct(), replacing=arcs)
+
+        alone = graph.pages.selectExpr("page_key", "page_key AS leader")
+        leaders = materialize(reduce(_follow_merges, [*reversed(merges), alone]))
     return _name_components(leaders).select("page_key", "component", "n_pages")
 
 
@@ -44,7 +41,7 @@ def strongly_connected_components(graph: PageGraph) -> DataFrame:
     ids = materialize(_number_pages(graph))
     edges = join_ends(graph.simple_edges, ids).selectExpr("src_id AS src", "dst_id AS dst")
     leaders = materialize(
-        ids.join(_cycle_leaders(materialize(edges)), "id", "left").selectExpr(
+        ids.join(cycle_leaders(edges), "id", "left").selectExpr(
             "page_key", "coalesce(leader, id) AS leader"
         )
     )
@@ -95,59 +92,3 @@ def _number_pages(graph: PageGraph) -> DataFrame:
     magnitude = F.expr("floor(log2(least(n_sources, n_targets) + 1))")
     ordered = page_degrees(graph).orderBy(magnitude.desc(), F.xxhash64("page_key"))
     return ordered.select("page_key", F.monotonically_increasing_id().alias("id"))
-
-
-def _cycle_leaders(edges: DataFrame) -> DataFrame:
-    """``(id, leader)`` for at least every vertex that lies on a cycle.
-
-    Each pass finds every vertex's smallest ancestor and smallest descendant. Where the two are
-    the same vertex, that one leads the component. Elsewhere a component's members still agree on
-    both, so the rest of the graph falls into independent pieces.
-    """
-    found = [edges.selectExpr("src AS id", "src AS leader").limit(0)]
-    while not edges.isEmpty():
-        marks = _smallest_relatives(edges)
-        found.append(marks.where("ancestor = descendant").selectExpr("id", "ancestor AS leader"))
-        pieces = materialize(
-            join_ends(edges, marks.where("ancestor != descendant"), key="id")
-            .where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            .selectExpr("xxhash64(src_ancestor, src_descendant) AS piece", "src", "dst")
-        )
-        sized = lookup(pieces, pieces.groupBy("piece").count(), "piece")
-        small = sized.where(F.col("count") <= EDGES_PER_PIECE).groupBy("piece")
-        found.append(small.applyInArrow(kernels.strong_components, "id bigint, leader bigint"))
-        edges = materialize(sized.where(F.col("count") > EDGES_PER_PIECE).select("src", "dst"))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _smallest_relatives(edges: DataFrame) -> DataFrame:
-    """``(id, ancestor, descendant)``. Both searches run at once, on even and on odd copies."""
-    both = edges.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) AS (src, dst)")
-    labels = _smallest_ancestors(both)
-    return materialize(
-        labels.groupBy(F.expr("node DIV 2 AS id")).agg(
-            F.expr("min(label DIV 2) FILTER (WHERE node % 2 = 0) AS ancestor"),
-            F.expr("min(label DIV 2) FILTER (WHERE node % 2 = 1) AS descendant"),
-        )
-    )
-
-
-def _smallest_ancestors(edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the smallest node that reaches each node, itself included."""
-    loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    arcs = shuffled_once(materialize(edges.union(loops.selectExpr("src", "src AS dst"))))
-    sources = HotKeys(arcs, "src")
-    labels = arcs.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label"))
-    while True:
-        for _ in range(_STEPS_PER_JUMP):
-            offers = sources.join(arcs, labels.selectExpr("node AS src", "label"))
-            labels = offers.groupBy(F.expr("dst AS node")).agg(
-                F.expr("min(label) AS label"),
-                F.expr("min(label) FILTER (WHERE src = dst) AS previous"),
-            )
-        labels = materialize(labels)
-        if labels.where("label != previous").isEmpty():
-            return labels
-        # An ancestor's ancestor is an ancestor too.
-        further = labels.selectExpr("node AS label", "label AS further")
-        labels = lookup(labels, further, "label").selectExpr("node", "further AS label")

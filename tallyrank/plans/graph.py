@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.jobs.ingest import store_page_graph, stored_outlines
-from tallyrank.operators.graph import audits, cocitation, components, neighbourhoods, pages, paths
+from tallyrank.operators.graph import (
+    audits,
+    cocitation,
+    components,
+    cores,
+    distances,
+    neighbourhoods,
+    pages,
+    redirects,
+)
 from tallyrank.plans import inputs
 from tallyrank.sources.scratch import scratch_path
 
@@ -98,9 +107,14 @@ def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFra
 def link_distance_from_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many links lead to each page from the nearest listed university."""
     graph = inputs.page_graph(spark, data_dir)
-    return paths.link_distance_from_list(graph, inputs.universities(spark, data_dir))
+    return distances.link_distance_from_list(graph, inputs.universities(spark, data_dir))
+
+
+def page_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how deep each page lies in the densely linked core of the graph."""
+    return cores.core_numbers(inputs.page_graph(spark, data_dir))
 
 
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow redirects to their final page, and find chains that loop or lead nowhere."""
-    return paths.resolve_redirects(inputs.articles(spark, data_dir))
+    return redirects.resolve_redirects(inputs.articles(spark, data_dir))

@@ -9,7 +9,7 @@ from tallyrank.jobs.ingest import stored_outlines
 from tallyrank.jobs.ranking import RankingJob, RankingSettings
 from tallyrank.jobs.resumable import ResumableRanking
 from tallyrank.operators.articles.links import distinct_links
-from tallyrank.operators.graph import convergence, hits, link_rank, page_rank, paths, standings
+from tallyrank.operators.graph import convergence, hits, link_rank, page_rank, redirects, standings
 from tallyrank.operators.graph.pages import build_page_graph
 from tallyrank.plans import inputs
 from tallyrank.sources.scratch import scratch_path
@@ -78,8 +78,8 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_through_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pages after crediting every link to a redirect to the page it leads to."""
-    redirects = paths.resolve_redirects(inputs.articles(spark, data_dir))
-    folded = paths.fold_redirects(inputs.page_graph(spark, data_dir), redirects)
+    resolved = redirects.resolve_redirects(inputs.articles(spark, data_dir))
+    folded = redirects.fold_redirects(inputs.page_graph(spark, data_dir), resolved)
     return page_rank.pagerank_graph(folded)
 
 
