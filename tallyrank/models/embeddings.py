@@ -5,28 +5,25 @@ those descriptions are reduced to their leading directions (Levy, Goldberg and D
 Unlike Word2Vec in MLlib, this never holds the vocabulary on one machine.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions import text
-from tallyrank.functions import vectors as algebra
 from tallyrank.models.factorization import reduce_rows
-from tallyrank.operators.ordering import running_totals
-from tallyrank.operators.skew import HotKeys, fan_out
+from tallyrank.models.similar_words import similar_words
+from tallyrank.operators.skew import HotKeys
 from tallyrank.operators.text.tokens import tally, term_tokens
 from tallyrank.sources.scratch import materialize
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
-_SIGNATURE_BITS = 48
+_HALF_TRUSTED_COUNT = 10
 
 
 def word_embeddings(lines: DataFrame, size: int = 10) -> DataFrame:
     """``(word, cnt, vector, similar_words, similarities)`` for every recurring term."""
     vectors = word_vectors(lines)
-    return vectors.join(similar_words(vectors, size), "word", "left").selectExpr(
+    return vectors.join(similar_words(vectors, size).rows, "word", "left").selectExpr(
         *vectors.columns,
         "coalesce(similar_words, array()) AS similar_words",
         "coalesce(similarities, array()) AS similarities",
@@ -34,75 +31,19 @@ def word_embeddings(lines: DataFrame, size: int = 10) -> DataFrame:
 
 
 def word_vectors(
-    lines: DataFrame,
-    dimensions: int = 48,
-    window: int = 2,
-    min_count: int = 2,
-    min_context_count: int = 10,
+    lines: DataFrame, dimensions: int = 48, window: int = 2, min_count: int = 2
 ) -> DataFrame:
     """``(word, cnt, vector)``. Vectors have unit length, or are zero for lack of any context.
 
-    Words are described by the terms that occur at least ``min_context_count`` times; next to a
-    rarer one, any word looks significant by chance.
+    Every term is a context, also one that is too rare to get a vector of its own.
     """
     counts = tally(term_tokens(lines), F.col("term").alias("word"))
-    recurring = counts.where(F.col("cnt") >= min_count)
-    marks = {"id": F.xxhash64("word"), "is_context": F.col("cnt") >= min_context_count}
-    words = materialize(recurring.withColumns(marks))
-    matrix = materialize(_mutual_information(_cooccurrences(lines, window), words))
-    reduced = reduce_rows(
-        matrix.drop("is_context"),
-        dimensions,
-        passes=2,
-        learn_from=matrix.where("is_context").drop("is_context"),
-    )
+    terms = materialize(counts.withColumn("id", F.xxhash64("word")))
+    matrix = materialize(_mutual_information(_cooccurrences(lines, window), terms, min_count))
+    words = terms.where(F.col("cnt") >= min_count)
+    reduced = words.join(reduce_rows(matrix, dimensions, passes=2), "id", "left")
     vector = f"coalesce(vector, array_repeat(0f, {dimensions})) AS vector"
-    return materialize(words.join(reduced, "id", "left").selectExpr("word", "cnt", vector))
-
-
-def similar_words(
-    vectors: DataFrame, size: int = 10, n_orders: int = 12, block_size: int = 1024
-) -> DataFrame:
-    """``(word, similar_words, similarities)`` by cosine, most similar first.
-
-    The search is approximate once there are more words than fit a block (Charikar, 2002). Words
-    are sorted by their sides of random hyperplanes, which brings close vectors together, and are
-    compared within consecutive blocks. Every further order finds some of the neighbours still
-    missed. Blocks are cut by position, so even a mass of equal vectors cannot overfill one.
-    """
-    has_direction = "array_max(vector) > 0 OR array_min(vector) < 0"
-    vectors = vectors.where(has_direction).select("word", "vector")
-    sign = partial(algebra.hyperplane_signs, n_orders=n_orders, n_planes=_SIGNATURE_BITS)
-    signed = materialize(
-        vectors.mapInArrow(sign, "word string, vector binary, signatures array<bigint>")
-    )
-    entries = signed.select("word", F.posexplode("signatures").alias("order_no", "signature"))
-    placed = running_totals(entries, ["order_no", "signature", "word"], position=F.lit(1))
-    n_words = max(signed.count(), 1)
-    block = F.expr(f"(position - 1) % {n_words} DIV {block_size}")
-    members = placed.select("word", "order_no", block.alias("block"))
-    found = (
-        fan_out(members.join(signed.drop("signatures"), "word", "left"), "order_no", "block")
-        .groupBy("order_no", "block")
-        .applyInArrow(
-            lambda rows: algebra.nearest_in_block(rows, size),
-            "word string, others array<string>, similarities array<float>",
-        )
-    )
-    # A word has one row of at most ``size`` finds for each order.
-    finds = F.flatten(F.collect_list(F.arrays_zip("similarities", "others")))
-    return (
-        found.groupBy("word")
-        .agg(F.sort_array(finds, asc=False).alias("finds"))
-        .select("word", "finds.others", "finds.similarities")
-        .withColumn("similar_words", F.slice(F.array_distinct("others"), 1, size))
-        .selectExpr(
-            "word",
-            "similar_words",
-            "transform(similar_words, x -> similarities[array_position(others, x) - 1])"
-            " AS similarities",
-        )
-    )
+    return materialize(reduced.selectExpr("word", "cnt", vector))
 
 
 def _cooccurrences(lines: DataFrame, window: int) -> DataFrame:
@@ -114,17 +55,23 @@ def _cooccurrences(lines: DataFrame, window: int) -> DataFrame:
     return materialize(counts).selectExpr("stack(2, low, high, high, low) AS (row, column)", "cnt")
 
 
-def _mutual_information(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``(row, column, value, is_context)`` where a word meets a context more than by chance."""
+def _mutual_information(pairs: DataFrame, terms: DataFrame, min_count: int) -> DataFrame:
+    """``(row, column, value)`` where a word meets a context more than by chance.
+
+    Next to a rare term any word looks significant, so both ends weigh by how often they were seen.
+    """
     sums = pairs.groupBy(F.col("row").alias("id")).agg(F.sum("cnt").alias("total"))
-    totals = materialize(sums.join(words.select("id", "is_context"), "id"))
+    trust = f"1 / (1 + pow({_HALF_TRUSTED_COUNT} / cnt, 2)) AS trust"
+    facts = terms.selectExpr("id", f"cnt >= {min_count} AS recurs", trust)
+    totals = materialize(sums.join(facts, "id"))
     smoothed = F.pow("total", _CONTEXT_SMOOTHING)
-    chances = totals.where("is_context").select(
+    contexts = totals.select(
         F.col("id").alias("column"),
+        F.col("trust").alias("context_trust"),
         (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
     )
-    known = HotKeys(pairs, "row").join(pairs, totals.withColumnRenamed("id", "row"))
-    informative = HotKeys(pairs, "column").join(known, chances).where("cnt > total * chance")
+    known = HotKeys(pairs, "row").join(pairs, totals.where("recurs").withColumnRenamed("id", "row"))
+    informative = HotKeys(pairs, "column").join(known, contexts).where("cnt > total * chance")
     return informative.selectExpr(
-        "row", "column", "float(ln(cnt / total / chance)) AS value", "is_context"
+        "row", "column", "float(trust * context_trust * ln(cnt / total / chance)) AS value"
     )
