@@ -15,10 +15,14 @@ from tallyrank.operators.articles.changes import (
     usable_changes,
 )
 from tallyrank.operators.articles.links import links_of, outline
+from tallyrank.operators.skew import shuffle_partitions
 from tallyrank.sources.scratch import temporary_table
 from tallyrank.sources.stored_table import StoredTable
 from tallyrank.streaming.runner import append_once, first_copies, into_log, run_streams
 
+# Versions are stored in the order of so many hash buckets of their article.
+_N_BUCKETS = 65_536
+
 
 def stream_link_log(changes: DataFrame, store: str, every: str | None = None) -> DataFrame:
     """Log ``(change_id, link_no, article_id, src, dst)`` once for the links of every upsert.
@@ -26,9 +30,9 @@ def stream_link_log(changes: DataFrame, store: str, every: str | None = None) ->
     The log is the Parquet folder ``store/links``. Unusable changes go to ``store/quarantine``.
     """
     spark = changes.sparkSession
-    upserts = usable_changes(changes).where("NOT deleted")
-    fresh = first_copies(upserts.select("change_id", "article_id", "title", "xml"), ["change_id"])
-    links = links_of(outline(fresh)).select("change_id", "link_no", "article_id", "src", "dst")
+    upserts = outline(usable_changes(changes).where("NOT deleted"))
+    fresh = first_copies(upserts.drop("changed_at", "deleted"), ["change_id"])
+    links = links_of(fresh).select("change_id", "link_no", "article_id", "src", "dst")
     unusable = first_copies(unusable_changes(changes), ["change_id"])
     writers = {
         "links": into_log(links, f"{store}/links"),
@@ -52,27 +56,27 @@ def stream_inlink_counts(
     that, a batch takes back the links of the versions it supersedes and adds those of its own.
     """
     spark = changes.sparkSession
-    versions = StoredTable(spark, f"{store}/versions", merge=latest_versions)
+    versions = StoredTable(spark, f"{store}/versions", merge=_clustered_versions)
     counts = _count_table(spark, store)
     if not versions.exists:
         versions.replace(
-            starting_articles(outline(articles)).selectExpr(
+            _clustered(starting_articles(outline(articles))).selectExpr(
                 "article_id",
                 "CAST(NULL AS timestamp_ntz) AS changed_at",
                 "CAST(NULL AS bigint) AS change_id",
                 "targets",
+                "bucket",
             )
         )
     if not counts.exists:
         counts.replace(_signed_counts(versions.read().withColumn("sign", F.lit(1))))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(latest_versions(batch)) as offered:
-            earlier = versions.read_unmerged().join(offered, "article_id", "left_semi")
+        with temporary_table(_with_bucket(latest_versions(batch))) as offered:
             # Counts go first: after a stop in between, the versions they came from are still held.
-            with temporary_table(latest_versions(earlier)) as held:
+            with temporary_table(held_versions(versions, offered)) as held:
                 append_once(counts, _count_changes(held, offered), batch_id)
-            append_once(versions, offered, batch_id)
+            append_once(versions, _clustered(offered), batch_id)
 
     edits = outline(usable_changes(changes)).selectExpr(
         "article_id", "changed_at", "change_id", "if(deleted, array(), targets) AS targets"
@@ -81,6 +85,28 @@ def stream_inlink_counts(
     return stored_inlink_counts(spark, store)
 
 
+def held_versions(versions: StoredTable, offered: DataFrame) -> DataFrame:
+    """The stored version of each offered article. The scan skips row groups of other buckets."""
+    buckets = _with_bucket(offered).agg(F.collect_set("bucket")).first()[0]
+    touched = versions.read_unmerged().where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+    return latest_versions(touched.join(offered, "article_id", "left_semi"))
+
+
+def _with_bucket(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("bucket", F.pmod(F.xxhash64("article_id"), _N_BUCKETS).cast("int"))
+
+
+def _clustered(versions: DataFrame) -> DataFrame:
+    """In the order of their buckets, a range of them for each shuffle partition."""
+    n_ranges = shuffle_partitions(versions.sparkSession)
+    in_range = F.expr(f"bigint(bucket) * {n_ranges} DIV {_N_BUCKETS}")
+    return _with_bucket(versions).repartition(in_range).sortWithinPartitions("bucket")
+
+
+def _clustered_versions(versions: DataFrame) -> DataFrame:
+    return _clustered(latest_versions(versions))
+
+
 def _count_changes(held: DataFrame, offered: DataFrame) -> DataFrame:
     """What the offered versions add to the counts. One that is older than the held adds nothing."""
     current = latest_versions(held.unionByName(offered))
