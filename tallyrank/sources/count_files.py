@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyrank.errors import UnfinishedInputError
 from tallyrank.sources.filesystem import Location
 from tallyrank.sources.tables import require_new
+from tallyrank.sources.text_files import read_fragments
 
 
 def sort_counts(counts: DataFrame, key: str) -> DataFrame:
@@ -35,7 +36,8 @@ def read_counts(spark: SparkSession, folders: Sequence[str], key: str) -> DataFr
     for folder in folders:
         if not (Location(spark, folder) / "_SUCCESS").exists():
             raise UnfinishedInputError(f"{folder} is not a finished count output")
-    lines = spark.read.text(list(folders))
+    fragments = read_fragments(spark, list(folders))
+    lines = fragments.select(F.rtrim("text", F.lit("\r\n")).alias("value"))
     fields = lines.withColumn("digits", F.substring_index("value", "\t", -1))
     count = F.col("digits").try_cast("long")
     key_length = F.length("value") - F.length("digits") - 1

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.errors import UnfinishedInputError
+from tallyrank.sources.scratch import materialize
+
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -14,17 +17,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).text(path).select(F.make_valid_utf8("value").alias("line"))
 
 
-def read_fragments(spark: SparkSession, path: str) -> DataFrame:
+def read_fragments(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Files of any size as ``(file_path, position, text)``, cut after every LF and nowhere else.
 
-    Nothing but a byte-order mark is lost, so the lengths of the fragments give byte offsets.
+    Nothing is lost, so the lengths of the fragments give byte offsets. Spark drops a U+FEFF at the
+    start of a file; it is put back where an uncompressed file is that much longer than its lines.
     """
-    fragments = _reader(spark).text(path, lineSep="\n")
-    return fragments.select(
+    lines = _reader(spark).text(path, lineSep="\n")
+    fragments = lines.select(
         "_metadata.file_path",
+        "_metadata.file_size",
         F.struct(*_place_in_file()).alias("position"),
         F.concat("value", F.lit("\n")).alias("text"),
     )
+    # The mark has three bytes, and the last line may have gained an LF.
+    lost_mark = (F.max("file_size") - F.sum(F.octet_length("text"))).isin(2, 3)
+    marks = materialize(
+        fragments.groupBy("file_path")
+        .agg(F.min("position").alias("position"), F.when(lost_mark, "\ufeff").alias("mark"))
+        .where(F.isnotnull("mark") & ~F.col("file_path").rlike(_COMPRESSED))
+    )
+    marked = fragments.join(marks, ["file_path", "position"], "left")
+    return marked.select("file_path", "position", F.concat_ws("", "mark", "text").alias("text"))
 
 
 def read_vocabulary_lines(spark: SparkSession, path: str) -> DataFrame:
