@@ -3,16 +3,18 @@
 import json
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.cli.arguments import DUMP_INPUT, NEW_FOLDER, add_command
 from tallyrank.jobs import ingest
-from tallyrank.jobs.editing import ArticleStore
+from tallyrank.jobs.editing import ArticleStore, store_link_history
 from tallyrank.operators.articles import links
 from tallyrank.operators.articles.records import project_articles
 from tallyrank.sources.tables import SCHEMAS, write_table
 from tallyrank.sources.text_files import read_dump
 
+_FEED_INPUT = "a Parquet table of changes"
+
 
 def register(commands) -> None:
     add_command(commands, validate_dump, dump=DUMP_INPUT, output=NEW_FOLDER)
@@ -22,11 +24,13 @@ def register(commands) -> None:
     reading.add_argument("--strict", action="store_true", help="fail on a bad record")
     add_command(commands, extract_links, dump=DUMP_INPUT, output=NEW_FOLDER)
     add_command(commands, build_page_graph, dump=DUMP_INPUT, output=NEW_FOLDER)
+    add_command(commands, repair_dump_links, dump=DUMP_INPUT, output=NEW_FOLDER)
+    add_command(commands, link_history, dump=DUMP_INPUT, feed=_FEED_INPUT, output=NEW_FOLDER)
     editing = add_command(
         commands,
         apply_changes,
         dump=f"{DUMP_INPUT}, loaded if the store is new",
-        feed="a Parquet table of changes",
+        feed=_FEED_INPUT,
         store="the folder of the stored articles",
     )
     editing.add_argument("--refresh-ranks", action="store_true", help="update the stored ranks too")
@@ -54,12 +58,27 @@ def build_page_graph(spark: SparkSession, args: Namespace) -> None:
     ingest.store_page_graph(read_dump(spark, args.dump), args.output)
 
 
+def repair_dump_links(spark: SparkSession, args: Namespace) -> None:
+    """Write the dump with the links mended that miss their page by a common misspelling."""
+    repair = ingest.repair_dump(read_dump(spark, args.dump), args.output)
+    print(json.dumps({"n_repaired": repair.n_repaired, "n_without_page": repair.n_without_page}))
+
+
+def link_history(spark: SparkSession, args: Namespace) -> None:
+    """Store when each article linked to each target, and set unusable changes aside."""
+    store_link_history(read_dump(spark, args.dump), _read_feed(spark, args.feed), args.output)
+
+
 def apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Apply a feed of edits and deletes to the stored articles."""
-    feed = spark.read.schema(SCHEMAS["article_changes"]).parquet(args.feed)
+    feed = _read_feed(spark, args.feed)
     store = ArticleStore(spark, args.store)
     store.load(read_dump(spark, args.dump))
     if args.refresh_ranks:
         store.refresh_ranks(feed)
     else:
         store.apply(feed)
+
+
+def _read_feed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["article_changes"]).parquet(path)

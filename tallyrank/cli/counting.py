@@ -5,9 +5,10 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallyrank.cli.arguments import NEW_FOLDER, TEXT_INPUT, add_command, path
+from tallyrank.cli.arguments import NEW_FOLDER, TEXT_INPUT, add_command, path, positive
 from tallyrank.jobs import counting
 from tallyrank.operators.text.lines import split_files
+from tallyrank.operators.text.spelling import DEFAULT_MIN_COUNT
 from tallyrank.operators.text.vocabulary import vocabulary_entries
 from tallyrank.sources.tables import require_new, write_table
 from tallyrank.sources.text_files import read_fragments, read_lines, read_vocabulary_lines
@@ -29,6 +30,10 @@ def register(commands) -> None:
     merge.add_argument("week", type=datetime.date.fromisoformat, help="the delivery's date")
     add_command(commands, split_lines, input=TEXT_INPUT, output=NEW_FOLDER)
     add_command(commands, read_vocabulary, input=TEXT_INPUT, output=NEW_FOLDER)
+    correct = add_command(commands, spelling_corrections, input=TEXT_INPUT, output=NEW_FOLDER)
+    correct.add_argument(
+        "--min-count", type=positive, default=DEFAULT_MIN_COUNT, help="makes a term known"
+    )
 
 
 def word_count(spark: SparkSession, args: Namespace) -> None:
@@ -67,3 +72,8 @@ def split_lines(spark: SparkSession, args: Namespace) -> None:
 def read_vocabulary(spark: SparkSession, args: Namespace) -> None:
     """Store the entries of vocabulary side files as a table."""
     write_table(vocabulary_entries(read_vocabulary_lines(spark, args.input)), args.output)
+
+
+def spelling_corrections(spark: SparkSession, args: Namespace) -> None:
+    """Store the likeliest correction of every rare term as a table."""
+    counting.correct_spelling(read_lines(spark, args.input), args.output, args.min_count)

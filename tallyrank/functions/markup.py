@@ -31,6 +31,20 @@ def labelled_links(xml: Column | str) -> Column:
     return F.filter(links, lambda link: link.label != "")
 
 
+def with_targets_replaced(xml: Column, replacements: Column) -> Column:
+    """Give the links whose target is a key of the map a new element. The XML must hold no tab."""
+    # Every second piece is a target element, or empty where the tag is never closed.
+    separated = F.regexp_replace(xml, f"({_TARGET_ELEMENT})|({_OPENING_TAG}.*)", "\t$1\t$2")
+    pieces = F.split(separated, "\t")
+
+    def replace(piece: Column, index: Column) -> Column:
+        target = F.try_element_at(replacements, _without_tags(piece))
+        element = F.concat(F.lit(_OPENING_TAG), target, F.lit(_CLOSING_TAG))
+        return F.coalesce(F.when((index % 2 == 1) & (piece != ""), element), piece)
+
+    return F.array_join(F.transform(pieces, replace), "")
+
+
 def has_redirect(xml: Column | str) -> Column:
     """Whether the article is marked as a redirect."""
     return F.contains(xml, F.lit("<redirect>"))

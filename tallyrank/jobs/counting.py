@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrank.operators.text import counts, files, vocabulary
+from tallyrank.operators.text import counts, files, spelling, vocabulary
 from tallyrank.sources.count_files import read_counts, write_counts
 from tallyrank.sources.scratch import materialize
 from tallyrank.sources.stored_table import StoredTable
@@ -56,6 +56,14 @@ def build_inverted_index(lines: DataFrame, output: str) -> DataFrame:
     return write_table(files.inverted_index(lines).orderBy("term", "file_id"), output)
 
 
+def correct_spelling(
+    lines: DataFrame, output: str, min_count: int = spelling.DEFAULT_MIN_COUNT
+) -> DataFrame:
+    """Write the likeliest correction of every term seen fewer than ``min_count`` times."""
+    require_new(lines.sparkSession, output)
+    return write_table(spelling.spelling_corrections(lines, min_count), output)
+
+
 class WeeklyWordCounts:
     """Stored ``(word, cnt, first_week, last_week)``, to which each delivery is added only once."""
 
@@ -103,5 +111,7 @@ class WeeklyWordCounts:
 
 
 def _publish(result: DataFrame, key: str, output: str) -> DataFrame:
-    write_counts(result, key, output)
-    return read_counts(result.sparkSession, [output], key)
+    require_new(result.sparkSession, output)
+    stored = materialize(result)
+    write_counts(stored, key, output)
+    return stored

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators.articles import changes
+from tallyrank.operators.articles.history import link_history
 from tallyrank.operators.articles.links import outline
 from tallyrank.operators.articles.records import project_articles
 from tallyrank.operators.graph.page_rank import pagerank_graph
 from tallyrank.operators.graph.pages import build_page_graph
 from tallyrank.sources.scratch import materialize
 from tallyrank.sources.stored_table import StoredTable
+from tallyrank.sources.tables import require_new, write_table
+
+
+def store_link_history(dump: DataFrame, feed: DataFrame, output: str) -> DataFrame:
+    """Write a new folder with the tables ``history`` and, for unusable changes, ``quarantine``."""
+    require_new(dump.sparkSession, output)
+    history = link_history(project_articles(dump), feed)
+    write_table(changes.unusable_changes(feed).distinct(), f"{output}/quarantine")
+    return write_table(history, f"{output}/history")
 
 
 class ArticleStore:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions.markup import link_targets
-from tallyrank.operators.articles import records
+from tallyrank.operators.articles import records, repairs
 from tallyrank.operators.articles.links import outline
 from tallyrank.operators.graph.pages import PageGraph, build_page_graph
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize, temporary_table
 from tallyrank.sources.tables import require_new, write_table
 
 _log = logging.getLogger(__name__)
@@ -26,6 +26,15 @@ class Validation:
     passes_strict_run: bool
 
 
+@dataclass(frozen=True)
+class Repair:
+    """The ``(line_id, link_no, dst, new_dst)`` of the mended links, and how many were left."""
+
+    links: DataFrame
+    n_repaired: int
+    n_without_page: int
+
+
 def validate_dump(dump: DataFrame, output: str) -> Validation:
     """Write every line that is not an article, with the reason, to a new table."""
     rejected = write_table(records.rejected_lines(dump), output)
@@ -41,15 +50,29 @@ def ingest_articles(
 ) -> DataFrame:
     """Write the articles to one new table and the bad records to another.
 
-    A strict run fails on a bad record before it writes any article.
+    A strict run fails on a bad record before it writes anything, so it can be run again once the
+    dump is repaired.
     """
     require_new(dump.sparkSession, output)
-    bad_records = write_table(records.rejected_lines(dump).where("fatal").drop("fatal"), quarantine)
+    bad_records = records.rejected_lines(dump).where("fatal").drop("fatal")
     if strict:
         records.fail_on_first(bad_records)
+    write_table(bad_records.limit(0) if strict else bad_records, quarantine)
     return write_table(records.project_articles(dump), output)
 
 
+def repair_dump(dump: DataFrame, output: str) -> Repair:
+    """Write the whole dump to a new folder of text files, with the links mended that can be."""
+    require_new(dump.sparkSession, output)
+    with temporary_table(outline(records.project_articles(dump))) as outlines:
+        broken = materialize(repairs.broken_links(outlines))
+    repaired = broken.where("new_dst IS NOT NULL")
+    repairs.repaired_lines(dump, repaired).write.text(output)
+    n_broken, n_repaired = broken.agg(F.count("*"), F.count("new_dst")).first()
+    _log.info("repaired %d links; %d still have no page", n_repaired, n_broken - n_repaired)
+    return Repair(repaired, n_repaired, n_broken - n_repaired)
+
+
 def stored_outlines(dump: DataFrame) -> DataFrame:
     """The ``(title, targets)`` of every article, stored so that the dump is parsed only once."""
     return materialize(outline(records.project_articles(dump)).select("title", "targets"))
@@ -71,28 +94,48 @@ def content_digest(*columns: Column | str) -> Column:
 
 
 class ScannedDump:
-    """All that a ranking job needs to know of a dump, taken in a single pass over it."""
+    """All that a ranking job needs to know of a dump. It is parsed once, and only if need be."""
 
     def __init__(self, dump: DataFrame):
-        is_article = F.isnull("reason")
-        evidence = F.struct("line_id", "n_fields", "reason", "line")
-        self._records = materialize(
-            records.parse_records(dump).select(
-                F.when(is_article, F.col("title")).alias("title"),
-                F.when(is_article, link_targets("xml")).alias("targets"),
-                F.when(records.is_bad_record(), evidence).alias("bad"),
-            )
-        )
-        self.outlines = self._records.where("title IS NOT NULL").drop("bad")
-        self.bad_records = self._records.where("bad IS NOT NULL").select("bad.*")
+        self._dump = dump
+        self._is_parsed = False
+
+    @property
+    def outlines(self) -> DataFrame:
+        return self._records.where("title IS NOT NULL").select("title", "targets")
+
+    @property
+    def bad_records(self) -> DataFrame:
+        return self._records.where("bad IS NOT NULL").select("bad.*")
+
+    @cached_property
+    def digest(self) -> str:
+        """A digest of the raw lines, which takes no pass of its own if they are parsed already."""
+        if self._is_parsed:
+            return self.summary["digest"]
+        return self._dump.agg(content_digest(F.xxhash64("line"))).first()[0]
 
     @cached_property
     def summary(self) -> dict:
-        """The numbers of articles, links and bad records, and a ``digest`` of all three."""
+        """The numbers of articles, links and bad records, and the `digest`."""
         totals = self._records.agg(
             F.expr("count(title) AS n_articles"),
             F.expr("zeroifnull(sum(array_size(targets))) AS n_links"),
             F.expr("count(bad) AS n_bad_records"),
-            content_digest("title", "targets", "bad.line").alias("digest"),
+            content_digest("line_hash").alias("digest"),
         )
         return totals.first().asDict()
+
+    @cached_property
+    def _records(self) -> DataFrame:
+        self._is_parsed = True
+        is_article = F.isnull("reason")
+        evidence = F.struct("line_id", "n_fields", "reason", "line")
+        return materialize(
+            records.parse_records(self._dump).select(
+                F.xxhash64("line").alias("line_hash"),
+                F.when(is_article, F.col("title")).alias("title"),
+                F.when(is_article, link_targets("xml")).alias("targets"),
+                F.when(records.is_bad_record(), evidence).alias("bad"),
+            )
+        )

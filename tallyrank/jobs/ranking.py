@@ -65,9 +65,11 @@ class RankingJob:
         self._state = state
         self._settings = settings or RankingSettings()
         self._dump = ScannedDump(dump)
-        self._reuse_or_compute("quarantine", lambda: Result(self._dump.bad_records, {}))
+        quarantine = self._reuse_or_compute(
+            "quarantine", lambda: Result(self._dump.bad_records, {})
+        )
         if self._settings.strict:
-            fail_on_first(self._dump.bad_records)
+            fail_on_first(quarantine.rows)
 
     def write_reports(
         self, folder: str, kinds: Iterable[str] = ("graph",), titles: DataFrame | None = None
@@ -140,19 +142,21 @@ class RankingJob:
         return Result(pagerank_graph(graph, settings.iterations, settings.reset), figures)
 
     def _reuse_or_compute(self, name: str, compute: Callable[[], Result], **inputs) -> Result:
-        stamp = {
-            "dump": self._dump.summary["digest"],
-            "iterations": self._settings.iterations,
-            "reset": self._settings.reset,
-            "hash32": self._settings.hash32,
-            **inputs,
-        }
+        def stamp() -> dict:
+            return {
+                "dump": self._dump.digest,
+                "iterations": self._settings.iterations,
+                "reset": self._settings.reset,
+                "hash32": self._settings.hash32,
+                **inputs,
+            }
+
         table = StoredTable(self._spark, f"{self._state}/{name}")
-        if table.progress.get("stamp") == stamp:
+        if table.exists and table.progress["stamp"] == stamp():
             _log.info("reusing the stored %s", name)
         else:
             result = compute()
-            table.replace(result.rows, stamp=stamp, figures=result.figures)
+            table.replace(result.rows, stamp=stamp(), figures=result.figures)
         return Result(table.read(), table.progress["figures"])
 
 

@@ -28,13 +28,13 @@ class ResumableRanking:
         pages = StoredTable(dump.sparkSession, f"{state}/pages")
         edges = StoredTable(dump.sparkSession, f"{state}/edges")
         scanned = ScannedDump(dump)
-        stamp = {"dump": scanned.summary["digest"], "iterations": iterations, "reset": reset}
+        parameters = {"iterations": iterations, "reset": reset}
         if not edges.exists:
             graph = build_page_graph(scanned.outlines)
             pages.replace(graph.pages)
             # Published last, the edges vouch for the whole graph.
-            edges.replace(graph.edges, stamp=stamp)
-        elif edges.progress["stamp"] != stamp:
+            edges.replace(graph.edges, stamp={"dump": scanned.digest, **parameters})
+        elif edges.progress["stamp"] != {"dump": scanned.digest, **parameters}:
             raise StoredStateError(f"{state} holds a ranking of other input or parameters")
         self._graph = PageGraph(pages.read(), edges.read())
         self._ranks = StoredTable(dump.sparkSession, f"{state}/ranks")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.jobs import ingest
-from tallyrank.jobs.editing import ArticleStore
+from tallyrank.jobs.editing import ArticleStore, store_link_history
 from tallyrank.operators.articles import changes, links, search
 from tallyrank.operators.graph.page_rank import pagerank_graph
 from tallyrank.plans import inputs
@@ -30,6 +30,17 @@ def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(extracted, scratch_path(spark, "links"))
 
 
+def repair_dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dump with its misspelled links mended, and list those links."""
+    return ingest.repair_dump(inputs.dump(spark, data_dir), scratch_path(spark, "dump")).links
+
+
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store when each article linked to each target."""
+    dump, feed = inputs.dump(spark, data_dir), inputs.edit_feed(spark, data_dir)
+    return store_link_history(dump, feed, scratch_path(spark, "link_history"))
+
+
 def link_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct link targets of each title."""
     return links.adjacency(links.distinct_links(inputs.outlines(spark, data_dir)))

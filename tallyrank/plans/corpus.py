@@ -42,6 +42,12 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.merge_deliveries(inputs.corpus(spark, data_dir))
 
 
+def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the likeliest correction of every rare term."""
+    output = scratch_path(spark, "corrections")
+    return counting.correct_spelling(inputs.corpus(spark, data_dir), output)
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the uploaded texts into lines with their numbers and byte offsets."""
     return split_uploads(read_text_table(spark, data_dir, "text_uploads"))
