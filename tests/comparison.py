@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 
 from tallyrank.sources.tables import SCHEMAS, table_path
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:

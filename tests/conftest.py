@@ -18,7 +18,9 @@ def pytest_addoption(parser):
 
 def pytest_collection_modifyitems(config, items):
     if not config.getoption("--exhaustive"):
-        items[:] = [item for item in items if "exhaustive" not in item.keywords]
+        for item in items:
+            if "exhaustive" in item.keywords:
+                item.add_marker(pytest.mark.skip(reason="runs only with --exhaustive"))
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
+            # Tests run thousands of small plans once each, so deep compilation never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -54,6 +58,23 @@ def configure(spark) -> Iterator:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Record the result of every call of a module's function during one test."""
+
+    def watch(module, name: str) -> list:
+        function, results = getattr(module, name), []
+
+        def recording(*arguments):
+            results.append(function(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, recording)
+        return results
+
+    return watch
+
+
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Plan small tables as if they were large: no automatic broadcast, and hot keys salted."""
@@ -67,13 +88,20 @@ def as_if_large(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def larger_sample_dir(samples) -> str:
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -28,6 +28,7 @@ _CORPUS = [
 ] + [
     (3, 0, "the undated cat", None, hour(167.9)),
     (3, 20, "the early hat", hour(30), hour(2)),
+    (3, 40, "\ufeffmarked \ufeff", hour(30), hour(2)),
     (6, 0, None, hour(1), hour(1)),
     (7, 0, "?!", hour(1), hour(1)),
 ]
@@ -78,6 +79,7 @@ _CHANGES = [
     (7, "upsert", hour(6), hour(6), record(50, "Nowhere", ["Nowhere"])),
     (8, "delete", hour(6), hour(6), record(51, "Never was")),
     (9, "upsert", hour(7), hour(7), record(52, "Gamma Ray", ["Alpha", "Foxtrot"])),
+    (15, "upsert", hour(9), hour(9), record(0, "Alpha", ["Foxtrot", "Beta", "Beta"])),
     (10, "UPSERT", hour(8), hour(8), record(5, "Shouted")),
     (11, None, hour(8), hour(8), record(5, "Kindless")),
     (12, "upsert", None, hour(8), record(5, "Undated")),

@@ -7,7 +7,17 @@ from collections import Counter
 import pytest
 
 from tallyrank.operators.articles.records import project_articles
-from tallyrank.operators.graph import cocitation, components, neighbourhoods, paths
+from tallyrank.operators.graph import (
+    chains,
+    cocitation,
+    components,
+    cores,
+    cycles,
+    neighbourhoods,
+    redirects,
+    shared_neighbours,
+)
+from tallyrank.operators.graph import distances as distance_search
 from tests import brute_force
 from tests.brute_force import chain, distances, random_links
 from tests.builders import dump_of, graph_of, record, redirect, titles_of
@@ -71,26 +81,59 @@ def test_strongly_connected_components(spark, either_plan):
     assert_rows(found, expected_strong_components(TANGLE))
 
 
-def test_pieces_too_large_for_a_task_are_split_further(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_PIECE", 2)
-    links = {page: linked for page, linked in TANGLE.items() if page.startswith(("step", "isl"))}
+def comb(length):
+    """A chain whose pages each link to a leaf too, which sorts before the next page."""
+    spine = {page: [*linked, f"a{page}"] for page, linked in chain("c", length, ("p0",)).items()}
+    return spine | {f"a{page}": [] for page in spine}
+
+
+def test_components_of_a_sparse_random_graph(spark):
+    links = random_links(seed=7, n_pages=400, n_links=620)
     found = components.strongly_connected_components(graph_of(spark, links))
     assert_rows(found, expected_strong_components(links))
 
 
+def test_long_chains_and_rings_are_contracted_instead_of_searched(spark, calls_of):
+    trims, jumps = calls_of(cycles, "_trimmed"), calls_of(chains, "_jump")
+    searches = calls_of(cycles, "_smallest_ancestors")
+    fed_ring, lone_ring = chain("p", 3000, last=("p0",)), chain("r", 2000, last=("r0",))
+    graph = graph_of(spark, comb(5000) | fed_ring | lone_ring)
+    expected = [(page, page, 1, False) for page in comb(5000)]
+    for ring in (fed_ring, lone_ring):
+        expected += [(page, min(ring), len(ring), True) for page in ring]
+    assert_rows(components.strongly_connected_components(graph), expected)
+    assert len(trims) <= 3 and len(jumps) <= 30 and not searches
+
+
+def test_core_numbers(spark, either_plan):
+    clique = {f"k{number}": [f"k{other}" for other in range(number)] for number in range(7)}
+    tree = {f"t{number}": [f"t{(number - 1) // 2}"] for number in range(20)}
+    links = TANGLE | clique | tree | chain("tail", 900, last=("k0",)) | chain("lone", 2)
+    around, expected = brute_force.neighbours(links), []
+    left, level = set(links), 0
+    while left:
+        page = min(left, key=lambda page: len(around[page] & left))
+        level = max(level, len(around[page] & left))
+        expected.append((page, page, len(around[page]), level))
+        left.remove(page)
+    assert_rows(cores.core_numbers(graph_of(spark, links)), expected)
+
+
 def test_distances_have_no_limit_and_ties_go_to_the_smallest_title(spark, either_plan):
     two_way = {f"w{number}": [f"w{number - 1}", f"w{number + 1}"] for number in range(61)}
     links, members = {**TANGLE, **two_way}, ["in0", "p5", "p50", "w0", "w60", "alone"]
     listed = titles_of(spark, [*members, "p5", "P7", None])
-    found = paths.link_distance_from_list(graph_of(spark, links), listed)
+    found = distance_search.link_distance_from_list(graph_of(spark, links), listed)
     assert_rows(found, expected_distances(links, members))
 
 
-@pytest.mark.exhaustive
-def test_a_dense_unreached_region_does_not_slow_the_search_along_a_chain(spark):
-    links = {**random_links(seed=1, n_pages=500, n_links=3000), **chain("c", 5000, last=("p0",))}
-    found = paths.link_distance_from_list(graph_of(spark, links), titles_of(spark, ["c0"]))
+def test_a_long_chain_with_leaves_takes_few_steps(spark, calls_of):
+    steps = calls_of(distance_search, "_step")
+    links = random_links(seed=1, n_pages=500, n_links=3000) | comb(5000)
+    graph, listed = graph_of(spark, links), titles_of(spark, ["c0"])
+    found = distance_search.link_distance_from_list(graph, listed)
     assert_rows(found, expected_distances(links, ["c0"]))
+    assert len(steps) <= 36
 
 
 def test_long_redirect_chains_and_rings(spark):
@@ -101,7 +144,8 @@ def test_long_redirect_chains_and_rings(spark):
         **chain("lost", 3, last=("No Where",)),
     }
     lines = [redirect(1, page, target) for page, (target,) in pointers.items()]
-    found = paths.resolve_redirects(project_articles(dump_of(spark, [record(0, "Home"), *lines])))
+    articles = project_articles(dump_of(spark, [record(0, "Home"), *lines]))
+    found = redirects.resolve_redirects(articles)
     expected = [
         *((f"r{number}", "resolved", "home", 70 - number) for number in range(70)),
         *((f"lost{number}", "broken", "nowhere", 3 - number) for number in range(3)),
@@ -111,8 +155,9 @@ def test_long_redirect_chains_and_rings(spark):
 
 
 @pytest.mark.parametrize("seed", [1, pytest.param(2, marks=pytest.mark.exhaustive)])
-def test_related_pages_are_exact_across_tiers_of_hubs(spark, monkeypatch, either_plan, seed):
-    monkeypatch.setattr(cocitation, "TIER_BASE", 4)
+def test_related_pages_are_exact_with_more_hubs_than_fit(spark, monkeypatch, as_if_large, seed):
+    for limit, value in {"NARROW_DEGREE": 4, "HUBS_PER_PAGE": 5, "TILE_SIDE": 12}.items():
+        monkeypatch.setattr(shared_neighbours, limit, value)
     links, chance = random_links(seed, n_pages=90, n_links=350), random.Random(seed)
     hubs = {
         f"hub{number}": chance.sample(list(links), size)
@@ -122,6 +167,21 @@ def test_related_pages_are_exact_across_tiers_of_hubs(spark, monkeypatch, either
     assert_rows(found, expected_related_pages(links | hubs, size=3))
 
 
+def test_overlapping_hubs_give_rows_in_proportion_to_their_links(spark, monkeypatch):
+    chance, pages, n_rows = random.Random(4), [f"p{number}" for number in range(1000)], []
+    hubs = {f"hub{number}": chance.sample(pages, 500) for number in range(20)}
+    lookup = shared_neighbours.lookup
+
+    def counting_lookup(rows, table, *key_and_how):
+        n_rows.extend([rows.count(), table.count()])
+        return lookup(rows, table, *key_and_how)
+
+    monkeypatch.setattr(shared_neighbours, "lookup", counting_lookup)
+    found = cocitation.related_pages(graph_of(spark, dict.fromkeys(pages, []) | hubs))
+    assert_rows(found, expected_related_pages(dict.fromkeys(pages, []) | hubs, size=10))
+    assert max(n_rows) <= 11 * 20 * 500
+
+
 def test_twin_hubs_do_not_pair_their_targets(spark):
     # Pairing the targets would take 800 million rows.
     pages = [f"p{number:05}" for number in range(20_000)]

@@ -46,6 +46,45 @@ def test_ingest_sets_bad_records_aside_or_names_the_first(spark, tmp_path):
     assert not (tmp_path / "b").exists()
 
 
+def test_a_strict_ingest_can_be_run_again_after_a_repair(spark, tmp_path):
+    paths = f"{tmp_path}/articles", f"{tmp_path}/quarantine"
+    with pytest.raises(BadRecordError):
+        ingest.ingest_articles(dump_of(spark, DAMAGED_DUMP), *paths, strict=True)
+    repaired = dump_of(spark, DAMAGED_DUMP[:-1])
+    assert ingest.ingest_articles(repaired, *paths, strict=True).count() == 6
+
+
+def test_counts_keep_a_byte_order_mark_in_their_first_key(spark, tmp_path):
+    lines = lines_of(spark, ["\ufeffa \ufeffb"])
+    results = {
+        "words": counting.count_words(lines, f"{tmp_path}/words"),
+        "pairs": counting.count_word_pairs(lines, f"{tmp_path}/pairs"),
+        "marks": counting.count_vocabulary(lines, lines_of(spark, ["\ufeff"]), f"{tmp_path}/marks"),
+    }
+    for name, result in results.items():
+        written = "".join(path.read_text() for path in sorted(tmp_path.glob(f"{name}/part-*")))
+        assert written.startswith("\ufeff")
+        assert written == "".join(f"{key}\t{count}\n" for key, count in sorted(result.collect()))
+
+
+def test_combined_counts_take_keys_literally_and_tell_their_outputs(spark, tmp_path):
+    runs = {"a": ["\ufeffa b"], "b": ["a b", "a b"], "c": ["a b", "\ufeffa b", "c d"], "d": []}
+    for name, lines in runs.items():
+        counting.count_word_pairs(lines_of(spark, lines), f"{tmp_path}/{name}")
+    folders = [f"{tmp_path}/{name}" for name in runs]
+    combined = counting.combine_counts(spark, folders, f"{tmp_path}/sum")
+    assert_rows(combined, [("\ufeffa b", 2, 2), ("a b", 3, 2), ("c d", 1, 1)])
+
+
+def test_reusing_stored_ranks_parses_nothing(spark, monkeypatch, tmp_path):
+    def ranks(lines):
+        return RankingJob(dump_of(spark, lines), f"{tmp_path}/state", QUICK).graph_ranks().rows
+
+    first = ranks(DAMAGED_DUMP).collect()
+    monkeypatch.setattr(ingest.records, "parse_records", stop)
+    assert_rows(ranks(DAMAGED_DUMP[::-1]), first)
+
+
 def test_validation_tells_whether_a_strict_run_would_pass(spark, tmp_path):
     damaged = ingest.validate_dump(dump_of(spark, DAMAGED_DUMP), f"{tmp_path}/a")
     assert damaged.lines_per_reason == {"no_record": 1, "too_few_fields": 1}

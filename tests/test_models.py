@@ -1,6 +1,5 @@
 """The learned models against brute force, planted structure and held-out data."""
 
-import math
 import random
 from collections import Counter
 
@@ -11,10 +10,12 @@ from tallyrank.models import classifiers, embeddings, link_prediction, topics
 from tallyrank.models.factorization import reduce_rows
 from tallyrank.models.language_model import PairModel
 from tallyrank.models.naive_bayes import leave_one_out_scores
+from tallyrank.models.similar_words import similar_words
 from tallyrank.operators.articles.records import project_articles
+from tallyrank.operators.graph import shared_neighbours
 from tallyrank.operators.text.files import with_genre
 from tallyrank.operators.text.tokens import term_tokens
-from tallyrank.plans import inputs
+from tallyrank.plans import inputs, learning
 from tests import brute_force
 from tests.builders import dump_of, frame, graph_of, hour, lines_of, record
 from tests.comparison import assert_rows
@@ -81,18 +82,17 @@ def test_listed_pages_outscore_the_others(spark, larger_sample_dir):
     assert wins > 0.9
 
 
-def test_suggestions_through_broad_pages_are_exact(spark, monkeypatch):
-    monkeypatch.setattr(link_prediction, "BROAD_DEGREE", 5)
+def test_suggestions_are_exact(spark, monkeypatch):
+    for limit, value in {"NARROW_DEGREE": 5, "HUBS_PER_PAGE": 2, "TILE_SIDE": 20}.items():
+        monkeypatch.setattr(shared_neighbours, limit, value)
     links = brute_force.random_links(seed=5, n_pages=70, n_links=160)
     links["index"] = list(links)[:50]
     around, targets = brute_force.neighbours(links), brute_force.targets(links)
     n_sources = Counter(target for linked in targets.values() for target in linked)
 
     def score(page, other):
-        degrees = [len(around[via]) for via in around[page] & around[other]]
-        narrow = sum(degree**-0.5 for degree in degrees if degree <= 5)
-        closeness = max(narrow, *(degree**-0.5 for degree in degrees))
-        return round(math.log(closeness) + 0.25 * math.log1p(n_sources[other]), 6)
+        closeness = sum(len(around[via]) ** -0.5 for via in around[page] & around[other])
+        return round(closeness * (1 + n_sources[other]) ** 0.25, 9)
 
     expected = []
     for page in links:
@@ -103,6 +103,26 @@ def test_suggestions_through_broad_pages_are_exact(spark, monkeypatch):
     assert_rows(found, expected)
 
 
+def test_many_shared_neighbours_lead_whatever_their_degree(spark):
+    links = {}
+    for degree in (64, 65, 1000):
+        page, twin = f"a{degree}", f"twin{degree}"
+        for via in range(20):
+            others = [f"{degree}.{via}.{number}" for number in range(degree - 2)]
+            links[f"via{degree}.{via}"] = [page, twin, *others]
+            links[f"near{degree}.{via}"] = [page, *(f"near{degree}.{via}.{n}" for n in range(3))]
+    links |= {target: [] for targets in links.values() for target in targets}
+    found = link_prediction.suggest_links(graph_of(spark, links))
+    firsts = found.where("page_key LIKE 'a%' AND place = 1")
+    assert_rows(firsts, [(f"a{degree}", 1, f"twin{degree}") for degree in (64, 65, 1000)])
+
+
+def test_an_eighth_of_the_later_links_is_suggested(spark, calls_of, larger_sample_dir):
+    checks = calls_of(link_prediction, "check_suggestions")
+    learning.suggest_links(spark, larger_sample_dir)
+    assert checks[0].quality >= 0.125
+
+
 def test_a_planted_popularity_weight_is_learned(spark):
     routes = spark.range(200_000).selectExpr("rand(1) + 0.1 AS closeness", "id % 50 AS n_sources")
     log_odds = "2 * ln(closeness) + 0.6 * log1p(n_sources) - 2"
@@ -139,6 +159,20 @@ def test_similar_words_share_a_theme(spark):
             assert row.similarities == sorted(row.similarities, reverse=True)
 
 
+def recall_of(embedded):
+    """The share of the ten nearest that was found, for a few hundred words."""
+    vectors = {row.word: np.array(row.vector) for row in embedded if any(row.vector)}
+    matrix, good = np.array(list(vectors.values())), []
+    for row in random.Random(0).sample([row for row in embedded if row.word in vectors], 500):
+        tenth = np.sort(matrix @ vectors[row.word])[-11]
+        good += [vectors[other] @ vectors[row.word] >= tenth - 1e-6 for other in row.similar_words]
+    return sum(good) / 5_000
+
+
+def test_a_large_vocabulary_gets_as_good_neighbours(spark, samples):
+    assert recall_of(learning.word_embeddings(spark, f"{samples}/sf0.1").collect()) >= 0.95
+
+
 def test_words_of_a_genre_have_neighbours_of_that_genre(spark, larger_sample_dir):
     corpus = inputs.corpus(spark, larger_sample_dir)
     labelled = with_genre(corpus, inputs.corpus_files(spark, larger_sample_dir))
@@ -147,7 +181,8 @@ def test_words_of_a_genre_have_neighbours_of_that_genre(spark, larger_sample_dir
     rates = counts / counts.sum()
     is_typical = (counts.sum(axis=1) >= 15) & (rates.max(axis=1) > 0.6 * rates.sum(axis=1))
     genre = rates.idxmax(axis=1)
-    embedded = embeddings.word_embeddings(corpus).collect()
+    embedded = learning.word_embeddings(spark, larger_sample_dir).collect()
+    assert recall_of(embedded) >= 0.95
     found = [row for row in embedded if is_typical.get(row.word)]
     agree = [genre.get(other) == genre[row.word] for row in found for other in row.similar_words]
     # The model never sees the genres, and chance would give about one in six.
@@ -172,14 +207,14 @@ def test_the_blocked_search_finds_most_true_neighbours(spark):
     rows = [(str(number), point.tolist()) for number, point in enumerate(points)]
     vectors = spark.createDataFrame(rows, "word string, vector array<float>")
     nearest = np.argsort(-(points @ points.T), axis=1)[:, 1:6]
-    found = embeddings.similar_words(vectors, size=5, block_size=109).collect()
+    found = similar_words(vectors, size=5, block_size=109).rows.collect()
     hits = [int(other) in nearest[int(row.word)] for row in found for other in row.similar_words]
     assert sum(hits) > 0.95 * nearest.size
 
 
 def test_identical_pages_make_one_topic(spark):
     lines = [record(number, f"Copy {number}", body="same words") for number in range(3)]
-    counts = topics.telling_terms(project_articles(dump_of(spark, lines)))
+    counts = topics.page_terms(project_articles(dump_of(spark, lines)))
     assert_rows(topics.page_topics(counts, n_topics=4), [(f"copy{n}", 0) for n in range(3)])
 
 
@@ -190,9 +225,17 @@ def test_planted_topics_are_recovered(spark):
     articles = project_articles(dump_of(spark, [*lines, record(2, "blank"), None]))
     ranks = [(title, title, number % 60) for number, title in enumerate([*titles, "blank"])]
     ranked = frame(spark, "page_key string, title string, rank bigint", ranks)
-    found = topics.article_topics(articles, ranked, 2, size=3, max_page_share=0.6).collect()
+    found = topics.article_topics(articles, ranked, 2, size=3).collect()
     assert {row.leading_words[0][0] for row in found} == {"x", "y"}
     for row in found:
         (theme,) = {word[0] for word in row.leading_words}
         assert row.n_pages == 60
         assert row.top_pages == [f"{theme}page{number}" for number in (59, 58, 57)]
+
+
+def test_topics_hold_every_page_and_ignore_the_partitioning(spark, configure, larger_sample_dir):
+    first = learning.article_topics(spark, larger_sample_dir).collect()
+    terms = topics.page_terms(inputs.articles(spark, larger_sample_dir))
+    assert sum(row.n_pages for row in first) == terms.select("page_key").distinct().count()
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert_rows(learning.article_topics(spark, larger_sample_dir), first)

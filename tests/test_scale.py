@@ -14,6 +14,7 @@ from tallyrank.operators.skew import ROWS_PER_SLICE_SETTING, lookup
 from tallyrank.operators.text import counts, matching, vocabulary, word_graph
 from tallyrank.plans import inputs, specifications
 from tallyrank.plans.catalog import QUERIES
+from tallyrank.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -80,6 +81,11 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, config
     assert max(per_task) < 2 * 30_000 / 16
 
 
+def test_a_hot_key_is_found_however_well_its_table_compresses(spark, plan_of):
+    rows = materialize(spark.range(2_000_000).selectExpr("id DIV 1000000 AS key"))
+    assert "_salt" in plan_of(lookup(rows, spark.range(2).toDF("key"), "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, how):
     keys = ["hot"] * 20 + [None] * 10 + ["unmatched"] * 10 + ["cold"]

@@ -10,11 +10,13 @@ from tallyrank.errors import (
     TallyrankError,
     UnfinishedInputError,
 )
+from tallyrank.operators.graph.iteration import iterate
 from tallyrank.operators.text.lines import split_files, split_uploads
 from tallyrank.sources import stored_table, text_files
 from tallyrank.sources.count_files import read_counts, write_counts
+from tallyrank.sources.filesystem import Location
 from tallyrank.sources.reports import write_ranking
-from tallyrank.sources.scratch import materialize, shared_folder, temporary_table
+from tallyrank.sources.scratch import materialize, scratch_path, shared_folder, temporary_table
 from tallyrank.sources.stored_table import StoredTable
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -62,6 +64,17 @@ def test_files_read_in_splits_give_the_same_lines_as_whole_texts(spark, configur
     assert_rows(numbered, split_uploads(uploads).collect())
 
 
+def test_a_byte_order_mark_counts_towards_the_offsets(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8"})
+    texts = ["\ufeffab\ncd\n", "\ufeff\r\n\ufeffcd\nlast", "no\nmark"]
+    for number, text in enumerate(texts):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    of_files = split_files(text_files.read_fragments(spark, str(tmp_path)))
+    uploads = frame(spark, "text_uploads", [(n, "file", text) for n, text in enumerate(texts)])
+    numbered = of_files.withColumn("file_path", F.expr("bigint(right(file_path, 1))"))
+    assert_rows(numbered, split_uploads(uploads).collect())
+
+
 def test_counts_are_sorted_by_bytes_across_files_and_read_back(spark, as_if_large, tmp_path):
     words = ["b", "B", '"', "null", "\\", ",\t-", " ", "\uff5e", "\U0001f600", "é", "a\u2028b"]
     counts = [(word, 2**40 + number) for number, word in enumerate(words)]
@@ -164,6 +177,15 @@ def test_a_temporary_table_is_gone_after_its_block(spark):
     assert not written.exists()
 
 
+def test_a_long_loop_keeps_only_its_latest_table(spark):
+    def n_tables():
+        return len(Location(spark, scratch_path(spark, "probe")).parent.names())
+
+    before = n_tables()
+    assert_rows(iterate(spark.range(1), lambda rows: rows.selectExpr("id + 1 id"), 40), [(40,)])
+    assert n_tables() == before + 1
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -12,13 +12,27 @@ STATED = [name for name in QUERIES if specifications.exists(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
 WHOLE_JOBS = ["word_count", "word_pair_count", "vocabulary_count", "ranking_reports"]
 
-# The whole jobs run on every kind of input by default, the other queries only on the odd rows.
-EVERY_INPUT = [
-    pytest.param(name, marks=[] if name in WHOLE_JOBS else [pytest.mark.exhaustive])
-    for name in STATED
+# One query of each family of operators that joins on keys which may be hot.
+SALTED = [
+    "pair_collocations",
+    "file_keywords",
+    "word_pair_language_model",
+    "link_changes",
+    "repair_dump_links",
+    "hubs_and_authorities",
+    "page_triangles",
+    "resolve_redirects",
 ]
 
 
+def all_stated(by_default):
+    """Every query runs on the odd rows. On other input only these do, unless all are asked for."""
+    return [
+        pytest.param(name, marks=[] if name in by_default else [pytest.mark.exhaustive])
+        for name in STATED
+    ]
+
+
 def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), specifications.load(name), data_dir)
 
@@ -34,25 +48,29 @@ def test_odd_rows(spark, configure, odd_dir, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", EVERY_INPUT)
+@pytest.mark.parametrize("name", all_stated([*WHOLE_JOBS, "link_history", "repair_dump_links"]))
 def test_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", EVERY_INPUT)
+@pytest.mark.parametrize("name", all_stated(WHOLE_JOBS + SALTED))
 def test_plans_for_large_tables(spark, as_if_large, odd_dir, name):
     check(spark, name, odd_dir)
 
 
-@pytest.mark.parametrize("name", EVERY_INPUT)
+@pytest.mark.parametrize("name", all_stated(WHOLE_JOBS))
 def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.parametrize("name", UNSTATED)
+def test_other_queries_accept_odd_rows(spark, odd_dir, name):
+    assert QUERIES[name](spark, odd_dir).collect()
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_accept_odd_and_empty_tables(spark, odd_dir, empty_dir, name):
+def test_other_queries_accept_empty_tables(spark, odd_dir, empty_dir, name):
     odd, empty = QUERIES[name](spark, odd_dir), QUERIES[name](spark, empty_dir)
-    assert odd.collect()
     assert odd.dtypes == empty.dtypes
     assert len(empty.collect()) == (1 if name == "approx_distinct_counts" else 0)

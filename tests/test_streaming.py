@@ -117,3 +117,20 @@ def test_inlink_counts_follow_edits_that_come_out_of_order(spark, edits, stop_af
     later = edits.after(stale, first, [change(7, "upsert", 1, 3, "c")])
     counted = links.stream_inlink_counts(articles, later, edits.store)
     assert_rows(counted, [("b", 2, 1), ("c", 2, 2)])
+
+
+def test_a_small_batch_reads_only_the_versions_near_its_own(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "100"})
+    feed = Feed(spark, tmp_path, "article_changes")
+    dump = dump_of(spark, [record(number, f"Page {number}", ["Hub"]) for number in range(3_000)])
+    deletion = 1, "delete", hour(1), hour(1), record(7, "Page 7")
+    deliver(tmp_path / "inbox", "article_changes", [deletion])
+    edits = read_arrivals(spark, f"{tmp_path}/inbox", "article_changes")
+    counted = links.stream_inlink_counts(project_articles(dump), edits, feed.store)
+    assert_rows(counted, [("hub", 2_999, 2_999)])
+
+    versions = StoredTable(spark, f"{feed.store}/versions")
+    held = links.held_versions(versions, spark.range(7, 9).toDF("article_id"))
+    assert sorted((row.article_id, row.change_id) for row in held.collect()) == [(7, 1), (8, None)]
+    scan = held._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 300
