@@ -102,7 +102,7 @@ def fit_class_models(
         by_stem = _Level(stems, stem_discount, max_entries)
         of_words, of_stems = _class_totals(words), _class_totals(stems)
 
-    totals = _Table.of(by_context.keys, by_context.seen, np.inf)
+    totals = _Table.of(by_context.keys, np.maximum(by_context.seen, 1), np.inf)
     kept = by_bigram.kept / totals[by_bigram.keys >> _WORD_BITS]
     backoffs = np.ones(totals.values.shape)
     np.subtract.at(backoffs, totals.rows(by_bigram.keys >> _WORD_BITS), kept)

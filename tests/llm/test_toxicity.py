@@ -54,6 +54,11 @@ def test_an_unseen_word_takes_after_its_stem(spark):
     assert toxic > 10 * ordinary
 
 
+def test_a_context_that_one_class_never_has_backs_off_in_full(spark):
+    models = fit_class_models(frame(spark, "text string, label bigint", [("x a", 0)] * 30 + TINY))
+    assert probabilities(models, "x", "a")[1] == probabilities(models, "unseen", "a")[1] > 0
+
+
 def test_tables_are_bounded(spark):
     models = fit_class_models(frame(spark, "text string, label bigint", TINY), 0.5, 0.5, 0.1, 2)
     assert [len(table.keys) for table in vars(models).values()] == [2] * 5
