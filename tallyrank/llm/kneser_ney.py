@@ -71,6 +71,11 @@ class ClassModels:
     pooled_words: _Table
     stems: _Table
 
+    @classmethod
+    def from_tuples(cls, tables: tuple) -> "ClassModels":
+        """The reverse of ``dataclasses.astuple``."""
+        return cls(*(_Table(*table) for table in tables))
+
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """``P(w | v, c)`` with a row for each bigram and a column for each class."""
         words, which = np.unique(bigrams & _WORD_MASK, return_inverse=True)

@@ -5,7 +5,7 @@ amount of harmless text can then outweigh an insult by more than it dilutes it.
 n-grams; the models are bounded in size and broadcast, so scoring is one pass without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.calibration import Calibration
 from tallyrank.llm.documents import bounded_sample, clean_labels, texts_of
-from tallyrank.llm.kneser_ney import distinct_bigrams, fit_class_models
+from tallyrank.llm.kneser_ney import ClassModels, distinct_bigrams, fit_class_models
 from tallyrank.llm.tasks import map_texts
 from tallyrank.sources.scratch import temporary_table
 
@@ -38,7 +38,8 @@ class _Contrast:
 
         def compare(rows: pa.RecordBatch) -> dict:
             bigrams = distinct_bigrams(rows["text"])
-            ordinary, toxic = self.models.value.probabilities(bigrams.values).T.astype(float)
+            models = ClassModels.from_tuples(self.models.value)
+            ordinary, toxic = models.probabilities(bigrams.values).T.astype(float)
             blended = self.toxic_share * toxic + (1 - self.toxic_share) * ordinary
             totals = np.bincount(bigrams.owners, np.log(blended / ordinary), len(rows))
             ratios = totals / (bigrams.sizes + _NEUTRAL_WORDS)
@@ -83,7 +84,8 @@ def fit_toxicity_model(
     distinct = sampled.groupBy("text").agg(F.round(F.avg("label")).cast("bigint").alias("label"))
 
     def contrast(examples: DataFrame) -> _Contrast:
-        models = fit_class_models(examples, **settings)
+        # Plain tuples can be unpickled on executors that lack this package.
+        models = astuple(fit_class_models(examples, **settings))
         return _Contrast(documents.sparkSession.sparkContext.broadcast(models), toxic_share)
 
     with temporary_table(distinct) as examples:
