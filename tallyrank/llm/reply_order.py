@@ -5,11 +5,13 @@ and replies which step came before. Pointer jumping along that chain counts the
 in logarithmically many joins. No two steps have the same predecessor, so no join has a hot key.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.llm.tasks import hot_keys
 from tallyrank.sources.scratch import Workspace
 
 _TURNS_PER_RANGE = 4096
@@ -22,13 +24,18 @@ def reply_order(messages: DataFrame, workspace: Workspace) -> DataFrame:
     ``at`` is a struct that begins with the ``turn`` and orders a conversation; ``parent`` is an
     earlier one or null. Positions and depths count from 0, and earlier siblings come first.
     """
-    steps = workspace.store(_walk(messages))
-    while steps.where("before IS NOT NULL").count():
+    lengths = messages.groupBy("conv_id").agg((2 * F.count("*")).alias("n_steps"))
+    steps = workspace.store(hot_keys(messages, "conv_id").join(_walk(messages), lengths))
+    finished, reach = steps.limit(0), 1
+    # A conversation takes part only until the jumps span its own walk.
+    for _ in range(_n_rounds(lengths)):
         further = steps
         for _ in range(_JUMPS_PER_ROUND):
             further = _jump(further, steps)
-        steps = workspace.store(further, replacing=steps)
-    entered = steps.where("step.enters").selectExpr(
+        further, reach = workspace.store(further), reach * (_JUMPS_PER_ROUND + 1)
+        finished = finished.unionByName(further.where(F.col("n_steps") <= reach))
+        steps = further.where(F.col("n_steps") > reach)
+    entered = finished.where("step.enters").selectExpr(
         "conv_id", "step.at", "n_entered - 1 AS position", "n_entered - n_left - 1 AS depth"
     )
     return messages.join(entered, ["conv_id", "at"])
@@ -48,6 +55,11 @@ def with_previous(messages: DataFrame, group: Sequence[str]) -> DataFrame:
     return joined.select(*messages.columns, F.coalesce(within, "carried").alias("previous"))
 
 
+def _n_rounds(lengths: DataFrame) -> int:
+    longest = lengths.agg(F.max("n_steps")).first()[0] or 0
+    return next(n for n in itertools.count() if (_JUMPS_PER_ROUND + 1) ** n >= longest)
+
+
 def _walk(messages: DataFrame) -> DataFrame:
     """Both steps of each message, with the step ``before`` and what each adds to the counts."""
 
@@ -75,6 +87,7 @@ def _jump(steps: DataFrame, known: DataFrame) -> DataFrame:
     return aimed.join(earlier, ["conv_id", "target"]).selectExpr(
         "conv_id",
         "step",
+        "n_steps",
         "if(before IS NULL, NULL, earlier.before) AS before",
         *(f"{n} + if(before IS NULL, 0, earlier.{n}) AS {n}" for n in ("n_entered", "n_left")),
     )
