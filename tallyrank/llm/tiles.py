@@ -87,9 +87,10 @@ class Tiles:
         present = self._visits.select("doc_id", "place").join(parts, "doc_id")
         others = present.selectExpr("place", "family AS other", "n_slices AS n_others").distinct()
         sides = "xxhash64(family, slice), xxhash64(other, other_slice)"
+        met = self._crowds.join(present, others).where("family != other OR NOT family.settled")
         return (
-            self._crowds.join(present, others)
-            .where("family != other OR NOT family.settled")
+            fan_out(met.drop("place"), "doc_id")
+            .distinct()
             .selectExpr("*", "explode(sequence(0L, n_others - 1)) AS other_slice")
             .selectExpr(f"xxhash64(least({sides}), greatest({sides})) AS tile", "doc_id")
             .withColumn("leads", F.lit(False))
