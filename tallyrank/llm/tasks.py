@@ -23,7 +23,7 @@ _SLICE_BYTES = 1 << 19
 # Rows here stand for texts or work on them, so even a few hundred are worth spreading.
 _MIN_ROWS_PER_SLICE = 100
 
-_SUM_GROUPS = 8
+_SUMS_PER_LEVEL = (1024, 32, 1)
 
 
 def map_texts(
@@ -70,7 +70,7 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """The sum of an array of fixed ``shape`` over all batches of ``rows``.
 
-    Each task sends one sum, and two levels of tasks add those up, so only a few reach the driver.
+    Each task sends one sum, and a tree of tasks adds those up, so only the total is collected.
     """
     schema = "part int, total binary"
 
@@ -88,10 +88,11 @@ def sum_over_partitions(
         yield pa.record_batch({"part": pa.array(key, pa.int32()), "total": [total.tobytes()]})
 
     sums = rows.withColumn("part", F.spark_partition_id()).mapInArrow(add_terms, schema)
-    for n_groups in (_SUM_GROUPS**3, _SUM_GROUPS):
+    for n_groups in _SUMS_PER_LEVEL:
         grouped = sums.withColumn("part", F.col("part") % n_groups).groupBy("part")
         sums = grouped.applyInArrow(add_sums, schema)
-    return sum((np.frombuffer(row.total).reshape(shape) for row in sums.collect()), np.zeros(shape))
+    totals = sums.collect()
+    return np.frombuffer(totals[0].total).reshape(shape) if totals else np.zeros(shape)
 
 
 def hot_keys(rows: DataFrame, key: str | Sequence[str], count: str | None = None) -> HotKeys:
