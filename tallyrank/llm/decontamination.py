@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.llm.documents import identified_texts
-from tallyrank.llm.tasks import lookup, map_texts
+from tallyrank.llm.tasks import hot_keys, lookup, map_texts
 from tallyrank.llm.words import Ragged, Words, enumerate_repeats, shingles
 from tallyrank.operators.skew import fan_out
 from tallyrank.sources.scratch import Workspace, materialize
@@ -64,28 +64,27 @@ def find_contamination(
         raise ValueError("shingles need a word, and min_percent must be from 1 to 100")
     rule = _Rule(shingle_words, min_percent)
     with Workspace() as workspace:
-        named = benchmark.select("item_id", "text", F.sha2("text", 256).alias("item")).distinct()
-        items = workspace.store(named)
-        sketches = workspace.store(_sketch(items.select("item", "text").distinct(), rule))
-        index = sketches.select("item", "needed", F.explode("minhashes").alias("minhash"))
+        items = workspace.store(_sketch(benchmark, rule))
+        index = items.select("item", "needed", F.explode("minhashes").alias("minhash"))
         sieve = _broadcast_sieve(index)
         suspects = workspace.store(_probe(identified_texts(documents), sieve, rule))
         sieve.destroy()
 
         hits = suspects.select("doc_id", F.explode("minhashes").alias("minhash"))
-        counted = lookup(hits, index, "minhash").groupBy("doc_id", "item", "needed").count()
-        candidates = workspace.store(counted.where("count >= needed").select("doc_id", "item"))
-        spelled = lookup(candidates, sketches.select("item", "text"), "item")
-        verified = workspace.store(_verify(spelled, suspects.select("doc_id", "text"), rule))
-        found = lookup(verified, items.select("item", "item_id"), "item")
+        met = lookup(hits, index.distinct(), "minhash").groupBy("doc_id", "item", "needed").count()
+        candidates = workspace.store(met.where("count >= needed").select("doc_id", "item"))
+        popular = hot_keys(candidates, "item")
+        spelled = popular.join(candidates, items.select("item", "text").distinct())
+        verified = _verify(spelled, suspects.select("doc_id", "text"), rule)
+        found = popular.join(verified, items.select("item", "item_id").distinct())
         containment = "n_shared / n_shingles AS containment"
         return materialize(
             found.selectExpr("doc_id", "item_id", "n_shingles", "n_shared", containment)
         )
 
 
-def _sketch(items: DataFrame, rule: _Rule) -> DataFrame:
-    """Add each item's ``minhashes``, and how many of them a containing document has at least."""
+def _sketch(benchmark: DataFrame, rule: _Rule) -> DataFrame:
+    """Add the ``minhashes``, how many a containing document has, and an ``item`` key by text."""
 
     def sketch(rows: pa.RecordBatch) -> dict:
         sets = rule.hashed_shingles(rows["text"]).distinct()
@@ -93,14 +92,15 @@ def _sketch(items: DataFrame, rule: _Rule) -> DataFrame:
         lengths = np.minimum(rule.may_lack(partition_limits) * 5 // 4 + 2, sets.sizes)
         owners, places = enumerate_repeats(sets.sizes)
         return {
-            "item": rows["item"],
+            "item_id": rows["item_id"],
             "text": rows["text"],
             "minhashes": sets.where(places < lengths[owners]).to_arrow(),
             "needed": lengths - rule.may_lack(sets.sizes),
         }
 
-    schema = "item string, text string, minhashes array<bigint>, needed bigint"
-    return map_texts(items, sketch, schema)
+    items = benchmark.select("item_id", "text")
+    schema = f"{items.schema.toDDL()}, minhashes array<bigint>, needed bigint"
+    return map_texts(items, sketch, schema).withColumn("item", F.sha2("text", 256))
 
 
 def _broadcast_sieve(index: DataFrame) -> Broadcast:
