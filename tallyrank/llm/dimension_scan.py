@@ -6,6 +6,7 @@ if their squared distance is within a certain radius. If the dimensions read so
 more of that radius than is plausible, the candidate is abandoned.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ _BLOCK_ENDS = (1 / 2, 5 / 8, 3 / 4, 7 / 8, 1)
 _ROUNDING = 1e-9
 _VALUES_AT_ONCE = 1 << 22
 
+# The rows of queries, and for each the row of a candidate.
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def column_blocks(rotated: np.ndarray) -> list[np.ndarray]:
     ends = np.unique(np.ceil(np.multiply(_BLOCK_ENDS, rotated.shape[1])).astype(int))
@@ -48,15 +52,19 @@ class Shard:
 
     def search(self, queries: Queries, rotation: np.ndarray, k: int, z: float) -> dict:
         """Each query's k best that reach its floor. Tests reject at ``z`` standard deviations."""
-        step = max(_VALUES_AT_ONCE // self.vectors.size, 1)
-        parts = (queries[at : at + step] for at in range(0, len(queries.ids), step))
-        found = [self._best(part, *self.survivors(part, rotation, k, z), k) for part in parts]
-        columns = map(np.concatenate, zip(*found, strict=True))
-        return dict(zip(("query_id", "vec_id", "score"), columns, strict=True))
+        return self._in_parts(queries, lambda part: self.survivors(part, rotation, k, z), k)
+
+    def brute_force(self, queries: Queries, k: int) -> dict:
+        """Like `search`, from all inner products."""
+
+        def leaders(part: Queries) -> Pairs:
+            scores, n_best = part.vectors @ self.vectors.T, min(k + 1, len(self.ids))
+            bars = np.partition(scores, -n_best, axis=1)[:, [-n_best]]
+            return np.nonzero(scores >= bars - _ROUNDING * np.abs(bars))
 
-    def survivors(
-        self, queries: Queries, rotation: np.ndarray, k: int, z: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+        return self._in_parts(queries, leaders, k)
+
+    def survivors(self, queries: Queries, rotation: np.ndarray, k: int, z: float) -> Pairs:
         """The query and the candidate of each pair that passes the test after every block."""
         # Scaling a query keeps its order, and distances tell most at the candidates' own length.
         norms = _squares(self.vectors)
@@ -77,6 +85,13 @@ class Shard:
             partial, radii = partial[alive], radii[alive]
         return query, candidate
 
+    def _in_parts(self, queries: Queries, shortlist: Callable[[Queries], Pairs], k: int) -> dict:
+        step = max(_VALUES_AT_ONCE // self.vectors.size, 1)
+        parts = (queries[at : at + step] for at in range(0, len(queries.ids), step))
+        found = [self._best(part, *shortlist(part), k) for part in parts]
+        columns = map(np.concatenate, zip(*found, strict=True))
+        return dict(zip(("query_id", "vec_id", "score"), columns, strict=True))
+
     def _own_floors(self, queries: Queries, promise: np.ndarray, k: int) -> np.ndarray | float:
         """The worst score among the k + 1 most promising, of which one may be the query itself."""
         if len(self.ids) <= k:

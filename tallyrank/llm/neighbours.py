@@ -8,7 +8,7 @@ the score to beat, which lets the scan of the others abandon most candidates ear
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.llm.dimension_scan import Queries, Shard, column_blocks
-from tallyrank.llm.documents import one_per_id
+from tallyrank.llm.documents import lowest_hashed, one_per_id
 from tallyrank.llm.tasks import arrow_schema, list_column, matrix
 from tallyrank.operators.ordering import top_per_group
 from tallyrank.operators.skew import fan_out
@@ -32,8 +32,6 @@ _KMEANS_ROUNDS = 8
 _VALUES_PER_SHARD = 1 << 18
 _QUERIES_PER_BLOCK = 512
 
-# So many standard deviations that only a partial distance beyond the whole radius is rejected.
-_CERTAIN = 1e9
 _FOUND = "query_id bigint, vec_id bigint, score double, list int"
 
 
@@ -79,7 +77,8 @@ class VectorIndex:
         vectors = _with_width(vectors, width := width or 1)
         n_lists = max(min(math.isqrt(n_vectors), n_vectors // _SMALLEST_LIST, _MAX_LISTS), 1)
         n_sampled = min(n_lists * _SAMPLED_PER_LIST, max_sample)
-        centroids = _fit_centroids(_sample(vectors, n_vectors, n_sampled, width), n_lists)
+        sample = lowest_hashed(vectors, "vec_id", n_sampled).toArrow()["embedding"]
+        centroids = _fit_centroids(matrix(sample), n_lists) if n_vectors else np.zeros((1, width))
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))
 
         @F.arrow_udf("int")
@@ -112,16 +111,22 @@ class VectorIndex:
 
     def probes_for(self, queries: DataFrame, k: int, recall: float, max_trials: int = 200) -> int:
         """How many lists hold ``recall`` of the true neighbours of up to ``max_trials`` queries."""
-        trials = self._asking(materialize(queries.orderBy(F.xxhash64("vec_id")).limit(max_trials)))
-        truth = self._probe(trials, "lists", k, _CERTAIN).join(trials, "query_id")
-        depths = np.sort(truth.selectExpr("array_position(lists, list)").toArrow()[0])
-        if not len(depths):
+        trials = materialize(self._asking(lowest_hashed(queries, "vec_id", max_trials)))
+        if not len(asked := trials.select("query_id", "embedding").toArrow()):
             return 1
+        truth = self._brute_force(asked, k).join(F.broadcast(trials), "query_id")
+        depths = np.sort(truth.selectExpr("array_position(lists, list)").toArrow()[0] or [1])
         n_probes = int(depths[math.ceil(recall * len(depths)) - 1])
         reached = (depths <= n_probes).mean()
         _LOG.info("%d of %d lists give a recall of %.3f", n_probes, len(self.sizes), reached)
         return n_probes
 
+    def _brute_force(self, asked: pa.Table, k: int) -> DataFrame:
+        """The true best ``k`` of a few queries, which are multiplied with every shard."""
+        ids, vectors = asked["query_id"].to_numpy(), matrix(asked["embedding"])
+        queries = Queries(ids, vectors, np.full(len(ids), -np.inf))
+        return _search_shards(self.shards, lambda row: _shard(row).brute_force(queries, k), k)
+
     def _asking(self, queries: DataFrame) -> DataFrame:
         """``(query_id, embedding, floor, lists)`` with all filled lists, most promising first."""
         filled = np.flatnonzero(self.sizes).astype(np.int32)
@@ -141,15 +146,7 @@ class VectorIndex:
 
     def _probe(self, asked: DataFrame, lists: str, k: int, z: float) -> DataFrame:
         """Each query's best ``k`` in the ``lists`` that this expression gives it."""
-        rotation, output = self.rotation, arrow_schema(_FOUND)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_struct_array():
-                    found = _shard(row).search(_queries(row), rotation, k, z)
-                    found["list"] = pa.repeat(row["list"], len(found["score"]))
-                    yield pa.record_batch(found, output)
-
+        rotation = self.rotation
         n_blocks = asked.count() // _QUERIES_PER_BLOCK + 1
         last_shard = F.lit(self.n_shards - 1)[F.col("list")]
         probes = (
@@ -162,7 +159,23 @@ class VectorIndex:
             .groupBy("list", "shard", "block")
             .agg(F.collect_list(F.struct("query_id", "embedding", "floor")).alias("queries"))
         )
-        return _best(blocks.join(self.shards, ["list", "shard"]).mapInArrow(scan, _FOUND), k)
+        # Spark cannot foresee how few queries multiply into blocks, and might broadcast those.
+        met = blocks.hint("merge").join(self.shards, ["list", "shard"])
+        return _search_shards(met, lambda row: _shard(row).search(_queries(row), rotation, k, z), k)
+
+
+def _search_shards(rows: DataFrame, search: Callable[[pa.StructScalar], dict], k: int) -> DataFrame:
+    """Each query's best ``k`` of all that ``search`` finds in rows that hold a shard each."""
+    output = arrow_schema(_FOUND)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                found = search(row)
+                found["list"] = pa.repeat(row["list"], len(found["score"]))
+                yield pa.record_batch(found, output)
+
+    return _best(rows.mapInArrow(scan, _FOUND), k)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -174,13 +187,6 @@ def _with_width(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.withColumn("embedding", F.slice(padded, 1, width))
 
 
-def _sample(vectors: DataFrame, n_vectors: int, size: int, width: int) -> np.ndarray:
-    """The ``size`` vectors whose ids hash lowest. Most others are ruled out where they lie."""
-    draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    chosen = vectors.where(draw * n_vectors <= 2 * size).orderBy(draw).limit(size).toArrow()
-    return matrix(chosen["embedding"]) if len(chosen) else np.zeros((1, width))
-
-
 def _fit_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     centroids = np.unique(sample[:n_lists], axis=0)
     for _ in range(_KMEANS_ROUNDS):
