@@ -17,7 +17,7 @@ from tallyrank.llm.tasks import hot_keys
 from tallyrank.operators.skew import shuffle_partitions
 from tallyrank.sources.scratch import materialize
 
-_RANGES_PER_PARTITION = 8
+_RANGES_PER_PARTITION = 4
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -65,6 +65,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = No
     per_range = sized.count() / (_RANGES_PER_PARTITION * shuffle_partitions(sized.sparkSession))
     plans = leaves.select(
         "path",
+        "available",
         "budget",
         F.expr("sequence(0, int((budget - 1) DIV greatest(available, 1))) AS epochs"),
         F.ceil(F.col("n_documents") / max(per_range, 1)).alias("n_ranges"),
@@ -168,11 +169,12 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _with_token_offsets(uses: DataFrame) -> DataFrame:
-    """Add the tokens before each use in its leaf: those of earlier ranges, then of its own."""
+    """Add the tokens before each use in its leaf: those of earlier epochs, ranges and turns."""
     key = ["path", "epoch", "range"]
     totals = uses.groupBy(*key).agg(F.sum("n_tokens").alias("total"))
-    before = F.sum("total").over(Window.partitionBy("path").orderBy("epoch", "range"))
+    before = F.sum("total").over(Window.partitionBy("path", "epoch").orderBy("range"))
     starts = totals.select(*key, (before - F.col("total")).alias("start"))
     within = F.sum("n_tokens").over(Window.partitionBy(*key).orderBy("turn", "doc_id"))
     placed = uses.where("n_tokens > 0").join(starts, key)
-    return placed.withColumn("token_offset", F.col("start") + within - F.col("n_tokens"))
+    offset = F.expr("epoch * available + start") + within - F.col("n_tokens")
+    return placed.withColumn("token_offset", offset)
