@@ -135,14 +135,14 @@ def _sets_of_texts(texts: DataFrame, width: int, similarity: Similarity) -> Data
 
 
 def _sketches(sketched: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, band, needed, blocks)``, where a document's own band is 0."""
+    """``(doc_id, n_shingles, band, needed, blocks, n_blocks)``. A document's own band is 0."""
     numbered = sketched.select("*", F.posexplode("sketches").alias("band", "sketch"))
-    return numbered.select("doc_id", "n_shingles", "band", "sketch.*")
+    n_blocks = F.size("sketch.blocks").alias("n_blocks")
+    return numbered.select("doc_id", "n_shingles", "band", "sketch.*", n_blocks)
 
 
 def _blocks(sketched: DataFrame) -> DataFrame:
-    sized = _sketches(sketched).withColumn("n_blocks", F.size("blocks"))
-    return sized.withColumn("block", F.explode("blocks")).drop("blocks")
+    return _sketches(sketched).withColumn("block", F.explode("blocks")).drop("blocks")
 
 
 def _screen(sketched: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def _screen(sketched: DataFrame) -> DataFrame:
         .count()
     )
     counted = _sketches(sketched).join(unique, ["doc_id", "band"], "left")
-    return counted.where("size(blocks) - zeroifnull(count) >= needed").select("doc_id")
+    return counted.where("n_blocks - zeroifnull(count) >= needed").select("doc_id")
 
 
 def _meeting_places(sets: DataFrame, workspace: Workspace) -> DataFrame:

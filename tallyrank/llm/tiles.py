@@ -107,7 +107,7 @@ class Tiles:
             found = found.append_column("other_id", tile["doc_id"].take(other))
             return found.append_column("jaccard", [jaccard])
 
-        seated = fan_out(seats, "doc_id").distinct().join(self._sets, "doc_id")
+        seated = seats.distinct().join(self._sets, "doc_id")
         tiles = fan_out(seated, "tile").groupBy("tile")
         schema = "tile bigint, doc_id bigint, other_id bigint, jaccard double"
         return self._store(tiles.applyInArrow(compare, schema))
