@@ -4,10 +4,12 @@ The share of an item's bottom-k MinHash values that occur in a document estimate
 item it contains, however long the document is. Items are partitioned by size, in powers of two.
 Each partition sizes its sketches to hold more values than a containing document may lack, so by
 the pigeonhole principle no such document is missed. Candidates are verified on the actual words.
+
+Items shorter than a shingle form one partition for each length, and are looked up as whole phrases.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.documents import identified_texts
 from tallyrank.llm.tasks import hot_keys, lookup, map_texts
-from tallyrank.llm.words import Ragged, Words, enumerate_repeats, shingles
+from tallyrank.llm.words import Ragged, Words, enumerate_repeats, phrases, shingles
 from tallyrank.operators.skew import fan_out
 from tallyrank.sources.scratch import Workspace, materialize
 
@@ -28,33 +30,46 @@ _ITEMS_PER_CHECK = 256
 
 @dataclass(frozen=True)
 class _Rule:
-    """A document contains an item if it has ``percent`` of its shingles of ``width`` words."""
+    """A document contains an item if it has ``percent`` of its shingles of ``width`` words.
+
+    For the sake of shorter items, a document also offers its phrases of ``phrase_lengths`` words.
+    """
 
     width: int
     percent: int
+    phrase_lengths: tuple[int, ...] = ()
+
+    def hashed_offers(self, texts: pa.Array) -> list[Ragged]:
+        words = Words.normalised(texts).hashes()
+        shorter = (phrases(words, length, self.width) for length in self.phrase_lengths)
+        return [shingles(words, self.width), *shorter]
 
-    def hashed_shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(Words.normalised(texts).hashes(), self.width)
+    def spelled_shingles(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
+        return _ngrams(words, min(self.width, len(words)))
 
-    def spelled_shingles(self, texts: pa.Array) -> list[set[tuple[bytes, ...]]]:
-        return [
-            set(zip(*(words[at:] for at in range(min(self.width, len(words)))), strict=False))
-            for words in Words.normalised(texts).spelled()
-        ]
+    def spelled_offers(self, words: list[bytes]) -> set[tuple[bytes, ...]]:
+        offers = self.spelled_shingles(words)
+        offers.update(*(_ngrams(words, length) for length in self.phrase_lengths))
+        return offers
 
     def may_lack(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * (100 - self.percent) // 100
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_percent: int = 80
+    documents: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    min_phrase_words: int = 3,
 ) -> DataFrame:
     """``(doc_id, item_id, n_shingles, n_shared, containment)`` for each item that a document holds.
 
     A document holds an item of ``(item_id, text)`` if it has at least ``min_percent`` of the item's
     distinct shingles, anywhere in its whole text; a tie counts. Words are compared without case
-    and punctuation. A text of fewer than ``shingle_words`` words is a single shingle, so an item
-    that short is found only in documents of just those words.
+    and punctuation. An item of fewer than ``shingle_words`` words is a single shingle, found
+    wherever its words follow one another. Below ``min_phrase_words`` that happens by chance, as
+    with "Yes.", so such an item is found only in documents of just those words.
 
     Null and wordless texts match nothing, and neither do documents without an id. Rows that repeat
     a ``doc_id`` are one document, and repeated items are one item. Other columns are ignored, and
@@ -65,6 +80,8 @@ def find_contamination(
     rule = _Rule(shingle_words, min_percent)
     with Workspace() as workspace:
         items = workspace.store(_sketch(benchmark, rule))
+        short = items.where(F.col("n_words").between(max(min_phrase_words, 1), shingle_words - 1))
+        rule = replace(rule, phrase_lengths=tuple(short.agg(F.collect_set("n_words")).first()[0]))
         index = items.select("item", "needed", F.explode("minhashes").alias("minhash"))
         sieve = _broadcast_sieve(index)
         suspects = workspace.store(_probe(identified_texts(documents), sieve, rule))
@@ -84,22 +101,24 @@ def find_contamination(
 
 
 def _sketch(benchmark: DataFrame, rule: _Rule) -> DataFrame:
-    """Add the ``minhashes``, how many a containing document has, and an ``item`` key by text."""
+    """Add ``n_words``, the ``minhashes``, how many are ``needed``, and an ``item`` key by text."""
 
     def sketch(rows: pa.RecordBatch) -> dict:
-        sets = rule.hashed_shingles(rows["text"]).distinct()
+        words = Words.normalised(rows["text"]).hashes()
+        sets = shingles(words, rule.width).distinct()
         partition_limits = 1 << np.ceil(np.log2(np.maximum(sets.sizes, 1))).astype(int)
         lengths = np.minimum(rule.may_lack(partition_limits) * 5 // 4 + 2, sets.sizes)
         owners, places = enumerate_repeats(sets.sizes)
         return {
             "item_id": rows["item_id"],
             "text": rows["text"],
+            "n_words": words.sizes,
             "minhashes": sets.where(places < lengths[owners]).to_arrow(),
             "needed": lengths - rule.may_lack(sets.sizes),
         }
 
     items = benchmark.select("item_id", "text")
-    schema = f"{items.schema.toDDL()}, minhashes array<bigint>, needed bigint"
+    schema = f"{items.schema.toDDL()}, n_words bigint, minhashes array<bigint>, needed bigint"
     return map_texts(items, sketch, schema).withColumn("item", F.sha2("text", 256))
 
 
@@ -126,11 +145,13 @@ def _sieve_bits(hashes: np.ndarray) -> np.ndarray:
 def _probe(texts: DataFrame, sieve: Broadcast, rule: _Rule) -> DataFrame:
     """The few documents with shingles that pass the sieve, and those shingles."""
 
+    def passing(offers: Ragged) -> Ragged:
+        bits = _sieve_bits(offers.values)
+        words = sieve.value[offers.values & len(sieve.value) - 1]
+        return offers.where(words & bits == bits)
+
     def probe(rows: pa.RecordBatch) -> dict:
-        found = rule.hashed_shingles(rows["text"])
-        bits = _sieve_bits(found.values)
-        words = sieve.value[found.values & len(sieve.value) - 1]
-        hits = found.where(words & bits == bits).distinct()
+        hits = Ragged.joined([*map(passing, rule.hashed_offers(rows["text"]))]).distinct()
         suspects = rows.append_column("minhashes", hits.to_arrow()).filter(hits.sizes > 0)
         return dict(zip(suspects.column_names, suspects.columns, strict=True))
 
@@ -148,9 +169,10 @@ def _verify(candidates: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     )
 
     def verify(rows: pa.RecordBatch) -> dict:
-        of_documents = rule.spelled_shingles(rows["text"])
+        of_documents = [*map(rule.spelled_offers, Words.normalised(rows["text"]).spelled())]
         owners, items = rows["items"].value_parent_indices(), rows["items"].flatten()
-        pairs = zip(owners.to_pylist(), rule.spelled_shingles(items.field("text")), strict=True)
+        of_items = map(rule.spelled_shingles, Words.normalised(items.field("text")).spelled())
+        pairs = zip(owners.to_pylist(), of_items, strict=True)
         sizes = np.array([(len(own), len(own & of_documents[owner])) for owner, own in pairs])
         return {
             "doc_id": rows["doc_id"].take(owners),
@@ -162,3 +184,7 @@ def _verify(candidates: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     schema = "doc_id bigint, item string, n_shingles bigint, n_shared bigint"
     measured = map_texts(bundles.join(texts, "doc_id"), verify, schema)
     return measured.where(f"100 * n_shared >= {rule.percent} * n_shingles")
+
+
+def _ngrams(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
+    return set(zip(*(words[at:] for at in range(length)), strict=False))

@@ -1,5 +1,6 @@
 """Words and their hashes for a slice of texts at once, as flat NumPy arrays inside a task."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,6 +25,13 @@ class Ragged:
         sizes = pc.list_value_length(lists).to_numpy()
         return cls(pc.list_flatten(lists).to_numpy().view(np.uint64), bounds_of(sizes))
 
+    @classmethod
+    def joined(cls, parts: Sequence["Ragged"]) -> "Ragged":
+        """Each text's values from all ``parts``, which belong to the same texts."""
+        order = np.concatenate([part.owners for part in parts]).argsort(kind="stable")
+        values = np.concatenate([part.values for part in parts])
+        return cls(values[order], sum(part.bounds for part in parts))
+
     def to_arrow(self) -> pa.ListArray:
         """The hashes as a column of type ``array<bigint>``."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
@@ -139,6 +147,15 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(ngram_hashes(padded, width), bounds).where(whole_ngrams(bounds, width))
 
 
+def phrases(words: Ragged, length: int, width: int) -> Ragged:
+    """The one shingle of ``width`` that every ``length`` consecutive words would be as a text."""
+    places = Ragged(np.arange(len(words.values)), words.bounds)
+    starts = places.where(whole_ngrams(words.bounds, length))
+    padded = np.zeros((width, len(starts.values)), np.uint64)
+    padded[:length] = words.values[starts.values + np.arange(length)[:, None]]
+    return Ragged(ngram_hashes(padded, width)[0], starts.bounds)
+
+
 def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of ``hashes[i:i + width]`` for every ``i`` that leaves room, built by doubling."""
     covered = 1

@@ -46,6 +46,28 @@ def test_partial_and_scattered_items_of_all_sizes(spark, percent):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("min_phrase_words", [1, 3])
+def test_items_shorter_than_a_shingle_are_found_as_phrases(spark, min_phrase_words):
+    chance = random.Random(min_phrase_words)
+
+    def letters(lengths, count):
+        sizes = chance.choices(lengths, k=count)
+        return list(enumerate(" ".join(chance.choices("abcde", k=size)) for size in sizes))
+
+    def holds(content, item):
+        return content == item or len(item.split()) >= min_phrase_words and item in content
+
+    items, documents = letters([1, 2, 3, 4, 5], 30), letters([0, 1, 2, 3, 4, 5, 40], 200)
+    expected = [
+        (doc_id, item_id, 1, 1, 1.0)
+        for doc_id, content in documents
+        for item_id, item in items
+        if holds(content, item)
+    ]
+    tables = documents_of(spark, [*documents, (200, None)]), benchmark_of(spark, items)
+    assert_rows(find_contamination(*tables, min_phrase_words=min_phrase_words), expected)
+
+
 def test_odd_rows_ties_and_a_hot_item(spark, as_if_large):
     item = text("item", 14)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "Yes."), (5, "?")]
