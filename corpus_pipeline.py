@@ -21,6 +21,7 @@ from tallyrank.llm.jaccard_join import similarity_components
 from tallyrank.llm.mixing import mix_sources
 from tallyrank.llm.quality import score_quality
 from tallyrank.llm.secret_scan import SecretScanner
+from tallyrank.llm.tasks import prefer_small_batches
 from tallyrank.session import build_session
 from tallyrank.sources.scratch import Workspace, materialize
 from tallyrank.sources.tables import require_new, write_table
@@ -51,6 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row stays, and so do null and empty texts.
     """
+    prefer_small_batches(spark)
     scanner = SecretScanner(fit_randomness_model(labelled_samples(docs)))
     redacted = scanner.redacted("text")
     n_chars = F.when(redacted != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))

@@ -7,7 +7,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,9 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 # The arrays made from this much text stay within the processor's caches.
 _SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * _SLICE_BYTES
+
 # Rows here stand for texts or work on them, so even a few hundred are worth spreading.
 _MIN_ROWS_PER_SLICE = 100
 
@@ -33,6 +36,7 @@ def map_texts(
 
     Bytes that are not UTF-8 arrive as U+FFFD.
     """
+    prefer_small_batches(rows.sparkSession)
     output = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,6 +47,15 @@ def map_texts(
     return rows.withColumn(text, F.make_valid_utf8(text)).mapInArrow(run, schema)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has chosen a size itself.
+
+    The JVM and the worker each hold copies of a batch outside the heap, and keep that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_slices(rows: Rows, texts: pa.Array) -> Iterator[Rows]:
     """Cut ``rows`` wherever their ``texts`` have filled a slice. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
