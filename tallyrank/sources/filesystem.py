@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
-    """A path on the cluster's file system. This is the library's only use of the JVM gateway."""
+    """A path on the cluster's file system, reached through the JVM gateway."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.errors import TallyrankError
+from tallyrank.memory import trim_native_memory
 from tallyrank.sources.filesystem import Location, TemporaryFolder
 from tallyrank.sources.tables import write_table
 
@@ -88,6 +89,7 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write a table and drop the shuffle files behind it, which nothing will read again."""
+    trim_native_memory(rows.sparkSession)
     settings = rows.sparkSession.conf
     earlier = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
