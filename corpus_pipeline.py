@@ -30,7 +30,7 @@ from tallyrank.sources.tables import require_new, write_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, as it does null and empty texts."""
     scores = score_quality(docs, QUALITY.training_labels(spark, sf_dir))
-    return _without(docs, materialize(scores.where(~QUALITY.predicted)))
+    return _without(docs, materialize(scores.where(~QUALITY.predicted).select("doc_id")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
