@@ -1,10 +1,10 @@
 """Applying a feed of edits and deletes, in whatever order and however often they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.articles.links import links_of, outline
-from tallyrank.operators.articles.records import ARTICLE_COLUMNS, parse_records
+from tallyrank.operators.articles.records import ARTICLE_COLUMNS, needs_checking, parse_records
 from tallyrank.operators.ordering import first_per_group
 from tallyrank.operators.skew import lookup
 from tallyrank.sources.scratch import materialize
@@ -24,7 +24,8 @@ def usable_changes(changes: DataFrame) -> DataFrame:
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
     """The other changes as they came, each with the ``reason`` why it has no effect."""
-    return _parse_changes(changes).where("reason IS NOT NULL").select(*changes.columns, "reason")
+    suspects = changes.where(_envelope_fault().isNotNull() | needs_checking())
+    return _parse_changes(suspects).where("reason IS NOT NULL").select(*changes.columns, "reason")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -74,10 +75,10 @@ def link_changes(articles: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _parse_changes(changes: DataFrame) -> DataFrame:
+    return parse_records(changes).withColumn("reason", F.coalesce(_envelope_fault(), "reason"))
+
+
+def _envelope_fault() -> Column:
+    """Why a change has no effect whatever its record holds, or null."""
     known_kind = F.coalesce(F.col("change_kind").isin("upsert", "delete"), F.lit(False))
-    reason = (
-        F.when(~known_kind, "unknown_kind")
-        .when(F.isnull("changed_at"), "undated")
-        .otherwise(F.col("reason"))
-    )
-    return parse_records(changes).withColumn("reason", reason)
+    return F.when(~known_kind, "unknown_kind").when(F.isnull("changed_at"), "undated")

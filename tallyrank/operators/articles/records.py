@@ -14,6 +14,10 @@ ARTICLE_COLUMNS = ("article_id", "title", "xml", "body")
 _PADDING = "".join(map(chr, range(0x21)))
 _EXCERPT_LENGTH = 120
 
+# How nearly every article begins: a plain id, a title, a time and the first character of its XML.
+_USUAL_OPENING = r"\A[0-9]{1,18}\t[^\t]*\t[^\t]*\t[^\t]"
+_OPENING_LENGTH = 400
+
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Add the ``fields`` of each ``line``, without trailing empty ones; none for a null line."""
@@ -51,6 +55,12 @@ def is_bad_record() -> Column:
     return F.expr("reason IS NOT NULL AND reason != 'no_record'")
 
 
+def needs_checking() -> Column:
+    """Whether a raw ``line`` has to be parsed to tell if it is an article. All others are."""
+    is_usual = F.substring("line", 1, _OPENING_LENGTH).rlike(_USUAL_OPENING)
+    return F.isnull("line") | ~is_usual
+
+
 def project_articles(dump: DataFrame) -> DataFrame:
     """``(line_id, article_id, title, xml, body)`` for every article. Repeated records stay."""
     return parse_records(dump).where("reason IS NULL").select("line_id", *ARTICLE_COLUMNS)
@@ -61,7 +71,7 @@ def rejected_lines(dump: DataFrame) -> DataFrame:
 
     ``fatal`` marks the bad records, on which a strict run fails.
     """
-    rejected = parse_records(dump).where("reason IS NOT NULL")
+    rejected = parse_records(dump.where(needs_checking())).where("reason IS NOT NULL")
     return rejected.select("line_id", "n_fields", "reason", is_bad_record().alias("fatal"), "line")
 
 
