@@ -32,9 +32,10 @@ def pagerank_converged(
         raise ValueError("settling needs a positive tolerance and a reset above 0 and at most 1")
     flow = RankFlow(graph.edges, graph.pages.selectExpr("page_key AS page"))
     pass_on = partial(flow.step, formula=f"(1 - {float(reset)}d) * received")
-    first = iterate(flow.start(reset), flow.damped_step(reset), _BLOCK - 1)
     decay = (1 - reset) ** (_BLOCK - 0.5)
     with Workspace() as workspace:
+        flow.bucket_edges(workspace)
+        first = iterate(flow.start(reset), flow.damped_step(reset), _BLOCK - 1)
         state = workspace.store(first.selectExpr("*", "rank AS first", "rank AS total"))
         for _ in range(1, max_iterations // _BLOCK):
             gains = iterate(state, pass_on, _BLOCK).select("page", "rank")

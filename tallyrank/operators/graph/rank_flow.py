@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.graph.iteration import iterate, shuffled_once
 from tallyrank.operators.skew import HotKeys
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace, materialize
 
 # The usual number of iterations, and the share of rank that is reset rather than passed on.
 DEFAULT_ITERATIONS = 5
@@ -31,7 +31,6 @@ class RankFlow:
     """
 
     def __init__(self, edges: DataFrame, seeds: DataFrame):
-        self._edges = shuffled_once(edges)
         self._pages = materialize(
             edges.selectExpr("src AS page", "n_links AS out_links", "0d AS seed")
             .union(seeds.selectExpr("page", "0L", "1d"))
@@ -39,6 +38,11 @@ class RankFlow:
             .agg(F.expr("sum(out_links) AS out_links"), F.expr("max(seed) AS seed"))
         )
         self._sources = HotKeys(self._pages.withColumnRenamed("page", "src"), "src", "out_links")
+        self._edges = self._sources.salted(shuffled_once(edges))
+
+    def bucket_edges(self, workspace: Workspace) -> None:
+        """Store the edges by source, so that a loop of many plans shuffles them only this once."""
+        self._edges = workspace.store(self._edges, bucket_by=self._sources.join_key)
 
     def start(self, rank: float = 1.0) -> DataFrame:
         """The given rank for the seeds and 0 for other pages."""
@@ -48,7 +52,7 @@ class RankFlow:
         """``(page, src, contribution)`` for each edge whose source has a rank to give."""
         givers = ranks.where("rank > 0 AND out_links > 0")
         shares = givers.selectExpr("page AS src", "rank / out_links AS share")
-        carried = self._sources.join(self._edges, shares)
+        carried = self._edges.join(self._sources.copied(shares), self._sources.join_key)
         return carried.selectExpr("dst AS page", "src", "share * n_links AS contribution")
 
     def step(self, ranks: DataFrame, formula: str) -> DataFrame:

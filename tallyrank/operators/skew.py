@@ -73,17 +73,30 @@ class HotKeys:
     ) -> DataFrame:
         """Join the measured rows, or rows derived from them, to ``table``.
 
-        The salt is a hash of the whole row, so a retried task sends every row to the same place.
         Exact copies share a salt: count them before joining. ``spread`` applies `fan_out`.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the table's rows for every slice")
+        salted, key = self.salted(rows), self.join_key
+        joined = (fan_out(salted, *key) if spread else salted).join(self.copied(table), key, how)
+        return joined if self._n_slices is None else joined.drop("_salt")
+
+    @property
+    def join_key(self) -> list[str]:
+        """The columns on which `salted` rows meet a `copied` table."""
+        return self._key if self._n_slices is None else [*self._key, "_salt"]
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Deal rows to slices by their hash, so a retried task sends each to the same place."""
+        if self._n_slices is None:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._n_slices))
+
+    def copied(self, table: DataFrame) -> DataFrame:
+        """Each row once for every slice of its key."""
         if self._n_slices is None:
-            return (fan_out(rows, *self._key) if spread else rows).join(table, self._key, how)
-        key = [*self._key, "_salt"]
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._n_slices))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_slices - 1)))
-        return (fan_out(salted, *key) if spread else salted).join(copied, key, how).drop("_salt")
+            return table
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_slices - 1)))
 
     def _measure(self, rows: DataFrame, count: str | None, min_rows: int) -> Column | None:
         """The number of slices for a row's key, or None if every key needs only one."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.errors import TallyrankError
 from tallyrank.memory import trim_native_memory
 from tallyrank.sources.filesystem import Location, TemporaryFolder
-from tallyrank.sources.tables import write_table
+from tallyrank.sources.tables import write_bucketed, write_table
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,11 +59,16 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Compute ``rows`` once, then release the table that they supersede."""
+    def store(
+        self, rows: DataFrame, replacing: DataFrame | None = None, bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Compute ``rows`` once, then release the table that they supersede.
+
+        Joins on the columns ``bucket_by`` read the table without shuffling it.
+        """
         spark = rows.sparkSession
         folder = TemporaryFolder(Location(spark, _application_folder(spark)), "temporary")
-        table = _store(rows, f"{folder}/table")
+        table = _store(rows, f"{folder}/table", bucket_by)
         self._folders[table] = folder
         self.release(replacing)
         return table
@@ -87,14 +92,14 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield workspace.store(rows)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(rows: DataFrame, path: str, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and drop the shuffle files behind it, which nothing will read again."""
     trim_native_memory(rows.sparkSession)
     settings = rows.sparkSession.conf
     earlier = settings.get(_DROP_SHUFFLE_FILES)
     settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return write_table(rows, path)
+        return write_bucketed(rows, path, bucket_by) if bucket_by else write_table(rows, path)
     finally:
         settings.set(_DROP_SHUFFLE_FILES, earlier)
 

@@ -1,6 +1,8 @@
 """Parquet tables: the declared inputs, and plain write-once outputs."""
 
 import math
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,3 +71,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it. An existing path is an error."""
     rows.write.mode("errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_bucketed(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Like `write_table`, laid out so that joins on ``key`` need not shuffle the result.
+
+    Spark writes buckets only through its catalog, so the table has a name there for a moment.
+    """
+    spark, name = rows.sparkSession, f"tallyrank_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key)
+    writer.saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyrank.operators.articles.links import adjacency_parts, distinct_links
 from tallyrank.operators.graph import pages
 from tallyrank.operators.graph.link_rank import pagerank_links
+from tallyrank.operators.graph.rank_flow import RankFlow
 from tallyrank.operators.graph.standings import top_pages
 from tallyrank.operators.ordering import running_totals, top_per_group
 from tallyrank.operators.skew import ROWS_PER_SLICE_SETTING, lookup
 from tallyrank.operators.text import counts, matching, vocabulary, word_graph
 from tallyrank.plans import inputs, specifications
 from tallyrank.plans.catalog import QUERIES
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace, materialize
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -58,6 +59,22 @@ def test_all_iterations_of_a_plan_share_one_shuffle_of_the_edges(
     assert plan_of(ranks).count("ReusedExchange") == 3
 
 
+@pytest.mark.parametrize("n_hub_links", [1, 60])
+def test_bucketed_edges_are_joined_where_they_lie(spark, as_if_large, plan_of, n_hub_links):
+    source = f"if(id < {n_hub_links}, 0, id) AS src"
+    edges = materialize(spark.range(90).selectExpr(source, "id + 1 AS dst", "1L AS n_links"))
+    flow = RankFlow(edges, spark.range(91).toDF("page"))
+    expected = flow.contributions(flow.start()).collect()
+    with Workspace() as workspace:
+        flow.bucket_edges(workspace)
+        carried = flow.contributions(flow.start())
+        plan = plan_of(carried)
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+        assert ("_salt" in plan) == (n_hub_links > 1)
+        assert_rows(carried, expected)
+    assert spark.sql("SHOW TABLES LIKE 'tallyrank*'").isEmpty()
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of):
     ranked = spark.range(10_000).selectExpr("id % 3 AS list", "string(id) title", "id / 7 rank")
     assert "TakeOrderedAndProject" in plan_of(top_pages(ranked))
