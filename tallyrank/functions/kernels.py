@@ -16,6 +16,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FREQUENT_ITEMS_SCHEMA = "item string, cnt bigint"
 
+# More than rounding to nine decimals can add to a score.
+SCORE_SLACK = 1e-8
+
+# Page numbers fit in so many bits, which leaves the others for a place within one block.
+_NUMBER_BITS = 40
+
 
 def frequent_items(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """A Misra-Gries summary of a string column, followed by a null item with the number of rows.
@@ -45,27 +51,82 @@ def without_nearby_copies(
         yield batch.take(firsts["row_min"].to_numpy())
 
 
+def best_in_lists(lists: pa.Table, facts: pa.Table, size: int, damping: float) -> pa.Table:
+    """``(page, other, score)``: the best of the ``others`` in each page's lists.
+
+    Each scores its boost times the weights of the lists that name it and of the hubs that it
+    shares with the page. A row of ``facts`` gives a page's ``hubs``, or an ``other`` to pass over.
+    """
+    pages = np.union1d(lists["page"], facts["page"]).astype(np.int64)
+
+    def keys(rows: pa.Table, column: str | None = None) -> np.ndarray:
+        places = pages.searchsorted(rows["page"].to_numpy()) << _NUMBER_BITS
+        return places.repeat(_lengths(rows[column])) if column else places
+
+    askers, n_hubs = keys(lists, "others"), _elements(lists["n_hubs"])
+    pairs, firsts, pair_of = np.unique(
+        askers + _elements(lists["others"]), return_index=True, return_inverse=True
+    )
+    weights = lists["degree"].to_numpy() ** -float(damping)
+    closeness = np.bincount(pair_of, weights.repeat(_lengths(lists["others"])))
+
+    if len(hubs := pc.list_flatten(facts["hubs"])):
+        own = keys(facts, "hubs") + pc.struct_field(hubs, "id").to_numpy()
+        own, rows = np.unique(own, return_index=True)
+        weights = pc.struct_field(hubs, "degree").to_numpy()[rows] ** -float(damping)
+        theirs = askers.repeat(n_hubs) + _elements(lists["hubs"])
+        at = own.searchsorted(theirs).clip(max=len(own) - 1)
+        entries, is_shared = np.arange(len(askers)).repeat(n_hubs), own[at] == theirs
+        in_hubs = np.bincount(entries[is_shared], weights[at[is_shared]], len(askers))
+        closeness = closeness + in_hubs[firsts]
+
+    scores = np.round(closeness * _elements(lists["boosts"])[firsts], 9)
+    places, others = np.divmod(pairs, 1 << _NUMBER_BITS)
+    excluded = facts.filter(facts["other"].is_valid())
+    is_excluded = np.isin(pairs, keys(excluded) + excluded["other"].to_numpy())
+    usable = np.flatnonzero(~is_excluded & (pages[places] != others))
+    ordered = usable[np.lexsort((-scores[usable], places[usable]))]
+    best = ordered[np.arange(len(ordered)) - places[ordered].searchsorted(places[ordered]) < size]
+    return pa.table({"page": pages[places[best]], "other": others[best], "score": scores[best]})
+
+
 def best_in_tile(tile: pa.Table, damping: float) -> pa.Table:
     """``(via, class, wanted, other, score)``: the best pages for each class, which has no page.
 
     A page scores its ``boost`` times the weights of the ``hubs`` that it shares with the class.
+    It is skipped if even all of those could not lift it to the class's ``bar`` or among the best.
     """
     classes = tile.filter(tile["page"].is_null())
-    pages = tile.filter(tile["page"].is_valid()).sort_by("page")
-    page_hubs = pc.struct_field(pc.list_flatten(pages["hubs"]), "id").to_numpy()
+    pages = tile.filter(tile["page"].is_valid()).sort_by("boost")
+    page_hubs = pc.struct_field(pc.list_flatten(pages["hubs"]), "id").to_numpy().astype(np.int64)
     by_hub = np.argsort(page_hubs)
     page_hubs, members = page_hubs[by_hub], pc.list_parent_indices(pages["hubs"]).to_numpy()[by_hub]
 
-    boosts, n_best = pages["boost"].to_numpy(), np.minimum(classes["wanted"], len(pages))
-    others, scores = [np.zeros(0, int)], [np.zeros(0)]
-    for hubs, size in zip(classes["hubs"].to_pylist(), n_best, strict=True):
+    boosts, numbers = pages["boost"].to_numpy(), pages["page"].to_numpy().astype(np.int64)
+    others, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for asker in classes.select(["hubs", "wanted", "bar"]).to_pylist():
+        weights = {hub["id"]: hub["degree"] ** -damping for hub in asker["hubs"]}
+        # Every page shares the last hub, which is the tile's own.
+        assured = weights[asker["hubs"][-1]["id"]] * boosts[-min(asker["wanted"], len(pages))]
+        least = max(asker["bar"], assured) - SCORE_SLACK
+        start = boosts.searchsorted(least / sum(weights.values()))
         closeness = np.zeros(len(pages))
-        for hub in hubs:
-            first, end = (page_hubs.searchsorted(hub["id"], side) for side in ("left", "right"))
-            closeness[members[first:end]] += hub["degree"] ** -damping
-        score = np.round(closeness * boosts, 9)
-        others.append(np.argsort(-score, kind="stable")[:size].copy())
-        scores.append(score[others[-1]])
-    found = classes.select(["via", "class", "wanted"]).take(np.arange(len(classes)).repeat(n_best))
-    found = found.append_column("other", pages["page"].take(np.concatenate(others)))
-    return found.append_column("score", [np.concatenate(scores)])
+        for hub, weight in weights.items():
+            first, end = page_hubs.searchsorted([hub, hub + 1])
+            closeness[members[first:end]] += weight
+        score = np.round(closeness[start:] * boosts[start:], 9)
+        good = np.flatnonzero(score >= least)
+        best = good[np.lexsort((numbers[start + good], -score[good]))[: asker["wanted"]]]
+        others.append(numbers[start + best])
+        scores.append(score[best])
+    rows = np.arange(len(classes)).repeat([len(best) for best in others[1:]])
+    key = {name: classes[name].take(rows).cast(pa.int64()) for name in ("via", "class", "wanted")}
+    return pa.table({**key, "other": np.concatenate(others), "score": np.concatenate(scores)})
+
+
+def _elements(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.models.evaluation import Predictions, reported
-from tallyrank.operators.graph.pages import PageGraph, join_ends, undirected
+from tallyrank.operators.graph.numbering import name_ends, number_ends, page_numbers
+from tallyrank.operators.graph.pages import PageGraph, join_ends
 from tallyrank.operators.graph.shared_neighbours import closest_pages
-from tallyrank.operators.skew import HotKeys, lookup
-from tallyrank.sources.scratch import materialize, temporary_table
+from tallyrank.operators.sizing import tasks_for_rows
+from tallyrank.operators.skew import HotKeys, fan_out, lookup
+from tallyrank.sources.scratch import Workspace, materialize
 
 
 def suggest_links(
@@ -28,17 +30,24 @@ def suggest_links(
     given, the weight of popularity is learned from about ``examples_per_link`` routes through
     either end of every link.
     """
-    links = graph.simple_edges
-    popularity = links.groupBy("dst").agg(F.count("*").alias("n_sources"))
-    with temporary_table(undirected(links).toDF("via", "page")) as spokes:
+    with Workspace() as workspace, tasks_for_rows(graph.edges, cost=2):
+        numbers = workspace.keep(page_numbers(graph, workspace))
+        # Lots are drawn from the keys, so that a new page elsewhere does not regroup the examples.
+        lots = {"forth": F.xxhash64("src", "dst"), "back": F.xxhash64("dst", "src")}
+        drawn = workspace.store(number_ends(graph.simple_edges.withColumns(lots), numbers))
+        both_ways = "stack(2, src, dst, forth, dst, src, back) AS (via, page, lot)"
+        spokes = workspace.store(drawn.selectExpr(both_ways).distinct())
+        links = drawn.select("src", "dst")
+        popularity = workspace.store(links.groupBy("dst").count().toDF("page", "n_sources"))
         if popularity_weight is None:
-            routes = _example_routes(spokes, popularity, examples_per_link)
-            linked = links.withColumn("linked", F.lit(True))
-            popularity_weight = learn_popularity_weight(routes.join(linked, ["src", "dst"], "left"))
+            with Workspace() as own:
+                routes = _example_routes(spokes, links, popularity, examples_per_link, own)
+                popularity_weight = learn_popularity_weight(routes)
         boost = F.pow(F.col("n_sources") + 1, popularity_weight).alias("boost")
-        boosts = popularity.select(F.col("dst").alias("page"), boost)
-        best = closest_pages(spokes, size, 0.5, boosts, excluded=links.toDF("page", "other"))
-    return best.selectExpr("page AS page_key", "place", "other AS target_key")
+        boosts, excluded = popularity.select("page", boost), links.toDF("page", "other")
+        best = closest_pages(spokes.drop("lot"), size, 0.5, boosts, excluded)
+    named = name_ends(best.selectExpr("page AS src", "place", "other AS dst"), numbers)
+    return named.toDF("page_key", "place", "target_key")
 
 
 def learn_popularity_weight(routes: DataFrame) -> float:
@@ -48,8 +57,8 @@ def learn_popularity_weight(routes: DataFrame) -> float:
     over the link it predicts, and that link is taken out of its target's popularity. The weight is
     from 0 to 2, and 0 if no route is linked.
     """
-    closeness = F.round(F.ln("closeness"), 1)
-    popularity = F.round(F.expr("log1p(n_sources - int(linked IS NOT NULL))"), 1)
+    closeness = F.expr("rint(10 * ln(closeness)) / 10")
+    popularity = F.expr("rint(10 * log1p(n_sources - int(linked IS NOT NULL))) / 10")
     # Both are logarithms, so there are few bins whatever the size of the graph.
     bins = routes.groupBy(closeness, popularity).agg(F.count("linked"), F.count("*")).collect()
     if not any(n_linked for *_, n_linked, _ in bins):
@@ -76,24 +85,53 @@ def _logistic_regression(design: np.ndarray, hits: np.ndarray, trials: np.ndarra
 def check_suggestions(suggestions: DataFrame, graph: PageGraph, later: PageGraph) -> Predictions:
     """Add ``was_added``, and report the share of new links between old pages that was foreseen."""
     added = later.simple_edges.join(graph.edges, ["src", "dst"], "left_anti")
-    new_links = materialize(
-        join_ends(materialize(added), graph.pages.select("page_key")).selectExpr(
-            "src AS page_key", "dst AS target_key", "true AS was_added"
+    with tasks_for_rows(graph.edges, cost=2):
+        new_links = materialize(
+            join_ends(materialize(added), graph.pages.select("page_key")).selectExpr(
+                "src AS page_key", "dst AS target_key", "true AS was_added"
+            )
         )
-    )
-    marked = suggestions.join(new_links, ["page_key", "target_key"], "left").fillna(False)
-    checked = materialize(marked.select(*suggestions.columns, "was_added"))
+        marked = suggestions.join(new_links, ["page_key", "target_key"], "left").fillna(False)
+        checked = materialize(marked.select(*suggestions.columns, "was_added"))
     n_new = new_links.count()
     share = checked.where("was_added").count() / n_new if n_new else None
     return reported(checked, "share of later links suggested", share)
 
 
-def _example_routes(spokes: DataFrame, popularity: DataFrame, group_size: int) -> DataFrame:
-    """``(src, dst, closeness, n_sources)`` within small random groups of each page's neighbours."""
+def _example_routes(
+    spokes: DataFrame,
+    links: DataFrame,
+    popularity: DataFrame,
+    group_size: int,
+    workspace: Workspace,
+) -> DataFrame:
+    """``(closeness, n_sources, linked)`` within small random groups of each page's neighbours.
+
+    A page marks one of 64 bits for each of its targets. A route to a page whose bit is clear is no
+    link, so only the few others are shuffled to be looked up.
+    """
+    marks = links.groupBy("src").agg(F.expr("bit_or(shiftleft(1L, int(dst % 64)))"))
+    facts = popularity.join(marks.toDF("page", "marks"), "page", "full")
     sized = lookup(spokes, spokes.groupBy("via").count(), "via")
-    group = F.pmod(F.xxhash64("via", "page"), F.ceil(F.col("count") / group_size))
-    grouped = sized.withColumn("group", group)
-    known = HotKeys(spokes, "page").join(grouped, popularity.toDF("page", "n_sources"), "left")
-    leaving = grouped.selectExpr("via", "group", "page AS src", "1 / sqrt(count) AS closeness")
-    arriving = known.selectExpr("via", "group", "page AS dst", "zeroifnull(n_sources) AS n_sources")
-    return leaving.join(arriving, ["via", "group"]).where("src != dst")
+    group = F.pmod("lot", F.ceil(F.col("count") / group_size)).alias("group")
+    known = HotKeys(spokes, "page").join(sized.select("via", "count", group, "page"), facts)
+    groups = workspace.store(
+        fan_out(known.fillna(0), "via", "group")
+        .groupBy("via", "group", "count")
+        .agg(F.expr("collect_list(struct(page, n_sources, marks)) AS members"))
+        .selectExpr("1 / sqrt(count) AS closeness", "members")
+    )
+    routes = (
+        groups.selectExpr("*", "explode(members) AS a")
+        .selectExpr("closeness", "a.page AS src", "a.marks", "explode(members) AS b")
+        .selectExpr("closeness", "src", "marks", "b.page AS dst", "b.n_sources")
+        .where("src != dst")
+    )
+    is_marked = F.expr("bit_get(marks, int(dst % 64)) = 1")
+    linked = links.withColumn("linked", F.lit(True))
+    return (
+        routes.where(is_marked)
+        .join(linked, ["src", "dst"], "left")
+        .unionByName(routes.where(~is_marked), allowMissingColumns=True)
+        .select("closeness", "n_sources", "linked")
+    )

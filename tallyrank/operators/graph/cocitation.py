@@ -1,15 +1,20 @@
 """Pages that are linked together."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyrank.operators.graph.numbering import name_ends, number_ends, page_numbers
 from tallyrank.operators.graph.pages import PageGraph
 from tallyrank.operators.graph.shared_neighbours import closest_pages
+from tallyrank.operators.sizing import tasks_for_rows
+from tallyrank.sources.scratch import Workspace
 
 
 def related_pages(graph: PageGraph, size: int = 10, min_shared: int = 2) -> DataFrame:
     """``(page_key, place, related_key, n_shared)``: the pages most often linked along with each."""
-    closest = closest_pages(graph.simple_edges.toDF("via", "page"), size)
-    return closest.where(F.col("score") >= min_shared).selectExpr(
-        "page AS page_key", "place", "other AS related_key", "bigint(score) AS n_shared"
+    with Workspace() as workspace, tasks_for_rows(graph.edges):
+        numbers = workspace.keep(page_numbers(graph, workspace))
+        spokes = workspace.store(number_ends(graph.simple_edges, numbers).toDF("via", "page"))
+        closest = closest_pages(spokes, size).where(f"score >= {min_shared}")
+    return name_ends(closest.toDF("src", "place", "dst", "score"), numbers).selectExpr(
+        "src AS page_key", "place", "dst AS related_key", "bigint(score) AS n_shared"
     )

@@ -1,15 +1,16 @@
 """The pages that share the most neighbours with each page: exact, and without pairing a hub's.
 
-The input is *spokes* ``(via, page)``. Two pages are as close as the sum, over every ``via`` that
-has both, of its degree to the power ``-damping``. That sum is the same at any degree, but it is
-reached in two ways:
-
-* Each page carries a short list of its broadest *hubs*. Pairs that meet anywhere else are listed,
-  a bounded number for each spoke of a narrow via, and add what their lists have in common.
-* Pairs that meet only in those lists are never listed. Such a pair is found at the narrowest hub
+The input is *spokes* ``(via, page)`` between numbered pages. Two pages are as close as the sum,
+over every ``via`` that has both, of its degree to the power ``-damping``. That sum is the same at
+any degree, but it is reached in two ways:
+
+* Each page carries a short list of its broadest *hubs*. Every other via sends it the list of its
+  pages. A task adds those lists up, with what the pages' hubs have in common, and keeps only the
+  best. The last of them sets the *bar* that any further candidate must reach.
+* Pairs that meet only in carried hubs are never listed. Such a pair is found at the narrowest hub
   that it shares, where only broader hubs matter. Pages with the same broader hubs are one *class*,
-  so the broadest hub has a single class. Classes are scored against the hub's pages in tiles of
-  bounded size, which keep only their best rows.
+  so the broadest hub has a single class. Classes are scored in tiles of bounded size against those
+  of the hub's pages that could reach their bar.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions import kernels
 from tallyrank.operators.ordering import top_per_group
+from tallyrank.operators.sizing import bounded_tasks
 from tallyrank.operators.skew import HotKeys, fan_out, lookup
 from tallyrank.sources.scratch import Workspace, materialize
 
@@ -24,7 +26,9 @@ from tallyrank.sources.scratch import Workspace, materialize
 NARROW_DEGREE = 64
 HUBS_PER_PAGE = 32
 TILE_SIDE = 4096
+PAIRS_PER_BLOCK = 200_000
 
+_BLOCKS_PER_TASK = 10
 _OFFERS_PER_SORT = 1024
 
 
@@ -34,107 +38,180 @@ def closest_pages(
     damping: float = 0.0,
     boosts: DataFrame | None = None,
     excluded: DataFrame | None = None,
+    min_score: float = 0.0,
 ) -> DataFrame:
-    """``(page, place, other, score)``: each page's ``size`` best, ties going to the smaller key.
+    """``(page, place, other, score)``: each page's ``size`` best, ties going to the smaller number.
 
-    The score is the closeness times the other's factor in ``(page, boost)``, to nine decimals.
-    The ``excluded`` pairs ``(page, other)`` are passed over. ``spokes`` are stored and distinct.
+    The score is the closeness times the other's positive factor in ``(page, boost)``, to nine
+    decimals. Pairs below ``min_score`` and the ``excluded`` pairs ``(page, other)`` are passed
+    over. ``spokes`` are stored and distinct.
     """
     if excluded is None:
         excluded = spokes.selectExpr("page", "page AS other").limit(0)
     with Workspace() as workspace:
-        described = _describe(spokes, boosts, excluded, size, workspace)
+        degrees = spokes.groupBy("via").agg(F.count("*").alias("degree"))
+        sized = workspace.store(lookup(spokes, degrees, "via"))
+        pages = workspace.store(_describe(sized, boosts, excluded, size))
+        n_blocks = 1 + pages.agg(F.zeroifnull(F.sum("n_pairs"))).first()[0] // PAIRS_PER_BLOCK
+        with bounded_tasks(spokes.sparkSession, n_blocks / _BLOCKS_PER_TASK):
+            lists = _lists(sized, pages, workspace)
+            found = _best_listed(lists, pages, excluded, n_blocks, size, damping)
+            listed = workspace.store(found.where(F.col("score") >= min_score), replacing=sized)
+        bars = listed.groupBy("page").agg(F.expr(f"if(count(*) >= {size}, min(score), NULL) bar"))
+        barred = pages.join(bars, "page", "left").fillna({"bar": float(min_score)})
         offers = (
-            _listed_pairs(described, damping)
-            .unionByName(_through_hubs(described, damping, workspace))
+            _through_hubs(barred, damping, workspace)
             .where("page != other")
-            .groupBy("page", "other")
-            .agg(F.round(F.max("score"), 9).alias("score"))
             .join(excluded, ["page", "other"], "left_anti")
+            .unionByName(listed)
+            .groupBy("page", "other")
+            .agg(F.max("score").alias("score"))
         )
         best = top_per_group(offers, ["page"], [F.desc("score"), "other"], size)
         return materialize(best.select("page", "place", "other", "score"))
 
 
 def _describe(
-    spokes: DataFrame,
-    boosts: DataFrame | None,
-    excluded: DataFrame,
-    size: int,
-    workspace: Workspace,
+    spokes: DataFrame, boosts: DataFrame | None, excluded: DataFrame, size: int
 ) -> DataFrame:
-    """Add the via's ``degree``, the page's ``hubs`` and ``boost``, and the via's ``rank`` in them.
+    """Each page's ``hubs`` and ``boost``, and about how many pairs its other vias list for it.
 
-    That is 0 if it is not among them. So many offers as ``wanted`` hold ``size`` usable ones.
+    So many offers as ``wanted`` hold ``size`` usable ones. A page with more pairs than fit a block
+    has its candidates dealt to ``n_slices``.
     """
-    degrees = spokes.groupBy("via").agg(F.count("*").alias("degree"))
-    sized = workspace.store(lookup(spokes, degrees, "via"))
     doublings = f"int(ceil(log2(1 + zeroifnull(count) / {size + 1})))"
-    hub = F.expr("struct(degree, xxhash64(via) AS id)")
-    broad = sized.where(F.col("degree") > NARROW_DEGREE).select("page", hub.alias("hub"))
+    hub = F.expr("struct(degree, via AS id)")
+    broad = spokes.where(F.col("degree") > NARROW_DEGREE).select("page", hub.alias("hub"))
     broadest = top_per_group(broad, ["page"], [F.desc("hub")], HUBS_PER_PAGE)
-    facts = broadest.groupBy("page").agg(F.expr("sort_array(collect_list(hub), false) AS hubs"))
+    hubs = broadest.groupBy("page").agg(
+        F.expr("sort_array(collect_list(hub), false) AS hubs"), F.expr("sum(hub.degree) AS in_hubs")
+    )
+    facts = spokes.groupBy("page").agg(F.sum("degree").alias("in_all")).join(hubs, "page", "left")
     facts = facts.join(excluded.groupBy("page").count(), "page", "left")
     if boosts is None:
         facts = facts.withColumn("boost", F.lit(1.0))
     else:
-        facts = facts.join(boosts, "page", "full")
-    described = lookup(sized, facts, "page", "left").select(
-        *sized.columns,
-        F.coalesce("hubs", F.array()).alias("hubs"),
-        F.coalesce("boost", F.lit(1.0)).alias("boost"),
-        F.zeroifnull(F.array_position("hubs", hub)).alias("rank"),
-        F.expr(f"shiftleft({size + 1}L, {doublings}) AS wanted"),
+        facts = facts.join(boosts, "page", "left")
+    return facts.selectExpr(
+        "page",
+        "coalesce(hubs, array()) AS hubs",
+        "coalesce(boost, 1d) AS boost",
+        f"shiftleft({size + 1}L, {doublings}) AS wanted",
+        "in_all - zeroifnull(in_hubs) AS n_pairs",
+        f"1 + n_pairs DIV {PAIRS_PER_BLOCK} AS n_slices",
     )
-    return workspace.store(described, replacing=sized)
 
 
-def _listed_pairs(spokes: DataFrame, damping: float) -> DataFrame:
-    """The exact score of each pair that shares a via which one of them does not carry."""
-    loose = spokes.where("rank = 0").selectExpr("via", "struct(page, hubs, boost) AS b")
-    every = spokes.selectExpr("via", "degree", "rank", "struct(page, hubs, boost) AS a")
-    met = HotKeys(spokes, "via", min_rows=TILE_SIDE).join(every, loose, spread=True)
-    add_weight = f"(total, hub) -> total + pow(hub.degree, {-damping}d)"
-    in_lists = f"aggregate(array_intersect(a.hubs, b.hubs), 0d, {add_weight})"
+def _lists(spokes: DataFrame, pages: DataFrame, workspace: Workspace) -> DataFrame:
+    """``(degree, asker, members)``: whom a page meets at a via that one of them does not carry."""
+    member = "struct(page, n_slices, boost, size(hubs) AS n_hubs, hubs.id AS hubs) AS member"
+    described = lookup(spokes, pages.selectExpr("page", member), "page")
+    narrow = (
+        fan_out(described.where(F.col("degree") <= NARROW_DEGREE), "via")
+        .groupBy("via", "degree")
+        .agg(F.collect_list("member").alias("members"))
+        .selectExpr("degree", "explode(members) AS asker", "members")
+    )
+    broad = described.where(F.col("degree") > NARROW_DEGREE)
+    is_carried = "array_contains(member.hubs, via)"
+    loose = workspace.store(broad.where(f"NOT {is_carried}").selectExpr("via", "member AS loose"))
+    if loose.isEmpty():
+        return narrow
+    met = HotKeys(spokes, "via", min_rows=TILE_SIDE).join(broad, loose, spread=True)
+    ends = f"stack(2, member, loose, true, loose, member, {is_carried}) AS (asker, other, is_new)"
+    pairs = met.selectExpr("degree", ends).where("is_new")
+    return narrow.union(pairs.selectExpr("degree", "asker", "array(other)"))
+
+
+def _best_listed(
+    lists: DataFrame,
+    pages: DataFrame,
+    excluded: DataFrame,
+    n_blocks: int,
+    size: int,
+    damping: float,
+) -> DataFrame:
+    """``(page, other, score)``: the exact best of the `_lists`, for each slice of each page."""
+    slices = "array_distinct(transform(members, m -> m.page % n_slices))"
+    in_slice = "filter(members, m -> m.page % n_slices = slice)"
+    dealt = (
+        lists.select("degree", "asker.page", "asker.n_slices", "members")
+        .withColumn("slice", F.expr(f"explode(if(n_slices = 1, array(0L), {slices}))"))
+        .withColumn("members", F.expr(f"if(n_slices = 1, members, {in_slice})"))
+        .selectExpr(
+            f"(page + slice) % {n_blocks} AS block",
+            "page",
+            "degree",
+            "members.page AS others",
+            "members.boost AS boosts",
+            "CAST(members.n_hubs AS array<smallint>) AS n_hubs",
+            "flatten(members.hubs) AS hubs",
+        )
+    )
+    sliced = pages.where("n_slices > 1").select("page", "n_slices")
+    passed_over = lookup(excluded, sliced, "page", "left").selectExpr(
+        "page", "other", "other % coalesce(n_slices, 1L) AS slice"
+    )
+    facts = (
+        pages.selectExpr("page", "hubs", "explode(sequence(0L, n_slices - 1)) AS slice")
+        .unionByName(passed_over, allowMissingColumns=True)
+        .selectExpr(f"(page + slice) % {n_blocks} AS block", "page", "hubs", "other")
+    )
     return (
-        met.where("rank > 0 OR a.page < b.page")
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.sum(F.pow("degree", -damping)).alias("listed"))
-        .selectExpr("a", "b", f"listed + {in_lists} AS closeness")
-        .selectExpr("closeness", "stack(2, a.page, b, b.page, a) AS (page, other)")
-        .selectExpr("page", "other.page AS other", "closeness * other.boost AS score")
+        dealt.groupBy("block")
+        .cogroup(facts.groupBy("block"))
+        .applyInArrow(
+            lambda heard, known: kernels.best_in_lists(heard, known, size, damping),
+            "page bigint, other bigint, score double",
+        )
     )
 
 
-def _through_hubs(spokes: DataFrame, damping: float, workspace: Workspace) -> DataFrame:
-    """The best offers of each hub to each page, by what they share in that hub and broader ones."""
+def _through_hubs(pages: DataFrame, damping: float, workspace: Workspace) -> DataFrame:
+    """The best offers of each hub to each page, by what they share in that hub and broader ones.
+
+    A broad hub's pages are put into tiers by their boost, so that most classes can skip most tiles.
+    """
     carried = workspace.store(
-        spokes.where("rank > 0")
-        .withColumn("hubs", F.slice("hubs", 1, F.col("rank").cast("int")))
-        .selectExpr("via", "degree", "page", "boost", "hubs", "wanted", "xxhash64(hubs) AS class")
+        pages.selectExpr("*", "posexplode(hubs) AS (index, hub)")
+        .withColumn("hubs", F.slice("hubs", 1, F.col("index") + 1))
+        .selectExpr(
+            "hub.id AS via",
+            f"if(hub.degree > {TILE_SIDE}, floor(2 * log2(boost)), 0) AS tier",
+            "xxhash64(hubs) AS class",
+            *("page", "boost", "hubs", "wanted", "bar"),
+        )
+    )
+    key, vias = ["via", "class", "wanted"], HotKeys(carried, "via")
+    classes = carried.groupBy(*key, "hubs").agg(F.min("bar").alias("bar"))
+    tiers = carried.groupBy("via", "tier").agg(
+        F.max("boost").alias("boost"), F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_columns")
+    )
+    closest = f"aggregate(hubs, 0d, (total, hub) -> total + pow(hub.degree, {-damping}d))"
+    hopeful = workspace.store(
+        vias.join(classes, tiers).where(f"{closest} * boost >= bar - {kernels.SCORE_SLACK}")
+    )
+    grids = hopeful.groupBy("via", "tier").agg(
+        F.max("n_columns").alias("n_columns"), F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_rows")
     )
-    key = ["via", "class", "wanted"]
-    classes = workspace.store(carried.select(*key, "degree", "hubs").distinct())
-    n_columns = f"ceil(degree / {TILE_SIDE})"
-    grids = classes.groupBy("via").agg(F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_rows"))
-    asking = lookup(classes, grids, "via").selectExpr(
-        "*", "pmod(class, n_rows) AS row", f"explode(sequence(0L, {n_columns} - 1)) AS column"
+    hot_tiers = HotKeys(carried, ["via", "tier"])
+    asking = hot_tiers.join(hopeful.drop("n_columns"), grids).selectExpr(
+        "*", "pmod(class, n_rows) AS row", "explode(sequence(0L, n_columns - 1)) AS column"
     )
-    offered = lookup(carried, grids, "via").selectExpr(
-        "*",
-        "explode(sequence(0L, n_rows - 1)) AS row",
-        f"pmod(xxhash64(page), {n_columns}) AS column",
+    offered = hot_tiers.join(carried.drop("class", "wanted", "bar"), grids).selectExpr(
+        "*", "explode(sequence(0L, n_rows - 1)) AS row", "pmod(xxhash64(page), n_columns) AS column"
     )
-    tile = ["via", "row", "column"]
+    tile = ["via", "tier", "row", "column"]
     found = (
         fan_out(asking.unionByName(offered, allowMissingColumns=True), *tile)
         .groupBy(*tile)
         .applyInArrow(
             lambda rows: kernels.best_in_tile(rows, damping),
-            "via string, class bigint, wanted bigint, other string, score double",
+            "via bigint, class bigint, wanted bigint, other bigint, score double",
         )
     )
     share = F.pmod(F.xxhash64("other"), F.ceil(F.col("wanted") / _OFFERS_PER_SORT))
     place = F.row_number().over(Window.partitionBy(*key, share).orderBy(F.desc("score"), "other"))
     best = found.withColumn("place", place).where("place <= wanted")
-    return lookup(carried.select("page", *key), best, key).select("page", "other", "score")
+    offers = lookup(carried.select("page", "bar", *key), best, key)
+    return offers.where("score >= bar").select("page", "other", "score")

@@ -63,6 +63,14 @@ def running_totals(
     return ranged.join(F.broadcast(offsets), "_range").withColumns(sums).drop("_range", "_carried")
 
 
+def numbered(rows: DataFrame, key: str, workspace: Workspace) -> DataFrame:
+    """Store the rows with a ``number`` from 0, in the order of their distinct ``key``."""
+    kind = "int" if rows.count() < 2**31 else "bigint"
+    with Workspace() as own:
+        placed = running_totals(rows, [key], own, number=F.lit(1))
+        return workspace.store(placed.withColumn("number", F.expr(f"{kind}(number - 1)")))
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate counted values to the commonest one, ties going to the smallest."""
     return F.min_by(value, F.struct(-F.col(count), value))

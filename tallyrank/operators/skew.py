@@ -105,7 +105,10 @@ class HotKeys:
             return None
         max_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         slice_rows = max(min_rows, n_rows / max_slices)
-        key_hash = f"xxhash64({', '.join(self._key)})"
+        # The two sides of a join may hold a number in different widths, which hash differently.
+        integers = {name for name, kind in rows.dtypes if kind in ("int", "bigint")}
+        widened = [f"bigint({name})" if name in integers else name for name in self._key]
+        key_hash = f"xxhash64({', '.join(widened)})"
         if count:
             sizes = rows.select(F.expr(key_hash), F.col(count).alias("size"))
         else:

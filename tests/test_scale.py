@@ -111,6 +111,12 @@ def test_salting_does_not_change_a_join(spark, as_if_large, how):
     assert_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).collect())
 
 
+def test_a_hot_number_meets_its_match_of_another_width(spark, as_if_large):
+    rows = spark.range(30).selectExpr("7L AS key", "id")
+    table = spark.range(1).selectExpr("int(id + 7) AS key")
+    assert_rows(lookup(rows, table, "key"), rows.collect())
+
+
 def test_a_long_adjacency_list_is_cut_into_consecutive_parts(spark, as_if_large):
     links = frame(spark, "src string, dst string", [("a", "z"), *(("hub", x) for x in "edcba")])
     assert_rows(
