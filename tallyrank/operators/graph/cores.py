@@ -1,16 +1,20 @@
 """How deep each page lies in the densely linked core of the graph."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.functions import edge_arrays
 from tallyrank.operators.graph.chains import chain_ends
-from tallyrank.operators.graph.iteration import iterate, shuffled_once
+from tallyrank.operators.graph.edge_blocks import edge_blocks
+from tallyrank.operators.graph.iteration import ITERATIONS_PER_PLAN, iterate
+from tallyrank.operators.graph.numbering import number_ends, page_numbers
 from tallyrank.operators.graph.pages import PageGraph, undirected
-from tallyrank.operators.skew import HotKeys, lookup
+from tallyrank.operators.sizing import tasks_for_rows
+from tallyrank.operators.skew import lookup
 from tallyrank.sources.scratch import Workspace, materialize
 
-_STEPS_PER_CHECK = 4
-
 
 def core_numbers(graph: PageGraph) -> DataFrame:
     """``(page_key, title, n_neighbours, core_number)``, following edges either way.
@@ -19,11 +23,13 @@ def core_numbers(graph: PageGraph) -> DataFrame:
     neighbours in the set. Trees are peeled off first, whole chains at a time, and their pages get
     1. The rest start from their degrees, which fall to the exact numbers (Lü et al., 2016).
     """
-    with Workspace() as workspace:
-        arcs = workspace.store(undirected(graph.simple_edges))
-        degrees = workspace.store(arcs.groupBy(F.col("src").alias("page_key")).count())
+    with Workspace() as workspace, tasks_for_rows(graph.edges):
+        numbers = page_numbers(graph, workspace)
+        arcs = workspace.store(undirected(number_ends(graph.simple_edges, numbers)))
+        degrees = workspace.store(arcs.groupBy(F.col("src").alias("number")).count())
         cores = _settled_estimates(_without_trees(arcs, workspace), workspace)
-        known = graph.pages.join(degrees, "page_key", "left").join(cores, "page_key", "left")
+        facts = numbers.join(degrees, "number", "left").join(cores, "number", "left")
+        known = graph.pages.join(facts, "page_key")
         return materialize(
             known.selectExpr(
                 "page_key",
@@ -58,19 +64,16 @@ def _without_trees(arcs: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _settled_estimates(arcs: DataFrame, workspace: Workspace) -> DataFrame:
-    """``(page_key, estimate)``: the greatest h such that h neighbours have at least h."""
-    estimates = workspace.store(arcs.groupBy("src").agg(F.count("*").alias("estimate")))
-    sources, arcs = HotKeys(estimates, "src", "estimate"), shuffled_once(arcs)
-
-    def step(estimates: DataFrame) -> DataFrame:
-        # A page hears few different values, however many neighbours it has.
-        heard = sources.join(arcs, estimates).groupBy("dst", "estimate").count()
-        n_as_high = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("estimate")))
-        supported = heard.withColumns({"src": F.col("dst"), "h": F.least("estimate", n_as_high)})
-        return supported.groupBy("src").agg(F.max("h").alias("estimate"))
+    """``(number, estimate)``: the greatest h such that h neighbours have at least h.
 
-    earlier_total = -1
-    while (total := estimates.agg(F.sum("estimate")).first()[0]) != earlier_total:
-        earlier_total = total
-        estimates = workspace.store(iterate(estimates, step, _STEPS_PER_CHECK), estimates)
-    return estimates.withColumnRenamed("src", "page_key")
+    The edges stay in place and only the estimates that fell are passed on, so the many late rounds
+    in which few do cost little.
+    """
+    blocks, n_blocks = edge_blocks(arcs, workspace)
+    step = partial(blocks.meet, function=edge_arrays.lower_estimates, schema=edge_arrays.NEWS)
+    news = arcs.sparkSession.createDataFrame([], edge_arrays.NEWS).limit(0)
+    while True:
+        news = workspace.store(iterate(news, step, ITERATIONS_PER_PLAN), replacing=news)
+        if news.where("NOT kept").isEmpty():
+            listing = partial(edge_arrays.list_estimates, n_blocks=n_blocks)
+            return news.mapInArrow(listing, "number bigint, estimate bigint")
