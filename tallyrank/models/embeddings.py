@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyrank.functions import text
 from tallyrank.models.factorization import reduce_rows
 from tallyrank.models.similar_words import similar_words
-from tallyrank.operators.skew import HotKeys
+from tallyrank.operators.sizing import tasks_for_text
+from tallyrank.operators.skew import lookup_common
 from tallyrank.operators.text.tokens import tally, term_tokens
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import Workspace, materialize
 
 # Raising context counts to this power keeps rare contexts from dominating.
 _CONTEXT_SMOOTHING = 0.75
@@ -38,21 +39,23 @@ def word_vectors(
     Every term is a context, also one that is too rare to get a vector of its own.
     """
     counts = tally(term_tokens(lines), F.col("term").alias("word"))
-    terms = materialize(counts.withColumn("id", F.xxhash64("word")))
-    matrix = materialize(_mutual_information(_cooccurrences(lines, window), terms, min_count))
-    words = terms.where(F.col("cnt") >= min_count)
-    reduced = words.join(reduce_rows(matrix, dimensions, passes=2), "id", "left")
+    with Workspace() as workspace:
+        with tasks_for_text(lines, "line", cost=window / 4):
+            terms = materialize(counts.withColumn("id", F.xxhash64("word")))
+            pairs = workspace.store(_cooccurrences(lines, window))
+            matrix = workspace.store(_mutual_information(pairs, terms, min_count), replacing=pairs)
+        directions = reduce_rows(matrix, dimensions, passes=2)
+    reduced = terms.where(F.col("cnt") >= min_count).join(directions, "id", "left")
     vector = f"coalesce(vector, array_repeat(0f, {dimensions})) AS vector"
     return materialize(reduced.selectExpr("word", "cnt", vector))
 
 
 def _cooccurrences(lines: DataFrame, window: int) -> DataFrame:
-    """``(row, column, cnt)`` in both directions, for the ids of terms at most ``window`` apart."""
+    """``(low, high, cnt)`` for the ids of terms at most ``window`` apart, in either order."""
     nearby = F.concat(*(text.neighbours("terms", distance) for distance in range(1, window + 1)))
     pairs = lines.select(text.terms("line").alias("terms")).select(F.inline(nearby))
     ids = F.xxhash64("first_word"), F.xxhash64("second_word")
-    counts = tally(pairs, F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
-    return materialize(counts).selectExpr("stack(2, low, high, high, low) AS (row, column)", "cnt")
+    return tally(pairs, F.least(*ids).alias("low"), F.greatest(*ids).alias("high"))
 
 
 def _mutual_information(pairs: DataFrame, terms: DataFrame, min_count: int) -> DataFrame:
@@ -60,18 +63,23 @@ def _mutual_information(pairs: DataFrame, terms: DataFrame, min_count: int) -> D
 
     Next to a rare term any word looks significant, so both ends weigh by how often they were seen.
     """
-    sums = pairs.groupBy(F.col("row").alias("id")).agg(F.sum("cnt").alias("total"))
-    trust = f"1 / (1 + pow({_HALF_TRUSTED_COUNT} / cnt, 2)) AS trust"
-    facts = terms.selectExpr("id", f"cnt >= {min_count} AS recurs", trust)
-    totals = materialize(sums.join(facts, "id"))
-    smoothed = F.pow("total", _CONTEXT_SMOOTHING)
-    contexts = totals.select(
-        F.col("id").alias("column"),
-        F.col("trust").alias("context_trust"),
-        (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"),
+    ends = pairs.selectExpr("explode(array(low, high)) AS id", "cnt")
+    sums = ends.groupBy("id").agg(F.sum("cnt").alias("total"))
+    totals = materialize(sums.join(terms.select("id", "cnt"), "id"))
+    all_smoothed = totals.agg(F.sum(F.pow("total", _CONTEXT_SMOOTHING))).first()[0]
+    for end in ("low", "high"):
+        facts = totals.toDF(end, f"{end}_total", f"{end}_cnt")
+        pairs = lookup_common(pairs, facts, end, f"{end}_total")
+    low, high = "low, low_total, low_cnt", "high, high_total, high_cnt"
+    names = "row, total, row_cnt, column, context_total, context_cnt"
+    informative = (
+        pairs.selectExpr("cnt", f"stack(2, {low}, {high}, {high}, {low}) AS ({names})")
+        .withColumn("chance", F.pow("context_total", _CONTEXT_SMOOTHING) / F.lit(all_smoothed))
+        .where(f"row_cnt >= {min_count} AND cnt > total * chance")
+    )
+    trust = " * ".join(
+        f"(1 / (1 + pow({_HALF_TRUSTED_COUNT} / {cnt}, 2)))" for cnt in ("row_cnt", "context_cnt")
     )
-    known = HotKeys(pairs, "row").join(pairs, totals.where("recurs").withColumnRenamed("id", "row"))
-    informative = HotKeys(pairs, "column").join(known, contexts).where("cnt > total * chance")
     return informative.selectExpr(
-        "row", "column", "float(trust * context_trust * ln(cnt / total / chance)) AS value"
+        "row", "column", f"float({trust} * ln(cnt / total / chance)) AS value"
     )

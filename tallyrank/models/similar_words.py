@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions import vectors as algebra
 from tallyrank.models.evaluation import Predictions, reported
-from tallyrank.operators.ordering import running_totals
-from tallyrank.operators.skew import fan_out
-from tallyrank.sources.scratch import Workspace
+from tallyrank.operators.ordering import numbered, running_totals
+from tallyrank.operators.sizing import tasks_for_rows
+from tallyrank.operators.skew import fan_out, lookup
+from tallyrank.sources.scratch import Workspace, materialize
 
-_FINDS = "word string, others array<string>, similarities array<float>"
+_FINDS = "word {0}, others array<{0}>, similarities array<float>"
 _ORDERS_PER_ROUND = 6
 _SIGNATURE_BITS = 48
 _TRIAL_WORDS = 1000
@@ -34,39 +35,72 @@ def similar_words(
     """
     has_direction = "array_max(vector) > 0 OR array_min(vector) < 0"
     vectors = vectors.where(has_direction).select("word", "vector")
-    trials = vectors.orderBy(F.xxhash64("word")).limit(_TRIAL_WORDS).toArrow()
-    lists, reached = vectors.sparkSession.createDataFrame([], _FINDS), None
-    if len(trials) > 1:
-        with Workspace() as workspace:
+    lists, reached = vectors.sparkSession.createDataFrame([], _FINDS.format("string")), None
+    with Workspace() as workspace:
+        known = numbered(vectors, "word", workspace)
+        coded = ["number AS word", "vector"]
+        trials = known.orderBy(F.xxhash64("word")).limit(_TRIAL_WORDS).selectExpr(*coded).toArrow()
+        if len(trials) > 1:
+            vectors, lists = known.selectExpr(*coded), None
             brute_force = partial(algebra.nearest_of_few, few=trials, size=size)
-            exact = vectors.mapInArrow(brute_force, _FINDS)
+            exact = vectors.mapInArrow(brute_force, _FINDS.format(_word_type(vectors)))
             truth = workspace.store(_merged(exact, size))
-            for seed in itertools.count():
-                with Workspace() as own:
-                    found = lists.union(_search_blocks(vectors, size, block_size, seed, own))
-                    lists = workspace.store(_merged(found, size), replacing=lists)
-                if (reached := _recall(lists, truth)) >= recall:
-                    break
-            workspace.keep(lists)
+            with tasks_for_rows(known, cost=4 * _ORDERS_PER_ROUND):
+                for seed in itertools.count():
+                    with Workspace() as own:
+                        found = _search_blocks(vectors, lists, size, block_size, seed, own)
+                        lists = workspace.store(_merged(found, size), replacing=lists)
+                    if (reached := _recall(lists, truth)) >= recall:
+                        break
+                lists = materialize(_spelled(lists, known))
     return reported(lists.withColumnRenamed("others", "similar_words"), "recall", reached)
 
 
 def _search_blocks(
-    vectors: DataFrame, size: int, block_size: int, seed: int, workspace: Workspace
+    vectors: DataFrame,
+    lists: DataFrame | None,
+    size: int,
+    block_size: int,
+    seed: int,
+    workspace: Workspace,
 ) -> DataFrame:
-    n_words = vectors.count()
+    """The ``lists`` so far, and the finds of one more round that are near enough to enter them."""
+    n_words, kind = vectors.count(), _word_type(vectors)
     n_orders = _ORDERS_PER_ROUND if n_words > block_size else 1
     sign = partial(algebra.hyperplane_signs, n_orders=n_orders, n_planes=_SIGNATURE_BITS, seed=seed)
-    schema = "word string, vector binary, signatures array<bigint>"
-    signed = workspace.store(vectors.mapInArrow(sign, schema))
+    signed = workspace.store(vectors.mapInArrow(sign, f"word {kind}, signatures array<bigint>"))
     entries = signed.select("word", F.posexplode("signatures").alias("order_no", "signature"))
     order = ["order_no", "signature", "word"]
     placed = running_totals(entries, order, workspace, position=F.lit(1))
     block = F.expr(f"(position - 1) % {n_words} DIV {block_size}")
     members = placed.select("word", "order_no", block.alias("block"))
-    blocks = fan_out(members.join(signed.drop("signatures"), "word", "left"), "order_no", "block")
-    return blocks.groupBy("order_no", "block").applyInArrow(
-        lambda rows: algebra.nearest_in_block(rows, size), _FINDS
+    if lists is not None:
+        full = lists.where(F.size("others") >= size)
+        bars = full.selectExpr("word", "array_min(similarities) AS bar")
+        vectors = vectors.join(bars, "word", "left")
+    blocks = fan_out(members.join(vectors, "word", "left"), "order_no", "block")
+    finds = blocks.groupBy("order_no", "block").applyInArrow(
+        lambda rows: algebra.nearest_in_block(rows, size), _FINDS.format(kind)
+    )
+    return finds if lists is None else lists.union(finds.where("size(others) > 0"))
+
+
+def _word_type(vectors: DataFrame) -> str:
+    return dict(vectors.dtypes)["word"]
+
+
+def _spelled(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """Put the words back in place of their numbers."""
+    finds = lists.selectExpr("word AS number", "posexplode(others) AS (place, other)")
+    named = lookup(finds, known.selectExpr("number AS other", "word"), "other")
+    others = F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("others")
+    return (
+        fan_out(named, "number")
+        .groupBy("number")
+        .agg(others)
+        .join(lists.selectExpr("word AS number", "similarities"), "number", "right")
+        .join(known, "number")
+        .selectExpr("word", "coalesce(others, array()) AS others", "similarities")
     )
 
 
@@ -74,7 +108,8 @@ def _merged(finds: DataFrame, size: int) -> DataFrame:
     """The best ``size`` of each word's few short lists, without itself."""
     together = F.flatten(F.collect_list(F.arrays_zip("similarities", "others")))
     return (
-        finds.groupBy("word")
+        fan_out(finds, "word")
+        .groupBy("word")
         .agg(F.sort_array(together, asc=False).alias("finds"))
         .select("word", F.col("finds.others").alias("seen"), "finds.similarities")
         .withColumn("others", F.expr(f"slice(array_except(seen, array(word)), 1, {size})"))

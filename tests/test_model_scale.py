@@ -1,9 +1,11 @@
 """The models move little data, and give the same results however their tables are cut."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyrank.models import factorization
+from tallyrank.functions import vectors
+from tallyrank.models import embeddings, factorization
 from tallyrank.operators import skew
 from tallyrank.operators.blocks import Blocks
 from tests.builders import frame
@@ -39,3 +41,20 @@ def test_only_the_vectors_of_columns_and_wide_rows_travel(spark, monkeypatch):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     np.testing.assert_allclose(reduced @ reduced.T, units @ units.T, atol=1e-4)
     assert max(n_sent) <= 20
+
+
+def test_pairs_of_common_terms_are_weighted_without_a_shuffle(spark, as_if_large, capsys):
+    pairs = frame(spark, "low bigint, high bigint, cnt bigint", [(1, 2, 10), (3, 4, 10)])
+    terms = frame(spark, "id bigint, cnt bigint", [(number, 10) for number in (1, 2, 3, 4)])
+    matrix = embeddings._mutual_information(pairs, terms, min_count=2)
+    matrix.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    value = float(np.float32(np.log(4) / 4))
+    assert_rows(matrix, [(1, 2, value), (2, 1, value), (3, 4, value), (4, 3, value)])
+
+
+def test_finds_below_a_words_bar_stay_in_their_task():
+    points = pa.array([[1, 0], [0.8, 0.6], [0, 1]], pa.list_(pa.float32()))
+    block = pa.table({"word": [0, 1, 2], "vector": points, "bar": [0.5, None, 0.9]})
+    others = vectors.nearest_in_block(block, size=2)["others"].to_pylist()
+    assert [sorted(found) for found in others] == [[1], [0, 2], []]
