@@ -108,6 +108,11 @@ class HotKeys:
         """The columns on which `salted` rows meet a `copied` table."""
         return self._key if self._n_slices is None else [*self._key, "_salt"]
 
+    @property
+    def is_hot(self) -> Column | None:
+        """Whether a row's key is hot, or None if no key is."""
+        return None if self._n_slices is None else self._n_slices > 1
+
     def salted(self, rows: DataFrame) -> DataFrame:
         """Deal rows to slices by their hash, so a retried task sends each to the same place."""
         if self._n_slices is None:

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions import text
 from tallyrank.operators.ordering import most_frequent, running_totals
+from tallyrank.operators.sizing import tasks_for_text
+from tallyrank.operators.skew import HotKeys, fan_out
 from tallyrank.operators.text.tokens import boundary_tokens, tally, whitespace_tokens, word_pairs
 from tallyrank.sources.scratch import materialize
 
+# Hot heads of grams are looked for in one line of so many. Only the plan depends on it.
+_LINES_PER_SAMPLED = 1000
+
 
 def word_count(lines: DataFrame) -> DataFrame:
     """``(word, cnt)`` for every word, with case and punctuation kept."""
@@ -30,15 +35,50 @@ def boundary_token_count(lines: DataFrame) -> DataFrame:
 def word_ngram_count(
     lines: DataFrame, lengths: Sequence[int] = (3, 4, 5), min_count: int = 2
 ) -> DataFrame:
-    """``(gram, n_words, cnt)`` for the recurring word sequences within lines."""
-    starts = (
+    """``(gram, n_words, cnt)`` for the recurring word sequences within lines.
+
+    Most grams occur once, so counting them before the shuffle saves little. Instead each position
+    sends only its longest gram, to the task of its shortest, the *head*, where all lengths are
+    counted (Berberich and Bedathur, 2013). The grams of hot heads are counted first, as usual.
+    """
+    lengths = sorted(set(lengths))
+    with tasks_for_text(lines, "line", cost=len(lengths) / 2):
+        sample = _spans(lines.sample(1 / _LINES_PER_SAMPLED, seed=0), lengths)
+        heads = tally(sample, "head").withColumn("cnt", F.col("cnt") * _LINES_PER_SAMPLED)
+        spans, is_hot = _spans(lines, lengths), HotKeys(heads, "head", "cnt").is_hot
+        ordinary = spans if is_hot is None else spans.where(~is_hot)
+        counts = _count_prefixes(fan_out(ordinary, "head"), lengths)
+        if is_hot is not None:
+            counts = counts.union(_count_prefixes(spans.where(is_hot), lengths))
+        return materialize(counts.where(F.col("cnt") >= min_count))
+
+
+def _spans(lines: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``(head, tail)``: each gram of the first length, and what follows it up to the last."""
+    n_head, n_tail = lengths[0], lengths[-1] - lengths[0]
+    starts = f"if(size(words) >= {n_head}, sequence(1, size(words) - {n_head} + 1), NULL)"
+    return (
         lines.select(text.words("line").alias("words"))
-        .withColumn("n_words", F.explode(F.lit(sorted(set(lengths)))))
-        .where("size(words) >= n_words")
-        .withColumn("start", F.explode(F.expr("sequence(1, size(words) - n_words + 1)")))
+        .withColumn("start", F.explode(F.expr(starts)))
+        .select(
+            text.span_text("words", "start", n_head).alias("head"),
+            text.span_text("words", F.col("start") + n_head, n_tail).alias("tail"),
+        )
+    )
+
+
+def _count_prefixes(spans: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    def cut(n_words: int) -> Column:
+        return F.substring_index("tail", " ", n_words)
+
+    extras = [length - lengths[0] for length in lengths[1:]]
+    endings = F.array(F.lit(""), *(F.when(cut(n - 1) != F.col("tail"), cut(n)) for n in extras))
+    grams = spans.select("head", F.posexplode(endings).alias("index", "ending"))
+    return tally(grams.where("ending IS NOT NULL"), "head", "index", "ending").select(
+        F.expr("concat_ws(' ', head, nullif(ending, '')) AS gram"),
+        F.lit(lengths)[F.col("index")].alias("n_words"),
+        "cnt",
     )
-    gram = text.span_text("words", "start", "n_words").alias("gram")
-    return tally(starts, gram, "n_words").where(F.col("cnt") >= min_count)
 
 
 def folded_word_count(lines: DataFrame) -> DataFrame:
