@@ -7,12 +7,16 @@ from tallyrank.operators.graph.iteration import iterate, shuffled_once
 from tallyrank.operators.graph.pages import PageGraph, join_ends, undirected
 from tallyrank.operators.graph.rank_flow import DEFAULT_ITERATIONS
 from tallyrank.operators.ordering import most_frequent
+from tallyrank.operators.sizing import tasks_for_rows
 from tallyrank.operators.skew import HotKeys, lookup
 from tallyrank.sources.scratch import materialize
 
 # HyperLogLog with 2**11 registers has a standard error of 2.3%.
 _REGISTER_BITS = 11
 
+# An edge that carries a sketch takes about as much memory as so many plain ones.
+_SKETCH_COST = 10
+
 
 def page_triangles(graph: PageGraph) -> DataFrame:
     """``(page_key, n_neighbours, n_triangles, clustering)``, ignoring the direction of edges.
@@ -85,6 +89,8 @@ def approx_page_reach(graph: PageGraph, hops: int = 3) -> DataFrame:
     reach = iterate(one_hop, extend, hops - 1).selectExpr(
         "src AS page_key", "hll_sketch_estimate(sketch) AS reach"
     )
+    with tasks_for_rows(links, cost=_SKETCH_COST):
+        reach = materialize(reach)
     return graph.pages.select("page_key", "title").join(reach, "page_key")
 
 
