@@ -72,6 +72,39 @@ def list_estimates(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator
         yield pa.record_batch({"number": numbers, "estimate": estimates[places]})
 
 
+def pack_ranks(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """``(page, rank)`` as `NEWS` of what those pages have received."""
+    for batch in batches:
+        ranks, parts = batch["rank"].to_numpy(), _by_block(batch["page"].to_numpy(), n_blocks)
+        yield from _news((to, False, [gaps, ranks[at]]) for to, at, gaps in parts).to_batches()
+
+
+def pass_ranks(
+    edges: pa.Table, news: pa.Table, n_places: int, damping: float, added: float
+) -> pa.Table:
+    """Pass on ``damping`` times each page's rank, which is ``added`` plus what it received."""
+    ranks, told = damping * (added + _received(news, n_places)), []
+    for run in edges.to_pylist():
+        gaps, amounts = unpack(run["gaps"]), ranks[unpack(run["sources"])] * unpack(run["shares"])
+        firsts = np.append(0, np.flatnonzero(gaps[1:]) + 1)
+        told.append((run["to"], False, [gaps[firsts], np.add.reduceat(amounts, firsts)]))
+    return _news(told)
+
+
+def list_ranks(news: pa.Table, n_places: int, n_blocks: int) -> pa.Table:
+    """``(page, rank)`` for the pages of one block that have received anything."""
+    ranks = _received(news, n_places)
+    places = np.flatnonzero(ranks)
+    return pa.table({"page": places * n_blocks + news["block"][0].as_py(), "rank": ranks[places]})
+
+
+def _received(news: pa.Table, n_places: int) -> np.ndarray:
+    ranks = np.zeros(n_places)
+    for gaps, amounts in news["arrays"].to_pylist():
+        ranks[unpack(gaps).cumsum()] += unpack(amounts)
+    return ranks
+
+
 def _supported(
     estimates: np.ndarray, tallies: np.ndarray, falls: Iterable[Iterable[np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.errors import NotConvergedError
-from tallyrank.operators.graph.iteration import ITERATIONS_PER_PLAN, iterate
+from tallyrank.functions import edge_arrays
+from tallyrank.operators.blocks import Blocks
+from tallyrank.operators.graph.edge_blocks import edge_blocks
+from tallyrank.operators.graph.iteration import ITERATIONS_PER_PLAN
+from tallyrank.operators.graph.numbering import number_ends, page_numbers
 from tallyrank.operators.graph.page_rank import finish_ranks
 from tallyrank.operators.graph.pages import PageGraph
-from tallyrank.operators.graph.rank_flow import DEFAULT_RESET, RankFlow
+from tallyrank.operators.graph.rank_flow import DEFAULT_RESET
+from tallyrank.operators.sizing import tasks_for_rows
 from tallyrank.sources.scratch import Workspace
 
 # Settling is checked after each block of so many iterations.
@@ -30,24 +35,52 @@ def pagerank_converged(
     """
     if not (0 < reset <= 1 and tolerance > 0):
         raise ValueError("settling needs a positive tolerance and a reset above 0 and at most 1")
-    flow = RankFlow(graph.edges, graph.pages.selectExpr("page_key AS page"))
-    pass_on = partial(flow.step, formula=f"(1 - {float(reset)}d) * received")
     decay = (1 - reset) ** (_BLOCK - 0.5)
-    with Workspace() as workspace:
-        flow.bucket_edges(workspace)
-        first = iterate(flow.start(reset), flow.damped_step(reset), _BLOCK - 1)
+    with Workspace() as workspace, tasks_for_rows(graph.edges):
+        numbers = page_numbers(graph, workspace)
+        edges = workspace.store(number_ends(graph.edges, numbers))
+        pass_on = partial(_passed_on, *edge_blocks(edges, workspace), numbers.count(), 1 - reset)
+        pages = numbers.selectExpr("bigint(number) AS page")
+        received = pass_on(pages.selectExpr("page", "0d AS rank").limit(0), _BLOCK - 1, reset)
+        first = pages.join(received, "page", "left").withColumn(
+            "rank", F.zeroifnull("rank") + reset
+        )
         state = workspace.store(first.selectExpr("*", "rank AS first", "rank AS total"))
         for _ in range(1, max_iterations // _BLOCK):
-            gains = iterate(state, pass_on, _BLOCK).select("page", "rank")
-            kept = state.selectExpr("page", "out_links", "first", "total", "rank AS previous")
+            gains = pass_on(state.select("page", "rank"), _BLOCK)
+            kept = state.selectExpr("page", "first", "total", "rank AS previous")
             joined = kept.join(gains, "page", "left").fillna({"rank": 0.0})
             state = workspace.store(joined.withColumn("total", F.expr("total + rank")), state)
             # Scaling can enlarge a relative error of s to s / (1 - s).
             if _unsettled_share(state, decay) <= 1 - 1 / (1 + tolerance):
-                return finish_ranks(graph, workspace.keep(state).selectExpr("page", "total rank"))
+                named = state.selectExpr("page AS number", "total").join(numbers, "number")
+                return finish_ranks(graph, named.selectExpr("page_key AS page", "total AS rank"))
     raise NotConvergedError(f"ranks have not settled after {max_iterations} iterations")
 
 
+def _passed_on(
+    edges: Blocks,
+    n_blocks: int,
+    n_pages: int,
+    damping: float,
+    ranks: DataFrame,
+    times: int,
+    added: float = 0.0,
+) -> DataFrame:
+    """``(page, rank)``: what pages receive when ranks have been passed on so many ``times``.
+
+    Before each time every page gets ``added``. In between, ranks travel as packed arrays of sums.
+    """
+    n_places = n_pages // n_blocks + 1
+    step = partial(edge_arrays.pass_ranks, n_places=n_places, damping=damping, added=added)
+    news = ranks.mapInArrow(partial(edge_arrays.pack_ranks, n_blocks=n_blocks), edge_arrays.NEWS)
+    for _ in range(times):
+        news = edges.meet(news, lambda stored, heard: step(stored, heard), edge_arrays.NEWS)
+    return news.groupBy("block").applyInArrow(
+        lambda heard: edge_arrays.list_ranks(heard, n_places, n_blocks), "page bigint, rank double"
+    )
+
+
 def _unsettled_share(state: DataFrame, decay: float) -> float:
     """An upper bound on the share of its limit that any page has yet to gain.
 

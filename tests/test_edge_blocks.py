@@ -3,7 +3,7 @@
 import pytest
 
 from tallyrank.functions import edge_arrays
-from tallyrank.operators.graph import cores, edge_blocks
+from tallyrank.operators.graph import convergence, cores, edge_blocks
 from tallyrank.sources.scratch import Workspace
 from tests import brute_force
 from tests.builders import graph_of
@@ -36,3 +36,12 @@ def test_a_cascade_of_core_numbers_runs_through_all_blocks(spark):
     around, levels = brute_force.neighbours(links), {"s": 2, "k": 4, "a": 0}
     expected = [(page, page, len(around[page]), levels[page[0]]) for page in links]
     assert_rows(cores.core_numbers(graph_of(spark, links)), expected)
+
+
+def test_ranks_settle_as_arrays_passed_between_blocks(spark, calls_of):
+    links = brute_force.random_links(seed=6, n_pages=200, n_links=900) | {"alone": []}
+    rounds = calls_of(edge_blocks.Blocks, "meet")
+    ranked = convergence.pagerank_converged(graph_of(spark, links), reset=0.5).collect()
+    ranks = {row.page_key: row.rank for row in ranked}
+    assert ranks == pytest.approx(brute_force.settled_ranks(links, reset=0.5), rel=0.001)
+    assert rounds and all(news.columns == ["block", "kept", "arrays"] for news in rounds)
