@@ -9,7 +9,9 @@ from tallyrank.models.evaluation import Predictions, area_under_curve, reported
 from tallyrank.models.naive_bayes import leave_one_out_scores
 from tallyrank.operators.graph.pages import mark_listed, merge_pages
 from tallyrank.operators.ordering import by_score, first_per_group
-from tallyrank.sources.scratch import materialize
+from tallyrank.operators.sizing import tasks_for_rows, tasks_for_text
+from tallyrank.operators.skew import HotKeys
+from tallyrank.sources.scratch import Workspace, materialize
 
 
 def classify_file_genre(lines: DataFrame, files: DataFrame, smoothing: float = 3) -> Predictions:
@@ -26,7 +28,8 @@ def classify_file_genre(lines: DataFrame, files: DataFrame, smoothing: float = 3
     genres = files.selectExpr("file_id AS item", "genre AS label")
     labels = materialize(file_terms.select("item").distinct().join(genres, "item", "left"))
     features = file_terms.dropna().withColumn("weight", F.lit(1.0))
-    scores = leave_one_out_scores(features, labels, smoothing)
+    with tasks_for_rows(file_terms):
+        scores = materialize(leave_one_out_scores(features, labels, smoothing))
     best = first_per_group(scores, ["item"], by_score("score", "candidate"))
     predicted = materialize(
         labels.join(best, "item", "left").selectExpr(
@@ -45,31 +48,37 @@ def suggest_list_members(
     No score depends on whether the page itself is listed, so the unlisted pages that score near 1
     are the ones that the list misses.
     """
-    pages = materialize(mark_listed(merge_pages(articles).select("page_key", "title"), titles))
+    pages = materialize(mark_listed(merge_pages(articles), titles))
     labels = pages.selectExpr("page_key AS item", "is_listed AS label")
-    odds = (
-        leave_one_out_scores(materialize(_page_features(articles)), labels, smoothing)
-        .groupBy(F.col("item").alias("page_key"))
-        .agg(
-            F.expr("max(score) FILTER (WHERE candidate) AS listed"),
-            F.expr("max(score) FILTER (WHERE NOT candidate) AS unlisted"),
+    crowded = HotKeys(pages.withColumnRenamed("page_key", "item"), "item", "n_articles")
+    with Workspace() as workspace, tasks_for_text(articles, "body"):
+        features = workspace.store(_page_features(articles, crowded), bucket_by=["item"])
+        odds = materialize(
+            leave_one_out_scores(features, labels, smoothing)
+            .groupBy(F.col("item").alias("page_key"))
+            .agg(
+                F.expr("max(score) FILTER (WHERE candidate) AS listed"),
+                F.expr("max(score) FILTER (WHERE NOT candidate) AS unlisted"),
+            )
         )
-    )
     score = (
         F.when(F.isnull("listed"), 0.0)
         .when(F.isnull("unlisted"), 1.0)
         .otherwise(F.expr("1 / (1 + exp(unlisted - listed))"))
     )
-    scored = materialize(
-        pages.join(odds, "page_key", "left").select(*pages.columns, score.alias("score"))
-    )
+    known = pages.join(odds, "page_key", "left")
+    scored = materialize(known.select("page_key", "title", "is_listed", score.alias("score")))
     return reported(scored, "held-out area under the curve", area_under_curve(scored, "is_listed"))
 
 
-def _page_features(articles: DataFrame) -> DataFrame:
-    """The terms of a page's titles and bodies, weighted so that a long body drowns no title."""
-    fields = articles.where("title != ''").select(
-        page_key("title").alias("item"), F.expr("stack(2, 't:', title, 'b:', body) AS (tag, text)")
+def _page_features(articles: DataFrame, crowded: HotKeys) -> DataFrame:
+    """The terms of a page's titles and bodies, weighted so that a long body drowns no title.
+
+    A page's articles are brought together as texts, which are far smaller than rows of terms.
+    """
+    texts = articles.where("title != ''").select(page_key("title").alias("item"), "title", "body")
+    fields = crowded.gathered(texts).selectExpr(
+        "item", "stack(2, 't:', title, 'b:', body) AS (tag, text)"
     )
     tagged = (
         fields.withColumn("terms", F.array_distinct(terms("text")))

@@ -1,9 +1,9 @@
 """Naive Bayes in which the model is a table, so that it can have any number of features."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.skew import HotKeys, lookup
+from tallyrank.operators.skew import lookup, lookup_common
 from tallyrank.sources.scratch import materialize
 
 
@@ -27,13 +27,15 @@ def leave_one_out_scores(features: DataFrame, labels: DataFrame, smoothing: floa
     total_size = labelled.agg(F.sum("size")).first()[0] or 0
 
     # Every item has the empty feature, which brings up each label for it and carries the prior.
-    features = features.unionByName(items.selectExpr("item", "'' AS feature", "1d AS weight"))
-    observed = lookup(features, items, "item", "left")
+    observed = lookup(features, items, "item", "left").unionByName(
+        items.selectExpr("*", "'' AS feature", "1d AS weight")
+    )
     counts = materialize(observed.groupBy("feature", F.col("label").alias("candidate")).count())
-    model = lookup(counts.dropna(), label_sizes, "candidate", "left")
+    n_items = F.sum("count").over(Window.partitionBy("feature"))
+    sized = lookup(counts, label_sizes, "candidate", "left").withColumn("n_items", n_items)
+    model = materialize(sized.dropna(subset=["feature", "candidate"]))
     held_out = (
-        HotKeys(features, "feature")
-        .join(observed, model)
+        lookup_common(observed, model, "feature", "n_items")
         .withColumn("own", F.expr("int(label <=> candidate)"))
         .where("count > own")
     )

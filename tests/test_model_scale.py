@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallyrank.functions import vectors
-from tallyrank.models import embeddings, factorization
+from tallyrank.models import embeddings, factorization, naive_bayes
 from tallyrank.operators import skew
 from tallyrank.operators.blocks import Blocks
 from tests.builders import frame
@@ -58,3 +58,13 @@ def test_finds_below_a_words_bar_stay_in_their_task():
     block = pa.table({"word": [0, 1, 2], "vector": points, "bar": [0.5, None, 0.9]})
     others = vectors.nearest_in_block(block, size=2)["others"].to_pylist()
     assert [sorted(found) for found in others] == [[1], [0, 2], []]
+
+
+def test_common_features_are_scored_where_they_lie(spark, as_if_large, capsys):
+    rows = [(item, feature, 1) for item in range(4) for feature in "ab"]
+    features = frame(spark, "item bigint, feature string, weight bigint", rows)
+    labels = frame(spark, "item bigint, label string", enumerate("xxyy"))
+    scores = naive_bayes.leave_one_out_scores(features, labels, smoothing=2)
+    scores.explain()
+    assert "hashpartitioning(feature" not in capsys.readouterr().out
+    assert scores.count() == 8
