@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyrank.operators.sizing import tasks_for_text
 from tallyrank.operators.text import counts, files, spelling, vocabulary
 from tallyrank.sources.count_files import read_counts, write_counts
 from tallyrank.sources.scratch import materialize
@@ -53,7 +54,9 @@ def combine_counts(
 def build_inverted_index(lines: DataFrame, output: str) -> DataFrame:
     """Write the index sorted by term, so that a lookup skips all but a few Parquet row groups."""
     require_new(lines.sparkSession, output)
-    return write_table(files.inverted_index(lines).orderBy("term", "file_id"), output)
+    index = files.inverted_index(lines)
+    with tasks_for_text(lines, "line"):
+        return write_table(index.orderBy("term", "file_id"), output)
 
 
 def correct_spelling(

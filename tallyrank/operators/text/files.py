@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import by_score, top_per_group
-from tallyrank.operators.skew import HotKeys, lookup
+from tallyrank.operators.sizing import tasks_for_text
+from tallyrank.operators.skew import HotKeys, lookup_common
 from tallyrank.operators.text.tokens import tally, term_tokens, whitespace_tokens
 from tallyrank.sources.scratch import materialize
 
@@ -56,19 +57,22 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 
     Postings stay separate rows, so a term that is in every file needs no giant list.
     """
-    return _with_file_counts(materialize(postings(lines)))
+    with tasks_for_text(lines, "line"):
+        return _with_file_counts(materialize(postings(lines)))
 
 
 def file_keywords(lines: DataFrame, size: int = 10) -> DataFrame:
     """The terms that best set each file apart, scored by count times inverse file frequency."""
-    entries = materialize(postings(lines))
+    with tasks_for_text(lines, "line"):
+        entries = materialize(postings(lines))
+        counted = _with_file_counts(entries.drop("first_offset"))
     all_files = entries.agg(F.count_distinct("file_id")).scalar()
     score = F.col("cnt") * F.ln(all_files / F.col("n_files"))
-    scored = _with_file_counts(entries.drop("first_offset")).withColumn("score", score)
+    scored = counted.withColumn("score", score)
     best = top_per_group(scored, ["file_id"], by_score("score", "term"), size)
     return best.select("file_id", "place", "term", "cnt", "score")
 
 
 def _with_file_counts(entries: DataFrame) -> DataFrame:
-    file_counts = entries.groupBy("term").agg(F.count("*").alias("n_files"))
-    return lookup(entries, file_counts, "term", "left")
+    file_counts = materialize(entries.groupBy("term").agg(F.count("*").alias("n_files")))
+    return lookup_common(entries, file_counts, "term", "n_files")

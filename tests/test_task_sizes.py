@@ -2,10 +2,12 @@
 
 import pytest
 
+from tallyrank.jobs.counting import build_inverted_index
 from tallyrank.operators import sizing
 from tallyrank.operators.graph import neighbourhoods
+from tallyrank.operators.text import files
 from tests.brute_force import chain
-from tests.builders import graph_of
+from tests.builders import frame, graph_of
 from tests.comparison import assert_rows
 
 
@@ -28,3 +30,18 @@ def test_sketches_of_reach_are_merged_in_small_tasks(spark, calls_of):
     found = neighbourhoods.approx_page_reach(graph_of(spark, chain("p", 100)))
     assert_rows(found, [(f"p{n}", f"p{n}", min(4, 100 - n)) for n in range(100)])
     assert len(stored[-1].inputFiles()) == 10
+
+
+@pytest.fixture
+def lines(spark):
+    """A thousand bytes of text in a hundred files."""
+    rows = [(number, 0, f"the a{number:03} a") for number in range(100)]
+    return frame(spark, "file_id bigint, byte_offset bigint, line string", rows)
+
+
+def test_an_index_is_counted_and_sorted_in_small_tasks(calls_of, lines, tmp_path):
+    stored = calls_of(files, "materialize")
+    index = build_inverted_index(lines, f"{tmp_path}/index")
+    common = [(term, n, 1, 0, 100) for term in ("the", "a") for n in range(100)]
+    assert_rows(index, common + [(f"a{n:03}", n, 1, 0, 1) for n in range(100)])
+    assert len(stored[0].inputFiles()) == len(index.inputFiles()) == 10
