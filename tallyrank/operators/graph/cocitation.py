@@ -14,7 +14,7 @@ def related_pages(graph: PageGraph, size: int = 10, min_shared: int = 2) -> Data
     with Workspace() as workspace, tasks_for_rows(graph.edges):
         numbers = workspace.keep(page_numbers(graph, workspace))
         spokes = workspace.store(number_ends(graph.simple_edges, numbers).toDF("via", "page"))
-        closest = closest_pages(spokes, size).where(f"score >= {min_shared}")
+        closest = closest_pages(spokes, size, min_score=min_shared)
     return name_ends(closest.toDF("src", "place", "dst", "score"), numbers).selectExpr(
         "src AS page_key", "place", "dst AS related_key", "bigint(score) AS n_shared"
     )

@@ -6,6 +6,7 @@ import pytest
 
 from tallyrank.models.link_prediction import suggest_links
 from tallyrank.operators.graph import shared_neighbours
+from tallyrank.operators.graph.cocitation import related_pages
 from tests import brute_force
 from tests.builders import graph_of
 from tests.comparison import assert_rows
@@ -49,3 +50,11 @@ def test_pages_with_more_pairs_than_fit_a_block_get_exact_suggestions(spark, mon
         best = sorted((-round(score, 9), other) for other, score in scores.items())[:3]
         expected += [(page, place, other) for place, (_, other) in enumerate(best, start=1)]
     assert_rows(suggest_links(graph_of(spark, links), size=3, popularity_weight=0.9), expected)
+
+
+def test_pages_linked_together_only_once_are_dropped_in_their_task(spark, ranked_rows):
+    pages = [f"p{number:03}" for number in range(160)]
+    lists = {"narrow": pages[:60], "hub": pages[60:], "pair": pages[:2]}
+    found = related_pages(graph_of(spark, dict.fromkeys(pages, []) | lists))
+    assert_rows(found, [("p000", 1, "p001", 2), ("p001", 1, "p000", 2)])
+    assert ranked_rows[-1] == 2
