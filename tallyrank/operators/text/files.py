@@ -7,7 +7,7 @@ from tallyrank.operators.ordering import by_score, top_per_group
 from tallyrank.operators.sizing import tasks_for_text
 from tallyrank.operators.skew import HotKeys, lookup_common
 from tallyrank.operators.text.tokens import tally, term_tokens, whitespace_tokens
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize, temporary_table
 
 _LINE_COLUMNS = ("file_id", "byte_offset", "line")
 
@@ -27,19 +27,19 @@ def with_genre(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def corpus_file_stats(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines, bytes and words of every file that has lines or is listed in ``files``."""
-    copies = tally(lines, *_LINE_COLUMNS)
-    line_stats = copies.groupBy("file_id").agg(
-        F.count("*").alias("n_lines"),
-        F.sum(F.col("cnt") - 1).alias("n_resent"),
-        F.count_if(F.isnull("line")).alias("n_unreadable"),
-        F.sum(F.octet_length("line")).alias("n_bytes"),
-    )
-    word_stats = (
-        tally(whitespace_tokens(copies), "file_id", "word")
-        .groupBy("file_id")
-        .agg(F.sum("cnt").alias("n_words"), F.count("*").alias("n_distinct_words"))
-    )
-    stats = line_stats.join(word_stats, "file_id", "left")
+    with tasks_for_text(lines, "line"), temporary_table(tally(lines, *_LINE_COLUMNS)) as copies:
+        line_stats = copies.groupBy("file_id").agg(
+            F.count("*").alias("n_lines"),
+            F.sum(F.col("cnt") - 1).alias("n_resent"),
+            F.count_if(F.isnull("line")).alias("n_unreadable"),
+            F.sum(F.octet_length("line")).alias("n_bytes"),
+        )
+        word_stats = (
+            tally(whitespace_tokens(copies), "file_id", "word")
+            .groupBy("file_id")
+            .agg(F.sum("cnt").alias("n_words"), F.count("*").alias("n_distinct_words"))
+        )
+        stats = materialize(line_stats.join(word_stats, "file_id", "left"))
     return files.select("file_id", "file_path").join(stats, "file_id", "full").fillna(0)
 
 

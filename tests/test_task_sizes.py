@@ -45,3 +45,10 @@ def test_an_index_is_counted_and_sorted_in_small_tasks(calls_of, lines, tmp_path
     common = [(term, n, 1, 0, 100) for term in ("the", "a") for n in range(100)]
     assert_rows(index, common + [(f"a{n:03}", n, 1, 0, 1) for n in range(100)])
     assert len(stored[0].inputFiles()) == len(index.inputFiles()) == 10
+
+
+def test_files_are_profiled_in_small_tasks(spark, calls_of, lines):
+    stored = calls_of(files, "materialize")
+    stats = files.corpus_file_stats(lines, frame(spark, "corpus_files", []))
+    assert_rows(stats, [(number, None, 1, 0, 0, 10, 3, 3) for number in range(100)])
+    assert len(stored[-1].inputFiles()) == 10
