@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 
 from tallyrank.errors import StoredStateError
 from tallyrank.jobs.ingest import ScannedDump
+from tallyrank.operators.graph.numbering import number_ends
 from tallyrank.operators.graph.page_rank import finish_ranks
 from tallyrank.operators.graph.pages import PageGraph, build_page_graph
 from tallyrank.operators.graph.rank_flow import DEFAULT_RESET, RankFlow, check_parameters
+from tallyrank.operators.ordering import numbered
+from tallyrank.operators.sizing import tasks_for_rows
+from tallyrank.sources.scratch import Workspace
 from tallyrank.sources.stored_table import StoredTable
 
 _log = logging.getLogger(__name__)
@@ -19,7 +23,7 @@ class ResumableRanking:
 
     A new object on the same folder goes on from the last finished iteration; a half-written one
     was never published and is ignored. Progress made from another dump or with other parameters
-    is refused.
+    is refused. Edges and ranks name pages by number, which keeps every iteration small.
     """
 
     def __init__(self, dump: DataFrame, state: str, iterations: int, reset: float = DEFAULT_RESET):
@@ -31,12 +35,16 @@ class ResumableRanking:
         parameters = {"iterations": iterations, "reset": reset}
         if not edges.exists:
             graph = build_page_graph(scanned.outlines)
-            pages.replace(graph.pages)
-            # Published last, the edges vouch for the whole graph.
-            edges.replace(graph.edges, stamp={"dump": scanned.digest, **parameters})
+            with Workspace() as workspace, tasks_for_rows(graph.edges):
+                pages.replace(numbered(graph.pages, "page_key", workspace))
+                # Published last, the edges vouch for the whole graph.
+                stamp = {"dump": scanned.digest, **parameters}
+                edges.replace(number_ends(graph.edges, pages.read()), stamp=stamp)
         elif edges.progress["stamp"] != {"dump": scanned.digest, **parameters}:
             raise StoredStateError(f"{state} holds a ranking of other input or parameters")
         self._graph = PageGraph(pages.read(), edges.read())
+        # A state that was begun without numbers goes on by page key.
+        self._page = "number" if "number" in self._graph.pages.columns else "page_key"
         self._ranks = StoredTable(dump.sparkSession, f"{state}/ranks")
 
     @property
@@ -48,14 +56,19 @@ class ResumableRanking:
         missing = range(self.finished_iterations + 1, min(iteration, self._iterations) + 1)
         if not missing:
             return
-        flow = RankFlow(self._graph.edges, self._graph.pages.selectExpr("page_key AS page"))
-        step = flow.damped_step(self._reset)
-        for number in missing:
-            ranks = self._ranks.read() if self._ranks.exists else flow.start()
-            self._ranks.replace(step(ranks), finished=number)
-            _log.info("stored iteration %d of %d", number, self._iterations)
+        with Workspace() as workspace, tasks_for_rows(self._graph.edges):
+            flow = RankFlow(self._graph.edges, self._graph.pages.select(self._page).toDF("page"))
+            if len(missing) > 1:
+                flow.bucket_edges(workspace)
+            step = flow.damped_step(self._reset)
+            for number in missing:
+                ranks = self._ranks.read() if self._ranks.exists else flow.start()
+                self._ranks.replace(step(ranks), finished=number)
+                _log.info("stored iteration %d of %d", number, self._iterations)
 
     def finish(self) -> DataFrame:
         """Run to the end and return the scaled ``(page_key, title, rank)``."""
         self.advance_to(self._iterations)
-        return finish_ranks(self._graph, self._ranks.read())
+        pages = self._graph.pages.selectExpr(f"{self._page} AS page", "page_key")
+        named = self._ranks.read().join(pages, "page")
+        return finish_ranks(self._graph, named.selectExpr("page_key AS page", "rank"))

@@ -10,6 +10,7 @@ from tallyrank.jobs.editing import ArticleStore
 from tallyrank.jobs.ranking import RankingJob, RankingSettings
 from tallyrank.jobs.resumable import ResumableRanking
 from tallyrank.operators.graph.page_rank import pagerank_graph
+from tallyrank.operators.graph.rank_flow import RankFlow
 from tallyrank.sources.stored_table import StoredTable
 from tests.builders import (
     SIX_ARTICLES,
@@ -166,6 +167,23 @@ def test_a_resumed_ranking_equals_an_unbroken_one(spark, monkeypatch, tmp_path):
         ResumableRanking(dump_of(spark, records(SIX_ARTICLES | {"Delta": ["Echo"]})), state, 7)
 
 
+def test_a_resumable_ranking_joins_numbered_edges_where_they_lie(spark, calls_of, capsys, tmp_path):
+    steps = calls_of(RankFlow, "contributions")
+    ResumableRanking(dump_of(spark, records(SIX_ARTICLES)), str(tmp_path), 2).advance_to(2)
+    steps[-1].explain(extended=True)
+    assert "spark_catalog.default.tallyrank_" in capsys.readouterr().out
+    assert steps[-1].dtypes == [("page", "int"), ("src", "int"), ("contribution", "double")]
+
+
+def test_a_ranking_stored_by_page_key_can_be_finished(spark, tmp_path):
+    dump, graph = dump_of(spark, records(SIX_ARTICLES)), graph_of(spark, SIX_ARTICLES)
+    stamp = {"dump": ingest.ScannedDump(dump).digest, "iterations": 1, "reset": 0.15}
+    StoredTable(spark, f"{tmp_path}/pages").replace(graph.pages)
+    StoredTable(spark, f"{tmp_path}/edges").replace(graph.edges, stamp=stamp)
+    ranked = ResumableRanking(dump, str(tmp_path), iterations=1).finish()
+    assert_rows(ranked, pagerank_graph(graph, 1).collect())
+
+
 def test_deliveries_are_merged_once_in_any_order(spark, tmp_path):
     first, second = datetime.date(2024, 2, 12), datetime.date(2024, 2, 19)
     stored = counting.WeeklyWordCounts(spark, str(tmp_path))
