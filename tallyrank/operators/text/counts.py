@@ -1,13 +1,15 @@
 """Frequencies of words and word sequences. Repeated lines count each time; null lines never."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.functions import text
+from tallyrank.functions.grams import PARTS_SCHEMA, TOTALS_SCHEMA, add_counts, gram_counts
 from tallyrank.operators.ordering import most_frequent, running_totals
-from tallyrank.operators.sizing import tasks_for_text
+from tallyrank.operators.sizing import tasks_for_text, text_tasks
 from tallyrank.operators.skew import HotKeys, fan_out
 from tallyrank.operators.text.tokens import boundary_tokens, tally, whitespace_tokens, word_pairs
 from tallyrank.sources.scratch import materialize
@@ -103,27 +105,19 @@ def word_frequency_ranks(counts: DataFrame) -> DataFrame:
 def document_counts_by_language(documents: DataFrame) -> DataFrame:
     """``(lang, gram, n_words, cnt, n_docs)`` for the words and pairs of ``(lang, text)`` rows.
 
-    Sorting a document's grams puts equal ones side by side, so its first occurrence of each is
-    known on the spot and ``n_docs`` needs no shuffle of its own.
+    Tasks count batches of whole documents, so ``n_docs`` adds up and needs no shuffle of its own.
+    What is left is mostly rare pairs, which travel in bundles to as many tasks as they need.
     """
-    lines = F.transform(F.split("text", r"[\r\n]"), text.words)
-    grams = F.sort_array(F.flatten(F.transform(lines, _words_and_pairs)))
-    occurrences = (
-        documents.fillna({"lang": "unknown"})
-        .select("lang", grams.alias("grams"))
-        .select("*", F.posexplode_outer("grams").alias("index", "gram"))
-        .where("gram IS NOT NULL")
+    texts = documents.where("text IS NOT NULL").select(
+        F.coalesce("lang", F.lit("unknown")).alias("lang"), F.make_valid_utf8("text").alias("text")
     )
-    counts = occurrences.groupBy("lang", "gram").agg(
-        F.count("*").alias("cnt"),
-        F.count_if(F.expr("gram IS DISTINCT FROM get(grams, index - 1)")).alias("n_docs"),
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    n_shares = max(cores, text_tasks(documents, "text", cost=0.5))
+    counts = (
+        texts.mapInArrow(partial(gram_counts, n_shares=n_shares), PARTS_SCHEMA)
+        .repartitionById(n_shares, "share")
+        .groupBy("share", "lang")
+        .applyInArrow(add_counts, TOTALS_SCHEMA)
     )
     n_words = F.when(F.col("gram").contains(" "), 2).otherwise(1)
     return counts.select("lang", "gram", n_words.alias("n_words"), "cnt", "n_docs")
-
-
-def _words_and_pairs(words: Column) -> Column:
-    pairs = F.transform(
-        text.neighbours(words), lambda pair: F.concat_ws(" ", pair.first_word, pair.second_word)
-    )
-    return F.concat(words, pairs)

@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from tallyrank.functions.grams import add_counts, gram_counts
 from tallyrank.operators.skew import ROWS_PER_SLICE_SETTING
 from tallyrank.operators.text import counts
 from tests.builders import lines_of
@@ -27,3 +29,22 @@ def test_a_position_is_shuffled_once_and_a_hot_one_is_counted_first(
     found = counts.word_ngram_count(lines_of(spark, [*lines, None]), lengths)
     assert_rows(found, [(*gram, count) for gram, count in grams.items() if count > 1])
     assert shuffled[0].count() == n_sent
+
+
+@pytest.mark.parametrize("bytes_at_once", [1, 1000])
+def test_documents_are_counted_whole_in_portions_of_any_size(monkeypatch, bytes_at_once):
+    monkeypatch.setattr("tallyrank.functions.grams.BYTES_AT_ONCE", bytes_at_once)
+    texts = ["a é\r\né\ta \fé", "", " \n", "a é", "x\vy", "a"]
+    batch = pa.record_batch({"lang": ["en"] * 5 + ["fr"], "text": texts})
+    shares = {}
+    for part in pa.Table.from_batches(gram_counts([batch], n_shares=3)).to_pylist():
+        shares.setdefault((part["lang"], part["share"]), []).append(part)
+    totals = pa.concat_tables(add_counts(pa.Table.from_pylist(parts)) for parts in shares.values())
+    assert sorted(tuple(row.values()) for row in totals.to_pylist()) == [
+        ("en", "a", 3, 2),
+        ("en", "a é", 3, 2),
+        ("en", "x\vy", 1, 1),
+        ("en", "é", 4, 2),
+        ("en", "é a", 1, 1),
+        ("fr", "a", 1, 1),
+    ]
