Hold less in each task of combine_count_outputs

Symptom: Adding up large count folders spilled to disk, because a task's memory grew with the text split that it read.
Evidence: On 0.06 GB of corpus, the search for byte order marks sorted every line to find each file's first one (168 MB in a task, 2 SortAggregate), and the partial sums kept 7,505,009 of 7,564,373 lines.
Fix: Keep a running minimum per file instead of sorting, and size the tasks of combine_counts by the bytes of its folders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1349 -> 1319 s, shuffle 4.67 -> 4.66 GB, spill 0.70 -> 0.00 GB, read 15.20 -> 15.17 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 872 -> 856 MB; at 6 GB of input CPU 5831 -> 5222 s, shuffle 28.98 -> 29.34 GB, spill 4.26 -> 0.47 GB, read 71.53 -> 72.08 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1946 -> 941 MB; with hot keys, at 1 GB of input CPU 1432 -> 1243 s, shuffle 4.67 -> 4.66 GB, spill 0.70 -> 0.00 GB, read 15.19 -> 15.17 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 872 -> 856 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrank.operators.sizing import tasks_for_text
+from tallyrank.operators.sizing import tasks_for_folders, tasks_for_text
 from tallyrank.operators.text import counts, files, spelling, vocabulary
 from tallyrank.sources.count_files import read_counts, write_counts
 from tallyrank.sources.scratch import materialize
@@ -42,12 +42,14 @@ def combine_counts(
     if len({folder.rstrip("/") for folder in folders}) < len(folders):
         raise ValueError("a folder is named twice, and would be counted twice")
     require_new(spark, output)
-    sums = materialize(
-        read_counts(spark, folders, key)
-        .groupBy(key)
-        .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_outputs"))
-    )
-    write_counts(sums, key, output)
+    # A folder holds each key once, so a task keeps nearly as many sums as it reads lines.
+    with tasks_for_folders(spark, folders):
+        sums = materialize(
+            read_counts(spark, folders, key)
+            .groupBy(key)
+            .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_outputs"))
+        )
+        write_counts(sums, key, output)
     return sums
 
 

@@ -1,13 +1,14 @@
 """Sizing tasks by the work that they will do rather than by the bytes that they read."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import shuffle_partitions
+from tallyrank.sources.filesystem import Location
 
 ROWS_PER_TASK = 1_000_000
 TEXT_BYTES_PER_TASK = 8_000_000
@@ -49,6 +50,12 @@ def tasks_for_text(rows: DataFrame, column: str, cost: float = 1) -> AbstractCon
     return bounded_tasks(rows.sparkSession, text_tasks(rows, column, cost))
 
 
+def tasks_for_folders(spark: SparkSession, folders: Sequence[str]) -> AbstractContextManager:
+    """`bounded_tasks` for folders of text files, whose size is known without reading them."""
+    n_bytes = sum(Location(spark, folder).total_size() for folder in folders)
+    return bounded_tasks(spark, n_bytes / TEXT_BYTES_PER_TASK)
+
+
 def text_tasks(rows: DataFrame, column: str, cost: float = 1) -> int:
     """How many tasks the words of a column need. This reads the column once."""
     n_bytes = rows.agg(F.sum(F.octet_length(column))).first()[0] or 1

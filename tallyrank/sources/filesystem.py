@@ -36,6 +36,10 @@ class Location:
         """The length of a file in bytes."""
         return self._system.getFileStatus(self._path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files in a folder; 0 if it does not exist."""
+        return self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists():

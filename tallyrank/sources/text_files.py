@@ -32,10 +32,14 @@ def read_fragments(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
     # The mark has three bytes, and the last line may have gained an LF.
     lost_mark = (F.max("file_size") - F.sum(F.octet_length("text"))).isin(2, 3)
+    mark = F.when(lost_mark & ~F.col("file_path").rlike(_COMPRESSED), "\ufeff")
+    # The minimum is taken of a number: for that of a struct, Spark would sort all the lines.
+    first_line = F.min(F.when(F.col("position.split_start") == 0, F.col("position.sequence")))
+    start = F.struct(F.lit(0).cast("long").alias("split_start"), first_line.alias("sequence"))
     marks = materialize(
         fragments.groupBy("file_path")
-        .agg(F.min("position").alias("position"), F.when(lost_mark, "\ufeff").alias("mark"))
-        .where(F.isnotnull("mark") & ~F.col("file_path").rlike(_COMPRESSED))
+        .agg(start.alias("position"), mark.alias("mark"))
+        .where(F.isnotnull("mark"))
     )
     marked = fragments.join(marks, ["file_path", "position"], "left")
     return marked.select("file_path", "position", F.concat_ws("", "mark", "text").alias("text"))

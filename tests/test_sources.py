@@ -75,6 +75,29 @@ def test_a_byte_order_mark_counts_towards_the_offsets(spark, configure, tmp_path
     assert_rows(numbered, split_uploads(uploads).collect())
 
 
+def test_byte_order_marks_are_found_without_sorting_the_lines(spark, monkeypatch, capsys, tmp_path):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(text_files, "materialize", explained)
+    (tmp_path / "a").write_bytes("\ufeffone\ntwo\n".encode())
+    fragments = text_files.read_fragments(spark, str(tmp_path))
+    assert_rows(fragments.select("text"), [("\ufeffone\n",), ("two\n",)])
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_the_size_of_a_compressed_file_never_passes_for_a_byte_order_mark(spark, tmp_path):
+    texts = ["a" * length + "\n" for length in range(15, 30)]
+    packed = [gzip.compress(text.encode()) for text in texts]
+    assert any(len(data) - len(text) == 3 for data, text in zip(packed, texts, strict=True))
+    for number, data in enumerate(packed):
+        (tmp_path / f"{number}.gz").write_bytes(data)
+    fragments = text_files.read_fragments(spark, str(tmp_path))
+    assert_rows(fragments.select("text"), [(text,) for text in texts])
+
+
 def test_counts_are_sorted_by_bytes_across_files_and_read_back(spark, as_if_large, tmp_path):
     words = ["b", "B", '"', "null", "\\", ",\t-", " ", "\uff5e", "\U0001f600", "é", "a\u2028b"]
     counts = [(word, 2**40 + number) for number, word in enumerate(words)]

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyrank.jobs.counting import build_inverted_index
+from tallyrank.errors import UnfinishedInputError
+from tallyrank.jobs.counting import build_inverted_index, combine_counts
 from tallyrank.operators import sizing
 from tallyrank.operators.graph import neighbourhoods
 from tallyrank.operators.text import files
@@ -52,3 +53,30 @@ def test_files_are_profiled_in_small_tasks(spark, calls_of, lines):
     stats = files.corpus_file_stats(lines, frame(spark, "corpus_files", []))
     assert_rows(stats, [(number, None, 1, 0, 0, 10, 3, 3) for number in range(100)])
     assert len(stored[-1].inputFiles()) == 10
+
+
+def count_folder(folder, text):
+    folder.mkdir()
+    (folder / "part-0").write_bytes(text.encode())
+    (folder / "_SUCCESS").touch()
+    return str(folder)
+
+
+def test_count_folders_are_added_up_and_sorted_in_small_tasks(spark, tmp_path):
+    text = "".join(f"{number:02}\t3\n" for number in range(100))
+    folders = [count_folder(tmp_path / name, text) for name in "ab"]
+    sums = combine_counts(spark, folders, f"{tmp_path}/sum")
+    assert_rows(sums, [(f"{number:02}", 6, 2) for number in range(100)])
+    parts = sorted(tmp_path.glob("sum/part-*"))
+    assert "".join(part.read_text() for part in parts) == text.replace("\t3", "\t6")
+    assert len(sums.inputFiles()) == len(parts) == 10
+
+
+def test_odd_count_lines_are_added_up_across_small_tasks(spark, tmp_path):
+    # Made up for the test: marked, empty and repeated keys, and a last line without an end.
+    texts = {"a": "\ufeffa\t1\n" + "null\t1\r\n\t2\n" * 60 + "a\t5", "b": "\ufeffa\t2\n", "c": ""}
+    folders = [count_folder(tmp_path / name, text) for name, text in texts.items()]
+    sums = combine_counts(spark, folders, f"{tmp_path}/sum")
+    assert_rows(sums, [("\ufeffa", 3, 2), ("null", 60, 60), ("", 120, 60), ("a", 5, 1)])
+    with pytest.raises(UnfinishedInputError):
+        combine_counts(spark, [*folders, f"{tmp_path}/missing"], f"{tmp_path}/other")
