@@ -38,19 +38,23 @@ def lookup(
     return HotKeys(rows, key).join(rows, table, how)
 
 
-def lookup_common(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-    """An inner join to a stored ``table``, whose positive ``count`` tells how common its key is.
+def lookup_common(
+    rows: DataFrame, table: DataFrame, key: str, count: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """A join to a stored ``table``, whose positive ``count`` tells how common its key is.
 
     A fixed number of its commonest rows is broadcast, and only the ``rows`` of the other keys are
-    shuffled. For words those are a small share, and none of them is hot. ``rows`` is read twice.
+    shuffled. For words those are a small share, and none of them is hot. ``rows`` is read twice,
+    unless the whole table is broadcast.
     """
+    how = "left" if keep_unmatched else "inner"
     level, n_taken = F.floor(4 * F.log2(count)), 0
     for limit, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
         if (n_taken := n_taken + n_rows) > BROADCAST_ROWS:
             common = F.broadcast(table.where(level > limit))
-            rare = rows.join(common, key, "left_anti").join(table.where(level <= limit), key)
+            rare = rows.join(common, key, "left_anti").join(table.where(level <= limit), key, how)
             return rows.join(common, key).unionByName(rare)
-    return rows.join(F.broadcast(table), key)
+    return rows.join(F.broadcast(table), key, how)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

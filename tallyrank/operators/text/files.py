@@ -1,8 +1,9 @@
 """Statistics by corpus file. Lines are ``(file_id, byte_offset, line)`` and may be resent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators import sizing
 from tallyrank.operators.ordering import by_score, top_per_group
 from tallyrank.operators.sizing import tasks_for_text
 from tallyrank.operators.skew import HotKeys, lookup_common
@@ -11,6 +12,9 @@ from tallyrank.sources.scratch import materialize, temporary_table
 
 _LINE_COLUMNS = ("file_id", "byte_offset", "line")
 
+# A window buffers fewer rows than this without a sorter of its own, by Spark's default.
+_WINDOW_ROWS = 4096
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once. Resent rows are exact copies, so tasks drop their own before the shuffle."""
@@ -53,12 +57,28 @@ def postings(lines: DataFrame) -> DataFrame:
 
 
 def inverted_index(lines: DataFrame) -> DataFrame:
-    """The `postings`, each with the number of files that hold its term.
+    """The `postings` by term and file, each with the number of files that hold its term.
 
-    Postings stay separate rows, so a term that is in every file needs no giant list.
+    The sort brings the postings of a rare term together, so they are counted there. Those of a
+    widespread term look up their count, so a term that is in every file can span many tasks.
+    For a large text, call this and write the result within one block of `tasks_for_text`.
     """
-    with tasks_for_text(lines, "line"):
-        return _with_file_counts(materialize(postings(lines)))
+    # A rare term is never split, so it must also stay a small share of one task's words.
+    min_files = min(_WINDOW_ROWS, sizing.TEXT_BYTES_PER_TASK // 100)
+    entries = _with_file_counts(materialize(postings(lines)), min_files)
+    part = F.when(F.isnotnull("n_files"), F.col("file_id"))
+    whole_part = (
+        Window.partitionBy("term", "part")
+        .orderBy("file_id")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return (
+        entries.repartitionByRange("term", part)
+        .withColumn("part", part)
+        .withColumn("n_files", F.coalesce("n_files", F.count("*").over(whole_part)))
+        .sortWithinPartitions("term", "part", "file_id")
+        .drop("part")
+    )
 
 
 def file_keywords(lines: DataFrame, size: int = 10) -> DataFrame:
@@ -73,6 +93,8 @@ def file_keywords(lines: DataFrame, size: int = 10) -> DataFrame:
     return best.select("file_id", "place", "term", "cnt", "score")
 
 
-def _with_file_counts(entries: DataFrame) -> DataFrame:
-    file_counts = materialize(entries.groupBy("term").agg(F.count("*").alias("n_files")))
-    return lookup_common(entries, file_counts, "term", "n_files")
+def _with_file_counts(entries: DataFrame, min_files: int = 1) -> DataFrame:
+    """Give postings the ``n_files`` of their term, or null if that is below ``min_files``."""
+    file_counts = entries.groupBy("term").agg(F.count("*").alias("n_files"))
+    stored = materialize(file_counts.where(F.col("n_files") >= min_files))
+    return lookup_common(entries, stored, "term", "n_files", keep_unmatched=min_files > 1)

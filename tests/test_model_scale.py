@@ -21,6 +21,15 @@ def test_keys_beyond_the_broadcast_ones_are_joined_too(spark, monkeypatch, limit
     assert_rows(skew.lookup_common(rows, table, "key", "n"), rows.join(table, "key").collect())
 
 
+@pytest.mark.parametrize("limit", [0, 1, 10])
+def test_rows_without_a_match_can_be_kept(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+    rows = frame(spark, "key string", [("the",), ("the",), ("rare",), ("new",), (None,)])
+    table = frame(spark, "key string, n bigint", [("the", 9), ("rare", 1), (None, 1)])
+    found = skew.lookup_common(rows, table, "key", "n", keep_unmatched=True)
+    assert_rows(found, [("the", 9), ("the", 9), ("rare", 1), ("new", None), (None, None)])
+
+
 def test_only_the_vectors_of_columns_and_wide_rows_travel(spark, monkeypatch):
     limits = {"ENTRIES_PER_TILE": 200, "TILES_PER_BAND": 2, "WIDE_ROW_ENTRIES": 10}
     for limit, value in limits.items():
