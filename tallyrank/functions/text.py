@@ -45,6 +45,11 @@ def terms(line: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_replace(line, _GAP, " ")), " "), "")
 
 
+def has_term(line: Column | str) -> Column:
+    """Whether `terms` would find any, without cutting the line."""
+    return F.regexp_like(line, F.lit(f"[{_RUN_CHARACTERS}]"))
+
+
 def is_word_run(token: Column | str) -> Column:
     """Whether a boundary token is a word rather than punctuation."""
     return F.regexp_like(token, F.lit(rf"\A[{_RUN_CHARACTERS}]"))

@@ -45,9 +45,11 @@ def tasks_for_rows(rows: DataFrame, cost: float = 1) -> AbstractContextManager:
     return bounded_tasks(rows.sparkSession, cost * rows.count() / ROWS_PER_TASK)
 
 
-def tasks_for_text(rows: DataFrame, column: str, cost: float = 1) -> AbstractContextManager:
+def tasks_for_text(
+    rows: DataFrame, column: str, cost: float = 1, n_bytes: int | None = None
+) -> AbstractContextManager:
     """`bounded_tasks` for a text that gives about ``cost`` rows for each of its words."""
-    return bounded_tasks(rows.sparkSession, text_tasks(rows, column, cost))
+    return bounded_tasks(rows.sparkSession, text_tasks(rows, column, cost, n_bytes))
 
 
 def tasks_for_folders(spark: SparkSession, folders: Sequence[str]) -> AbstractContextManager:
@@ -56,7 +58,8 @@ def tasks_for_folders(spark: SparkSession, folders: Sequence[str]) -> AbstractCo
     return bounded_tasks(spark, n_bytes / TEXT_BYTES_PER_TASK)
 
 
-def text_tasks(rows: DataFrame, column: str, cost: float = 1) -> int:
-    """How many tasks the words of a column need. This reads the column once."""
-    n_bytes = rows.agg(F.sum(F.octet_length(column))).first()[0] or 1
-    return math.ceil(cost * n_bytes / TEXT_BYTES_PER_TASK)
+def text_tasks(rows: DataFrame, column: str, cost: float = 1, n_bytes: int | None = None) -> int:
+    """How many tasks the words of a column need. This reads it once, unless given its bytes."""
+    if n_bytes is None:
+        n_bytes = rows.agg(F.sum(F.octet_length(column))).first()[0]
+    return math.ceil(cost * (n_bytes or 1) / TEXT_BYTES_PER_TASK)

@@ -52,11 +52,18 @@ def lookup_common(
     for limit, n_rows in sorted(table.groupBy(level).count().collect(), reverse=True):
         if (n_taken := n_taken + n_rows) > BROADCAST_ROWS:
             common = F.broadcast(table.where(level > limit))
-            rare = rows.join(common, key, "left_anti").join(table.where(level <= limit), key, how)
+            rare = _unmatched(rows, common, key, count).join(table.where(level <= limit), key, how)
             return rows.join(common, key).unionByName(rare)
     return rows.join(F.broadcast(table), key, how)
 
 
+def _unmatched(rows: DataFrame, common: DataFrame, key: str, count: str) -> DataFrame:
+    if set(common.columns) == {key, count}:
+        # This shares the broadcast of the matched rows. An anti join would build one of keys alone.
+        return rows.join(common, key, "left").where(F.isnull(count)).drop(count)
+    return rows.join(common, key, "left_anti")
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows that are about to multiply over all shuffle partitions.
 

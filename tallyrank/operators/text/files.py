@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.functions.text import has_term
 from tallyrank.operators import sizing
 from tallyrank.operators.ordering import by_score, top_per_group
 from tallyrank.operators.sizing import tasks_for_text
@@ -83,10 +84,13 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 
 def file_keywords(lines: DataFrame, size: int = 10) -> DataFrame:
     """The terms that best set each file apart, scored by count times inverse file frequency."""
-    with tasks_for_text(lines, "line"):
+    n_bytes, all_files = lines.agg(
+        F.zeroifnull(F.sum(F.octet_length("line"))),
+        F.count_distinct(F.when(has_term("line"), F.col("file_id"))),
+    ).first()
+    with tasks_for_text(lines, "line", n_bytes=n_bytes):
         entries = materialize(postings(lines))
         counted = _with_file_counts(entries.drop("first_offset"))
-    all_files = entries.agg(F.count_distinct("file_id")).scalar()
     score = F.col("cnt") * F.ln(all_files / F.col("n_files"))
     scored = counted.withColumn("score", score)
     best = top_per_group(scored, ["file_id"], by_score("score", "term"), size)

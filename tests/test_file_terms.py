@@ -1,15 +1,18 @@
 """The jobs on the terms of each file: how often they read, and what they make of odd rows."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrank.jobs.counting import build_inverted_index
 from tallyrank.operators import sizing, skew
 from tallyrank.operators.text import files
 from tests.builders import frame
+from tests.comparison import assert_rows
 
 LINES = "file_id bigint, byte_offset bigint, line string"
 
@@ -22,6 +25,10 @@ ROWS = [
     (40, 0, None),
     (41, 0, ""),
     (42, 0, " ... "),
+    (43, 0, "\U0001f600 \u0301"),
+    (44, 0, "\U00010428"),
+    (45, 0, "- _"),
+    (46, 0, "\u0663"),
     (None, 7, "the few1 stray"),
 ]
 
@@ -74,3 +81,39 @@ def test_a_term_of_every_file_is_spread_over_the_tasks(spark, as_if_large, tmp_p
     parts = stored_parts(tmp_path / "index")
     assert max(map(len, parts)) < len(rows) / 2
     assert [row for part in parts for row in part] == expected_index(rows)
+
+
+@pytest.mark.parametrize("n_broadcast", [0, 5, 1000])
+def test_keywords_are_scored_against_the_files_that_have_terms(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", n_broadcast)
+    index, by_file = expected_index(ROWS), defaultdict(list)
+    all_files = len({row[1] for row in index} - {None})
+    for term, file_id, cnt, _, n_files in index:
+        by_file[file_id].append((term, cnt, cnt * math.log(all_files / n_files)))
+    expected = [
+        (file_id, place, *row)
+        for file_id, rows in by_file.items()
+        for place, row in enumerate(sorted(rows, key=lambda row: -round(row[2], 6))[:10], 1)
+    ]
+    assert_rows(files.file_keywords(frame(spark, LINES, ROWS)), expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 0, None)], [(1, 0, "?")]])
+def test_a_corpus_without_terms_has_no_keywords(spark, rows):
+    assert_rows(files.file_keywords(frame(spark, LINES, rows)), [])
+
+
+def test_keywords_repeat_no_scan_for_the_file_total_or_the_broadcast(
+    spark, as_if_large, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 5)
+    n_read = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    keywords = files.file_keywords(frame(spark, LINES, ROWS).where(noted()))
+    keywords.collect()
+    keywords.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert n_read.value == 2 * len(ROWS)
+    assert "Subquery" not in plan
+    assert len(re.findall(r"FileScan parquet \[[^]]*file_id", plan)) == 2
+    assert plan.count("+- BroadcastExchange") == 1
